@@ -1,0 +1,140 @@
+"""The two array routines that tasks run: finishing a subtree of bounded size, and walking rows down trees.
+
+Nodes are numbered as in a heap. The root is 1 and the children of n are 2n, for values up to the threshold,
+and 2n + 1. Pieces of a tree that were grown in different places therefore fit together without renumbering.
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+LEAF = -1
+
+# ``feature`` is a place in the model's feature list, or LEAF. ``value`` is the node's mean label and ``gain``
+# the squared error that its split removes.
+NODES = pa.schema(
+    {
+        "tree": pa.int32(),
+        "node": pa.int32(),
+        "feature": pa.int16(),
+        "threshold": pa.float64(),
+        "value": pa.float64(),
+        "gain": pa.float64(),
+    }
+)
+
+
+def as_matrix(arrays: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """A column of equally long arrays as a matrix with one row for each."""
+    whole = arrays.combine_chunks() if isinstance(arrays, pa.ChunkedArray) else arrays
+    return whole.flatten().to_numpy().reshape(-1, width)
+
+
+class NodeRows:
+    """The rows that reached one node, sorted once by every feature."""
+
+    def __init__(self, rows: pa.Table):
+        self.label = rows["label"].to_numpy()
+        self.values = np.ascontiguousarray(as_matrix(rows["features"], len(rows["features"][0])).T)
+        self.order = np.argsort(self.values, axis=1, kind="stable")
+
+    def grow(self, tree: int, root: int, weight: np.ndarray, max_depth: int, random: np.random.Generator) -> pa.Table:
+        """The subtree under ``root``, by exact least-squares splits. Equally good features are chosen at random.
+
+        All nodes of a level are split at once. ``order`` has one line per feature, which lists the rows node
+        by node and, within a node, by that feature.
+        """
+        width = len(self.values)
+        order = self.order[weight[self.order] > 0].reshape(width, -1)
+        nodes, sizes, levels = np.array([root]), np.array([order.shape[1]]), []
+        residual, side = np.empty_like(self.label), np.empty(len(self.label), np.int8)
+        line_starts = np.arange(width)[:, None] * len(self.label)
+        while len(nodes):
+            rows, places = order[0], np.arange(order.shape[1])
+            starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(nodes)), sizes)
+            labels, weights = self.label[rows], weight[rows]
+            total = np.add.reduceat(weights, starts)
+            mean = np.add.reduceat(weights * labels, starts) / total
+            residual[rows] = weights * (labels - mean[owner])
+
+            # A node's residuals add up to 0, so their running sum starts afresh at every node.
+            left_residual = np.cumsum(residual.take(order), axis=1)
+            left_weight = np.cumsum(weight.take(order), axis=1) - (np.cumsum(total) - total)[owner]
+            score = left_residual**2 / np.maximum(left_weight * (total[owner] - left_weight), 1)
+            values = self.values.take(order + line_starts)
+            score[:, :-1] *= values[:, :-1] < values[:, 1:]
+            score[:, starts + sizes - 1] = 0
+
+            best = np.maximum.reduceat(score, starts, axis=1)
+            feature = np.argmax(best * (1 + 1e-9 * random.random(best.shape)), axis=0)
+            top = best[feature, np.arange(len(nodes))]
+            cut = np.minimum.reduceat(np.where(score[feature[owner], places] == top[owner], places, places[-1]), starts)
+            below, above = values[feature, cut], values[feature, np.minimum(cut + 1, places[-1])]
+            middle = below / 2 + above / 2
+            is_mixed = np.minimum.reduceat(labels, starts) < np.maximum.reduceat(labels, starts)
+            splits = is_mixed & (top > 0) & (nodes < 2**max_depth)
+            threshold = np.where(middle < above, middle, below) * splits
+            levels.append((nodes, np.where(splits, feature, LEAF), threshold, mean, top * total * splits))
+
+            side[order[feature[owner], places]] = np.where(splits[owner], places > cut[owner], LEAF)
+            sides = side.take(order).ravel()
+            order = np.hstack([order.ravel().compress(sides == which).reshape(width, -1) for which in (0, 1)])
+            left_sizes = (cut + 1 - starts)[splits]
+            nodes = np.concatenate([2 * nodes[splits], 2 * nodes[splits] + 1])
+            sizes = np.concatenate([left_sizes, sizes[splits] - left_sizes])
+        columns = [np.concatenate(column) for column in zip(*levels, strict=True)]
+        by_node = np.argsort(columns[0])
+        return pa.table([np.full(len(by_node), tree), *(column[by_node] for column in columns)], schema=NODES)
+
+
+class PackedTrees(NamedTuple):
+    """Whole trees as flat arrays. A node without children points to itself, so all rows can step together."""
+
+    left: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    value: np.ndarray
+    roots: np.ndarray
+    depth: int
+
+    @classmethod
+    def from_nodes(cls, nodes: pa.Table) -> "PackedTrees":
+        tree, node = (nodes[name].to_numpy().astype(np.int64) for name in ("tree", "node"))
+        order = np.argsort(tree << 32 | node, kind="stable")
+        node, address = node[order], (tree << 32 | node)[order]
+        child = np.searchsorted(address, address + node).clip(max=len(address) - 1)
+        splits = address[child] == address + node
+        return cls(
+            left=np.where(splits, child, np.arange(len(address))).astype(np.int32),
+            feature=np.where(splits, nodes["feature"].to_numpy()[order], 0),
+            threshold=np.where(splits, nodes["threshold"].to_numpy()[order], np.inf),
+            value=nodes["value"].to_numpy()[order],
+            roots=np.flatnonzero(node == 1),
+            depth=int(node.max(initial=1)).bit_length() - 1,
+        )
+
+    def _paths(self, features: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """For each tree, the node that every row is at on each level."""
+        row_starts = np.arange(len(features)) * features.shape[1]
+        for root in self.roots:
+            path = [np.full(len(features), root)]
+            for _ in range(self.depth):
+                at = path[-1]
+                goes_right = features.take(row_starts + self.feature.take(at)) > self.threshold.take(at)
+                path.append(np.add(self.left.take(at), goes_right, dtype=np.intp))
+            yield path
+
+    def leaf_sums(self, features: np.ndarray) -> np.ndarray:
+        """One column: the sum over the trees of the leaf that each row ends in."""
+        return sum((self.value.take(path[-1]) for path in self._paths(features)), np.zeros(len(features)))[:, None]
+
+    def contribution_sums(self, features: np.ndarray) -> np.ndarray:
+        """Per row, how far the splits on each feature moved the value, and last the value at the roots."""
+        rows, sums = np.arange(len(features)), np.zeros((len(features), features.shape[1] + 1))
+        sums[:, -1] = self.value[self.roots].sum()
+        for path in self._paths(features):
+            for parent, child in zip(path, path[1:], strict=False):
+                sums[rows, self.feature.take(parent)] += self.value.take(child) - self.value.take(parent)
+        return sums
