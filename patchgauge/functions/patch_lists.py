@@ -17,7 +17,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from patchgauge.functions.text import DECIMAL, SPACE, whole_cell
+from patchgauge.functions.text import DECIMAL, sql_string, whole_cell
 
 # Field of a parsed patch -> its case-sensitive key in the cell.
 PATCH_KEYS = {"kb_id": "KBId", "title": "Title", "severity": "Severity", "patch_state": "State"}
@@ -47,16 +47,12 @@ _TIMESTAMP = rf"datetime\.datetime{_in_parentheses(4)}"
 _TOKEN = rf"({_STRING}|[\[\]{{}},:]|{_TIMESTAMP}|{DECIMAL}|None|True|False)|[^ \t\r\n\f](?s:.*+)"
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _matches(text: str, pattern: str) -> str:
-    return f"{text} RLIKE {_quoted(pattern)}"
+    return f"{text} RLIKE {sql_string(pattern)}"
 
 
 def _find_all(text: str, pattern: str) -> str:
-    return f"regexp_extract_all({text}, {_quoted(pattern)}, 1)"
+    return f"regexp_extract_all({text}, {sql_string(pattern)}, 1)"
 
 
 def _string_value(literal: str) -> str:
@@ -83,14 +79,14 @@ def _json_elements(cell: str) -> str:
     Strings are spelled in hex, so nothing in them can pass for structure, and all other scalars become "-".
     ``from_json`` stops at the end of the first value, so an end mark reveals text that follows the list.
     """
-    listed = f"regexp_extract({cell}, {_quoted(whole_cell(r'(?s:(\[.*\]))'))}, 1)"
+    listed = f"regexp_extract({cell}, {sql_string(whole_cell(r'(?s:(\[.*\]))'))}, 1)"
     json = f"""
         array_join(transform({_find_all(listed, _TOKEN)}, token -> CASE
             WHEN token = '' THEN '!'
             WHEN startswith(token, '\\'') OR startswith(token, '"') THEN concat('"', hex({_string_value("token")}), '"')
             WHEN contains('[]{{}},:', token) THEN token
             ELSE '"-"' END), '')"""
-    without_trailing_commas = f"regexp_replace({json}, {_quoted(r',(?=[\]}])(?<![\[{,],)')}, '')"
+    without_trailing_commas = f"regexp_replace({json}, {sql_string(r',(?=[\]}])(?<![\[{,],)')}, '')"
     list_and_mark = f"from_json(concat('[', {without_trailing_commas}, ',[0]]'), 'array<array<string>>')"
     return f"get(get(filter(array({list_and_mark}), parts -> get(parts, 1) = array('0')), 0), 0)"
 
@@ -147,7 +143,7 @@ def count_in_state(column: str, state: str) -> Column:
     """How many patches of the cell are in ``state``, ignoring case and padding; null if the cell is malformed."""
     cell = f"`{column}`"
     key_and_state = f"'State': '(?i:{re.escape(state)})'"
-    usual = f"regexp_count({cell}, {_quoted(key_and_state)})"
+    usual = f"regexp_count({cell}, {sql_string(key_and_state)})"
     return _by_layout(cell, "0L", usual, f"array_size({_in_state(_any_patches(cell), state)})")
 
 

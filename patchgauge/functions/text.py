@@ -12,6 +12,11 @@ SPACE = r"\p{IsWhite_Space}"
 DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL literal. ``${`` is escaped too, or Spark would substitute a variable there."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
 def whole_cell(pattern: str) -> str:
     """A regular expression for text that matches ``pattern`` in full once it is trimmed."""
     return rf"\A{SPACE}*+(?:{pattern}){SPACE}*+\z"

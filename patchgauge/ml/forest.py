@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from patchgauge.ml.examples import feature_array
 from patchgauge.ml.metrics import regression_metrics, rmse
 from patchgauge.ml.model import ModelInfo, TreeModel
+from patchgauge.ml.tree_arrays import LEAF
 from patchgauge.ml.tree_growth import TreeSettings, grow_trees
 from patchgauge.schema import FEATURES
 from patchgauge.session import small_frame
@@ -56,6 +57,16 @@ def hold_out_metrics(model: TreeModel, scored: DataFrame) -> DataFrame:
     )
 
 
+def tree_report(model: TreeModel) -> DataFrame:
+    """One row per tree: its nodes, leaves and depth, and the squared error that its splits remove."""
+    return model.nodes.groupBy("tree").agg(
+        F.count("*").alias("nodes"),
+        F.count_if(F.col("feature") == LEAF).alias("leaves"),
+        (F.length(F.bin(F.max("node"))) - 1).alias("depth"),
+        F.sum("gain").alias("error_removed"),
+    )
+
+
 def importance_report(model: TreeModel) -> DataFrame:
     """One row per feature, with its share of the squared error that the model's splits remove."""
     rows = [(name, share, model.info.trees, model.info.train_rows) for name, share in model.importances().items()]

@@ -152,12 +152,12 @@ def family_table(features: DataFrame, family: str) -> DataFrame:
 
 
 def assemble_families(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The full feature table from the ten family tables. All joins share one key and so one partitioning."""
-    first, *others = FAMILIES
+    """The given family tables, at least one a core family, side by side. All joins share one partitioning."""
+    first, *others = (family for family in FAMILIES if family in tables)
     features = tables[first]
     for family in others:
         features = features.join(tables[family], list(ACCOUNT_KEY), "inner" if family in CORE_FAMILIES else "left")
-    return features.select(*ACCOUNT_KEY, *FEATURES)
+    return features
 
 
 def null_policy_impact(inventory: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:

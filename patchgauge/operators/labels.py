@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patchgauge.operators.joins import join_lookup
 from patchgauge.operators.ordering import newest, same_weekday
 from patchgauge.schema import ACCOUNT_KEY, ACCOUNT_KEY_FIELDS, LABEL
 
@@ -44,7 +45,8 @@ def with_labels_as_of(rows: DataFrame, labels: DataFrame, day: Column) -> DataFr
     dated = F.struct(F.col("snapshot_date").alias("date"), F.col(LABEL).alias("value"))
     histories = labels.groupBy("account_id").agg(F.collect_list(dated).alias("history"))
     latest = F.array_max(F.filter("history", lambda label: label["date"] <= day))["value"]
-    return rows.join(histories, "account_id").withColumn(LABEL, latest).drop("history").where(F.col(LABEL).isNotNull())
+    labelled = join_lookup(rows, histories, "account_id").withColumn(LABEL, latest).drop("history")
+    return labelled.where(F.col(LABEL).isNotNull())
 
 
 def last_week_as_prediction(labels: DataFrame) -> DataFrame:

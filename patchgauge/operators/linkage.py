@@ -8,6 +8,7 @@ chain needs only a logarithmic number of steps.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patchgauge.operators.joins import join_lookup
 from patchgauge.storage.scratch import checkpointed
 
 # Placeholders such as "unknown" or the empty id would link unrelated accounts.
@@ -20,18 +21,18 @@ def linked_accounts(inventory: DataFrame) -> DataFrame:
     listings = rows.where(F.col("resource_id").startswith(REAL_ID_START)).select("resource_id", "account_id").distinct()
     # Linking a server's accounts to the smallest of them connects them all, without forming their pairs.
     shared = listings.groupBy("resource_id").agg(F.min("account_id").alias("low"), F.count("*").alias("accounts"))
-    links = listings.join(shared.where("accounts > 1"), "resource_id").where("account_id > low")
+    links = join_lookup(listings, shared.where("accounts > 1"), "resource_id").where("account_id > low")
     stars = _contract_to_stars(links.selectExpr("account_id AS high", "low").distinct())
 
     sizes = stars.groupBy(F.col("low").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
-    return (
+    members = (
         rows.select("account_id")
         .distinct()
         .join(stars.withColumnRenamed("high", "account_id"), "account_id", "left")
         .selectExpr("account_id", "coalesce(low, account_id) AS group_id")
-        .join(sizes, "group_id", "left")
-        .selectExpr("account_id", "group_id", "coalesce(group_size, 1) AS group_size")
     )
+    sized = join_lookup(members, sizes, "group_id", "left")
+    return sized.selectExpr("account_id", "group_id", "coalesce(group_size, 1) AS group_size")
 
 
 def _contract_to_stars(links: DataFrame) -> DataFrame:
@@ -49,12 +50,12 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of each link on to that account's own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(onward, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    return join_lookup(links, onward, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each account and its lower neighbours to the lowest of them."""
-    rewired = links.join(_lowest_neighbours(links), "high")
+    rewired = join_lookup(links, _lowest_neighbours(links), "high")
     return rewired.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

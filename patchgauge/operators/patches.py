@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from patchgauge.functions.patch_lists import kb_ids_in_state
 from patchgauge.operators.inventory import identified_servers, in_patch_groups
+from patchgauge.operators.joins import join_lookup
 from patchgauge.operators.ordering import LOAD_ORDER, first_places, newest, same_weekday
 from patchgauge.schema import OPEN_STATES, SATURDAY_GROUPS
 from patchgauge.session import task_count
@@ -88,7 +89,7 @@ def failing_together(
     rows = identified_servers(inventory, patch_groups)
     failures = checkpointed(rows.select(*SCAN, F.explode(_open_kb_ids("failed_patch")).alias("kb_id")).distinct())
     frequent = failures.groupBy("kb_id").agg(F.count("*").alias("scans")).where(F.col("scans") >= min_scans)
-    candidates = failures.join(frequent, "kb_id", "left_semi")
+    candidates = join_lookup(failures, frequent, "kb_id", "left_semi")
 
     tile_counts = candidates.groupBy(*SCAN).agg(F.count("*").alias("patches")).where("patches > 1")
     tile = F.pmod(F.xxhash64("kb_id"), F.ceil(F.col("patches") / tile_size)).alias("tile")

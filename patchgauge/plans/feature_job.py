@@ -18,6 +18,7 @@ from patchgauge.operators.drops import (
     drop_report,
     kept_servers,
 )
+from patchgauge.operators.joins import prune_scan
 from patchgauge.schema import FEATURE_FIELDS
 from patchgauge.session import run_together
 from patchgauge.sources.folders import read_folder_tree
@@ -59,7 +60,7 @@ class DropOutputs:
 
     def update(self, files: DataFrame, drops: DataFrame, options: DropOptions = DEFAULT_OPTIONS) -> DataFrame:
         """Process ``drops``, replace all that is stored for them, leave other drops alone, and return their report."""
-        with process_drops(files, drops, options) as result:
+        with process_drops(prune_scan(files, "file_uri", drops.select("chosen_uri")), drops, options) as result:
             report = checkpointed(result.report)
             writes = ((self.servers, result.servers), (self.features, result.features))
             run_together(self.spark, (partial(table.replace_drops, rows, report) for table, rows in writes))

@@ -40,11 +40,11 @@ def refresh_families(
     run_together(inventory.sparkSession, writes)
 
 
-def read_assembled_families(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The full feature table, joined from the stored family tables."""
+def read_assembled_families(spark: SparkSession, output_dir: str, families: Sequence[str] = tuple(FAMILIES)) -> DataFrame:
+    """The feature table, joined from the stored tables of the given families."""
 
     def stored(family: str) -> DataFrame:
         fields = ", ".join(f"{name} {FEATURE_TYPES[name]}" for name in FAMILIES[family])
         return spark.read.schema(f"{ACCOUNT_KEY_FIELDS}, {fields}").parquet(f"{output_dir}/{family}")
 
-    return assemble_families({family: stored(family) for family in FAMILIES})
+    return assemble_families({family: stored(family) for family in families})

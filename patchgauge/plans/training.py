@@ -58,6 +58,13 @@ def load_examples(files: DataFrame) -> DataFrame:
     return usable_examples(load_records(files))
 
 
+def drop_examples(features: DataFrame, drop_report: DataFrame, reports: DataFrame) -> DataFrame:
+    """The drops' accounts, each with its latest label up to the day on which its workbook was uploaded, stored."""
+    dated = features.join(drop_report.select("folder", "modified_at"), "folder")
+    labelled = with_labels_as_of(dated, winning_labels(reports), utc_date(F.col("modified_at")))
+    return checkpointed(as_examples(labelled, DROP_KEY))
+
+
 def train_forest(examples: DataFrame, model_dir: str, settings: TreeSettings = FULL_FOREST) -> TrainedForest:
     """Hold out a fifth of the stored examples, fit the forest on the rest and save it."""
     split = hold_out(examples, seed=settings.seed)
@@ -107,14 +114,10 @@ def run_workflow(
     options: DropOptions = DEFAULT_OPTIONS,
     settings: TreeSettings = FULL_FOREST,
 ) -> Evaluation:
-    """Run the feature job and then, only if it succeeds, train on the features that it stored.
-
-    An account of a drop gets its latest label up to the day on which the drop's workbook was uploaded.
-    """
+    """Run the feature job and then, only if it succeeds, train on the features that it stored."""
     run = run_feature_job(files, processed_dir, options)
-    features = run.outputs.features.read().join(run.report.select("folder", "modified_at"), "folder")
-    labelled = with_labels_as_of(features, winning_labels(reports), utc_date(F.col("modified_at")))
-    return evaluate(train_forest(checkpointed(as_examples(labelled, DROP_KEY)), model_dir, settings), model_dir)
+    examples = drop_examples(run.outputs.features.read(), run.report, reports)
+    return evaluate(train_forest(examples, model_dir, settings), model_dir)
 
 
 def score_accounts(features: DataFrame, model_dir: str, output_dir: str) -> DataFrame:

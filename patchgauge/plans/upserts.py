@@ -11,20 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchgauge.functions.time import seconds_since_utc_midnight
-from patchgauge.operators.features import (
-    DEFAULT_RULES,
-    FeatureRules,
-    account_features,
-    counted_rows,
-    measure_rows,
-    roll_up,
-    server_totals,
-)
+from patchgauge.operators.features import DEFAULT_RULES, FeatureRules, account_features, counted_rows, features_by
+from patchgauge.operators.joins import prefilter
 from patchgauge.operators.labels import LABELS_SCHEMA, invalid_reports, winning_labels
 from patchgauge.operators.ordering import LOAD_ORDER, newest
 from patchgauge.schema import ACCOUNT_FEATURES_SCHEMA, ACCOUNT_KEY, FEATURE_FIELDS, FEATURES, TABLE_SCHEMAS
 from patchgauge.session import run_together
 from patchgauge.storage.batches import UpsertTable, VersionedTable
+from patchgauge.storage.scratch import checkpointed
 
 LATE_AFTER = timedelta(hours=48)
 
@@ -101,10 +95,10 @@ def merge_late_rows(
     key = list(ACCOUNT_KEY)
     table = published_features(inventory.sparkSession, output_dir)
     rows = counted_rows(inventory, rules)
-    affected = rows.where(_is_late(late_after)).groupBy(*key).agg(F.count("*").alias("late_rows"))
+    affected = checkpointed(rows.where(_is_late(late_after)).groupBy(*key).agg(F.count("*").alias("late_rows")))
     known = table.read().select(*key, F.lit("update").alias("action"))
 
-    measures = measure_rows(rows, key, rules).join(affected.select(*key), key)
-    stored = table.upsert(roll_up(server_totals(measures)), table.next_batch())
+    refreshed = features_by(prefilter(rows, affected, key), key, rules).join(affected.select(*key), key)
+    stored = table.upsert(refreshed, table.next_batch())
     changes = stored.join(affected, key).join(known, key, "left").fillna({"action": "insert"})
     return changes.select(*key, "action", "late_rows", *FEATURES)

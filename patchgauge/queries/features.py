@@ -38,18 +38,6 @@ def count_patches_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.open_patch_counts(read_inventory(spark, data_dir), "row_id")
 
 
-def old_instance_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The age report alone: each account's servers that have been up for more than a year."""
-    return features.family_table(features.account_features(read_inventory(spark, data_dir)), "old_instances")
-
-
-def join_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the ten feature families as separate tables, and assemble the full table from them."""
-    output_dir = new_folder(spark, "families")
-    inventory_jobs.refresh_families(read_inventory(spark, data_dir), output_dir)
-    return inventory_jobs.read_assembled_families(spark, output_dir)
-
-
 def deduplicated_account_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account features with each server counted once, so that no percentage exceeds 100."""
     return features.deduplicated_features(read_inventory(spark, data_dir))

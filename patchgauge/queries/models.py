@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patchgauge.ml import attribution, challengers, metrics, profiling, segments, validation
 from patchgauge.ml.examples import SEED, TEST_SHARE, as_examples, feature_array, hold_out
-from patchgauge.ml.forest import importance_report, predict_held_out
+from patchgauge.ml.forest import importance_report, predict_held_out, tree_report
 from patchgauge.ml.model import TreeModel
 from patchgauge.operators.features import account_features
 from patchgauge.operators.labels import last_week_as_prediction, winning_labels, with_labels
@@ -79,6 +79,11 @@ def predict_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_held_out(*trained).select(*RECORD_KEY, "account_id", "label", "is_test", "prediction")
 
 
+def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the forest, load it again, and describe each tree that came back."""
+    return tree_report(TreeModel.load(spark, trained_model_dir(spark, data_dir)))
+
+
 def score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted compliance of every account in every snapshot, by the model as loaded from storage."""
     return training.score_accounts(_features(spark, data_dir), trained_model_dir(spark, data_dir), new_folder(spark, "scores"))

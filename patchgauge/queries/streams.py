@@ -1,12 +1,14 @@
 """Queries that run a streaming job until it has caught up with its table, and return what it stored."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from patchgauge.operators.drops import file_summaries
 from patchgauge.queries.models import trained_model_dir
 from patchgauge.sources.tables import read_table, replay_table, stream_table
 from patchgauge.storage.scratch import new_folder
-from patchgauge.streaming.arrivals import FeaturesOnArrival, RunRequests, UploadBursts
+from patchgauge.streaming.arrivals import FeaturesOnArrival, RunRequests, UploadBursts, WorkflowOnArrival
 from patchgauge.streaming.inventory import LiveFeatures, LiveTrainingTable, OfflineAlerts, SnapshotRetraining
 from patchgauge.streaming.workbooks import DropScoring, WorkbookIngest
 
@@ -15,10 +17,19 @@ def features_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of every drop that a notification announced, with its processed path."""
     job = FeaturesOnArrival(spark, new_folder(spark, "on-arrival"))
     events = stream_table(spark, data_dir, "arrival_events")
-    job.start(events, lambda: read_table(spark, data_dir, "drop_files")).awaitTermination()
+    job.start(events, partial(read_table, spark, data_dir, "drop_files")).awaitTermination()
     return job.read()
 
 
+def workflow_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From notifications through the announced drops' features to a saved forest: each batch's hold-out metrics."""
+    read_reports = partial(read_table, spark, data_dir, "compliance_labels")
+    job = WorkflowOnArrival(spark, new_folder(spark, "on-arrival"), new_folder(spark, "model"), read_reports)
+    events = stream_table(spark, data_dir, "arrival_events")
+    job.start(events, partial(read_table, spark, data_dir, "drop_files")).awaitTermination()
+    return job.metrics.read()
+
+
 def stream_arrival_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One run request per storage event, however often it was delivered."""
     job = RunRequests(spark, new_folder(spark, "run-requests"))
@@ -73,5 +84,5 @@ def retrain_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out metrics of each snapshot's own forest, once all its rows have come."""
     job = SnapshotRetraining(spark, new_folder(spark, "retraining"))
     inventory = stream_table(spark, data_dir, "server_inventory")
-    job.start(inventory, lambda: read_table(spark, data_dir, "compliance_labels")).awaitTermination()
+    job.start(inventory, partial(read_table, spark, data_dir, "compliance_labels")).awaitTermination()
     return job.read()

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patchgauge.functions.uris import processed_folder
+from patchgauge.ml.forest import FULL_FOREST, HOLD_OUT_FIELDS
+from patchgauge.ml.tree_growth import TreeSettings
 from patchgauge.operators.arrivals import BURST_GAP, BURSTS_SCHEMA, upload_bursts
 from patchgauge.operators.drops import DEFAULT_OPTIONS, DropOptions, choose_workbooks
+from patchgauge.operators.joins import prefilter
 from patchgauge.plans.feature_job import REPORT_SCHEMA, DropOutputs
+from patchgauge.plans.training import drop_examples, evaluate, train_forest
 from patchgauge.schema import FEATURES
 from patchgauge.sources.notifications import valid_records
 from patchgauge.storage.batches import AppendTable, UpsertTable
@@ -54,6 +58,33 @@ class FeaturesOnArrival:
         self.report.upsert(processed.join(skipped, "folder", "left_anti").unionByName(reasons, allowMissingColumns=True), batch)
 
 
+class WorkflowOnArrival(FeaturesOnArrival):
+    """``FeaturesOnArrival``, followed in every batch by training on the features of all drops so far.
+
+    Each batch saves a new version of the forest in ``model_dir`` and appends its hold-out ``metrics``. Training
+    waits until at least two accounts have a label. ``read_reports`` returns the reports that are in by then.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        model_dir: str,
+        read_reports: Callable[[], DataFrame],
+        options: DropOptions = DEFAULT_OPTIONS,
+        settings: TreeSettings = FULL_FOREST,
+    ):
+        super().__init__(spark, output_dir, options)
+        self.model_dir, self.read_reports, self.settings = model_dir, read_reports, settings
+        self.metrics = AppendTable(spark, f"{output_dir}/model_metrics", HOLD_OUT_FIELDS)
+
+    def _process(self, named: DataFrame, files: DataFrame, batch: int) -> None:
+        super()._process(named, files, batch)
+        examples = drop_examples(self.outputs.features.read(), self.report.read(), self.read_reports())
+        if examples.count() >= 2:
+            self.metrics.append(evaluate(train_forest(examples, self.model_dir, self.settings), self.model_dir).metrics, batch)
+
+
 class RunRequests:
     """Appends each storage event once, however often and however far apart it is delivered or sent."""
 
@@ -100,5 +131,5 @@ class UploadBursts:
         return self.bursts.read()
 
     def _process(self, records: DataFrame, batch: int) -> None:
-        named = self.records.append(records, batch).select("input_path").distinct()
-        self.bursts.upsert(upload_bursts(self.records.read().join(named, "input_path", "left_semi"), self.gap), batch)
+        arrived = self.records.append(records, batch)
+        self.bursts.upsert(upload_bursts(prefilter(self.records.read(), arrived, ["input_path"]), self.gap), batch)

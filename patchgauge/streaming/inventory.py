@@ -22,6 +22,7 @@ from patchgauge.operators.features import (
     server_totals,
 )
 from patchgauge.operators.inventory import identified_servers
+from patchgauge.operators.joins import prefilter
 from patchgauge.operators.labels import LABELS_SCHEMA, winning_labels, with_labels
 from patchgauge.plans.training import train_forest
 from patchgauge.schema import ACCOUNT_FEATURES_SCHEMA, ACCOUNT_KEY, ACCOUNT_KEY_FIELDS, LABEL, SATURDAY_GROUPS
@@ -54,7 +55,8 @@ def _in_snapshots_of(history: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _for_accounts_of(history: DataFrame, changes: DataFrame) -> DataFrame:
-    return _in_snapshots_of(history, changes).join(changes.select(*KEY).distinct(), KEY, "left_semi")
+    """The history of the changed accounts; that of their whole snapshots if very many have changed."""
+    return prefilter(_in_snapshots_of(history, changes), changes, KEY)
 
 
 class LiveFeatures:
