@@ -83,8 +83,9 @@ def _records(files: DataFrame) -> DataFrame:
 
 def _fields(record: Column) -> Column:
     def unquoted(field: Column) -> Column:
-        inner = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
+        inside = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
+        after = F.regexp_replace(field, rf"\A{_QUOTED}", "")
+        return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
     with_quotes = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})")), unquoted)
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
