@@ -13,6 +13,7 @@ the functions therefore take a column's name.
 """
 
 import re
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,81 +26,91 @@ PATCH_KEYS = {"kb_id": "KBId", "title": "Title", "severity": "Severity", "patch_
 _ESCAPE = r"\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}|[0-7]{1,3}|[^xuU])"
 _SINGLE_QUOTED = rf"'(?:[^'\\\r\n]++|{_ESCAPE})*+'"
 _STRING = rf'{_SINGLE_QUOTED}|"(?:[^"\\\r\n]++|{_ESCAPE})*+"'
-
-# No value of the usual layout can contain a quote followed by a colon, so a search for a key finds only keys.
 _PLAIN = r"'[^'\\\r\n]*+'"
-_USUAL_TITLE = rf"""{_SINGLE_QUOTED}|"(?:[^"'\\\r\n]++|'(?!:)|{_ESCAPE})*+\""""
-_USUAL_PATCH = (
-    rf"\{{'Title': (?:{_USUAL_TITLE}), 'KBId': {_PLAIN}, 'Classification': {_PLAIN}, 'Severity': (?:{_PLAIN}|None), "
-    r"'State': '\w*+', 'InstalledTime': datetime\.datetime\([0-9, ]++tzinfo=\w++\(\)\)\}"
-)
-_USUAL_LIST = rf"\A\[(?:{_USUAL_PATCH}(?:, |(?=\])))*+\]\z"
+
+# The usual layout of a patch: these keys in this order, then its timestamp. None of the values can contain a
+# quote followed by a colon, so a search for a key finds only keys.
+_USUAL_VALUES = {
+    "Title": rf"""{_SINGLE_QUOTED}|"(?:[^"'\\\r\n]++|'(?!:)|{_ESCAPE})*+\"""",
+    "KBId": _PLAIN,
+    "Classification": _PLAIN,
+    "Severity": f"{_PLAIN}|None",
+    "State": r"'\w*+'",
+}
+_USUAL_TIMESTAMP = r"'InstalledTime': datetime\.datetime\([0-9, ]++tzinfo=\w++\(\)\)"
+
+
+def _usual_entry(key: str) -> str:
+    return f"'{key}': (?:{_USUAL_VALUES[key]}), "
 
 
 def _in_parentheses(depth: int) -> str:
     nested = f"|{_in_parentheses(depth - 1)}" if depth > 1 else ""
-    return rf"""\((?:[^()'"]++|{_STRING}{nested})*+\)"""
+    return rf"""\((?:[^()'"]++|'[^']*+'|"[^"]*+"{nested})*+\)"""
 
 
+_USUAL_LIST = rf"\A\[(?:\{{{''.join(map(_usual_entry, _USUAL_VALUES))}{_USUAL_TIMESTAMP}\}}(?:, ?|(?=\])))*+\]\z"
 # Time zones nest calls, as in datetime.datetime(..., tzinfo=datetime.timezone(datetime.timedelta(0))).
 _TIMESTAMP = rf"datetime\.datetime{_in_parentheses(4)}"
 # The first text that is no token swallows the rest of the cell and leaves the group empty.
-_TOKEN = rf"({_STRING}|[\[\]{{}},:]|{_TIMESTAMP}|{DECIMAL}|None|True|False)|[^ \t\r\n\f](?s:.*+)"
+_TOKEN = rf"[ \t\r\n\f]*+(?:([\[\]{{}},:]|{_STRING}|{_TIMESTAMP}|{DECIMAL}|None|True|False)|(?s:.++))"
+_BRACKETED = whole_cell(r"(?s:(\[.*\]))")
+_TRAILING_COMMA = r",(?=[\]}])(?<![\[{,],)"
 
 
-def _matches(text: str, pattern: str) -> str:
-    return f"{text} RLIKE {sql_string(pattern)}"
+def parse_patches(column: str) -> Column:
+    """The cell as ``array<struct<element_no, kb_id, title, severity, patch_state>>``; null if it is malformed.
 
+    ``element_no`` is the place among all elements, from 1. A field is null if it is absent or not a string.
+    """
+    cell = f"`{column}`"
+    return _by_layout(cell, "array()", _usual_patches(cell), _any_patches(cell, PATCH_KEYS))
 
-def _find_all(text: str, pattern: str) -> str:
-    return f"regexp_extract_all({text}, {sql_string(pattern)}, 1)"
 
+def is_malformed(column: str) -> Column:
+    """Whether the cell holds text that is not a well-formed list. Never null."""
+    cell = f"`{column}`"
+    return _by_layout(cell, "false", "false", f"{_json_elements(cell, ())} IS NULL")
 
-def _string_value(literal: str) -> str:
-    """SQL for the value of a quoted string, with its backslash escapes resolved."""
-    body = f"substr({literal}, 2, length({literal}) - 2)"
-    pieces = _find_all(body, rf"([^\\]++|{_ESCAPE})")
-    return rf"""
-        if(NOT contains({literal}, '\\'), {body}, array_join(transform({pieces}, piece -> CASE
-            WHEN NOT startswith(piece, '\\') THEN piece
-            WHEN piece RLIKE '^.(u|U0000)(?i:d[89a-f])' THEN '\uFFFD'
-            WHEN piece RLIKE '^.[xuU]' THEN
-                decode(unhex(concat('0000FEFF', lpad(substr(piece, 3), 8, '0'))), 'UTF-32')
-            WHEN piece RLIKE '^.[0-7]' THEN decode(unhex(lpad(conv(substr(piece, 2), 8, 16), 4, '0')), 'UTF-16BE')
-            WHEN piece RLIKE '^.[abfnrtv]' THEN
-                char(6 + instr('abtnvfr', substr(piece, 2)))
-            WHEN substr(piece, 2) IN ('\\', '\'', '"') THEN substr(piece, 2)
-            WHEN substr(piece, 2) = '\n' THEN ''
-            ELSE piece END), ''))"""
+
+def count_in_state(column: str, state: str) -> Column:
+    """How many patches of the cell are in ``state``, ignoring case and padding; null if the cell is malformed."""
+    cell = f"`{column}`"
+    usual = f"regexp_count({cell}, {sql_string(_usual_state(state))})"
+    return _by_layout(cell, "0L", usual, f"array_size({_in_state(_any_patches(cell, ['patch_state']), state)})")
 
 
-def _json_elements(cell: str) -> str:
-    """SQL for the JSON text of each element of any list; null if the cell is malformed.
+def count_parsed_in_state(column: str, state: str) -> Column:
+    """``count_in_state`` for a column that ``parse_patches`` has produced."""
+    return F.expr(f"bigint(array_size({_in_state(f'`{column}`', state)}))")
 
-    Strings are spelled in hex, so nothing in them can pass for structure, and all other scalars become "-".
-    ``from_json`` stops at the end of the first value, so an end mark reveals text that follows the list.
-    """
-    listed = f"regexp_extract({cell}, {sql_string(whole_cell(r'(?s:(\[.*\]))'))}, 1)"
-    json = f"""
-        array_join(transform({_find_all(listed, _TOKEN)}, token -> CASE
-            WHEN token = '' THEN '!'
-            WHEN startswith(token, '\\'') OR startswith(token, '"') THEN concat('"', hex({_string_value("token")}), '"')
-            WHEN contains('[]{{}},:', token) THEN token
-            ELSE '"-"' END), '')"""
-    without_trailing_commas = f"regexp_replace({json}, {sql_string(r',(?=[\]}])(?<![\[{,],)')}, '')"
-    list_and_mark = f"from_json(concat('[', {without_trailing_commas}, ',[0]]'), 'array<array<string>>')"
-    return f"get(get(filter(array({list_and_mark}), parts -> get(parts, 1) = array('0')), 0), 0)"
 
+def kb_ids_in_state(column: str, state: str) -> Column:
+    """The string ``KBId`` of each patch in ``state``, repeats included; null if the cell is malformed."""
+    cell = f"`{column}`"
+    usual = f"'KBId': '([^']*+)', {_usual_entry('Classification')}{_usual_entry('Severity')}{_usual_state(state)}"
+    other = f"array_compact(({_in_state(_any_patches(cell, ['kb_id', 'patch_state']), state)}).kb_id)"
+    return _by_layout(cell, "array()", _find_all(cell, usual), other)
 
-def _any_patches(cell: str) -> str:
-    """SQL for the patches of a cell in any layout. ``unhex`` gives null for values that were no strings."""
-    hex_keys = {field: f"`{key.encode().hex().upper()}`" for field, key in PATCH_KEYS.items()}
-    schema = ", ".join(f"{key} string" for key in hex_keys.values())
-    fields = ", ".join(f"'{field}', string(unhex(entry.{key}))" for field, key in hex_keys.items())
-    dicts = f"transform({_json_elements(cell)}, json -> if(startswith(json, '{{'), from_json(json, '{schema}'), NULL))"
-    return f"""filter(
-        transform({dicts}, (entry, i) -> if(entry IS NULL, NULL, named_struct('element_no', i + 1, {fields}))),
-        patch -> patch IS NOT NULL)"""
+
+def _by_layout(cell: str, empty: str, usual: str, other: str) -> Column:
+    return F.expr(f"""CASE
+        WHEN {cell} IS NULL OR {cell} = '[]' THEN {empty}
+        WHEN {cell} RLIKE {sql_string(_USUAL_LIST)} THEN {usual}
+        WHEN {cell} RLIKE {sql_string(whole_cell(""))} THEN {empty}
+        ELSE {other} END""")
+
+
+def _find_all(text: str, pattern: str) -> str:
+    return f"regexp_extract_all({text}, {sql_string(pattern)}, 1)"
+
+
+def _usual_state(state: str) -> str:
+    return f"'State': '(?i:{re.escape(state)})'"
+
+
+def _in_state(patches: str, state: str) -> str:
+    return f"filter({patches}, patch -> patch.patch_state RLIKE {sql_string(whole_cell(f'(?i:{re.escape(state)})'))})"
 
 
 def _usual_patches(cell: str) -> str:
@@ -112,52 +123,59 @@ def _usual_patches(cell: str) -> str:
     return f"transform(arrays_zip({literals}), (found, i) -> named_struct('element_no', i + 1, {fields}))"
 
 
-def _in_state(patches: str, state: str) -> str:
-    return f"filter({patches}, patch -> {_matches('patch.patch_state', whole_cell(f'(?i:{re.escape(state)})'))})"
-
-
-def _by_layout(cell: str, empty: str, usual: str, other: str) -> Column:
-    return F.expr(f"""CASE
-        WHEN {cell} IS NULL OR {cell} = '[]' THEN {empty}
-        WHEN {_matches(cell, _USUAL_LIST)} THEN {usual}
-        WHEN {_matches(cell, whole_cell(""))} THEN {empty}
-        ELSE {other} END""")
+def _any_patches(cell: str, fields: Collection[str]) -> str:
+    """SQL for the given fields of the patches of any cell. ``unhex`` gives null for values that were no strings."""
+    hex_keys = {field: f"`{PATCH_KEYS[field].encode().hex().upper()}`" for field in fields}
+    schema = ", ".join(f"{key} string" for key in hex_keys.values())
+    values = ", ".join(f"'{field}', string(unhex(entry.{key}))" for field, key in hex_keys.items())
+    as_dict = f"if(startswith(json, '{{'), from_json(json, '{schema}'), NULL)"
+    return f"""array_compact(transform(
+        transform({_json_elements(cell, fields)}, json -> {as_dict}),
+        (entry, i) -> if(entry IS NULL, NULL, named_struct('element_no', i + 1, {values}))))"""
 
 
-def parse_patches(column: str) -> Column:
-    """The cell as ``array<struct<element_no, kb_id, title, severity, patch_state>>``; null if it is malformed.
+def _json_elements(cell: str, fields: Collection[str]) -> str:
+    """SQL for the JSON text of each element of any list; null if the cell is malformed.
 
-    ``element_no`` is the place among all elements, from 1. A field is null if it is absent or not a string.
+    Strings are spelled in hex, so nothing in them can pass for structure, and all other scalars become "-".
+    ``from_json`` stops at the end of the first value, so an end mark reveals text that follows the list.
     """
-    cell = f"`{column}`"
-    return _by_layout(cell, "array()", _usual_patches(cell), _any_patches(cell))
-
-
-def is_malformed(column: str) -> Column:
-    """Whether the cell holds text that is not a well-formed list. Never null."""
-    cell = f"`{column}`"
-    return _by_layout(cell, "false", "false", f"{_json_elements(cell)} IS NULL")
-
+    bracketed = f"regexp_extract({cell}, {sql_string(_BRACKETED)}, 1)"
+    json = f"""
+        array_join(transform({_find_all(_shortened(bracketed, fields), _TOKEN)}, token -> CASE
+            WHEN token = '' THEN '!'
+            WHEN contains('[]{{}},:', token) THEN token
+            WHEN startswith(token, '\\'') OR startswith(token, '"')
+                THEN concat('"', hex({_string_value("token")}), '"')
+            ELSE '"-"' END), '')"""
+    list_and_mark = f"concat('[', regexp_replace({json}, {sql_string(_TRAILING_COMMA)}, ''), ',[0]]')"
+    parsed = f"from_json({list_and_mark}, 'array<array<string>>')"
+    return f"get(get(filter(array({parsed}), parts -> get(parts, 1) = array('0')), 0), 0)"
 
-def count_in_state(column: str, state: str) -> Column:
-    """How many patches of the cell are in ``state``, ignoring case and padding; null if the cell is malformed."""
-    cell = f"`{column}`"
-    key_and_state = f"'State': '(?i:{re.escape(state)})'"
-    usual = f"regexp_count({cell}, {sql_string(key_and_state)})"
-    return _by_layout(cell, "0L", usual, f"array_size({_in_state(_any_patches(cell), state)})")
 
+def _shortened(text: str, fields: Collection[str]) -> str:
+    """SQL that cuts each usual patch down to the wanted fields: most odd lists have only one odd element.
 
-def count_parsed_in_state(column: str, state: str) -> Column:
-    """``count_in_state`` for a column that ``parse_patches`` has produced."""
-    return F.expr(f"bigint(array_size({_in_state(f'`{column}`', state)}))")
+    Strings outside such patches are matched too, and kept, so that no match starts inside one.
+    """
+    wanted = [PATCH_KEYS[field] for field in fields]
+    entries = "".join(f"({_usual_entry(key)})" if key in wanted else _usual_entry(key) for key in _USUAL_VALUES)
+    pattern = rf"(\{{){entries}{_USUAL_TIMESTAMP}(\}})|({_STRING})"
+    groups = "".join(f"${number + 1}" for number in range(len(wanted) + 3))
+    return f"regexp_replace({text}, {sql_string(pattern)}, '{groups}')"
 
 
-def kb_ids_in_state(column: str, state: str) -> Column:
-    """The string ``KBId`` of each patch in ``state``, repeats included; null if the cell is malformed."""
-    cell = f"`{column}`"
-    id_through_state = (
-        rf"'KBId': '([^']*+)', 'Classification': {_PLAIN}, 'Severity': (?:{_PLAIN}|None), "
-        rf"'State': '(?i:{re.escape(state)})'"
-    )
-    other = f"filter(({_in_state(_any_patches(cell), state)}).kb_id, kb_id -> kb_id IS NOT NULL)"
-    return _by_layout(cell, "array()", _find_all(cell, id_through_state), other)
+def _string_value(literal: str) -> str:
+    """SQL for the value of a quoted string, with its backslash escapes resolved."""
+    body = f"substr({literal}, 2, length({literal}) - 2)"
+    pieces = _find_all(body, rf"([^\\]++|{_ESCAPE})")
+    return rf"""
+        if(NOT contains({literal}, '\\'), {body}, array_join(transform({pieces}, piece -> CASE
+            WHEN NOT startswith(piece, '\\') THEN piece
+            WHEN substr(piece, 2) IN ('\\', '\'', '"') THEN substr(piece, 2)
+            WHEN piece RLIKE '^.[abtnvfr]' THEN char(6 + instr('abtnvfr', substr(piece, 2)))
+            WHEN piece RLIKE '^.(u|U0000)(?i:d[89a-f])' THEN '\uFFFD'
+            WHEN piece RLIKE '^.[xuU]' THEN decode(unhex('0000FEFF' || lpad(substr(piece, 3), 8, '0')), 'UTF-32')
+            WHEN piece RLIKE '^.[0-7]' THEN decode(unhex(lpad(conv(substr(piece, 2), 8, 16), 4, '0')), 'UTF-16BE')
+            WHEN substr(piece, 2) = '\n' THEN ''
+            ELSE piece END), ''))"""

@@ -61,14 +61,16 @@ def boost_trees(
     """
     spark = examples.sparkSession
     settings = TreeSettings(trees=1, max_depth=max_depth, bootstrap=False)
-    split = checkpointed(hold_out(examples, flag="is_validation").select("example_id", "label", "is_validation", *FEATURES))
-    train, is_validation = split.where("NOT is_validation"), F.col("is_validation")
+    needed = examples.select("example_id", "label", *FEATURES)
+    split, is_validation = checkpointed(hold_out(needed, flag="is_validation").hint("rebalance")), F.col("is_validation")
     train_rows, validation_rows, mean = split.agg(
         F.count_if(~is_validation), F.count_if(is_validation), F.avg(F.when(~is_validation, F.col("label")))
     ).first()
     if train_rows == 0:
         raise ValueError("no examples are left to train on: at least two are needed, as one is held out")
     info = ModelInfo(list(FEATURES), 0, max_depth, settings.seed, train_rows, mean, mean, learning_rate, None)
+    both_errors = [rmse(F.when(side, F.col("prediction"))) for side in (~is_validation, is_validation)]
+    residual_columns = ["example_id", feature_array().alias("features"), F.expr("label - prediction AS label")]
 
     def model_of(trees: list[pa.Table]) -> TreeModel:
         nodes = spark.createDataFrame(pa.concat_tables([NODES.empty_table(), *trees]).combine_chunks(), NODES_SCHEMA)
@@ -76,12 +78,10 @@ def boost_trees(
 
     def measure_and_extend(model: TreeModel) -> list:
         """The model's errors and its next tree. Neither needs the other, so they are computed side by side."""
-        sides = (rmse(F.when(side, F.col("prediction"))) for side in (~is_validation, is_validation))
-        residuals = model.predict(train).select(
-            "example_id", feature_array().alias("features"), F.expr("label - prediction AS label")
-        )
+        scored = model.predict(split)
+        residuals = scored.where(~is_validation).select(residual_columns)
         tree = grow_trees(residuals, train_rows, settings).withColumn("tree", F.col("tree") + model.info.trees)
-        return run_together(spark, [model.predict(split).agg(*sides).first, tree.toArrow])
+        return run_together(spark, [scored.agg(*both_errors).first, tree.toArrow])
 
     trees, errors = [], []
     for round_no in range(max_rounds + 1):

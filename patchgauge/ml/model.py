@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchgauge.ml.examples import feature_array
-from patchgauge.ml.tree_arrays import LEAF, PackedTrees, as_matrix
+from patchgauge.ml.tree_arrays import LEAF, PackedTree, as_matrix, pack_trees
 from patchgauge.schema import require_columns
 from patchgauge.session import task_count
 from patchgauge.storage.batches import finished_batches, next_batch, write_batch
@@ -19,8 +19,10 @@ from patchgauge.storage.scratch import checkpointed
 
 # The most nodes that are broadcast at a time; at 22 bytes each, under 200 MB.
 MAX_BROADCAST_NODES = 2**23
+# From this many steps down trees per row, it pays to shuffle the rows evenly over all tasks first.
+MIN_STEPS_TO_SPREAD = 1000
 
-TreeWalk = Callable[[PackedTrees, np.ndarray], np.ndarray]
+TreeWalk = Callable[[PackedTree, np.ndarray, np.ndarray], None]
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,7 @@ class TreeModel:
         prediction = self.info.offset + self.info.tree_weight * F.col("sums")[0]
         if self.info.bounds:
             prediction = F.least(F.greatest(prediction, F.lit(self.info.bounds[0])), F.lit(self.info.bounds[1]))
-        return self._sum_over_trees(rows, PackedTrees.leaf_sums, 1).withColumn("prediction", prediction).drop("sums")
+        return self._sum_over_trees(rows, PackedTree.add_leaves, 1).withColumn("prediction", prediction).drop("sums")
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add ``base_value`` and ``contributions``, one per feature, which together add up to the prediction.
@@ -98,12 +100,14 @@ class TreeModel:
             "base_value": self.info.offset + self.info.tree_weight * F.col("sums")[width],
             "contributions": F.transform(F.slice("sums", 1, width), lambda total: self.info.tree_weight * total),
         }
-        return self._sum_over_trees(rows, PackedTrees.contribution_sums, width + 1).withColumns(parts).drop("sums")
+        return self._sum_over_trees(rows, PackedTree.add_contributions, width + 1).withColumns(parts).drop("sums")
 
     def _sum_over_trees(self, rows: DataFrame, walk: TreeWalk, width: int) -> DataFrame:
         """Add ``sums``. A model too large for one broadcast is applied a few trees at a time."""
         require_columns(rows, self.info.features, "the table to score")
-        rows = rows.repartition(task_count(rows.sparkSession)).withColumn("sums", F.array_repeat(F.lit(0.0), width))
+        if self.info.trees * self.info.max_depth >= MIN_STEPS_TO_SPREAD:
+            rows = rows.repartition(task_count(rows.sparkSession))
+        rows = rows.withColumn("sums", F.array_repeat(F.lit(0.0), width))
         most_nodes_per_tree = min(2 * self.info.train_rows, 2 ** (self.info.max_depth + 1))
         trees_at_once = max(1, MAX_BROADCAST_NODES // most_nodes_per_tree)
         if self.info.trees <= trees_at_once:
@@ -123,12 +127,14 @@ class TreeModel:
 
         @F.arrow_udf("array<double>")
         def walk_trees(features: pa.Array, sums: pa.Array) -> pa.Array:
-            total = as_matrix(sums, width) + walk(PackedTrees(*trees.value), as_matrix(features, feature_count))
+            matrix, total = as_matrix(features, feature_count), as_matrix(sums, width).copy()
+            for arrays in trees.value:
+                walk(PackedTree(*arrays), matrix, total)
             return pa.ListArray.from_arrays(np.arange(len(total) + 1, dtype=np.int32) * width, total.ravel())
 
         return walk_trees(feature_array(self.info.features), "sums")
 
 
 def _broadcast(nodes: DataFrame) -> Broadcast:
-    """The arrays go as a plain tuple, which executors can unpickle without this package."""
-    return nodes.sparkSession.sparkContext.broadcast(tuple(PackedTrees.from_nodes(nodes.drop("gain").toArrow())))
+    """The trees go as plain tuples of arrays, which executors can unpickle without this package."""
+    return nodes.sparkSession.sparkContext.broadcast([tuple(tree) for tree in pack_trees(nodes.drop("gain").toArrow())])

@@ -4,8 +4,8 @@ Nodes are numbered as in a heap. The root is 1 and the children of n are 2n, for
 and 2n + 1. Pieces of a tree that were grown in different places therefore fit together without renumbering.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from itertools import pairwise
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -89,52 +89,47 @@ class NodeRows:
         return pa.table([np.full(len(by_node), tree), *(column[by_node] for column in columns)], schema=NODES)
 
 
-class PackedTrees(NamedTuple):
-    """Whole trees as flat arrays. A node without children points to itself, so all rows can step together."""
+class PackedTree(NamedTuple):
+    """A tree as flat arrays. A leaf is its own left child, so all rows can take the same number of steps."""
 
     left: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     value: np.ndarray
-    roots: np.ndarray
     depth: int
 
     @classmethod
-    def from_nodes(cls, nodes: pa.Table) -> "PackedTrees":
-        tree, node = (nodes[name].to_numpy().astype(np.int64) for name in ("tree", "node"))
-        order = np.argsort(tree << 32 | node, kind="stable")
-        node, address = node[order], (tree << 32 | node)[order]
-        child = np.searchsorted(address, address + node).clip(max=len(address) - 1)
-        splits = address[child] == address + node
-        return cls(
-            left=np.where(splits, child, np.arange(len(address))).astype(np.int32),
-            feature=np.where(splits, nodes["feature"].to_numpy()[order], 0),
-            threshold=np.where(splits, nodes["threshold"].to_numpy()[order], np.inf),
-            value=nodes["value"].to_numpy()[order],
-            roots=np.flatnonzero(node == 1),
-            depth=int(node.max(initial=1)).bit_length() - 1,
-        )
-
-    def _paths(self, features: np.ndarray) -> Iterator[list[np.ndarray]]:
-        """For each tree, the node that every row is at on each level."""
+    def from_nodes(cls, node: np.ndarray, feature: np.ndarray, threshold: np.ndarray, value: np.ndarray) -> Self:
+        """From one tree's nodes in order. The children then follow the root in pairs, in the order of their parents."""
+        splits = feature != LEAF
+        left = np.where(splits, 2 * np.cumsum(splits) - 1, np.arange(len(node))).astype(np.int32)
+        return cls(left, feature * splits, np.where(splits, threshold, np.inf), value, int(node[-1]).bit_length() - 1)
+
+    def path(self, features: np.ndarray) -> list[np.ndarray]:
+        """For each level, the node that every row is at."""
         row_starts = np.arange(len(features)) * features.shape[1]
-        for root in self.roots:
-            path = [np.full(len(features), root)]
-            for _ in range(self.depth):
-                at = path[-1]
-                goes_right = features.take(row_starts + self.feature.take(at)) > self.threshold.take(at)
-                path.append(np.add(self.left.take(at), goes_right, dtype=np.intp))
-            yield path
-
-    def leaf_sums(self, features: np.ndarray) -> np.ndarray:
-        """One column: the sum over the trees of the leaf that each row ends in."""
-        return sum((self.value.take(path[-1]) for path in self._paths(features)), np.zeros(len(features)))[:, None]
-
-    def contribution_sums(self, features: np.ndarray) -> np.ndarray:
-        """Per row, how far the splits on each feature moved the value, and last the value at the roots."""
-        rows, sums = np.arange(len(features)), np.zeros((len(features), features.shape[1] + 1))
-        sums[:, -1] = self.value[self.roots].sum()
-        for path in self._paths(features):
-            for parent, child in zip(path, path[1:], strict=False):
-                sums[rows, self.feature.take(parent)] += self.value.take(child) - self.value.take(parent)
-        return sums
+        levels = [np.zeros(len(features), np.intp)]
+        for _ in range(self.depth):
+            at = levels[-1]
+            goes_right = features.take(row_starts + self.feature.take(at)) > self.threshold.take(at)
+            levels.append(np.add(self.left.take(at), goes_right, dtype=np.intp))
+        return levels
+
+    def add_leaves(self, features: np.ndarray, sums: np.ndarray) -> None:
+        """Add the value of each row's leaf to the one column of ``sums``."""
+        sums[:, 0] += self.value.take(self.path(features)[-1])
+
+    def add_contributions(self, features: np.ndarray, sums: np.ndarray) -> None:
+        """Add how far each split moves a row's value to its feature's column, and the root's value to the last."""
+        rows = np.arange(len(features))
+        sums[:, -1] += self.value[0]
+        for parent, child in pairwise(self.path(features)):
+            sums[rows, self.feature.take(parent)] += self.value.take(child) - self.value.take(parent)
+
+
+def pack_trees(nodes: pa.Table) -> list[PackedTree]:
+    """The whole trees in a table of nodes, by tree number."""
+    tree, *columns = (nodes[name].to_numpy() for name in ("tree", "node", "feature", "threshold", "value"))
+    members = np.split(np.argsort(tree, kind="stable"), np.cumsum(np.bincount(tree)))
+    in_order = (places[np.argsort(columns[0][places], kind="stable")] for places in members if len(places))
+    return [PackedTree.from_nodes(*(column[places] for column in columns)) for places in in_order]

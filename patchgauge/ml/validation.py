@@ -24,7 +24,7 @@ from patchgauge.storage.scratch import checkpointed
 log = logging.getLogger(__name__)
 
 # Studies that do not produce the production model use this smaller forest, which predicts about as well.
-STUDY_FOREST = TreeSettings(trees=64, max_depth=10)
+STUDY_FOREST = TreeSettings(trees=32, max_depth=10)
 
 TUNING_SCHEMA = (
     "trees int, max_depth int, train_rows bigint, validation_rows bigint, "

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,6 +22,7 @@ from patchgauge.schema import FEATURE_FIELDS
 from patchgauge.session import run_together
 from patchgauge.sources.folders import read_folder_tree
 from patchgauge.sources.workbooks import SHEET_ROWS_SCHEMA, decode_workbooks, sheet_rows, verdicts
+from patchgauge.storage.batches import AccountsByDrop
 from patchgauge.storage.partitioned import DropTable, publish
 from patchgauge.storage.scratch import cached, checkpointed
 
@@ -49,40 +49,53 @@ def process_drops(files: DataFrame, drops: DataFrame, options: DropOptions = DEF
 
 
 class DropOutputs:
-    """The ``servers`` and ``features`` tables of an output folder, each with one folder per drop."""
+    """What the feature job keeps in an output folder.
+
+    ``servers`` and ``features`` have one folder per drop, for the team that it belongs to. ``all_features`` holds
+    the features once more in a few large files, so that later jobs need not list and open one file per drop.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
-        self.servers = DropTable(spark, f"{output_dir}/servers", f"folder string, {SHEET_ROWS_SCHEMA}", "sheet_row")
-        self.features = DropTable(
-            spark, f"{output_dir}/features", f"folder string, account_id string, {FEATURE_FIELDS}", "account_id"
-        )
+        self.servers = DropTable(spark, f"{output_dir}/servers", SHEET_ROWS_SCHEMA, "sheet_row")
+        self.features = DropTable(spark, f"{output_dir}/features", f"account_id string, {FEATURE_FIELDS}", "account_id")
+        self.all_features = AccountsByDrop(spark, f"{output_dir}/all_features", FEATURE_FIELDS)
+
+    def replace_all(self, result: ProcessedDrops) -> None:
+        writes = [
+            lambda: self.features.replace_all(self.all_features.replace_all(result.features)),
+            lambda: self.servers.replace_all(result.servers),
+        ]
+        run_together(self.spark, writes)
 
     def update(self, files: DataFrame, drops: DataFrame, options: DropOptions = DEFAULT_OPTIONS) -> DataFrame:
         """Process ``drops``, replace all that is stored for them, leave other drops alone, and return their report."""
         with process_drops(prune_scan(files, "file_uri", drops.select("chosen_uri")), drops, options) as result:
             report = checkpointed(result.report)
-            writes = ((self.servers, result.servers), (self.features, result.features))
-            run_together(self.spark, (partial(table.replace_drops, rows, report) for table, rows in writes))
+            features = self.all_features.replace_drops(result.features, report, self.all_features.next_batch())
+            writes = [
+                lambda: self.features.replace_drops(features, report.where("account_rows = 0")),
+                lambda: self.servers.replace_drops(result.servers, report.where("coalesce(kept_rows, 0) = 0")),
+            ]
+            run_together(self.spark, writes)
         return report
 
 
 class FeatureRun(NamedTuple):
-    outputs: DropOutputs
+    features: DataFrame
     report: DataFrame
 
 
 def run_feature_job(files: DataFrame, output_dir: str, options: DropOptions = DEFAULT_OPTIONS) -> FeatureRun:
-    """Process every drop among ``files`` in place of any earlier output.
+    """Process every drop among ``files`` in place of any earlier output, and return the stored features and report.
 
     A drop that cannot be processed stops no other; ``drop_report`` says what is wrong with it.
     """
     outputs = DropOutputs(files.sparkSession, output_dir)
     with process_drops(files, choose_workbooks(files), options) as result:
         report = _publish_report(result.report, output_dir)
-        writes = ((outputs.servers, result.servers), (outputs.features, result.features))
-        run_together(files.sparkSession, (partial(table.replace_all, rows) for table, rows in writes))
-    return FeatureRun(outputs, report)
+        outputs.replace_all(result)
+    return FeatureRun(outputs.all_features.read(), report)
 
 
 def run_feature_job_on_tree(

@@ -116,7 +116,7 @@ def run_workflow(
 ) -> Evaluation:
     """Run the feature job and then, only if it succeeds, train on the features that it stored."""
     run = run_feature_job(files, processed_dir, options)
-    examples = drop_examples(run.outputs.features.read(), run.report, reports)
+    examples = drop_examples(run.features, run.report, reports)
     return evaluate(train_forest(examples, model_dir, settings), model_dir)
 
 

@@ -40,13 +40,13 @@ def validate_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feature job on all drops and return the stored features per folder and account."""
-    return jobs.run_feature_job(_files(spark, data_dir), new_folder(spark, "feature-job")).outputs.features.read()
+    return jobs.run_feature_job(_files(spark, data_dir), new_folder(spark, "feature-job")).features
 
 
 def feature_job_stringified(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature job in its legacy mode, which reads every missing cell as the text ``nan``."""
     run = jobs.run_feature_job(_files(spark, data_dir), new_folder(spark, "feature-job"), DropOptions(stringify=True))
-    return run.outputs.features.read()
+    return run.features
 
 
 def resume_feature_backfill(spark: SparkSession, data_dir: str, cutoff: datetime = FIRST_BACKFILL_CUTOFF) -> DataFrame:

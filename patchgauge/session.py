@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Patch text compresses some fifteenfold, so even a megabyte of Parquet is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
     # Late rows are never dropped, so stream state has no expiry and belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -4,6 +4,7 @@ Each batch is its own folder, ``batch=N``, and counts only once Spark has marked
 batches are never touched or removed; expiring the superseded ones is left to the store's retention rules.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -109,3 +110,25 @@ class UpsertTable:
         rows = checkpointed(rows)
         write_batch(self.read(before=batch).join(rows, self._key, "left_anti").unionByName(rows), self._changes.path, batch)
         return rows
+
+    def replace_all(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, as the next batch that counts as a full copy, and return them as stored."""
+        return self._changes.append(rows, math.ceil(self.next_batch() / self.FULL_COPY_EVERY) * self.FULL_COPY_EVERY)
+
+
+class AccountsByDrop(UpsertTable):
+    """Rows per folder and account, of which a batch replaces whole folders, also by nothing.
+
+    A replaced folder always gets one row without an account. It supersedes the earlier rows and is never shown.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fields: str):
+        super().__init__(spark, path, f"folder string, account_id string, {fields}", ["folder"])
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return super().read(before).where("account_id IS NOT NULL")
+
+    def replace_drops(self, rows: DataFrame, drops: DataFrame, batch: int) -> DataFrame:
+        """Replace all that is stored for the folders of ``drops`` by ``rows``, and return those as stored."""
+        marked = rows.unionByName(drops.select("folder"), allowMissingColumns=True)
+        return self.upsert(marked, batch).where("account_id IS NOT NULL")

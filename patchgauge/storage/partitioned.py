@@ -43,21 +43,20 @@ class DropTable:
 
     spark: SparkSession
     path: str
-    schema: str
+    fields: str
     filled_column: str
 
     def read(self) -> DataFrame:
-        stored = self.spark.read.schema(f"{self.schema}, drop string").parquet(self.path)
+        stored = self.spark.read.schema(f"folder string, {self.fields}, drop string").parquet(self.path)
         return stored.drop("drop").where(F.col(self.filled_column).isNotNull())
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, "static")
 
-    def replace_drops(self, rows: DataFrame, folders: DataFrame) -> None:
-        """Replace everything stored for ``folders`` by ``rows``, and leave other drops alone."""
-        emptied = folders.select("folder").join(rows.select("folder").distinct(), "folder", "left_anti")
-        self._write(rows.unionByName(emptied, allowMissingColumns=True), "dynamic")
+    def replace_drops(self, rows: DataFrame, emptied: DataFrame) -> None:
+        """Replace the drops that ``rows`` has, clear the folders of ``emptied``, and leave other drops alone."""
+        self._write(rows.unionByName(emptied.select("folder"), allowMissingColumns=True), "dynamic")
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         placed = rows.repartition(task_count(self.spark), "folder").withColumn("drop", output_name(F.col("folder")))

@@ -42,7 +42,7 @@ class FeaturesOnArrival:
 
     def read(self) -> DataFrame:
         processed_path = processed_folder(F.col("folder")).alias("processed_path")
-        return self.outputs.features.read().select("folder", "account_id", processed_path, *FEATURES)
+        return self.outputs.all_features.read().select("folder", "account_id", processed_path, *FEATURES)
 
     def _process(self, named: DataFrame, files: DataFrame, batch: int) -> None:
         skipped_as = F.when(processed_folder(F.col("folder")).isNull(), "no_processed_path").when(
@@ -80,7 +80,7 @@ class WorkflowOnArrival(FeaturesOnArrival):
 
     def _process(self, named: DataFrame, files: DataFrame, batch: int) -> None:
         super()._process(named, files, batch)
-        examples = drop_examples(self.outputs.features.read(), self.report.read(), self.read_reports())
+        examples = drop_examples(self.outputs.all_features.read(), self.report.read(), self.read_reports())
         if examples.count() >= 2:
             self.metrics.append(evaluate(train_forest(examples, self.model_dir, self.settings), self.model_dir).metrics, batch)
 

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,15 +48,15 @@ def _totals_table(spark: SparkSession, output_dir: str) -> AppendTable:
     return AppendTable(spark, f"{output_dir}/server_totals", schema, partition_by=["snapshot_date"])
 
 
-def _in_snapshots_of(history: DataFrame, changes: DataFrame) -> DataFrame:
+def _snapshots_of(changes: DataFrame) -> Column:
     """The dates are few, at most one a day. As a literal filter they spare Spark the other snapshots' folders."""
-    dates = [row.snapshot_date for row in changes.select("snapshot_date").distinct().collect()]
-    return history.where(F.col("snapshot_date").isin(dates))
+    return F.col("snapshot_date").isin([day for (day,) in changes.select("snapshot_date").distinct().collect()])
 
 
-def _for_accounts_of(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """The history of the changed accounts; that of their whole snapshots if very many have changed."""
-    return prefilter(_in_snapshots_of(history, changes), changes, KEY)
+def _histories_of(changes: DataFrame, *tables: AppendTable) -> list[DataFrame]:
+    """What each table holds on the changed accounts; on their whole snapshots if very many have changed."""
+    in_snapshots = _snapshots_of(changes)
+    return [prefilter(table.read().where(in_snapshots), changes, KEY) for table in tables]
 
 
 class LiveFeatures:
@@ -75,7 +75,8 @@ class LiveFeatures:
 
     def _process(self, measures: DataFrame, batch: int) -> None:
         arrived = self.totals.append(server_totals(measures), batch)
-        self.features.upsert(roll_up(server_totals(_for_accounts_of(self.totals.read(), arrived))), batch)
+        (totals,) = _histories_of(arrived, self.totals)
+        self.features.upsert(roll_up(server_totals(totals)), batch)
 
 
 class LiveTrainingTable:
@@ -102,10 +103,9 @@ class LiveTrainingTable:
         with cached(arrived) as rows:
             new_totals = self.totals.append(server_totals(rows.where("label_id IS NULL")), batch)
             new_labels = self.labels.append(winning_labels(rows.where("label_id IS NOT NULL")), batch)
-        changed = new_totals.select(*KEY).union(new_labels.select(*KEY))
-        features = roll_up(server_totals(_for_accounts_of(self.totals.read(), changed)))
-        labels = winning_labels(_for_accounts_of(self.labels.read(), changed)).drop("reported_at")
-        self.training.upsert(features.join(labels, KEY, "left"), batch)
+        totals, reports = _histories_of(new_totals.select(*KEY).union(new_labels.select(*KEY)), self.totals, self.labels)
+        labelled = roll_up(server_totals(totals)).join(winning_labels(reports), KEY, "left")
+        self.training.upsert(labelled.drop("reported_at"), batch)
 
 
 class SnapshotRetraining:
@@ -133,7 +133,7 @@ class SnapshotRetraining:
 
     def _process(self, measures: DataFrame, reports: DataFrame, batch: int) -> None:
         arrived = self.totals.append(server_totals(measures), batch)
-        features = self.features.upsert(roll_up(server_totals(_in_snapshots_of(self.totals.read(), arrived))), batch)
+        features = self.features.upsert(roll_up(server_totals(self.totals.read().where(_snapshots_of(arrived)))), batch)
         examples = checkpointed(as_examples(with_labels(features, winning_labels(reports)), KEY))
         trainable = examples.groupBy("snapshot_date").count().where("count >= 2").collect()
         metrics = run_together(self.spark, (partial(self._retrain, examples, row.snapshot_date) for row in trainable))

@@ -15,8 +15,7 @@ from patchgauge.operators.drops import (
     kept_servers,
 )
 from patchgauge.sources.workbooks import SHEET_ROWS_SCHEMA, VERDICTS_SCHEMA, decode_workbooks, sheet_rows, verdicts
-from patchgauge.storage.batches import AppendTable, UpsertTable
-from patchgauge.storage.partitioned import DropTable
+from patchgauge.storage.batches import AccountsByDrop, AppendTable, UpsertTable
 from patchgauge.storage.scratch import cached, checkpointed
 from patchgauge.streaming.runner import start_batches
 
@@ -47,13 +46,13 @@ class DropScoring:
     A later workbook whose name sorts before the folder's chosen one takes its place, even if it has no rows.
     """
 
-    PREDICTIONS_SCHEMA = "folder string, account_id string, patch_group_instances bigint, prediction double"
+    PREDICTION_FIELDS = "patch_group_instances bigint, prediction double"
 
     def __init__(self, spark: SparkSession, model_dir: str, output_dir: str, options: DropOptions = DEFAULT_OPTIONS):
         self.output_dir, self.options = output_dir, options
         self.model = TreeModel.load(spark, model_dir)
         self.scored = UpsertTable(spark, f"{output_dir}/scored_workbooks", "folder string, scored_uri string", ["folder"])
-        self.predictions = DropTable(spark, f"{output_dir}/drop_predictions", self.PREDICTIONS_SCHEMA, "account_id")
+        self.predictions = AccountsByDrop(spark, f"{output_dir}/drop_predictions", self.PREDICTION_FIELDS)
 
     def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
         return start_batches(files, self.output_dir, self._process, interval)
@@ -66,6 +65,6 @@ class DropScoring:
             candidates = choose_workbooks(files).join(self.scored.read(before=batch), "folder", "left")
             changed = checkpointed(candidates.where("chosen_uri IS NOT NULL AND coalesce(chosen_uri < scored_uri, true)"))
             features = drop_features(kept_servers(decode_chosen(files, changed), self.options), self.options)
-            predicted = checkpointed(self.model.predict(features).select(*DROP_KEY, "patch_group_instances", "prediction"))
-        self.predictions.replace_drops(predicted, changed)
+            predicted = self.model.predict(features).select(*DROP_KEY, "patch_group_instances", "prediction")
+            self.predictions.replace_drops(predicted, changed, batch)
         self.scored.upsert(changed.select("folder", F.col("chosen_uri").alias("scored_uri")), batch)

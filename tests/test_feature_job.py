@@ -67,17 +67,17 @@ def test_a_tree_of_real_files(spark, tmp_path, out):
         (2, f"file://{root}/bad/a.xlsx"),
     ]
 
-    run = feature_job.run_feature_job_on_tree(spark, root, out)
+    run, outputs = feature_job.run_feature_job_on_tree(spark, root, out), feature_job.DropOutputs(spark, out)
     assert rows(run.report, "status", "row_count", "kept_rows", "account_rows") == [
         ("no_workbook", None, None, 0),
         ("ok", 3, 2, 1),
         ("unreadable", None, None, 0),
     ]
-    assert rows(run.outputs.servers.read(), "sheet_row", "other_cells") == [(2, [("Owner", "ops")]), (4, [("Owner", None)])]
-    assert rows(run.outputs.features.read(), "folder", "account_id") == [(f"file://{root}/a+b 100%/", "A")]
+    assert rows(outputs.servers.read(), "sheet_row", "other_cells") == [(2, [("Owner", "ops")]), (4, [("Owner", None)])]
+    assert rows(outputs.features.read(), "folder", "account_id") == [(f"file://{root}/a+b 100%/", "A")]
 
-    legacy = feature_job.run_feature_job_on_tree(spark, root, out, DropOptions(stringify=True))
-    assert rows(legacy.outputs.servers.read(), "account_id", "other_cells")[1] == ("nan", [("Owner", "nan")])
+    feature_job.run_feature_job_on_tree(spark, root, out, DropOptions(stringify=True))
+    assert rows(outputs.servers.read(), "account_id", "other_cells")[1] == ("nan", [("Owner", "nan")])
 
 
 def test_a_rerun_replaces_the_earlier_output(spark, out):
@@ -85,7 +85,9 @@ def test_a_rerun_replaces_the_earlier_output(spark, out):
     feature_job.run_feature_job(table(spark, "drop_files", first), out)
     assert len(list(Path(out, "features").glob("drop=s3_b_processed_*"))) == 2
     run = feature_job.run_feature_job(table(spark, "drop_files", [upload("s3://b/raw/1/a.xlsx", book("C"))]), out)
-    assert rows(run.outputs.features.read(), "account_id") == rows(run.outputs.servers.read(), "account_id") == [("C",)]
+    outputs = feature_job.DropOutputs(spark, out)
+    for stored in (run.features, outputs.features.read(), outputs.servers.read()):
+        assert rows(stored, "account_id") == [("C",)]
 
 
 def test_a_single_drop_needs_a_usable_workbook(spark, tmp_path, out):
@@ -120,7 +122,9 @@ def test_backfill_redoes_only_new_and_corrected_drops(spark, tmp_path, out):
             ("s3://b/same/", 1, "ok", 2),
         }
     add_to_table(tmp_path, "drop_files", early + late)
-    assert_same_rows(feature_job.DropOutputs(spark, out).features.read(), drops.feature_job(spark, str(tmp_path)))
+    outputs, in_one_run = feature_job.DropOutputs(spark, out), drops.feature_job(spark, str(tmp_path))
+    assert_same_rows(outputs.features.read(), in_one_run)
+    assert_same_rows(outputs.all_features.read(), in_one_run)
     resumed = drops.resume_feature_backfill(spark, str(tmp_path), cutoff=later)
     assert_same_rows(resumed, ledger.select(resumed.columns))
 
