@@ -108,8 +108,7 @@ class TreeModel:
         if self.info.trees * self.info.max_depth >= MIN_STEPS_TO_SPREAD:
             rows = rows.repartition(task_count(rows.sparkSession))
         rows = rows.withColumn("sums", F.array_repeat(F.lit(0.0), width))
-        most_nodes_per_tree = min(2 * self.info.train_rows, 2 ** (self.info.max_depth + 1))
-        trees_at_once = max(1, MAX_BROADCAST_NODES // most_nodes_per_tree)
+        trees_at_once = self._trees_per_broadcast()
         if self.info.trees <= trees_at_once:
             return rows.withColumn("sums", self._plus_walk(self._all_trees, walk, width))
         for first in range(0, self.info.trees, trees_at_once):
@@ -118,6 +117,13 @@ class TreeModel:
             trees.destroy()
         return rows
 
+    def _trees_per_broadcast(self) -> int:
+        """A tree's rows and depth bound its nodes. They are counted only if that bound is not enough."""
+        largest = min(2 * self.info.train_rows, 2 ** (self.info.max_depth + 1))
+        if largest * self.info.trees > MAX_BROADCAST_NODES:
+            largest = self.nodes.groupBy("tree").count().agg(F.max("count")).first()[0]
+        return max(1, MAX_BROADCAST_NODES // largest)
+
     @cached_property
     def _all_trees(self) -> Broadcast:
         return _broadcast(self.nodes)

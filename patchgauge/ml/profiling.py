@@ -39,14 +39,15 @@ def feature_drift(examples: DataFrame, features: DataFrame) -> DataFrame:
 
     Each bin gets half a row extra on both sides, which keeps empty bins finite.
     """
-    rounded = F.round(F.coalesce("value", F.lit(0.0)), DRIFT_DECIMALS)
+    rounded = F.expr(f"rint(coalesce(value, 0) * 1e{DRIFT_DECIMALS}) / 1e{DRIFT_DECIMALS}")
     deciles = _decile_bins(_feature_values(examples).withColumn("value", rounded))
+    cuts_below = " + ".join(f"if(get(cuts, {place}) < value, 1, 0)" for place in range(DRIFT_BINS - 1))
     counts = ", ".join(f"count_if(bin = {number})" for number in range(DRIFT_BINS))
     observed = (
         _feature_values(features, "snapshot_date")
         .withColumn("value", rounded)
         .join(F.broadcast(deciles), "feature")
-        .withColumn("bin", F.expr("size(filter(cuts, cut -> cut < value))"))
+        .withColumn("bin", F.expr(cuts_below))
         .groupBy("snapshot_date", "feature")
         .agg(F.expr(f"array({counts}) AS counts"), F.count("*").alias("total"))
     )
