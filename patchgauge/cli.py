@@ -19,7 +19,7 @@ from patchgauge.plans import backfill, exports, feature_job, inventory_jobs, tra
 from patchgauge.queries import drops, features, models, reports, steps, streams, upkeep
 from patchgauge.schema import OLD_AFTER_DAYS, SATURDAY_GROUPS, TABLE_SCHEMAS
 from patchgauge.session import build_session
-from patchgauge.sources.folders import read_folder_tree
+from patchgauge.sources.folders import read_folder_tree, stream_folder_tree
 from patchgauge.sources.tables import read_table, stream_table
 from patchgauge.storage.partitioned import publish
 from patchgauge.streaming.arrivals import FeaturesOnArrival, RunRequests, UploadBursts, WorkflowOnArrival
@@ -61,11 +61,13 @@ ARGUMENTS = {
     "--seed": {"type": int, "default": FULL_FOREST.seed},
     "--output-dir": {"help": "store the result as a table in this folder instead of showing its first rows"},
     "--model-dir": {"help": "folder of the model, for scores and workflow (default: model in the output folder)"},
+    "--uploads": {"help": "folder tree that ingest and scores watch in place of the drop_files table"},
     "--interval": {"help": "keep running with this pause between batches, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "most input files in one batch"},
 }
 RULES = ("--patch-groups", "--old-after-days")
 OPTIONS = (*RULES, "--stringify")
+WATCHING = ("--interval", "--files-per-batch", "--uploads", "--model-dir")
 FOREST = ("--trees", "--max-depth", "--seed")
 
 parser = argparse.ArgumentParser(prog="patchgauge", description="Patch-compliance analytics for a server fleet.")
@@ -213,7 +215,7 @@ def score(spark: SparkSession, args: Args) -> None:
     training.score_accounts(account_features(spark.read.parquet(args.inventory), _rules(args)), args.model_dir, args.output_dir)
 
 
-@job("watch", "stream", "data_dir", "output_dir", "--interval", "--files-per-batch", "--model-dir", *OPTIONS, *FOREST)
+@job("watch", "stream", "data_dir", "output_dir", *WATCHING, *OPTIONS, *FOREST)
 def watch(spark: SparkSession, args: Args) -> None:
     """Run a streaming job from where it last stopped."""
     for name in TABLE_SCHEMAS:
@@ -225,6 +227,13 @@ def _start_stream(spark: SparkSession, args: Args) -> StreamingQuery:
     output, model = args.output_dir, args.model_dir or f"{args.output_dir}/model"
     stream = partial(stream_table, spark, args.data_dir, files_per_batch=args.files_per_batch)
     store, labels = (partial(read_table, spark, args.data_dir, name) for name in ("drop_files", "compliance_labels"))
+
+    def uploads() -> DataFrame:
+        if not args.uploads:
+            return stream("drop_files")
+        _require_outside(output, args.uploads)
+        return stream_folder_tree(spark, args.uploads, args.files_per_batch)
+
     match args.stream:
         case "drop-features":
             return FeaturesOnArrival(spark, output, _options(args)).start(stream("arrival_events"), store, args.interval)
@@ -236,9 +245,9 @@ def _start_stream(spark: SparkSession, args: Args) -> StreamingQuery:
         case "bursts":
             return UploadBursts(spark, output).start(stream("arrival_events"), args.interval)
         case "ingest":
-            return WorkbookIngest(spark, output).start(stream("drop_files"), args.interval)
+            return WorkbookIngest(spark, output).start(uploads(), args.interval)
         case "scores":
-            return DropScoring(spark, model, output, _options(args)).start(stream("drop_files"), args.interval)
+            return DropScoring(spark, model, output, _options(args)).start(uploads(), args.interval)
         case "features":
             return LiveFeatures(spark, output, _rules(args)).start(stream("server_inventory"), args.interval)
         case "labels":

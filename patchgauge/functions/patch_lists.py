@@ -54,6 +54,7 @@ _USUAL_LIST = rf"\A\[(?:\{{{''.join(map(_usual_entry, _USUAL_VALUES))}{_USUAL_TI
 _TIMESTAMP = rf"datetime\.datetime{_in_parentheses(4)}"
 # The first text that is no token swallows the rest of the cell and leaves the group empty.
 _TOKEN = rf"[ \t\r\n\f]*+(?:([\[\]{{}},:]|{_STRING}|{_TIMESTAMP}|{DECIMAL}|None|True|False)|(?s:.++))"
+_EMPTY = whole_cell(r"(?:\[ *+\])?")
 _BRACKETED = whole_cell(r"(?s:(\[.*\]))")
 _TRAILING_COMMA = r",(?=[\]}])(?<![\[{,],)"
 
@@ -97,7 +98,7 @@ def _by_layout(cell: str, empty: str, usual: str, other: str) -> Column:
     return F.expr(f"""CASE
         WHEN {cell} IS NULL OR {cell} = '[]' THEN {empty}
         WHEN {cell} RLIKE {sql_string(_USUAL_LIST)} THEN {usual}
-        WHEN {cell} RLIKE {sql_string(whole_cell(""))} THEN {empty}
+        WHEN {cell} RLIKE {sql_string(_EMPTY)} THEN {empty}
         ELSE {other} END""")
 
 

@@ -32,6 +32,32 @@ def as_matrix(arrays: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return whole.flatten().to_numpy().reshape(-1, width)
 
 
+class _Level:
+    """The nodes at one depth. ``order`` has a line per feature: the rows node by node, each node's by that feature."""
+
+    def __init__(self, nodes: np.ndarray, sizes: np.ndarray, order: np.ndarray):
+        self.nodes, self.sizes, self.order = nodes, sizes, order
+        self.starts = np.cumsum(sizes) - sizes
+        self.places = np.arange(order.shape[1])
+
+    def per_node(self, combine: np.ufunc, by_place: np.ndarray) -> np.ndarray:
+        return combine.reduceat(by_place, self.starts, axis=-1)
+
+    def per_place(self, by_node: np.ndarray) -> np.ndarray:
+        return np.repeat(by_node, self.sizes)
+
+    def children(self, splits: np.ndarray, feature: np.ndarray, cut: np.ndarray, row_count: int) -> "_Level":
+        """The next level. Of each node that splits, the rows through place ``cut`` of its feature's line go left."""
+        side = np.empty(row_count, np.int8)
+        goes_right = self.places > self.per_place(cut)
+        side[self.order[self.per_place(feature), self.places]] = np.where(self.per_place(splits), goes_right, LEAF)
+        sides = side.take(self.order).ravel()
+        halves = [self.order.compress(sides == which).reshape(len(self.order), -1) for which in (0, 1)]
+        parents, left_sizes = self.nodes[splits], (cut + 1 - self.starts)[splits]
+        sizes = np.concatenate([left_sizes, self.sizes[splits] - left_sizes])
+        return _Level(np.concatenate([2 * parents, 2 * parents + 1]), sizes, np.hstack(halves))
+
+
 class NodeRows:
     """The rows that reached one node, sorted once by every feature."""
 
@@ -41,53 +67,51 @@ class NodeRows:
         self.order = np.argsort(self.values, axis=1, kind="stable")
 
     def grow(self, tree: int, root: int, weight: np.ndarray, max_depth: int, random: np.random.Generator) -> pa.Table:
-        """The subtree under ``root``, by exact least-squares splits. Equally good features are chosen at random.
-
-        All nodes of a level are split at once. ``order`` has one line per feature, which lists the rows node
-        by node and, within a node, by that feature.
-        """
-        width = len(self.values)
-        order = self.order[weight[self.order] > 0].reshape(width, -1)
-        nodes, sizes, levels = np.array([root]), np.array([order.shape[1]]), []
-        residual, side = np.empty_like(self.label), np.empty(len(self.label), np.int8)
-        line_starts = np.arange(width)[:, None] * len(self.label)
-        while len(nodes):
-            rows, places = order[0], np.arange(order.shape[1])
-            starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(nodes)), sizes)
-            labels, weights = self.label[rows], weight[rows]
-            total = np.add.reduceat(weights, starts)
-            mean = np.add.reduceat(weights * labels, starts) / total
-            residual[rows] = weights * (labels - mean[owner])
-
-            # A node's residuals add up to 0, so their running sum starts afresh at every node.
-            left_residual = np.cumsum(residual.take(order), axis=1)
-            left_weight = np.cumsum(weight.take(order), axis=1) - (np.cumsum(total) - total)[owner]
-            score = left_residual**2 / np.maximum(left_weight * (total[owner] - left_weight), 1)
-            values = self.values.take(order + line_starts)
-            score[:, :-1] *= values[:, :-1] < values[:, 1:]
-            score[:, starts + sizes - 1] = 0
-
-            best = np.maximum.reduceat(score, starts, axis=1)
-            feature = np.argmax(best * (1 + 1e-9 * random.random(best.shape)), axis=0)
-            top = best[feature, np.arange(len(nodes))]
-            cut = np.minimum.reduceat(np.where(score[feature[owner], places] == top[owner], places, places[-1]), starts)
-            below, above = values[feature, cut], values[feature, np.minimum(cut + 1, places[-1])]
+        """The subtree under ``root``, level by level, by exact least-squares splits of the weighted rows."""
+        order = self.order[weight[self.order] > 0].reshape(len(self.order), -1)
+        level, grown = _Level(np.array([root]), np.array([order.shape[1]]), order), []
+        while len(level.nodes):
+            labels, weights = self.label[level.order[0]], weight[level.order[0]]
+            mean = level.per_node(np.add, weights * labels) / level.per_node(np.add, weights)
+            feature, cut, gain = self._best_cuts(level, weights, labels - level.per_place(mean), random)
+            is_mixed = level.per_node(np.minimum, labels) < level.per_node(np.maximum, labels)
+            splits = is_mixed & (gain > 0) & (level.nodes < 2**max_depth)
+
+            below, above = (self.values[feature, level.order[feature, place]] for place in (cut, cut + splits))
             middle = below / 2 + above / 2
-            is_mixed = np.minimum.reduceat(labels, starts) < np.maximum.reduceat(labels, starts)
-            splits = is_mixed & (top > 0) & (nodes < 2**max_depth)
-            threshold = np.where(middle < above, middle, below) * splits
-            levels.append((nodes, np.where(splits, feature, LEAF), threshold, mean, top * total * splits))
-
-            side[order[feature[owner], places]] = np.where(splits[owner], places > cut[owner], LEAF)
-            sides = side.take(order).ravel()
-            order = np.hstack([order.ravel().compress(sides == which).reshape(width, -1) for which in (0, 1)])
-            left_sizes = (cut + 1 - starts)[splits]
-            nodes = np.concatenate([2 * nodes[splits], 2 * nodes[splits] + 1])
-            sizes = np.concatenate([left_sizes, sizes[splits] - left_sizes])
-        columns = [np.concatenate(column) for column in zip(*levels, strict=True)]
+            threshold = np.where(middle < above, middle, below)
+            grown.append((level.nodes, np.where(splits, feature, LEAF), threshold * splits, mean, gain * splits))
+            level = level.children(splits, feature, cut, len(self.label))
+        columns = [np.concatenate(column) for column in zip(*grown, strict=True)]
         by_node = np.argsort(columns[0])
         return pa.table([np.full(len(by_node), tree), *(column[by_node] for column in columns)], schema=NODES)
 
+    def _best_cuts(
+        self, level: _Level, weights: np.ndarray, residuals: np.ndarray, random: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per node, the feature and place whose cut removes most squared error, and how much. Ties fall at random."""
+        total = level.per_node(np.add, weights)
+        weight_through, weight_before = level.per_place(np.cumsum(total)), level.per_place(np.cumsum(total) - total)
+        # A cut after a node's last row is no split; this gives it a score of 0.
+        weight_through[level.starts + level.sizes - 1] = np.inf
+        # As one complex number, a row's residual and weight are fetched and summed in a single pass. A node's
+        # residuals add up to 0, so their running sum starts afresh at every node.
+        amounts = np.empty(len(self.label), complex)
+        amounts[level.order[0]] = weights * (residuals + 1j)
+
+        scores = np.empty(level.order.shape)
+        for rows, values, score in zip(level.order, self.values, scores, strict=True):
+            running, in_order = amounts.take(rows).cumsum(), values.take(rows)
+            both_weights = (running.imag - weight_before) * (weight_through - running.imag)
+            np.divide(running.real**2, both_weights, out=score)
+            score[:-1] *= in_order[:-1] < in_order[1:]
+
+        best = level.per_node(np.maximum, scores)
+        feature = np.argmax(best * (1 + 1e-9 * random.random(best.shape)), axis=0)
+        top = best[feature, np.arange(len(feature))]
+        is_top = scores[level.per_place(feature), level.places] == level.per_place(top)
+        return feature, level.per_node(np.minimum, np.where(is_top, level.places, level.places[-1])), top * total
+
 
 class PackedTree(NamedTuple):
     """A tree as flat arrays. A leaf is its own left child, so all rows can take the same number of steps."""

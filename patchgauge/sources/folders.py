@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchgauge.session import small_frame
+from patchgauge.sources.tables import file_stream
+
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_folder_tree(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
@@ -13,12 +16,7 @@ def read_folder_tree(spark: SparkSession, root: str, recursive: bool = True) ->
     dot or an underscore are hidden.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(root)
-    files = scan.select(
-        _plain_uri(F.col("_metadata.file_path")).alias("file_uri"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        F.col("content").alias("file_bytes"),
-    )
+    files = _as_files(scan)
     # Spark lists empty files but does not scan them, and an empty upload must be reported, not overlooked.
     listed = small_frame(spark, [(uri,) for uri in scan.inputFiles()], "uri string")
     empty = listed.select(_plain_uri(F.col("uri")).alias("file_uri")).join(files, "file_uri", "left_anti")
@@ -26,15 +24,26 @@ def read_folder_tree(spark: SparkSession, root: str, recursive: bool = True) ->
     return files.unionByName(empty, allowMissingColumns=True)
 
 
+def stream_folder_tree(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Each non-empty file under ``root`` once, as it appears. A corrected upload therefore needs a new name."""
+    reader = file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile")
+    return _as_files(reader.option("recursiveFileLookup", True).load(root))
+
+
 def read_csv_folder(spark: SparkSession, root: str) -> DataFrame:
     """One row per ``.csv`` file under ``root``: file_id (a hash of its URI), file_uri, modified_at and csv_text."""
     scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(root)
-    file_uri = _plain_uri(F.col("_metadata.file_path"))
+    return _as_files(scan).selectExpr(
+        "xxhash64(file_uri) AS file_id", "file_uri", "modified_at", "string(file_bytes) AS csv_text"
+    )
+
+
+def _as_files(scan: DataFrame) -> DataFrame:
     return scan.select(
-        F.xxhash64(file_uri).alias("file_id"),
-        file_uri.alias("file_uri"),
+        _plain_uri(F.col("_metadata.file_path")).alias("file_uri"),
         F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("csv_text"),
+        F.col("length").alias("size_bytes"),
+        F.col("content").alias("file_bytes"),
     )
 
 

@@ -4,6 +4,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from patchgauge.schema import TABLE_SCHEMAS
 from patchgauge.storage.scratch import new_folder
@@ -18,13 +19,16 @@ def read_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/server_inventory.parquet")
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of new files. By default Spark would skip one dated a week before the newest that it has seen."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table as a stream that delivers each of its files once, the oldest first."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a glob, the path may name a folder of files or a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark, TABLE_SCHEMAS[name], files_per_batch).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:

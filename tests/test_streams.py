@@ -1,8 +1,8 @@
 """Streaming jobs against their batch results, fed in shuffled pieces and stopped at the worst moment."""
 
+import os
 import random
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +11,7 @@ from patchgauge.ml.model import TreeModel
 from patchgauge.ml.tree_growth import TreeSettings
 from patchgauge.plans.training import train_from_files
 from patchgauge.queries import drops, streams
+from patchgauge.sources.folders import stream_folder_tree
 from patchgauge.sources.tables import read_table, replay_table, stream_table
 from patchgauge.storage.batches import finished_batches
 from patchgauge.streaming import arrivals, inventory, runner, workbooks
@@ -107,6 +108,15 @@ def test_workbooks_are_ingested_exactly_once(spark, feed, messy_dir, out):
     assert rows(job.rejected.read(), "status") == [("missing_columns",), ("unreadable",), ("unreadable",)]
 
 
+def test_real_files_are_ingested_once_however_old_they_look(spark, tmp_path, out):
+    job = workbooks.WorkbookIngest(spark, out)
+    for account, modified in (("A", 2e9), ("B", 1e9)):
+        root = write_tree(tmp_path / "in", {f"{account}/a.xlsx": workbook([server(account_id=account)])})
+        os.utime(f"{root}/{account}/a.xlsx", (modified, modified))
+        job.start(stream_folder_tree(spark, root)).awaitTermination()
+    assert rows(job.read(), "file_uri", "account_id") == [(f"file://{root}/{a}/a.xlsx", a) for a in "AB"]
+
+
 def test_announced_drops_get_their_features(spark, feed, messy_dir, out):
     job = arrivals.FeaturesOnArrival(spark, out)
     feed.deliver(messy_dir, ["arrival_events"], lambda events: job.start(events, partial(read_table, spark, messy_dir, "drop_files")))
