@@ -28,7 +28,18 @@ from patchgauge.streaming.workbooks import DropScoring, WorkbookIngest
 
 Args = argparse.Namespace
 
-STREAMS = ("drop-features", "workflow", "requests", "bursts", "ingest", "scores", "features", "labels", "retrain", "alerts")
+STREAMS = (
+    "drop-features",
+    "workflow",
+    "requests",
+    "bursts",
+    "ingest",
+    "scores",
+    "features",
+    "labels",
+    "retrain",
+    "alerts",
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -212,7 +223,9 @@ def workflow(spark: SparkSession, args: Args) -> None:
 @job("score", "inventory", "model_dir", "output_dir", *RULES)
 def score(spark: SparkSession, args: Args) -> None:
     """Predict the compliance of every account with the saved model."""
-    training.score_accounts(account_features(spark.read.parquet(args.inventory), _rules(args)), args.model_dir, args.output_dir)
+    training.score_accounts(
+        account_features(spark.read.parquet(args.inventory), _rules(args)), args.model_dir, args.output_dir
+    )
 
 
 @job("watch", "stream", "data_dir", "output_dir", *WATCHING, *OPTIONS, *FOREST)
@@ -236,7 +249,9 @@ def _start_stream(spark: SparkSession, args: Args) -> StreamingQuery:
 
     match args.stream:
         case "drop-features":
-            return FeaturesOnArrival(spark, output, _options(args)).start(stream("arrival_events"), store, args.interval)
+            return FeaturesOnArrival(spark, output, _options(args)).start(
+                stream("arrival_events"), store, args.interval
+            )
         case "workflow":
             both_steps = WorkflowOnArrival(spark, output, model, labels, _options(args), _forest(args))
             return both_steps.start(stream("arrival_events"), store, args.interval)
@@ -257,7 +272,9 @@ def _start_stream(spark: SparkSession, args: Args) -> StreamingQuery:
             retraining = SnapshotRetraining(spark, output, _rules(args), _forest(args))
             return retraining.start(stream("server_inventory"), labels, args.interval)
         case _:
-            return OfflineAlerts(spark, output, patch_groups=args.patch_groups).start(stream("server_inventory"), args.interval)
+            return OfflineAlerts(spark, output, patch_groups=args.patch_groups).start(
+                stream("server_inventory"), args.interval
+            )
 
 
 @job("query", "query", "data_dir", "--output-dir")

@@ -27,7 +27,9 @@ def form_decoded(key: Column) -> Column:
 def processed_folder(folder: Column) -> Column:
     """``folder`` with every level named ``raw``, but never the bucket, renamed ``processed``; null if it has none."""
     path = F.regexp_replace(folder, _SCHEME_AND_BUCKET, "")
-    renamed = F.concat(F.regexp_extract(folder, _SCHEME_AND_BUCKET, 0), F.regexp_replace(path, _RAW_FOLDER, "processed"))
+    renamed = F.concat(
+        F.regexp_extract(folder, _SCHEME_AND_BUCKET, 0), F.regexp_replace(path, _RAW_FOLDER, "processed")
+    )
     return F.when(path.rlike(_RAW_FOLDER), renamed)
 
 

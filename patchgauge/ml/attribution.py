@@ -64,7 +64,9 @@ def eliminate_features(examples: DataFrame, settings: TreeSettings = STUDY_FORES
         remaining.remove(dropped[-1])
 
     test_rows, *errors = run_together(spark, [test.count, *(partial(measure_rmse, model, test) for model in models)])
-    rows = [(len(m.info.features), test_rows, name, error) for m, name, error in zip(models, dropped, errors, strict=True)]
+    rows = [
+        (len(m.info.features), test_rows, name, error) for m, name, error in zip(models, dropped, errors, strict=True)
+    ]
     return small_frame(spark, rows, "feature_count int, test_rows bigint, dropped_feature string, test_rmse double")
 
 
@@ -84,6 +86,6 @@ def explain_predictions(model: TreeModel, features: DataFrame, key: Sequence[str
         feature_array(names).alias("feature_value"),
     )
     worst_first = F.sort_array(F.arrays_zip("contribution", "feature", "feature_value"))
-    return explained.select(*key, "prediction", "base_value", F.posexplode(worst_first).alias("place", "part")).selectExpr(
-        *key, "part.feature", "part.feature_value", "part.contribution", "place + 1 AS fix_order", "base_value", "prediction"
-    )
+    parts = explained.select("*", F.posexplode(worst_first).alias("place", "part"))
+    own_columns = ("part.feature", "part.feature_value", "part.contribution", "place + 1 AS fix_order")
+    return parts.selectExpr(*key, *own_columns, "base_value", "prediction")

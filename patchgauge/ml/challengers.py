@@ -42,8 +42,10 @@ def ridge_weights(examples: DataFrame, penalty: float = 0.1) -> DataFrame:
         vectors = array_to_vector(F.expr(f"array({', '.join(standardised.values())})")).alias("features")
         # MLlib divides its penalty by the label's deviation.
         ridge = LinearRegression(solver="normal", standardization=False, regParam=penalty * label_deviation)
-        weights.update(zip(standardised, ridge.fit(examples.select(vectors, "label")).coefficients.tolist(), strict=True))
-    return small_frame(examples.sparkSession, [("intercept", mean_label), *weights.items()], "term string, weight double")
+        fitted = ridge.fit(examples.select(vectors, "label"))
+        weights.update(zip(standardised, fitted.coefficients.tolist(), strict=True))
+    terms = [("intercept", mean_label), *weights.items()]
+    return small_frame(examples.sparkSession, terms, "term string, weight double")
 
 
 def boost_trees(
@@ -62,7 +64,8 @@ def boost_trees(
     spark = examples.sparkSession
     settings = TreeSettings(trees=1, max_depth=max_depth, bootstrap=False)
     needed = examples.select("example_id", "label", *FEATURES)
-    split, is_validation = checkpointed(hold_out(needed, flag="is_validation").hint("rebalance")), F.col("is_validation")
+    split = checkpointed(hold_out(needed, flag="is_validation").hint("rebalance"))
+    is_validation = F.col("is_validation")
     train_rows, validation_rows, mean = split.agg(
         F.count_if(~is_validation), F.count_if(is_validation), F.avg(F.when(~is_validation, F.col("label")))
     ).first()
@@ -93,4 +96,5 @@ def boost_trees(
             break
 
     model_of(trees[:best]).save(model_dir)
-    return small_frame(spark, [(n, validation_rows, *pair, n == best) for n, pair in enumerate(errors)], BOOSTING_SCHEMA)
+    steps = [(step, validation_rows, *pair, step == best) for step, pair in enumerate(errors)]
+    return small_frame(spark, steps, BOOSTING_SCHEMA)

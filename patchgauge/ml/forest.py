@@ -40,7 +40,9 @@ def fit_forest(
         tree_weight=1 / settings.trees,
         bounds=[lowest, highest],
     )
-    nodes = grow_trees(train.select("example_id", feature_array(features).alias("features"), "label"), row_count, settings)
+    nodes = grow_trees(
+        train.select("example_id", feature_array(features).alias("features"), "label"), row_count, settings
+    )
     return TreeModel(nodes, info).save(model_dir or new_folder(train.sparkSession, "forest"))
 
 
@@ -70,4 +72,6 @@ def tree_report(model: TreeModel) -> DataFrame:
 def importance_report(model: TreeModel) -> DataFrame:
     """One row per feature, with its share of the squared error that the model's splits remove."""
     rows = [(name, share, model.info.trees, model.info.train_rows) for name, share in model.importances().items()]
-    return small_frame(model.nodes.sparkSession, rows, "feature string, importance double, trees int, train_rows bigint")
+    return small_frame(
+        model.nodes.sparkSession, rows, "feature string, importance double, trees int, train_rows bigint"
+    )

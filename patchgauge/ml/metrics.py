@@ -13,7 +13,11 @@ def rmse(prediction: Column, label: str = "label") -> Column:
 
 
 def regression_metrics(
-    scored: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = (), label: str = "label", prediction: str = "prediction"
+    scored: DataFrame,
+    by: Sequence[str] = (),
+    also: Sequence[Column] = (),
+    label: str = "label",
+    prediction: str = "prediction",
 ) -> DataFrame:
     """Per group, in one pass: pairs, mae, rmse, r2 and the aggregates ``also``, over the rows with both values.
 
@@ -38,7 +42,9 @@ def regression_metrics(
 def error_by_account_size(scored: DataFrame, label: str = "label") -> DataFrame:
     """Error and bias per snapshot for small (under 5 servers), medium (under 50) and large accounts."""
     servers = F.col("patch_group_instances")
-    banded = scored.withColumn("size_band", F.when(servers < 5, "small").when(servers < 50, "medium").otherwise("large"))
+    banded = scored.withColumn(
+        "size_band", F.when(servers < 5, "small").when(servers < 50, "medium").otherwise("large")
+    )
     means = (F.avg(label).alias("mean_label"), F.avg(F.col("prediction") - F.col(label)).alias("bias"))
     metrics = regression_metrics(banded, ("snapshot_date", "size_band"), means, label)
     return metrics.selectExpr("snapshot_date", "size_band", "pairs AS accounts", "mean_label", "bias", "mae", "rmse")

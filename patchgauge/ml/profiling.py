@@ -1,5 +1,7 @@
 """What the model inputs look like, and how far current ones have drifted from them."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,8 @@ def feature_profile(examples: DataFrame) -> DataFrame:
 def feature_drift(examples: DataFrame, features: DataFrame) -> DataFrame:
     """Per snapshot and feature, the population stability index against the examples, over their decile bins.
 
-    Each bin gets half a row extra on both sides, which keeps empty bins finite.
+    Each bin gets half a row extra on both sides, which keeps empty bins finite. The bins are broadcast: they are
+    one row per feature.
     """
     rounded = F.expr(f"rint(coalesce(value, 0) * 1e{DRIFT_DECIMALS}) / 1e{DRIFT_DECIMALS}")
     deciles = _decile_bins(_feature_values(examples).withColumn("value", rounded))
@@ -54,7 +57,10 @@ def feature_drift(examples: DataFrame, features: DataFrame) -> DataFrame:
     shares = "transform(slice(counts, 1, size(expected)), n -> (n + 0.5D) / (total + 0.5D * size(expected)))"
     terms = f"zip_with({shares}, expected, (p, q) -> (p - q) * ln(p / q))"
     return observed.join(F.broadcast(deciles), "feature").selectExpr(
-        "snapshot_date", "feature", "size(expected) AS bins", f"aggregate({terms}, 0D, (psi, term) -> psi + term) AS psi"
+        "snapshot_date",
+        "feature",
+        "size(expected) AS bins",
+        f"aggregate({terms}, 0D, (psi, term) -> psi + term) AS psi",
     )
 
 
@@ -73,7 +79,7 @@ def _decile_bins(values: DataFrame) -> DataFrame:
     def bins_of(feature: str) -> tuple[str, list[float], list[float]]:
         own = sorted((cut.value, cut.last_rank) for cut in cuts if cut.feature == feature)
         ends = [0, *(last_rank for _, last_rank in own), total]
-        shares = [(end - start + 0.5) / (total + 0.5 * (len(own) + 1)) for start, end in zip(ends, ends[1:], strict=False)]
+        shares = [(end - start + 0.5) / (total + 0.5 * (len(own) + 1)) for start, end in pairwise(ends)]
         return feature, [value for value, _ in own], shares
 
     schema = "feature string, cuts array<double>, expected array<double>"

@@ -72,13 +72,16 @@ def _grow_from_small_roots(rows: DataFrame, settings: TreeSettings) -> DataFrame
 
 
 def _finish_small_nodes(samples: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Grow the subtree of every node in ``samples``, none of which has more than ``max_task_rows`` rows."""
+
     def grow(key: tuple, table: pa.Table) -> pa.Table:
         tree, node = (part.as_py() for part in key)
         table, random = table.sort_by("example_id"), np.random.default_rng([settings.seed, tree, node])
         return NodeRows(table).grow(tree, node, table["weight"].to_numpy(), settings.max_depth, random)
 
     rows = samples.select("tree", "node", "example_id", "features", "label", "weight")
-    return rows.repartition(task_count(rows.sparkSession), "tree", "node").groupBy("tree", "node").applyInArrow(grow, NODES_SCHEMA)
+    spread = rows.repartition(task_count(rows.sparkSession), "tree", "node")
+    return spread.groupBy("tree", "node").applyInArrow(grow, NODES_SCHEMA)
 
 
 def _split_large_nodes(rows: DataFrame, row_count: int, settings: TreeSettings) -> tuple[list[DataFrame], DataFrame]:
@@ -133,7 +136,9 @@ def _best_splits(samples: DataFrame, cuts: Column, max_depth: int) -> DataFrame:
     )
     all_bins = Window.partitionBy("tree", "node", "feature")
     windows = {"node": all_bins, "left": all_bins.orderBy("bin")}
-    sums = {f"{side}_{name}": F.sum(name).over(w) for side, w in windows.items() for name in ("rows", "weight", "total")}
+    sums = {
+        f"{side}_{name}": F.sum(name).over(w) for side, w in windows.items() for name in ("rows", "weight", "total")
+    }
     gain = """coalesce(try_divide(pow(left_total - left_weight * node_total / node_weight, 2) * node_weight,
                                   left_weight * (node_weight - left_weight)), 0)"""
     best = (

@@ -62,15 +62,16 @@ def tune_forest(
     split = hold_out(examples)
     rest = hold_out(split.where("NOT is_test"), flag="is_validation")
     validation = rest.where("is_validation")
-    largest = fit_forest(rest.where("NOT is_validation"), replace(FULL_FOREST, trees=max(tree_counts), max_depth=max(depths)))
+    largest = fit_forest(
+        rest.where("NOT is_validation"), replace(FULL_FOREST, trees=max(tree_counts), max_depth=max(depths))
+    )
 
     forests = {size: largest.smaller_forest(*size) for size in sorted(product(tree_counts, depths))}
     measured = run_together(spark, (partial(measure_rmse, forest, validation) for forest in forests.values()))
     errors = dict(zip(forests, measured, strict=True))
     best = min(errors, key=errors.get)
-    test_rmse, validation_rows, _ = run_together(
-        spark, [partial(measure_rmse, forests[best], split.where("is_test")), validation.count, partial(forests[best].save, model_dir)]
-    )
+    forests[best].save(model_dir)
+    test_rmse, validation_rows = measure_rmse(forests[best], split.where("is_test")), validation.count()
     rows = [
         (*size, largest.info.train_rows, validation_rows, error, size == best, test_rmse if size == best else None)
         for size, error in errors.items()
@@ -78,7 +79,9 @@ def tune_forest(
     return small_frame(spark, rows, TUNING_SCHEMA)
 
 
-def prediction_intervals(examples: DataFrame, coverage: float = 0.9, settings: TreeSettings = STUDY_FOREST) -> DataFrame:
+def prediction_intervals(
+    examples: DataFrame, coverage: float = 0.9, settings: TreeSettings = STUDY_FOREST
+) -> DataFrame:
     """Each example with ``is_test`` and, if so, a prediction and bounds that hold ``coverage`` of the labels.
 
     This is split conformal prediction. A quarter of the other examples is kept from the forest, and a quantile

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BURST_GAP = timedelta(minutes=15)
-BURSTS_SCHEMA = "input_path string, first_sent_at timestamp, last_sent_at timestamp, record_count bigint, file_count bigint"
+BURSTS_SCHEMA = (
+    "input_path string, first_sent_at timestamp, last_sent_at timestamp, record_count bigint, file_count bigint"
+)
 
 
 def reconcile(records: DataFrame, files: DataFrame) -> DataFrame:

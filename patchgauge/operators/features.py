@@ -113,11 +113,11 @@ def roll_up(totals: DataFrame, key: Sequence[str] = ACCOUNT_KEY) -> DataFrame:
     percentage is rounded half to even at two decimals, and is null for an account without server ids. The
     old-instance features are null for an account without any uptime in days.
     """
-    sums = totals.withColumn(SERVER_COUNT, F.expr("int(resource_id IS NOT NULL)")).groupBy(*key).sum(SERVER_COUNT, *SUMMED)
+    counted = totals.withColumn(SERVER_COUNT, F.expr("int(resource_id IS NOT NULL)"))
+    sums = counted.groupBy(*key).sum(SERVER_COUNT, *SUMMED).toDF(*key, SERVER_COUNT, *SUMMED)
     finished = {p: f"rint(try_divide({count}, {SERVER_COUNT}) * 100 * 100) / 100" for p, count in PERCENTAGE_OF.items()}
     finished["total_noncompliance_log_score"] = "coalesce(total_noncompliance_log_score, 0D)"
-    named = sums.toDF(*key, SERVER_COUNT, *SUMMED)
-    return named.selectExpr(*key, *(f"{finished.get(name, name)} AS {name}" for name in FEATURES))
+    return sums.selectExpr(*key, *(f"{finished.get(name, name)} AS {name}" for name in FEATURES))
 
 
 def features_by(rows: DataFrame, key: Sequence[str], rules: FeatureRules = DEFAULT_RULES) -> DataFrame:

@@ -19,7 +19,11 @@ def fleet_rollup(inventory: DataFrame, patch_groups: Sequence[str] = SATURDAY_GR
         .otherwise("neither")
     )
     described = in_patch_groups(inventory, patch_groups).withColumns(
-        {"cloud_region": F.coalesce("cloud_region", F.lit("")), "platform": platform, "is_offline": servers.is_offline()}
+        {
+            "cloud_region": F.coalesce("cloud_region", F.lit("")),
+            "platform": platform,
+            "is_offline": servers.is_offline(),
+        }
     )
     finest = ["snapshot_date", "cloud_region", "platform"]
     totals = (

@@ -72,7 +72,10 @@ def fleet_churn(inventory: DataFrame, patch_groups: Sequence[str] = SATURDAY_GRO
         rows.withColumnRenamed("snapshot_date", "seen_on")
         .join(F.broadcast(comparisons), "seen_on")
         .groupBy(*ACCOUNT_KEY, "previous_date", "resource_id")
-        .agg(F.expr("bool_or(seen_on = previous_date) AS was_there"), F.expr("bool_or(seen_on = snapshot_date) AS is_there"))
+        .agg(
+            F.expr("bool_or(seen_on = previous_date) AS was_there"),
+            F.expr("bool_or(seen_on = snapshot_date) AS is_there"),
+        )
     )
     return presence.groupBy(*ACCOUNT_KEY, "previous_date").agg(
         F.expr("count_if(NOT was_there) AS added_servers"),
@@ -81,7 +84,9 @@ def fleet_churn(inventory: DataFrame, patch_groups: Sequence[str] = SATURDAY_GRO
     )
 
 
-def reboot_streaks(inventory: DataFrame, min_weeks: int = 3, patch_groups: Sequence[str] = SATURDAY_GROUPS) -> DataFrame:
+def reboot_streaks(
+    inventory: DataFrame, min_weeks: int = 3, patch_groups: Sequence[str] = SATURDAY_GROUPS
+) -> DataFrame:
     """The runs of consecutive weeks in which a server had patches waiting for a reboot."""
     listed = identified_servers(inventory, patch_groups).where("installed_pending_reboot != '[]'")
     waiting = (

@@ -87,7 +87,9 @@ def list_cells(inventory: DataFrame, *kept: str) -> DataFrame:
 
 def patch_rows(inventory: DataFrame) -> DataFrame:
     """One row per patch in any of the three lists, whatever its state."""
-    return list_cells(inventory, "row_id").select("row_id", "list_column", F.inline(patch_lists.parse_patches("cell_text")))
+    return list_cells(inventory, "row_id").select(
+        "row_id", "list_column", F.inline(patch_lists.parse_patches("cell_text"))
+    )
 
 
 def open_patch_counts(inventory: DataFrame, *kept: str) -> DataFrame:

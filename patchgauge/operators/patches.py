@@ -64,7 +64,9 @@ def remediation_rate(inventory: DataFrame, patch_groups: Sequence[str] = SATURDA
     )
     weeks = same_weekday("resource_id")
     is_next_week = F.datediff(F.lead("snapshot_date").over(weeks), "snapshot_date") == 7
-    paired = newest(rows, SCAN, LOAD_ORDER).withColumn("open_later", F.when(is_next_week, F.lead("open_now").over(weeks)))
+    paired = newest(rows, SCAN, LOAD_ORDER).withColumn(
+        "open_later", F.when(is_next_week, F.lead("open_now").over(weeks))
+    )
     return (
         in_patch_groups(paired, patch_groups)
         .where("array_size(open_now) > 0 AND open_later IS NOT NULL")

@@ -56,7 +56,9 @@ def patch_group_coverage(inventory: DataFrame, patch_groups: Sequence[str] = SAT
         .when(is_blank(group), "unassigned")
         .otherwise("other")
     )
-    counts = (F.count_if(F.col("kind") == k).alias(f"{k}_rows") for k in ("saturday", "near_miss", "unassigned", "other"))
+    counts = (
+        F.count_if(F.col("kind") == k).alias(f"{k}_rows") for k in ("saturday", "near_miss", "unassigned", "other")
+    )
     rows = inventory.where("account_id IS NOT NULL").withColumn("kind", kind)
     return rows.groupBy(*ACCOUNT_KEY).agg(F.count("*").alias("row_count"), *counts)
 

@@ -41,7 +41,9 @@ class ProcessedDrops(NamedTuple):
 
 
 @contextmanager
-def process_drops(files: DataFrame, drops: DataFrame, options: DropOptions = DEFAULT_OPTIONS) -> Iterator[ProcessedDrops]:
+def process_drops(
+    files: DataFrame, drops: DataFrame, options: DropOptions = DEFAULT_OPTIONS
+) -> Iterator[ProcessedDrops]:
     """The three results for ``drops``. Within the block they share one decoding of the chosen workbooks."""
     with cached(decode_chosen(files, drops)) as decoded:
         servers = kept_servers(decoded, options)
@@ -105,7 +107,9 @@ def run_feature_job_on_tree(
     return run_feature_job(read_folder_tree(spark, input_dir), output_dir, options)
 
 
-def run_single_drop(spark: SparkSession, drop_dir: str, output_dir: str, options: DropOptions = DEFAULT_OPTIONS) -> DataFrame:
+def run_single_drop(
+    spark: SparkSession, drop_dir: str, output_dir: str, options: DropOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Process the one folder ``drop_dir`` and return its report. Here a missing or unusable workbook is an error."""
     files = read_folder_tree(spark, drop_dir, recursive=False)
     drop = choose_workbooks(files).where("chosen_uri IS NOT NULL")
@@ -114,7 +118,9 @@ def run_single_drop(spark: SparkSession, drop_dir: str, output_dir: str, options
     report = DropOutputs(spark, output_dir).update(files, drop, options)
     verdict = report.first()
     if verdict.status != "ok":
-        raise ValueError(f"{verdict.chosen_uri}: {verdict.status} ({verdict.error or ', '.join(verdict.missing_headers)})")
+        raise ValueError(
+            f"{verdict.chosen_uri}: {verdict.status} ({verdict.error or ', '.join(verdict.missing_headers)})"
+        )
     return report
 
 

@@ -20,7 +20,9 @@ from patchgauge.storage.partitioned import publish, publish_by_snapshot
 from patchgauge.storage.scratch import checkpointed
 
 
-def write_filtered_snapshot(inventory: DataFrame, output_dir: str, patch_groups: Sequence[str] = SATURDAY_GROUPS) -> DataFrame:
+def write_filtered_snapshot(
+    inventory: DataFrame, output_dir: str, patch_groups: Sequence[str] = SATURDAY_GROUPS
+) -> DataFrame:
     """Store the rows of the given patch groups, unchanged, in place of their snapshots in ``filtered_snapshot``."""
     return publish_by_snapshot(in_patch_groups(inventory, patch_groups), output_dir, "filtered_snapshot")
 
@@ -31,7 +33,10 @@ def write_account_features(inventory: DataFrame, output_dir: str, rules: Feature
 
 
 def refresh_families(
-    inventory: DataFrame, output_dir: str, families: Sequence[str] = tuple(FAMILIES), rules: FeatureRules = DEFAULT_RULES
+    inventory: DataFrame,
+    output_dir: str,
+    families: Sequence[str] = tuple(FAMILIES),
+    rules: FeatureRules = DEFAULT_RULES,
 ) -> None:
     """Rewrite the tables of the given feature families, from one scan of only the columns that they need."""
     columns = [column for family in families for column in FAMILIES[family]]
@@ -40,7 +45,9 @@ def refresh_families(
     run_together(inventory.sparkSession, writes)
 
 
-def read_assembled_families(spark: SparkSession, output_dir: str, families: Sequence[str] = tuple(FAMILIES)) -> DataFrame:
+def read_assembled_families(
+    spark: SparkSession, output_dir: str, families: Sequence[str] = tuple(FAMILIES)
+) -> DataFrame:
     """The feature table, joined from the stored tables of the given families."""
 
     def stored(family: str) -> DataFrame:

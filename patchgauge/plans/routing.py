@@ -12,5 +12,7 @@ from patchgauge.storage.partitioned import publish
 def route_notifications(events: DataFrame, output_dir: str) -> DataFrame:
     """Store and return the ``run_requests``. What cannot be routed goes to ``unusable_notifications``."""
     tables = {"run_requests": route(events), "unusable_notifications": unusable_records(events)}
-    requests, _ = run_together(events.sparkSession, (partial(publish, rows, output_dir, name) for name, rows in tables.items()))
+    requests, _ = run_together(
+        events.sparkSession, (partial(publish, rows, output_dir, name) for name, rows in tables.items())
+    )
     return requests

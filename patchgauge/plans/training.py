@@ -75,7 +75,8 @@ def train_from_files(files: DataFrame, model_dir: str, settings: TreeSettings =
     """``train_forest`` on training files. Records that cannot be used go to ``rejected_records`` with their status."""
     require_label_column(files)
     records = load_records(files)
-    rejected = records.where("status != 'ok'").select(*RECORD_KEY, "status").join(files.select("file_id", "file_uri"), "file_id")
+    named = records.join(files.select("file_id", "file_uri"), "file_id")
+    rejected = named.where("status != 'ok'").select(*RECORD_KEY, "file_uri", "status")
     trained, _ = run_together(
         files.sparkSession,
         [
@@ -123,4 +124,6 @@ def run_workflow(
 def score_accounts(features: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
     """Apply the saved model to account features, in place of their snapshots in ``account_predictions``."""
     scored = TreeModel.load(features.sparkSession, model_dir).predict(features)
-    return publish_by_snapshot(scored.select(*ACCOUNT_KEY, "patch_group_instances", "prediction"), output_dir, "account_predictions")
+    return publish_by_snapshot(
+        scored.select(*ACCOUNT_KEY, "patch_group_instances", "prediction"), output_dir, "account_predictions"
+    )

@@ -58,7 +58,9 @@ def merge_label_reports(reports: DataFrame, output_dir: str) -> DataFrame:
     """Merge auditors' reports into ``labels``. Invalid ones go to ``invalid_reports`` and replace nothing."""
     spark = reports.sparkSession
     labels = VersionedTable(spark, f"{output_dir}/labels", LABELS_SCHEMA)
-    invalid = VersionedTable(spark, f"{output_dir}/invalid_reports", f"{TABLE_SCHEMAS['compliance_labels']}, reason string")
+    invalid = VersionedTable(
+        spark, f"{output_dir}/invalid_reports", f"{TABLE_SCHEMAS['compliance_labels']}, reason string"
+    )
     run_together(
         spark,
         [

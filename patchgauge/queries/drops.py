@@ -58,7 +58,8 @@ def resume_feature_backfill(spark: SparkSession, data_dir: str, cutoff: datetime
 
 def export_feature_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a feature workbook for every usable drop, and describe each as it reads back."""
-    return exports.export_feature_workbooks(_files(spark, data_dir), new_folder(spark, "workbooks")).drop("workbook_uri")
+    deliveries = exports.export_feature_workbooks(_files(spark, data_dir), new_folder(spark, "workbooks"))
+    return deliveries.drop("workbook_uri")
 
 
 def route_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

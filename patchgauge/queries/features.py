@@ -56,4 +56,6 @@ def null_policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the labelled account features as the CSV files that training reads, and read them back."""
     accounts = features.account_features(read_inventory(spark, data_dir))
-    return exports.export_training_csv(accounts, read_table(spark, data_dir, "compliance_labels"), new_folder(spark, "export"))
+    return exports.export_training_csv(
+        accounts, read_table(spark, data_dir, "compliance_labels"), new_folder(spark, "export")
+    )

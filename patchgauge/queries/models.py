@@ -86,7 +86,9 @@ def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted compliance of every account in every snapshot, by the model as loaded from storage."""
-    return training.score_accounts(_features(spark, data_dir), trained_model_dir(spark, data_dir), new_folder(spark, "scores"))
+    return training.score_accounts(
+        _features(spark, data_dir), trained_model_dir(spark, data_dir), new_folder(spark, "scores")
+    )
 
 
 def monitor_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +109,9 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's prediction by a forest that saw nothing of its account, over five folds."""
-    return validation.cross_validate(_examples(spark, data_dir)).select(*RECORD_KEY, "account_id", "label", "fold", "prediction")
+    return validation.cross_validate(_examples(spark, data_dir)).select(
+        *RECORD_KEY, "account_id", "label", "fold", "prediction"
+    )
 
 
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:

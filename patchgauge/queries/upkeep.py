@@ -47,4 +47,6 @@ def refresh_features_for_late_rows(spark: SparkSession, data_dir: str) -> DataFr
 
 def server_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each server's account, patch group, power state and agent status."""
-    return publish(status_history(read_inventory(spark, data_dir)), new_folder(spark, "history"), "server_status_history")
+    return publish(
+        status_history(read_inventory(spark, data_dir)), new_folder(spark, "history"), "server_status_history"
+    )

@@ -35,16 +35,17 @@ def route(events: DataFrame) -> DataFrame:
 def _judged_records(events: DataFrame) -> DataFrame:
     # Inside brackets, text that follows the JSON object is an error instead of being ignored.
     bracketed = F.concat(F.lit("["), "payload", F.lit("]"))
-    parsed = events.withColumn("json", F.from_json(bracketed, f"array<{PAYLOAD_SCHEMA}>", {"allowSingleQuotes": "false"}))
+    parsed = events.withColumn(
+        "json", F.from_json(bracketed, f"array<{PAYLOAD_SCHEMA}>", {"allowSingleQuotes": "false"})
+    )
     elements = parsed.selectExpr(
         "message_id",
         "sent_at",
         "array_size(json) <=> 1 AS is_json",
         "posexplode_outer(if(array_size(json) = 1, json[0].Records, NULL)) AS (place, record)",
     )
-    fields = elements.selectExpr(
-        "*", *(f"coalesce(try_variant_get(record, '{path}', 'string'), '') AS {n}" for n, path in _RECORD_FIELDS.items())
-    )
+    texts = {name: F.try_variant_get("record", path, "string") for name, path in _RECORD_FIELDS.items()}
+    fields = elements.withColumns(texts).fillna("", list(texts))
     return fields.withColumn("decoded_key", form_decoded(F.col("key"))).selectExpr(
         "message_id",
         "sent_at",

@@ -27,7 +27,9 @@ def scan_records(files: DataFrame) -> DataFrame:
     The status is the first that applies of ``no_label_column``, ``field_count``, ``bad_number``, ``no_label``
     and ``ok``. Only the last two have cells. ``columns`` is the width of the file's header.
     """
-    cells = _records(files).select("file_id", "record_no", "columns", "places", _fields(F.col("record")).alias("fields"))
+    cells = _records(files).select(
+        "file_id", "record_no", "columns", "places", _fields(F.col("record")).alias("fields")
+    )
     cells = cells.selectExpr(
         "file_id",
         "record_no",

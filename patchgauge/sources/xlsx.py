@@ -73,13 +73,17 @@ def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
 def _joined_text(item: Element) -> str:
     """The text of a plain or rich string, without its phonetic guides."""
     pieces = ((_local(child.tag), child) for child in item)
-    return "".join(_joined_text(child) if tag == "r" else child.text or "" for tag, child in pieces if tag in ("r", "t"))
+    return "".join(
+        _joined_text(child) if tag == "r" else child.text or "" for tag, child in pieces if tag in ("r", "t")
+    )
 
 
 def _rows(elements: Iterable[Element], shared: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
     number = 0
     for row in elements:
         number = int(row.get("r", number + 1))
+        if not 1 <= number <= MAX_SHEET_ROWS:
+            raise ValueError(f"no sheet has a row {number}")
         cells, column = {}, 0
         for cell in row:
             letters = cell.get("r", "").rstrip("0123456789")

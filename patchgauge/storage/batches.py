@@ -2,6 +2,7 @@
 
 Each batch is its own folder, ``batch=N``, and counts only once Spark has marked it ``_SUCCESS``. Earlier
 batches are never touched or removed; expiring the superseded ones is left to the store's retention rules.
+A table has one writer at a time.
 """
 
 import math
@@ -70,8 +71,9 @@ class VersionedTable:
         return self._versions.scan(self._versions.batches()[-1:]).drop("batch")
 
     def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Store a new version. ``resolve`` gets the stored and new rows, told apart by ``is_change``, and keeps some."""
-        candidates = self.read().withColumn("is_change", F.lit(False)).unionByName(changes.withColumn("is_change", F.lit(True)))
+        """Store a new version: what ``resolve`` keeps of the stored and the new rows, told apart by ``is_change``."""
+        stored = self.read().withColumn("is_change", F.lit(False))
+        candidates = stored.unionByName(changes.withColumn("is_change", F.lit(True)))
         version = next_batch(self._versions.spark, self._versions.path)
         write_batch(resolve(candidates).drop("is_change"), self._versions.path, version)
 
@@ -108,7 +110,9 @@ class UpsertTable:
         if batch % self.FULL_COPY_EVERY or not self._changes.batches(before=batch):
             return self._changes.append(rows, batch)
         rows = checkpointed(rows)
-        write_batch(self.read(before=batch).join(rows, self._key, "left_anti").unionByName(rows), self._changes.path, batch)
+        write_batch(
+            self.read(before=batch).join(rows, self._key, "left_anti").unionByName(rows), self._changes.path, batch
+        )
         return rows
 
     def replace_all(self, rows: DataFrame) -> DataFrame:

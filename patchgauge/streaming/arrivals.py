@@ -35,10 +35,14 @@ class FeaturesOnArrival:
         self.outputs = DropOutputs(spark, output_dir)
         self.report = UpsertTable(spark, f"{output_dir}/arrival_report", REPORT_SCHEMA, ["folder"])
 
-    def start(self, events: DataFrame, list_store: Callable[[], DataFrame], interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, events: DataFrame, list_store: Callable[[], DataFrame], interval: str | None = None
+    ) -> StreamingQuery:
         """``list_store`` is called for every batch and returns the files that are in the store by then."""
         folders = valid_records(events).select(F.col("input_path").alias("folder"))
-        return start_batches(folders, self.output_dir, lambda named, batch: self._process(named, list_store(), batch), interval)
+        return start_batches(
+            folders, self.output_dir, lambda named, batch: self._process(named, list_store(), batch), interval
+        )
 
     def read(self) -> DataFrame:
         processed_path = processed_folder(F.col("folder")).alias("processed_path")
@@ -48,14 +52,18 @@ class FeaturesOnArrival:
         skipped_as = F.when(processed_folder(F.col("folder")).isNull(), "no_processed_path").when(
             F.col("file_count").isNull(), "not_stored"
         )
-        drops = checkpointed(named.distinct().join(choose_workbooks(files), "folder", "left").withColumn("skipped_as", skipped_as))
+        drops = checkpointed(
+            named.distinct().join(choose_workbooks(files), "folder", "left").withColumn("skipped_as", skipped_as)
+        )
         skipped = drops.where("skipped_as IS NOT NULL")
         # A folder that has left the store must also lose the rows that it once gave.
         vanished = skipped.join(self.report.read(before=batch).where("kept_rows > 0"), "folder", "left_semi")
         processed = self.outputs.update(files, drops.where("skipped_as IS NULL").unionByName(vanished), self.options)
 
         reasons = skipped.selectExpr("folder", "skipped_as AS status", "0L AS account_rows")
-        self.report.upsert(processed.join(skipped, "folder", "left_anti").unionByName(reasons, allowMissingColumns=True), batch)
+        self.report.upsert(
+            processed.join(skipped, "folder", "left_anti").unionByName(reasons, allowMissingColumns=True), batch
+        )
 
 
 class WorkflowOnArrival(FeaturesOnArrival):
@@ -82,7 +90,9 @@ class WorkflowOnArrival(FeaturesOnArrival):
         super()._process(named, files, batch)
         examples = drop_examples(self.outputs.all_features.read(), self.report.read(), self.read_reports())
         if examples.count() >= 2:
-            self.metrics.append(evaluate(train_forest(examples, self.model_dir, self.settings), self.model_dir).metrics, batch)
+            self.metrics.append(
+                evaluate(train_forest(examples, self.model_dir, self.settings), self.model_dir).metrics, batch
+            )
 
 
 class RunRequests:
@@ -92,7 +102,9 @@ class RunRequests:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.output_dir = output_dir
-        self.requests = AppendTable(spark, f"{output_dir}/run_requests", "file_uri string, sequencer string, input_path string")
+        self.requests = AppendTable(
+            spark, f"{output_dir}/run_requests", "file_uri string, sequencer string, input_path string"
+        )
 
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
         # Stateful deduplication does not combine before its shuffle. The salted pass lets no more than SALTS

@@ -103,7 +103,9 @@ class LiveTrainingTable:
         with cached(arrived) as rows:
             new_totals = self.totals.append(server_totals(rows.where("label_id IS NULL")), batch)
             new_labels = self.labels.append(winning_labels(rows.where("label_id IS NOT NULL")), batch)
-        totals, reports = _histories_of(new_totals.select(*KEY).union(new_labels.select(*KEY)), self.totals, self.labels)
+        totals, reports = _histories_of(
+            new_totals.select(*KEY).union(new_labels.select(*KEY)), self.totals, self.labels
+        )
         labelled = roll_up(server_totals(totals)).join(winning_labels(reports), KEY, "left")
         self.training.upsert(labelled.drop("reported_at"), batch)
 
@@ -112,7 +114,11 @@ class SnapshotRetraining:
     """Gives every snapshot its own features, forest and metrics, and redoes them whenever it gets new rows."""
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, rules: FeatureRules = DEFAULT_RULES, settings: TreeSettings = FULL_FOREST
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        rules: FeatureRules = DEFAULT_RULES,
+        settings: TreeSettings = FULL_FOREST,
     ):
         self.spark, self.output_dir, self.rules, self.settings = spark, output_dir, rules, settings
         self.totals = _totals_table(spark, output_dir)
@@ -120,10 +126,14 @@ class SnapshotRetraining:
         self.metrics_schema = f"snapshot_date date, {HOLD_OUT_FIELDS}"
         self.metrics = UpsertTable(spark, f"{output_dir}/snapshot_metrics", self.metrics_schema, ["snapshot_date"])
 
-    def start(self, inventory: DataFrame, read_reports: Callable[[], DataFrame], interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, inventory: DataFrame, read_reports: Callable[[], DataFrame], interval: str | None = None
+    ) -> StreamingQuery:
         """``read_reports`` is called for every batch and returns the auditors' reports that are in by then."""
         measures = _measured(inventory, self.rules)
-        return start_batches(measures, self.output_dir, lambda rows, batch: self._process(rows, read_reports(), batch), interval)
+        return start_batches(
+            measures, self.output_dir, lambda rows, batch: self._process(rows, read_reports(), batch), interval
+        )
 
     def read(self) -> DataFrame:
         return self.metrics.read()
@@ -148,7 +158,9 @@ class SnapshotRetraining:
 class OfflineAlerts:
     """Appends one alert for each snapshot in which a running server has been unreachable for ``weeks`` in a row."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, weeks: int = 3, patch_groups: Sequence[str] = SATURDAY_GROUPS):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, weeks: int = 3, patch_groups: Sequence[str] = SATURDAY_GROUPS
+    ):
         self.output_dir, self.weeks, self.patch_groups = output_dir, weeks, patch_groups
         self.alerts = AppendTable(spark, f"{output_dir}/offline_alerts", "resource_id string, snapshot_date date")
 
@@ -173,4 +185,6 @@ class OfflineAlerts:
 
     def _append_new(self, complete: DataFrame, batch: int) -> None:
         """A repeated row makes Spark emit an alert again that is complete already."""
-        self.alerts.append(complete.join(self.alerts.read(before=batch), ["resource_id", "snapshot_date"], "left_anti"), batch)
+        self.alerts.append(
+            complete.join(self.alerts.read(before=batch), ["resource_id", "snapshot_date"], "left_anti"), batch
+        )

@@ -51,7 +51,9 @@ class DropScoring:
     def __init__(self, spark: SparkSession, model_dir: str, output_dir: str, options: DropOptions = DEFAULT_OPTIONS):
         self.output_dir, self.options = output_dir, options
         self.model = TreeModel.load(spark, model_dir)
-        self.scored = UpsertTable(spark, f"{output_dir}/scored_workbooks", "folder string, scored_uri string", ["folder"])
+        self.scored = UpsertTable(
+            spark, f"{output_dir}/scored_workbooks", "folder string, scored_uri string", ["folder"]
+        )
         self.predictions = AccountsByDrop(spark, f"{output_dir}/drop_predictions", self.PREDICTION_FIELDS)
 
     def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -63,7 +65,9 @@ class DropScoring:
     def _process(self, arrived: DataFrame, batch: int) -> None:
         with cached(arrived) as files:
             candidates = choose_workbooks(files).join(self.scored.read(before=batch), "folder", "left")
-            changed = checkpointed(candidates.where("chosen_uri IS NOT NULL AND coalesce(chosen_uri < scored_uri, true)"))
+            changed = checkpointed(
+                candidates.where("chosen_uri IS NOT NULL AND coalesce(chosen_uri < scored_uri, true)")
+            )
             features = drop_features(kept_servers(decode_chosen(files, changed), self.options), self.options)
             predicted = self.model.predict(features).select(*DROP_KEY, "patch_group_instances", "prediction")
             self.predictions.replace_drops(predicted, changed, batch)

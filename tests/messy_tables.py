@@ -6,7 +6,19 @@ from datetime import timedelta
 from urllib.parse import quote_plus
 
 from patchgauge.schema import FEATURE_HEADERS, LABEL_HEADER, REQUIRED_COLUMNS
-from tests.support import NOON, add_to_table, csv_file, message, patch_list, record, report, server, upload, week, workbook
+from tests.support import (
+    NOON,
+    add_to_table,
+    csv_file,
+    message,
+    patch_list,
+    record,
+    report,
+    server,
+    upload,
+    week,
+    workbook,
+)
 
 ACCOUNTS = ["007", "007", "007", "7", " 007", "", "A", "a", "é", "😀", "\uffee", 'x,"y"\nz', None]
 SERVERS = ["unknown"] * 6 + ["", None, "I-1", " i-1"] + [f"i-{number}" for number in range(14)]
@@ -16,14 +28,41 @@ CELLS = {
     "patch_group": ["sat_22:00"] * 9 + ["sat_22:00_rollingreboot"] * 5 + ["SAT_22:00", "\xa0sat_22:00", "x", " ", None],
     "ec2_state": ["running"] * 4 + ["\xa0Running\n", "STOPPED", "stopped\t", "ARRÊTÉ", "", None],
     "ssm_ping_status": ["Online", " online", "ConnectionLost", "Connection Lost", "Inactive", "\u2003", "", None],
-    "total_noncompliant_count": ["0", "3", " 2.5", "1e1", "+1", "-1", "-0.5", "1e999", "nan", "3d", "٣", "1,204", "", None],
+    "total_noncompliant_count": [
+        "0",
+        "3",
+        " 2.5",
+        "1e1",
+        "+1",
+        "-1",
+        "-0.5",
+        "1e999",
+        "nan",
+        "3d",
+        "٣",
+        "1,204",
+        "",
+        None,
+    ],
     "platform_details": ["Windows", "linux/unix", "Linux on WINDOWS", "Other", "", None],
-    "uptime": ["365 days", "+366  days", " -2 days\n", "400 Days", "400days", "1.5 days", "9" * 20 + " days", "1 day", None],
+    "uptime": [
+        "365 days",
+        "+366  days",
+        " -2 days\n",
+        "400 Days",
+        "400days",
+        "1.5 days",
+        "9" * 20 + " days",
+        "1 day",
+        None,
+    ],
 }
 
 
 def _list_cell(pick, state):
-    usual = patch_list(*((f"KB{pick.randrange(9)}", pick.choice([state] * 4 + ["Installed"])) for _ in range(pick.randrange(5))))
+    usual = patch_list(
+        *((f"KB{pick.randrange(9)}", pick.choice([state] * 4 + ["Installed"])) for _ in range(pick.randrange(5)))
+    )
     odd = [
         f"[7, {{'State': ' {state.upper()}\\t', 'KBId': 'KB1'}}, {{}}, [{{'State': '{state}'}}],]",
         f"""[{{"KBId": 5, "State": "{state}"}}, {{'state': '{state}'}}, "{{'State': '{state}'}}"]""",
@@ -78,16 +117,22 @@ def _messages(pick, keys):
     times = [NOON + timedelta(minutes=15 * step, microseconds=extra) for step in range(12) for extra in (0, 1)]
     sent = [message(*(element() for _ in range(pick.randrange(4))), sent_at=pick.choice(times)) for _ in range(150)]
     whole = message(record("a"))["payload"]
-    broken = [message(payload=text) for text in (None, "", "hello", "[]", "{}", whole[:-1], whole + " x", whole + whole)]
+    broken = [
+        message(payload=text) for text in (None, "", "hello", "[]", "{}", whole[:-1], whole + " x", whole + whole)
+    ]
     return sent + broken + pick.sample(sent, 20)
 
 
 def _training_file(pick):
-    header = pick.sample(["AccountId", "AccountName", "Other", *FEATURE_HEADERS, LABEL_HEADER], pick.choice([21, 23, 23]))
+    header = pick.sample(
+        ["AccountId", "AccountName", "Other", *FEATURE_HEADERS, LABEL_HEADER], pick.choice([21, 23, 23])
+    )
 
     def cell(name):
         if name in ("AccountId", "AccountName", "Other"):
-            return pick.choice([f"0{pick.randrange(30)}"] * 5 + ["", " ", '""', '"a,b"', '"a ""b"""', '"a\n\nb"', 'a"b'])
+            return pick.choice(
+                [f"0{pick.randrange(30)}"] * 5 + ["", " ", '""', '"a,b"', '"a ""b"""', '"a\n\nb"', 'a"b']
+            )
         if name == "Linux_Count":
             return "0.1"
         odd = ["", "", " ", " 4 ", "1e1", '"3"', "inf", '"12,5"']
@@ -95,7 +140,9 @@ def _training_file(pick):
 
     lines = [",".join(header)]
     lines += [",".join(map(cell, header)) + pick.choice([""] * 12 + [",", "\n"]) for _ in range(pick.randrange(40))]
-    return csv_file(pick.choice(["", "\ufeff", "\n"]) + pick.choice(["\n", "\r\n"]).join(lines) + pick.choice(["", "\n"]))
+    return csv_file(
+        pick.choice(["", "\ufeff", "\n"]) + pick.choice(["\n", "\r\n"]).join(lines) + pick.choice(["", "\n"])
+    )
 
 
 def write_messy_tables(folder, seed=1):
@@ -104,11 +151,20 @@ def write_messy_tables(folder, seed=1):
     keys = [file["file_uri"].removeprefix("s3://raw/") for file in uploads[:-1]] + ["t/raw/gone/a.xlsx", "raw"]
     percentages = [0.0, 100.0, 12.5, 50.0, 87.25, 99.9, -1.0, 100.5, float("nan"), None]
     reports = [
-        report(pick.choice(ACCOUNTS), pick.choice(percentages), pick.choice([*DATES, week(5), None]), NOON + timedelta(pick.randrange(2)))
+        report(
+            pick.choice(ACCOUNTS),
+            pick.choice(percentages),
+            pick.choice([*DATES, week(5), None]),
+            NOON + timedelta(pick.randrange(2)),
+        )
         for _ in range(200)
     ]
-    add_to_table(folder, "server_inventory", [_server(pick) for _ in range(700)] + [server(account_id="alone", resource_id=None)])
+    add_to_table(
+        folder, "server_inventory", [_server(pick) for _ in range(700)] + [server(account_id="alone", resource_id=None)]
+    )
     add_to_table(folder, "drop_files", uploads)
     add_to_table(folder, "arrival_events", _messages(pick, keys))
     add_to_table(folder, "compliance_labels", reports)
-    add_to_table(folder, "training_files", [_training_file(pick) for _ in range(25)] + [csv_file(""), csv_file("a,b\n1,2")])
+    add_to_table(
+        folder, "training_files", [_training_file(pick) for _ in range(25)] + [csv_file(""), csv_file("a,b\n1,2")]
+    )

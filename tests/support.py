@@ -101,7 +101,9 @@ def zipped_workbook(sheet_data, shared_strings=""):
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
     def links(*targets):
-        items = (f'<Relationship Id="r{i}" Type="{kinds}/{kind}" Target="{to}"/>' for i, (kind, to) in enumerate(targets))
+        items = (
+            f'<Relationship Id="r{i}" Type="{kinds}/{kind}" Target="{to}"/>' for i, (kind, to) in enumerate(targets)
+        )
         package = "http://schemas.openxmlformats.org/package/2006/relationships"
         return f'<Relationships xmlns="{package}">{"".join(items)}</Relationships>'
 
@@ -129,7 +131,10 @@ def workbook(servers, columns=SHEET_COLUMNS):
     def cell(text):
         return "<c/>" if text is None else f'<c t="inlineStr"><is><t>{escape(text)}</t></is></c>'
 
-    lines = [[SHEET_HEADERS.get(name, name) for name in columns], *([row.get(name) for name in columns] for row in servers)]
+    lines = [
+        [SHEET_HEADERS.get(name, name) for name in columns],
+        *([row.get(name) for name in columns] for row in servers),
+    ]
     return zipped_workbook("".join(f"<row>{''.join(map(cell, line))}</row>" for line in lines))
 
 
@@ -185,7 +190,8 @@ def assert_same_rows(actual, expected):
         return sorted(rows(result), key=lambda r: repr([v for _, v in sorted(r.items()) if not isinstance(v, float)]))
 
     def same(a, b):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) if isinstance(a, float) and isinstance(b, float) else a == b
+        are_floats = isinstance(a, float) and isinstance(b, float)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) if are_floats else a == b
 
     found, wanted = in_order(actual), in_order(expected)
     assert len(found) == len(wanted)

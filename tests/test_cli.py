@@ -33,7 +33,9 @@ def test_jobs_on_uploaded_files(spark, uploads, out, job, written, count):
 
 def test_workflow(spark, uploads, tmp_path, out):
     add_to_table(tmp_path, "compliance_labels", [report("A", 10.0), report("B", 30.0)])
-    main(["workflow", uploads, f"{tmp_path}/compliance_labels.parquet", out, f"{out}/model", "--patch-groups", "manual"])
+    main(
+        ["workflow", uploads, f"{tmp_path}/compliance_labels.parquet", out, f"{out}/model", "--patch-groups", "manual"]
+    )
     assert rows(spark.read.parquet(f"{out}/model/metrics"), "mae") == [(20.0,)]
 
 
@@ -43,7 +45,8 @@ def test_from_the_inventory_through_csv_files_to_scores(spark, small_dir, out):
     main(["export-csv", inventory, reports, out])
     main(["train", f"{out}/training_csv", f"{out}/model", *TINY_FOREST])
     main(["score", inventory, f"{out}/model", out])
-    assert spark.read.parquet(f"{out}/account_predictions").count() == spark.read.parquet(f"{out}/account_features").count() > 0
+    predictions, features = (spark.read.parquet(f"{out}/account_{name}") for name in ("predictions", "features"))
+    assert predictions.count() == features.count() > 0
 
 
 @pytest.mark.parametrize(
@@ -67,7 +70,9 @@ def test_every_stream_starts_and_stores_a_batch(spark, small_dir, tmp_path):
         assert finished_batches(spark, f"{tmp_path}/{stream}/*")
 
 
-@pytest.mark.parametrize("command", ["feature-job {0} {0}/out", "watch drop-features {0} file://{0}/arrival_events.parquet/x"])
+@pytest.mark.parametrize(
+    "command", ["feature-job {0} {0}/out", "watch drop-features {0} file://{0}/arrival_events.parquet/x"]
+)
 def test_output_may_not_lie_in_the_input(spark, tmp_path, command):
     with pytest.raises(ValueError, match="outside"):
         main(command.format(tmp_path).split())

@@ -17,7 +17,9 @@ def held_out(split):
     return rows(split.where("is_test"), "id")
 
 
-@pytest.mark.parametrize("count, share, expected", [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (16, 0.2, 4), (100, 0.07, 7)])
+@pytest.mark.parametrize(
+    "count, share, expected", [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (16, 0.2, 4), (100, 0.07, 7)]
+)
 def test_held_out_size_is_exact(spark, count, share, expected):
     assert len(held_out(hold_out(numbered(spark, count), share))) == expected
 
@@ -46,7 +48,10 @@ def test_random_places_are_a_different_permutation_in_each_group(spark):
 
 def test_folds_keep_accounts_together_and_are_even(spark):
     examples = numbered(spark, 200).selectExpr("*", "if(id < 10, NULL, string(id % 13)) AS account_id")
-    dealt = {(account or -number, fold) for number, account, fold in rows(with_account_folds(examples, 5), "id", "account_id", "fold")}
+    dealt = {
+        (account or -number, fold)
+        for number, account, fold in rows(with_account_folds(examples, 5), "id", "account_id", "fold")
+    }
     assert Counter(fold for _, fold in dealt) == {1: 5, 2: 5, 3: 5, 4: 4, 5: 4}
 
 
@@ -57,8 +62,13 @@ def test_metrics_by_hand(spark):
         "constant and right": [(0.1, 0.1)] * 3,
         "constant and wrong": [(5, 5), (5, 7)],
     }
-    scored = small_frame(spark, [(case, *pair) for case in pairs for pair in pairs[case]], "case string, y double, guess double")
-    metrics = {row.pop("case"): tuple(row.values()) for row in rows(regression_metrics(scored, ["case"], label="y", prediction="guess"))}
+    scored = small_frame(
+        spark, [(case, *pair) for case in pairs for pair in pairs[case]], "case string, y double, guess double"
+    )
+    metrics = {
+        row.pop("case"): tuple(row.values())
+        for row in rows(regression_metrics(scored, ["case"], label="y", prediction="guess"))
+    }
     assert metrics == {
         "plain": pytest.approx((3, 7 / 3, (17 / 3) ** 0.5, 0.915)),
         "single": (1, 2, 2, None),

@@ -44,12 +44,17 @@ def test_each_drop_has_the_features_of_a_snapshot_with_its_rows(spark, request,
         if row["file_uri"] in date_of
     ]
     add_to_table(tmp_path, "server_inventory", servers)
-    expected = [{"folder": folder_of[row.pop("snapshot_date")], **row} for row in rows(sql_table(tmp_path, "account_features"))]
+    expected = [
+        {"folder": folder_of[row.pop("snapshot_date")], **row} for row in rows(sql_table(tmp_path, "account_features"))
+    ]
     assert_same_rows(query(spark, data_dir), expected)
 
 
 def test_every_drop_gets_a_verdict(spark, messy_dir):
-    verdicts = {row.pop("folder").removeprefix("s3://raw/t/raw/"): tuple(row.values()) for row in rows(drops.validate_drops(spark, messy_dir))}
+    verdicts = {
+        row.pop("folder").removeprefix("s3://raw/t/raw/"): tuple(row.values())
+        for row in rows(drops.validate_drops(spark, messy_dir))
+    }
     assert verdicts["notes/"] == ("no_workbook", None, None, None)
     assert verdicts["cut/"] == verdicts["empty/"] == ("unreadable", None, None, None)
     assert verdicts["narrow/"] == ("missing_columns", ["PlatformDetails", "Uptime"], None, None)
@@ -58,8 +63,16 @@ def test_every_drop_gets_a_verdict(spark, messy_dir):
 
 
 def test_a_tree_of_real_files(spark, tmp_path, out):
-    extra = workbook([server(Owner="ops"), server(patch_group="manual"), server(account_id=None)], [*SHEET_COLUMNS, "Owner"])
-    tree = {"a+b 100%/x.xlsx": extra, "a+b 100%/y.xlsx": book("Y"), "bad/a.xlsx": b"", "bad/b.xlsx": book("B"), "none/n.txt": b"n"}
+    extra = workbook(
+        [server(Owner="ops"), server(patch_group="manual"), server(account_id=None)], [*SHEET_COLUMNS, "Owner"]
+    )
+    tree = {
+        "a+b 100%/x.xlsx": extra,
+        "a+b 100%/y.xlsx": book("Y"),
+        "bad/a.xlsx": b"",
+        "bad/b.xlsx": book("B"),
+        "none/n.txt": b"n",
+    }
     root = write_tree(tmp_path / "in", tree)
     assert rows(choose_workbooks(read_folder_tree(spark, root)), "file_count", "chosen_uri") == [
         (1, None),

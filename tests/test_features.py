@@ -20,7 +20,18 @@ COLUMNS = (
 )
 PENDING = "InstalledPendingReboot"
 HAND_WORKED = [
-    ("A", "i-1", " Stopped ", "ConnectionLost", "3", states(PENDING, PENDING), states("Failed"), "[]", "Windows", "366 days"),
+    (
+        "A",
+        "i-1",
+        " Stopped ",
+        "ConnectionLost",
+        "3",
+        states(PENDING, PENDING),
+        states("Failed"),
+        "[]",
+        "Windows",
+        "366 days",
+    ),
     ("A", "i-2", "running", "Online", "0", "[]", "[]", states("Missing", "Installed"), "Linux/UNIX", "365 days"),
     ("A", "i-3", "terminated", None, None, None, None, None, None, "1 day"),
     ("B", "i-4", "stopped", "Inactive", "unknown", "[{broken", "[]", "[]", "Other", "5 hours"),

@@ -20,7 +20,12 @@ def test_a_long_shuffled_chain_and_a_hub_each_form_one_group(spark):
     listings = [(account, f"i-{place + step}") for place, account in enumerate(chain) for step in (0, 1)]
     listings += [(f"h{number:03}", "i-hub") for number in range(150)] + [("x", "unknown"), ("y", "unknown")]
     inventory = table(spark, "server_inventory", [server(account_id=a, resource_id=r) for a, r in listings])
-    assert set(rows(linked_accounts(inventory), "group_id", "group_size")) == {("c000", 200), ("h000", 150), ("x", 1), ("y", 1)}
+    assert set(rows(linked_accounts(inventory), "group_id", "group_size")) == {
+        ("c000", 200),
+        ("h000", 150),
+        ("x", 1),
+        ("y", 1),
+    }
 
 
 def test_tiles_do_not_change_the_pair_counts(spark, messy_dir):

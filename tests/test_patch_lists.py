@@ -31,7 +31,8 @@ WELL_FORMED = {
     "[{'Title': 'C:\\\\', 'State': 'Failed'}]": 1,
     "[{'Title': '\\U000e0001\\ufeff\\q\\a\\v\\0', 'State': 'Failed'}]": 1,
     "[{'State': 'Failed', 'T': datetime.datetime(2024, 1, 6, tzinfo=tzwinlocal())}]": 1,
-    "[{'State': 'Failed', 'T': datetime.datetime(2024, 1, 6, tzinfo=datetime.timezone(datetime.timedelta(0), ')'))}]": 1,
+    "[{'State': 'Failed', 'T': datetime.datetime(2024, 1, 6, "
+    "tzinfo=datetime.timezone(datetime.timedelta(0), ')'))}]": 1,
     """[{'Title': "it's 'State': 'Failed' None,]", 'State': 'Installed'}]""": 0,
     patch_list(("KB1", "Installed")).replace("'Fix KB1'", "\"'State': 'Failed'\""): 0,
     patch_list(("KB1", "Installed")).replace("'Fix KB1'", "'\\'State\\': \\'Failed\\''"): 0,
@@ -60,14 +61,20 @@ def python_patches(cell):
             case ast.List():
                 return all(map(is_data, node.elts))
             case ast.Dict():
-                return all(isinstance(key, (ast.Constant, ast.UnaryOp)) for key in node.keys) and all(map(is_data, node.values))
+                scalar_keys = all(isinstance(key, (ast.Constant, ast.UnaryOp)) for key in node.keys)
+                return scalar_keys and all(map(is_data, node.values))
             case ast.UnaryOp(op=ast.USub() | ast.UAdd(), operand=ast.Constant(value=int() | float())) | ast.Constant():
                 return True
         return isinstance(node, ast.Call) and ast.unparse(node.func) == "datetime.datetime"
 
     def fields(node):
-        own = {getattr(key, "value", None): getattr(value, "value", None) for key, value in zip(node.keys, node.values, strict=True)}
-        return {name: own[key] if isinstance(own.get(key), str) else None for name, key in patch_lists.PATCH_KEYS.items()}
+        own = {
+            getattr(key, "value", None): getattr(value, "value", None)
+            for key, value in zip(node.keys, node.values, strict=True)
+        }
+        return {
+            name: own[key] if isinstance(own.get(key), str) else None for name, key in patch_lists.PATCH_KEYS.items()
+        }
 
     try:
         with warnings.catch_warnings(action="ignore"):
@@ -76,7 +83,9 @@ def python_patches(cell):
         return None
     if not isinstance(root, ast.List) or not is_data(root):
         return None
-    return [{"element_no": place, **fields(node)} for place, node in enumerate(root.elts, 1) if isinstance(node, ast.Dict)]
+    return [
+        {"element_no": place, **fields(node)} for place, node in enumerate(root.elts, 1) if isinstance(node, ast.Dict)
+    ]
 
 
 def read_cells(spark, cells):
@@ -96,7 +105,13 @@ def read_cells(spark, cells):
 def assert_read_as_python_does(spark, cells):
     for found in read_cells(spark, cells):
         patches = python_patches(found["cell"])
-        expected = {"cell": found["cell"], "patches": patches, "malformed": patches is None, "failed": None, "kb_ids": None}
+        expected = {
+            "cell": found["cell"],
+            "patches": patches,
+            "malformed": patches is None,
+            "failed": None,
+            "kb_ids": None,
+        }
         if patches is not None:
             failed = [patch["kb_id"] for patch in patches if (patch["patch_state"] or "").strip().lower() == "failed"]
             expected |= {"failed": len(failed), "kb_ids": [kb_id for kb_id in failed if kb_id is not None]}
@@ -125,12 +140,16 @@ def test_random_token_soup(spark):
     assert_read_as_python_does(spark, [f"[{' '.join(pick.choices(tokens, k=pick.randrange(7)))}]" for _ in range(4000)])
 
 
-texts = st.text(max_size=12) | st.text("'\"\\:, {}[]State", max_size=20) | st.sampled_from(["Failed", " failed\n", "KB1"])
+texts = st.text(max_size=12) | st.text("'\"\\:, {}[]State", max_size=20) | st.sampled_from(
+    ["Failed", " failed\n", "KB1"]
+)
 keys = st.sampled_from([*patch_lists.PATCH_KEYS.values(), "state", 1, None])
 scalars = texts | st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False)
 values = st.recursive(scalars, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(keys, inner), max_leaves=8)
 any_cells = st.lists(values | st.dictionaries(keys, texts), max_size=4).map(repr)
-usual_cells = texts.map(lambda title: patch_list(("KB1", "Failed"), ("KB2", "Missing")).replace("'Fix KB2'", repr(title)))
+usual_cells = texts.map(
+    lambda title: patch_list(("KB1", "Failed"), ("KB2", "Missing")).replace("'Fix KB2'", repr(title))
+)
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))

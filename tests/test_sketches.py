@@ -29,15 +29,22 @@ def grouped(records, key, value):
 
 def test_instance_counts(spark, data_dir, measured):
     used = [row for row in measured if row["patch_group"] in SATURDAY_GROUPS and row["account_id"] is not None]
-    exact, found = grouped(used, ["snapshot_date", "account_id"], "resource_id"), rows(reports.approx_instance_count(spark, data_dir))
+    exact, found = grouped(used, ["snapshot_date", "account_id"], "resource_id"), rows(
+        reports.approx_instance_count(spark, data_dir)
+    )
     assert len(found) == len(exact)
     for row in found:
         ids = exact[row["snapshot_date"], row["account_id"]]
-        assert (row["row_count"], row["approx_instances"]) == (len(ids), pytest.approx(len(set(ids) - {None}), rel=0.05))
+        assert (row["row_count"], row["approx_instances"]) == (
+            len(ids),
+            pytest.approx(len(set(ids) - {None}), rel=0.05),
+        )
 
 
 def test_a_large_account_is_estimated_within_three_percent(spark):
-    many = table(spark, "server_inventory", [server()]).drop("resource_id").selectExpr("*", "explode(sequence(1, 300000)) AS n")
+    many = table(spark, "server_inventory", [server()]).drop("resource_id").selectExpr(
+        "*", "explode(sequence(1, 300000)) AS n"
+    )
     estimate = sketches.estimate_instances(many.selectExpr("*", "string(n % 200000) AS resource_id")).first()
     assert (estimate.row_count, estimate.approx_instances) == (300_000, pytest.approx(200_000, rel=0.03))
 
@@ -47,14 +54,22 @@ def test_rolling_servers(spark, data_dir, measured):
     found = rows(reports.approx_rolling_servers(spark, data_dir))
     assert len(found) == len(grouped(used, ["snapshot_date", "cloud_region"], "row_id"))
     for period in found:
-        own = [r for r in used if r["cloud_region"] == period["cloud_region"] and 0 <= (period["snapshot_date"] - r["snapshot_date"]).days < 28]
+        own = [
+            r
+            for r in used
+            if r["cloud_region"] == period["cloud_region"] and 0 <= (
+                period["snapshot_date"] - r["snapshot_date"]
+            ).days < 28
+        ]
         exact = len({r["resource_id"] for r in own}), len({r["resource_id"] for r in own if r["failed_patches"]})
         assert (period["approx_servers"], period["approx_failing_servers"]) == pytest.approx(exact, rel=0.05)
 
 
 def test_uptime_quantiles(spark, data_dir, measured):
     used = [row for row in measured if row["patch_group"] in SATURDAY_GROUPS and row["uptime_days"] is not None]
-    exact, found = grouped(used, ["snapshot_date", "patch_group"], "uptime_days"), rows(reports.approx_uptime_quantiles(spark, data_dir))
+    exact, found = grouped(used, ["snapshot_date", "patch_group"], "uptime_days"), rows(
+        reports.approx_uptime_quantiles(spark, data_dir)
+    )
     assert len(found) == len(exact)
     for row in found:
         days = exact[row["snapshot_date"], row["patch_group"]]

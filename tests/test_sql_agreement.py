@@ -89,7 +89,9 @@ def test_query_returns_what_its_statement_does(spark, request, query, tables):
 
 @pytest.mark.parametrize("query", FLAG_STEPS)
 def test_flag_step_is_part_of_the_server_flags(spark, messy_dir, query):
-    assert_same_rows(query(spark, messy_dir), sql_table(messy_dir, "server_flags").select(["row_id", *FLAG_STEPS[query]]))
+    assert_same_rows(
+        query(spark, messy_dir), sql_table(messy_dir, "server_flags").select(["row_id", *FLAG_STEPS[query]])
+    )
 
 
 @pytest.mark.parametrize("query", FAMILY_STEPS)

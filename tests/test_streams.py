@@ -29,6 +29,7 @@ from tests.support import (
     upload,
     week,
     workbook,
+    write_tree,
 )
 
 SMALL_FOREST = TreeSettings(trees=4, max_depth=4)
@@ -63,7 +64,10 @@ class Feed:
             for name, records in tables.items():
                 self.add(name, records[piece::3])
             run = partial(start, *map(self.stream, names))
-            self.crash_then_resume(run) if piece == 1 else run().awaitTermination()
+            if piece == 1:
+                self.crash_then_resume(run)
+            else:
+                run().awaitTermination()
 
 
 @pytest.fixture
@@ -119,7 +123,11 @@ def test_real_files_are_ingested_once_however_old_they_look(spark, tmp_path, out
 
 def test_announced_drops_get_their_features(spark, feed, messy_dir, out):
     job = arrivals.FeaturesOnArrival(spark, out)
-    feed.deliver(messy_dir, ["arrival_events"], lambda events: job.start(events, partial(read_table, spark, messy_dir, "drop_files")))
+    feed.deliver(
+        messy_dir,
+        ["arrival_events"],
+        lambda events: job.start(events, partial(read_table, spark, messy_dir, "drop_files")),
+    )
     routes = dict(rows(sql_table(messy_dir, "route_arrivals"), "input_path", "processed_path"))
     features = rows(drops.feature_job(spark, messy_dir))
     expected = [row | {"processed_path": routes[row["folder"]]} for row in features if routes.get(row["folder"])]
@@ -172,12 +180,17 @@ def test_a_new_chosen_workbook_replaces_the_scores_even_with_none(spark, feed, m
 
 def test_only_snapshots_with_new_rows_are_retrained(spark, feed, out):
     job = inventory.SnapshotRetraining(spark, out, settings=SMALL_FOREST)
-    reports = table(spark, "compliance_labels", [report(a, 10.0 * n, week(w)) for n, a in enumerate("ABCDEF") for w in range(3)])
+    reports = table(
+        spark, "compliance_labels", [report(a, 10.0 * n, week(w)) for n, a in enumerate("ABCDEF") for w in range(3)]
+    )
 
     def start():
         return job.start(feed.stream("server_inventory"), lambda: reports)
 
-    feed.add("server_inventory", [server(account_id=a, snapshot_date=week(w)) for w, own in enumerate(["ABC", "AB", "A"]) for a in own])
+    feed.add(
+        "server_inventory",
+        [server(account_id=a, snapshot_date=week(w)) for w, own in enumerate(["ABC", "AB", "A"]) for a in own],
+    )
     start().awaitTermination()
     feed.add("server_inventory", [server(account_id=account) for account in "CDEFG"])
     feed.crash_then_resume(start)

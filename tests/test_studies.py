@@ -49,7 +49,9 @@ def test_profile_leaves_nulls_out(spark, data_dir):
         x, y = matrix([row for row in examples if row[feature] is not None], feature, "label").T
         spread = {"min_value": x.min(), "max_value": x.max(), "mean_value": x.mean(), "std_value": x.std(ddof=1)}
         correlation = np.corrcoef(x, y)[0, 1] if np.ptp(x) else None
-        expected.append({"feature": feature, "null_count": len(examples) - len(x), **spread, "label_correlation": correlation})
+        expected.append(
+            {"feature": feature, "null_count": len(examples) - len(x), **spread, "label_correlation": correlation}
+        )
     assert_same_rows(models.feature_profile(spark, data_dir), expected)
 
 
@@ -60,14 +62,19 @@ def test_drift_by_brute_force(spark, data_dir):
         return np.sort(np.nan_to_num(matrix(records, feature)).round(6).ravel())
 
     def shares(sample, cuts):
-        return (np.bincount(np.searchsorted(cuts, sample), minlength=len(cuts) + 1) + 0.5) / (len(sample) + 0.5 * (len(cuts) + 1))
+        return (np.bincount(np.searchsorted(cuts, sample), minlength=len(cuts) + 1) + 0.5) / (
+            len(sample) + 0.5 * (len(cuts) + 1)
+        )
 
     for feature in FEATURES:
         train = values(examples, feature)
         cuts = np.unique([train[math.ceil(k * len(train) / 10) - 1] for k in range(1, 10)])
         for day in {row["snapshot_date"] for row in features}:
-            p, q = shares(values([row for row in features if row["snapshot_date"] == day], feature), cuts), shares(train, cuts)
-            expected.append({"snapshot_date": day, "feature": feature, "bins": len(q), "psi": np.sum((p - q) * np.log(p / q))})
+            current = values([row for row in features if row["snapshot_date"] == day], feature)
+            p, q = shares(current, cuts), shares(train, cuts)
+            expected.append(
+                {"snapshot_date": day, "feature": feature, "bins": len(q), "psi": np.sum((p - q) * np.log(p / q))}
+            )
     assert_same_rows(models.feature_drift(spark, data_dir), expected)
 
 
@@ -84,8 +91,14 @@ def test_segments_are_a_converged_solution(spark, data_dir):
 
 
 def test_few_distinct_points_are_their_own_segments(spark, tmp_path):
-    add_to_table(tmp_path, "server_inventory", [server(), server(account_id="B"), server(account_id="C", ec2_state="stopped")])
-    assert rows(models.account_segments(spark, str(tmp_path)), "account_id", "segment") == [("A", 1), ("B", 1), ("C", 2)]
+    add_to_table(
+        tmp_path, "server_inventory", [server(), server(account_id="B"), server(account_id="C", ec2_state="stopped")]
+    )
+    assert rows(models.account_segments(spark, str(tmp_path)), "account_id", "segment") == [
+        ("A", 1),
+        ("B", 1),
+        ("C", 2),
+    ]
 
 
 def test_cross_validation_predicts_unseen_accounts(spark, medium_dir, label_spread):
@@ -109,7 +122,9 @@ def test_tuning_saves_and_tests_only_the_best_size(spark, medium_dir, label_spre
 def test_intervals_hold_nine_labels_in_ten(spark, medium_dir, label_spread):
     found = rows(models.prediction_intervals(spark, medium_dir))
     assert all(row["lower_bound"] is None for row in found if not row["is_test"])
-    low, guess, high, label = matrix([row for row in found if row["is_test"]], "lower_bound", "prediction", "upper_bound", "label").T
+    low, guess, high, label = matrix(
+        [row for row in found if row["is_test"]], "lower_bound", "prediction", "upper_bound", "label"
+    ).T
     assert ((low <= guess) & (guess <= high)).all()
     assert 0.82 <= np.mean((low <= label) & (label <= high)) <= 0.98
     assert np.mean(high - low) < 2.5 * label_spread
@@ -153,4 +168,5 @@ def test_boosting_stops_early_on_noise_and_saves_its_best_step(spark, messy_dir,
 def test_no_forecast_without_an_earlier_week(spark, tmp_path):
     add_to_table(tmp_path, "server_inventory", [server()])
     add_to_table(tmp_path, "compliance_labels", [report("A", 50.0, week(1))])
-    assert rows(models.forecast_next_snapshot(spark, str(tmp_path)), "next_label", "is_test", "prediction") == [(50.0, True, None)]
+    forecast = models.forecast_next_snapshot(spark, str(tmp_path))
+    assert rows(forecast, "next_label", "is_test", "prediction") == [(50.0, True, None)]

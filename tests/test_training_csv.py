@@ -63,7 +63,12 @@ def test_unusual_quoting(spark):
 
 def test_training_columns_are_in_feature_order_with_zero_for_null(spark, messy_dir):
     expected = [
-        {"file_id": r["file_id"], "record_no": r["record_no"], "label": r[LABEL], "features": [r[f] or 0.0 for f in FEATURES]}
+        {
+            "file_id": r["file_id"],
+            "record_no": r["record_no"],
+            "label": r[LABEL],
+            "features": [r[f] or 0.0 for f in FEATURES],
+        }
         for r in python_records(stored_rows(messy_dir, "training_files"))
         if r["status"] == "ok"
     ]

@@ -8,13 +8,26 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from patchgauge.ml.model import TreeModel
 from patchgauge.plans import training
 from patchgauge.queries import models, streams
 from patchgauge.schema import ACCOUNT_KEY, FEATURES, LABEL, LABEL_HEADER
 from patchgauge.sources.tables import read_table
-from tests.support import NOON, assert_same_rows, csv_file, report, rows, server, sql_table, table, upload, week, workbook
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    csv_file,
+    report,
+    rows,
+    server,
+    sql_table,
+    table,
+    upload,
+    week,
+    workbook,
+)
 
 
 def error_against_the_mean(predicted, label="label"):
@@ -33,11 +46,16 @@ def scores(spark, medium_dir):
 
 @pytest.fixture(scope="module")
 def labels(medium_dir):
-    return {(day, account): value for day, account, value in rows(sql_table(medium_dir, "merge_label_reports"), *ACCOUNT_KEY, LABEL)}
+    return {
+        (day, account): value
+        for day, account, value in rows(sql_table(medium_dir, "merge_label_reports"), *ACCOUNT_KEY, LABEL)
+    }
 
 
 def test_training_job_reports_the_errors_of_its_held_out_predictions(spark, medium_dir):
-    (metrics,), predicted = rows(models.train_job(spark, medium_dir)), rows(models.predict_compliance(spark, medium_dir))
+    (metrics,), predicted = rows(models.train_job(spark, medium_dir)), rows(
+        models.predict_compliance(spark, medium_dir)
+    )
     assert metrics["test_rows"] == math.ceil(len(predicted) / 5) == len(predicted) - metrics["train_rows"]
     assert metrics["mae"] <= metrics["rmse"] < 0.6 * metrics["baseline_rmse"]
     assert metrics["rmse"] / metrics["baseline_rmse"] == pytest.approx(error_against_the_mean(predicted))
@@ -59,7 +77,8 @@ def test_two_records_are_enough_and_one_is_not(spark, out):
     def files(*labels):
         return table(spark, "training_files", [csv_file("\n".join([LABEL_HEADER, *labels]))])
 
-    assert rows(training.run_training_job(files("10", "30"), out).metrics, "train_rows", "rmse", "r2") == [(1, 20.0, None)]
+    metrics = training.run_training_job(files("10", "30"), out).metrics
+    assert rows(metrics, "train_rows", "rmse", "r2") == [(1, 20.0, None)]
     for too_few in (files("10"), files()):
         with pytest.raises(ValueError, match="at least two"):
             training.run_training_job(too_few, out)
@@ -67,14 +86,18 @@ def test_two_records_are_enough_and_one_is_not(spark, out):
 
 def test_held_out_labels_change_no_prediction(spark, messy_dir, out):
     first = training.train_forest(training.load_examples(read_table(spark, messy_dir, "training_files")), out)
-    altered = first.split.withColumn("label", first.split.label + 1000 * first.split.is_test.cast("int")).drop("is_test")
+    altered = first.split.withColumn("label", F.expr("if(is_test, 1000, label)")).drop("is_test")
     assert_same_rows(training.train_forest(altered, out).model.nodes, first.model.nodes)
 
 
 def test_importances_and_saved_trees(spark, medium_dir):
     importance = dict(rows(models.fit_random_forest(spark, medium_dir), "feature", "importance"))
     assert set(importance) == set(FEATURES) and sum(importance.values()) == pytest.approx(1)
-    assert all(importance["total_noncompliance_log_score"] > importance[f] >= 0 for f in FEATURES if f.startswith(("win", "lin")))
+    assert all(
+        importance["total_noncompliance_log_score"] > importance[f] >= 0
+        for f in FEATURES
+        if f.startswith(("win", "lin"))
+    )
     trees = rows(models.persist_model(spark, medium_dir))
     assert sorted(tree["tree"] for tree in trees) == list(range(300))
     assert all(tree["nodes"] == 2 * tree["leaves"] - 1 and 10 < tree["depth"] <= 20 for tree in trees)
@@ -96,7 +119,9 @@ def test_monitoring_summarises_the_scores(spark, medium_dir, scores, labels):
     for (day, band), keys in groups.items():
         errors = np.array([scores[key]["prediction"] - labels[key] for key in keys])
         means = {"mean_label": np.mean([labels[key] for key in keys]), "bias": errors.mean(), "mae": abs(errors).mean()}
-        expected.append({"snapshot_date": day, "size_band": band, "accounts": len(keys), **means, "rmse": np.mean(errors**2) ** 0.5})
+        expected.append(
+            {"snapshot_date": day, "size_band": band, "accounts": len(keys), **means, "rmse": np.mean(errors**2) ** 0.5}
+        )
     assert_same_rows(models.monitor_model_error(spark, medium_dir), expected)
 
 
@@ -119,10 +144,14 @@ def test_workflow_beats_the_mean(spark, medium_dir):
 
 def test_workflow_takes_the_latest_label_up_to_the_upload_day_in_utc(spark, out):
     just_before_week_2 = NOON + timedelta(days=13, hours=11, minutes=59)
-    files = [upload("s3://b/raw/a.xlsx", workbook([server(account_id=account) for account in "ABCD"]), just_before_week_2)]
+    files = [
+        upload("s3://b/raw/a.xlsx", workbook([server(account_id=account) for account in "ABCD"]), just_before_week_2)
+    ]
     reports = [report("A", value, week(number)) for number, value in enumerate([10.0, 20.0, 30.0])]
     reports += [report("B", 40.0, just_before_week_2.date()), report("C", 50.0, week(2))]
-    result = training.run_workflow(table(spark, "drop_files", files), table(spark, "compliance_labels", reports), out, f"{out}/m")
+    result = training.run_workflow(
+        table(spark, "drop_files", files), table(spark, "compliance_labels", reports), out, f"{out}/m"
+    )
     assert rows(result.predictions, "account_id", "label") == [("A", 20.0), ("B", 40.0)]
 
 
@@ -137,7 +166,9 @@ def test_workflow_saves_no_model_without_features(spark, out):
 def test_forecast_is_tested_on_the_newest_week(spark, medium_dir, scores, labels):
     forecast = rows(models.forecast_next_snapshot(spark, medium_dir))
     ahead = {(day, account): labels.get((day + timedelta(7), account)) for day, account in scores}
-    assert set(rows(forecast, *ACCOUNT_KEY, "next_label")) == {(*key, value) for key, value in ahead.items() if value is not None}
+    assert set(rows(forecast, *ACCOUNT_KEY, "next_label")) == {
+        (*key, value) for key, value in ahead.items() if value is not None
+    }
     newest = max(row["snapshot_date"] for row in forecast)
     assert all(row["is_test"] == (row["snapshot_date"] == newest) for row in forecast)
     assert error_against_the_mean(forecast, "next_label") < 1
@@ -146,7 +177,9 @@ def test_forecast_is_tested_on_the_newest_week(spark, medium_dir, scores, labels
 def test_forests_trained_on_arrival_beat_the_mean(spark, medium_dir):
     metrics = rows(streams.retrain_on_arrival(spark, medium_dir))
     labelled = rows(sql_table(medium_dir, "labelled_features"), "snapshot_date")
-    assert {(m["snapshot_date"], m["train_rows"] + m["test_rows"]) for m in metrics} == {(*day, labelled.count(day)) for day in labelled}
+    assert {(m["snapshot_date"], m["train_rows"] + m["test_rows"]) for m in metrics} == {
+        (*day, labelled.count(day)) for day in labelled
+    }
     assert sum(m["rmse"] for m in metrics) < sum(m["baseline_rmse"] for m in metrics)
     (whole_fleet,) = rows(streams.workflow_on_arrival(spark, medium_dir))
     assert whole_fleet["rmse"] < whole_fleet["baseline_rmse"]

@@ -24,7 +24,10 @@ def random_rows(count, seed=3):
 
 
 def frame(spark, features, labels):
-    cells = [(f"{n:05}", *values, label) for n, (values, label) in enumerate(zip(features.tolist(), labels.tolist(), strict=True))]
+    cells = [
+        (f"{n:05}", *values, label)
+        for n, (values, label) in enumerate(zip(features.tolist(), labels.tolist(), strict=True))
+    ]
     return small_frame(spark, cells, "example_id string, a double, b double, flat double, label double")
 
 
@@ -62,7 +65,9 @@ def test_one_tree_equals_brute_force_wherever_its_nodes_are_split(spark, max_tas
     model = fit_forest(train, TreeSettings(1, 4, bootstrap=False, max_task_rows=max_task_rows), features=NAMES)
     expected = brute_force_fit(features, labels, 4)
     assert predictions(model, train) == pytest.approx(expected.tolist())
-    assert tree_report(model).first().error_removed == pytest.approx(len(labels) * labels.var() - ((labels - expected) ** 2).sum())
+    assert tree_report(model).first().error_removed == pytest.approx(
+        len(labels) * labels.var() - ((labels - expected) ** 2).sum()
+    )
 
 
 def test_a_forest_split_by_aggregation_predicts_unseen_rows_as_well(spark, examples, forest):
@@ -75,7 +80,8 @@ def test_a_forest_split_by_aggregation_predicts_unseen_rows_as_well(spark, examp
 
 def test_fitting_depends_on_the_seed_but_not_on_partitioning(examples, forest):
     assert_same_rows(fit_forest(examples.repartition(3, "b"), SMALL, features=NAMES).nodes, forest.nodes)
-    assert predictions(fit_forest(examples, replace(SMALL, seed=1), features=NAMES), examples) != predictions(forest, examples)
+    reseeded = fit_forest(examples, replace(SMALL, seed=1), features=NAMES)
+    assert predictions(reseeded, examples) != predictions(forest, examples)
 
 
 def test_a_smaller_forest_is_the_one_that_smaller_settings_give(examples, forest):
@@ -86,7 +92,7 @@ def test_a_smaller_forest_is_the_one_that_smaller_settings_give(examples, forest
 
 def test_a_model_too_large_to_broadcast_is_applied_in_passes(examples, forest, monkeypatch):
     at_once = predictions(forest, examples)
-    monkeypatch.setattr(model_module, "MAX_BROADCAST_NODES", 4 * 2**7)
+    monkeypatch.setattr(model_module, "MAX_BROADCAST_NODES", forest.nodes.count() // 2)
     assert predictions(forest, examples) == pytest.approx(at_once)
 
 

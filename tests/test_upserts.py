@@ -39,16 +39,26 @@ def test_label_merges_commute_and_can_be_replayed(spark, messy_dir, out):
 
 
 def test_invalid_reports_are_set_aside_once(spark, out):
-    reports = [report("A", 5.0), report("A", 101.0), report("A", float("nan")), report(None, 1.0), report("A", 1.0, None)]
+    reports = [
+        report("A", 5.0),
+        report("A", 101.0),
+        report("A", float("nan")),
+        report(None, 1.0),
+        report("A", 1.0, None),
+    ]
     for _ in range(2):
-        assert rows(upserts.merge_label_reports(table(spark, "compliance_labels", reports), out), "compliance_percentage") == [(5.0,)]
+        assert rows(
+            upserts.merge_label_reports(table(spark, "compliance_labels", reports), out), "compliance_percentage"
+        ) == [(5.0,)]
     reasons = rows(spark.read.parquet(f"{out}/invalid_reports/batch=1"), "reason")
     assert reasons == [("no_account",), ("no_percentage",), ("no_snapshot_date",), ("percentage_out_of_range",)]
 
 
 def test_corrected_features_replace_those_of_the_same_snapshot(spark, out):
     for state in ("running", "stopped"):
-        stored = upserts.merge_current_features(account_features(table(spark, "server_inventory", [server(ec2_state=state)])), out)
+        stored = upserts.merge_current_features(
+            account_features(table(spark, "server_inventory", [server(ec2_state=state)])), out
+        )
     assert rows(stored, "stopped_instances") == [(1,)]
 
 

@@ -1,6 +1,8 @@
 """Reading and writing workbooks. The damaged files are made up for the test."""
 
 import io
+from contextlib import suppress
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -28,7 +30,13 @@ def test_every_kind_of_cell():
 
 @pytest.mark.parametrize(
     "content",
-    [b"", b"notes", workbook([server()])[:-40], zipped_workbook("<row>"), zipped_workbook('<row><c t="s"><v>9</v></c></row>')],
+    [
+        b"",
+        b"notes",
+        workbook([server()])[:-40],
+        zipped_workbook("<row>"),
+        zipped_workbook('<row><c t="s"><v>9</v></c></row>'),
+    ],
     ids=["empty", "text", "cut short", "broken xml", "unknown string"],
 )
 def test_damage_is_reported_as_unreadable(content):
@@ -36,6 +44,13 @@ def test_damage_is_reported_as_unreadable(content):
         read_first_sheet(content)
 
 
+def test_no_damaged_byte_raises_anything_else():
+    content = workbook([server()])
+    for place, flip in product(range(len(content)), (1, 4, 255)):
+        with suppress(UnreadableWorkbook):
+            read_first_sheet(content[:place] + bytes([content[place] ^ flip]) + content[place + 1 :])
+
+
 def test_written_sheet_reads_back():
     target = io.BytesIO()
     write_sheet(target, "A & B", [["007", " <é>\r\n", None, 1, 0.1 + 0.2], [None] * 30 + ["far"]])
@@ -47,7 +62,10 @@ def test_ingest_returns_the_cells_that_were_written(spark, messy_dir, out):
     servers = stored_rows(messy_dir, "server_inventory")
     files = table(spark, "drop_files", [upload("s3://b/a.xlsx", workbook(servers, SHEET_COLUMNS[::-1]))])
     expected = [
-        {"sheet_row": number, **{name: None if row[name] in MISSING_TEXTS else row[name] or None for name in SHEET_COLUMNS}}
+        {
+            "sheet_row": number,
+            **{name: None if row[name] in MISSING_TEXTS else row[name] or None for name in SHEET_COLUMNS},
+        }
         for number, row in enumerate(servers, 2)
     ]
     assert_same_rows(ingest_workbooks(files, out).drop("file_uri", "other_cells"), expected)
