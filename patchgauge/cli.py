@@ -5,6 +5,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from functools import partial
 from urllib.parse import urlsplit
 
@@ -66,6 +67,7 @@ ARGUMENTS = {
     "--patch-groups": {"nargs": "+", "default": SATURDAY_GROUPS, "help": "patch groups to keep, spelled exactly"},
     "--old-after-days": {"type": int, "default": OLD_AFTER_DAYS, "help": "uptime above which a server is old"},
     "--stringify": {"action": "store_true", "help": "legacy mode: read missing cells as the text nan"},
+    "--late-after-hours": {"type": float, "default": upserts.LATE_AFTER / timedelta(hours=1)},
     "--families": {"nargs": "+", "choices": FAMILIES, "default": tuple(FAMILIES)},
     "--trees": {"type": int, "default": FULL_FOREST.trees},
     "--max-depth": {"type": int, "default": FULL_FOREST.max_depth},
@@ -194,6 +196,20 @@ def merge_inventory(spark: SparkSession, args: Args) -> None:
     upserts.merge_current_servers(inventory, args.output_dir)
 
 
+@job("publish-on-time", "inventory", "output_dir", "--late-after-hours", *RULES)
+def publish_on_time(spark: SparkSession, args: Args) -> None:
+    """Publish the features of the inventory rows that came on time."""
+    late_after = timedelta(hours=args.late_after_hours)
+    upserts.publish_on_time_features(spark.read.parquet(args.inventory), args.output_dir, late_after, _rules(args))
+
+
+@job("merge-late-rows", "inventory", "output_dir", "--late-after-hours", *RULES)
+def merge_late_rows(spark: SparkSession, args: Args) -> None:
+    """Bring the published features of accounts with late rows up to date."""
+    late_after = timedelta(hours=args.late_after_hours)
+    upserts.merge_late_rows(spark.read.parquet(args.inventory), args.output_dir, late_after, _rules(args))
+
+
 @job("merge-labels", "reports", "output_dir")
 def merge_labels(spark: SparkSession, args: Args) -> None:
     """Merge auditors' reports into the label table."""

@@ -23,8 +23,10 @@ def is_online() -> Column:
     return is_one_of(F.col("ssm_ping_status"), "online")
 
 
-def awaits_reboot() -> Column:
-    """The pending-reboot cell holds anything but ``[]``. It is not parsed, so malformed text counts too."""
+def awaits_reboot(is_parsed: bool = False) -> Column:
+    """The pending-reboot list is not empty. As text, that is anything but ``[]``, so malformed text counts too."""
+    if is_parsed:
+        return F.expr("coalesce(array_size(installed_pending_reboot), 0) > 0")
     return ~is_one_of(F.col("installed_pending_reboot"), "[]", "")
 
 

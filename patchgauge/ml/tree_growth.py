@@ -56,7 +56,7 @@ def grow_trees(rows: DataFrame, row_count: int, settings: TreeSettings) -> DataF
 
 def _grow_from_small_roots(rows: DataFrame, settings: TreeSettings) -> DataFrame:
     """The roots are already small, so the trees are dealt out to tasks and those of a task share its rows."""
-    tasks = min(settings.trees, rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(settings.trees, task_count(rows.sparkSession))
 
     def grow(key: tuple, table: pa.Table) -> pa.Table:
         root, count, grown = NodeRows(table.sort_by("example_id")), len(table), []
@@ -79,7 +79,7 @@ def _finish_small_nodes(samples: DataFrame, settings: TreeSettings) -> DataFrame
         table, random = table.sort_by("example_id"), np.random.default_rng([settings.seed, tree, node])
         return NodeRows(table).grow(tree, node, table["weight"].to_numpy(), settings.max_depth, random)
 
-    rows = samples.select("tree", "node", "example_id", "features", "label", "weight")
+    rows = samples.selectExpr("tree", "node", "xxhash64(example_id) AS example_id", "features", "label", "weight")
     spread = rows.repartition(task_count(rows.sparkSession), "tree", "node")
     return spread.groupBy("tree", "node").applyInArrow(grow, NODES_SCHEMA)
 

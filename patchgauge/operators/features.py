@@ -11,15 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchgauge.functions import patch_lists, servers
-from patchgauge.operators.inventory import in_patch_groups, stringify
+from patchgauge.functions import servers
+from patchgauge.operators.inventory import in_patch_groups, is_parsed, open_count, stringify
 from patchgauge.operators.ordering import LOAD_ORDER, newest
 from patchgauge.schema import (
     ACCOUNT_KEY,
     FEATURE_TYPES,
     FEATURES,
     OLD_AFTER_DAYS,
-    OPEN_STATES,
     REQUIRED_COLUMNS,
     SATURDAY_GROUPS,
     require_columns,
@@ -82,7 +81,7 @@ def measure_rows(rows: DataFrame, kept: Sequence[str], rules: FeatureRules = DEF
         "running_instances": servers.is_running(),
         "offline_instances": servers.is_offline(),
         "online_instances": servers.is_online(),
-        "pending_reboot_instances": servers.awaits_reboot(),
+        "pending_reboot_instances": servers.awaits_reboot(is_parsed(rows, "installed_pending_reboot")),
         "windows_count": servers.is_windows(),
         "linux_count": servers.is_linux(),
         "old_instance_count": servers.uptime_days() > rules.old_after_days,
@@ -96,7 +95,7 @@ def measure_rows(rows: DataFrame, kept: Sequence[str], rules: FeatureRules = DEF
         *kept,
         "resource_id",
         *(flag.cast("bigint").alias(name) for name, flag in flags.items()),
-        *(F.coalesce(patch_lists.count_in_state(c, OPEN_STATES[c]), F.lit(0)).alias(name) for name, c in lists.items()),
+        *(open_count(rows, column).alias(name) for name, column in lists.items()),
         servers.noncompliance_log().alias("total_noncompliance_log_score"),
     )
 

@@ -92,15 +92,17 @@ def patch_rows(inventory: DataFrame) -> DataFrame:
     )
 
 
-def open_patch_counts(inventory: DataFrame, *kept: str) -> DataFrame:
-    """The kept columns and each row's pending, failed and missing patches. A malformed list holds none.
+def is_parsed(inventory: DataFrame, column: str) -> bool:
+    """Whether a list column has been through ``with_parsed_lists``, or is still text."""
+    return isinstance(inventory.schema[column].dataType, ArrayType)
+
 
-    The lists may be text or already parsed by ``with_parsed_lists``.
-    """
+def open_count(inventory: DataFrame, column: str) -> Column:
+    """The open patches in a list column of ``inventory``, which may be text or parsed. A malformed list holds none."""
+    counter = patch_lists.count_parsed_in_state if is_parsed(inventory, column) else patch_lists.count_in_state
+    return F.coalesce(counter(column, OPEN_STATES[column]), F.lit(0))
 
-    def count(column: str) -> Column:
-        is_parsed = isinstance(inventory.schema[column].dataType, ArrayType)
-        counter = patch_lists.count_parsed_in_state if is_parsed else patch_lists.count_in_state
-        return F.coalesce(counter(column, OPEN_STATES[column]), F.lit(0))
 
-    return inventory.select(*kept, *(count(column).alias(name) for name, column in OPEN_COUNTS.items()))
+def open_patch_counts(inventory: DataFrame, *kept: str) -> DataFrame:
+    """The kept columns and each row's pending, failed and missing patches."""
+    return inventory.select(*kept, *(open_count(inventory, column).alias(name) for name, column in OPEN_COUNTS.items()))

@@ -13,7 +13,7 @@ MAX_LITERAL_KEYS = 5_000
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to an aggregate with one row per key, such that adaptive execution can split a hot key.
+    """Join ``rows`` to an aggregate with few rows per key, such that adaptive execution can split a hot key.
 
     Spark splits a skewed join only if both sides come straight from a shuffle. An aggregate on the join key does
     not, because it is partitioned by that key already. Rebalancing it, the small side, restores the shuffle.

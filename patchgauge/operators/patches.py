@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from patchgauge.functions.patch_lists import kb_ids_in_state
 from patchgauge.operators.inventory import identified_servers, in_patch_groups
-from patchgauge.operators.joins import join_lookup
 from patchgauge.operators.ordering import LOAD_ORDER, first_places, newest, same_weekday
 from patchgauge.schema import OPEN_STATES, SATURDAY_GROUPS
-from patchgauge.session import task_count
-from patchgauge.storage.scratch import checkpointed
 
 SCAN = ["snapshot_date", "resource_id"]
 
 
-def _open_kb_ids(*columns: str) -> Column:
+def open_kb_ids(*columns: str) -> Column:
     """The distinct ids of the open patches in the given lists; null if one of the lists is malformed."""
     return F.array_distinct(F.concat(*(kb_ids_in_state(column, OPEN_STATES[column]) for column in columns)))
 
@@ -25,7 +22,7 @@ def top_failed(inventory: DataFrame, places: int = 20, patch_groups: Sequence[st
     """Per snapshot, the patches that failed on the most distinct servers."""
     reach = (
         identified_servers(inventory, patch_groups)
-        .select(*SCAN, "account_id", F.explode(_open_kb_ids("failed_patch")).alias("kb_id"))
+        .select(*SCAN, "account_id", F.explode(open_kb_ids("failed_patch")).alias("kb_id"))
         .groupBy("snapshot_date", "kb_id")
         .agg(F.count_distinct("resource_id").alias("servers"), F.count_distinct("account_id").alias("accounts"))
     )
@@ -39,7 +36,7 @@ def missing_backlog(inventory: DataFrame, patch_groups: Sequence[str] = SATURDAY
     row_order = ("snapshot_date", *LOAD_ORDER)
     last_rows = newest(rows.select("resource_id", "account_id", *row_order), ["resource_id"], row_order)
     ever_missing = (
-        rows.select("resource_id", *row_order, F.explode(_open_kb_ids("missing_patch")).alias("kb_id"))
+        rows.select("resource_id", *row_order, F.explode(open_kb_ids("missing_patch")).alias("kb_id"))
         .groupBy("resource_id", "kb_id")
         .agg(F.min("snapshot_date").alias("first_date"), F.max(F.struct(*row_order))["row_id"].alias("row_id"))
     )
@@ -60,7 +57,7 @@ def remediation_rate(inventory: DataFrame, patch_groups: Sequence[str] = SATURDA
     A server counts only if its newest rows of both weeks have well-formed lists.
     """
     rows = inventory.where("resource_id IS NOT NULL").select(
-        *SCAN, *LOAD_ORDER, "patch_group", _open_kb_ids(*OPEN_STATES).alias("open_now")
+        *SCAN, *LOAD_ORDER, "patch_group", open_kb_ids(*OPEN_STATES).alias("open_now")
     )
     weeks = same_weekday("resource_id")
     is_next_week = F.datediff(F.lead("snapshot_date").over(weeks), "snapshot_date") == 7
@@ -77,43 +74,3 @@ def remediation_rate(inventory: DataFrame, patch_groups: Sequence[str] = SATURDA
         )
         .withColumn("resolved_share", F.col("resolved_patches") / F.col("open_patches"))
     )
-
-
-def failing_together(
-    inventory: DataFrame, min_scans: int = 3, tile_size: int = 128, patch_groups: Sequence[str] = SATURDAY_GROUPS
-) -> DataFrame:
-    """The pairs of patches that both failed in at least ``min_scans`` scans (a server in a snapshot).
-
-    The counts are exact, yet scans are not expanded into their pairs one by one. Patches too rare to be in a
-    result go first. What is left of a scan is cut into tiles of about ``tile_size`` patches, and equal tile
-    combinations are merged into one with a weight. Only those are expanded, spread over all tasks.
-    """
-    rows = identified_servers(inventory, patch_groups)
-    failures = checkpointed(rows.select(*SCAN, F.explode(_open_kb_ids("failed_patch")).alias("kb_id")).distinct())
-    frequent = failures.groupBy("kb_id").agg(F.count("*").alias("scans")).where(F.col("scans") >= min_scans)
-    candidates = join_lookup(failures, frequent, "kb_id", "left_semi")
-
-    tile_counts = candidates.groupBy(*SCAN).agg(F.count("*").alias("patches")).where("patches > 1")
-    tile = F.pmod(F.xxhash64("kb_id"), F.ceil(F.col("patches") / tile_size)).alias("tile")
-    tiles = candidates.join(tile_counts, SCAN).groupBy(*SCAN, tile).agg(F.sort_array(F.collect_list("kb_id")))
-    combinations = (
-        tiles.toDF(*SCAN, "tile_a", "ids_a")
-        .join(tiles.toDF(*SCAN, "tile_b", "ids_b"), SCAN)
-        .groupBy("ids_a", "ids_b")
-        .agg(F.count("*").alias("weight"))
-        .repartition(task_count(inventory.sparkSession))
-    )
-    pairs = (
-        combinations.select(F.explode("ids_a").alias("kb_a"), "ids_b", "weight")
-        .select("kb_a", F.explode("ids_b").alias("kb_b"), "weight")
-        .where("kb_a < kb_b")
-        .groupBy("kb_a", "kb_b")
-        .agg(F.sum("weight").alias("scans_both"))
-        .where(F.col("scans_both") >= min_scans)
-    )
-    return (
-        pairs.join(frequent.toDF("kb_a", "scans_a"), "kb_a")
-        .join(frequent.toDF("kb_b", "scans_b"), "kb_b")
-        .select("kb_a", "kb_b", "scans_both", "scans_a", "scans_b")
-        .withColumn("jaccard", F.expr("scans_both / (scans_a + scans_b - scans_both)"))
-    )

@@ -5,6 +5,7 @@ import posixpath
 import re
 import uuid
 from itertools import chain
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -91,7 +92,7 @@ def _deliver(key: tuple, table: pa.Table) -> pa.Table:
     accounts = table.filter(table["account_id"].is_valid()).sort_by("account_id").select(list(_HEADERS))
     rows = (list(row.values()) for batch in accounts.to_batches(10_000) for row in batch.to_pylist())
 
-    files, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", workbook_uri))
+    files, path = _open_location(workbook_uri)
     files.create_dir(posixpath.dirname(path))
     # Moved into place when complete, so neither a lost nor a repeated task leaves half a workbook.
     draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
@@ -104,6 +105,11 @@ def _deliver(key: tuple, table: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([{"folder": folder, "workbook_uri": workbook_uri, **found}], _DELIVERY)
 
 
+def _open_location(location: str) -> tuple[FileSystem, str]:
+    """Spark spells URIs without percent-encoding and calls S3 ``s3a``; PyArrow does neither."""
+    return FileSystem.from_uri(location if os.path.isabs(location) else quote(re.sub("^s3a:", "s3:", location), ":/@"))
+
+
 def _describe(sheet: Sheet) -> dict:
     header, *accounts = sheet.rows.values()
     place = {name.lower(): column for column, name in header.items()}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patchgauge.operators import fleet, history, labels, linkage, patches, quality, sketches
+from patchgauge.operators import cofailure, fleet, history, labels, linkage, patches, quality, sketches
 from patchgauge.operators.features import account_features
 from patchgauge.sources.tables import read_inventory, read_table
 from patchgauge.storage.partitioned import publish, publish_by_snapshot
@@ -82,7 +82,7 @@ def patch_remediation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patches_failing_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of patches that keep failing on the same servers, which points to a common cause."""
-    return patches.failing_together(read_inventory(spark, data_dir))
+    return cofailure.failing_together(read_inventory(spark, data_dir))
 
 
 def approx_instance_count(spark: SparkSession, data_dir: str) -> DataFrame:

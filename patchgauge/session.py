@@ -38,12 +38,18 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a step whose cost is processor time rather than bytes.
 
-    Adaptive execution sizes partitions by their bytes and would fold such a step into too few tasks.
+    Adaptive execution sizes partitions by their bytes and would fold such a step into too few tasks. A cluster
+    may still gain executors, so there the cores that it has now are only the minimum.
     """
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]], width: int = 8) -> list[Result]:

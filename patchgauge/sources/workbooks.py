@@ -1,6 +1,6 @@
 """Inventory workbooks, decoded in parallel into rows of text."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,7 +35,7 @@ _DECODED = pa.schema(
 _BATCH_ROWS = 2048
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
+def decode_workbooks(files: DataFrame, missing_texts: Collection[str] = MISSING_TEXTS) -> DataFrame:
     """Decode every ``.xlsx`` file once. Split the result with ``sheet_rows`` and ``verdicts``.
 
     A zipped sheet cannot be split, but its format bounds it, so the unit of work is one file. Decoding costs
@@ -43,7 +43,7 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     """
     workbooks = files.where(is_workbook(F.col("file_uri"))).select("file_uri", "file_bytes")
     spread = workbooks.repartition(task_count(files.sparkSession), "file_uri")
-    return spread.mapInArrow(_decode_files, from_arrow_schema(_DECODED))
+    return spread.mapInArrow(lambda batches: _decode_files(batches, missing_texts), from_arrow_schema(_DECODED))
 
 
 def sheet_rows(decoded: DataFrame) -> DataFrame:
@@ -56,11 +56,11 @@ def verdicts(decoded: DataFrame) -> DataFrame:
     return decoded.where("status IS NOT NULL").select("file_uri", "status", "missing_headers", "error")
 
 
-def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_files(batches: Iterator[pa.RecordBatch], missing_texts: Collection[str]) -> Iterator[pa.RecordBatch]:
     records = []
     for batch in batches:
         for file_uri, content in zip(batch["file_uri"].to_pylist(), batch["file_bytes"], strict=True):
-            for record in _workbook_records(content.as_py()):
+            for record in _workbook_records(content.as_py(), missing_texts):
                 records.append({"file_uri": file_uri, **record})
                 if len(records) == _BATCH_ROWS:
                     yield pa.RecordBatch.from_pylist(records, _DECODED)
@@ -69,7 +69,7 @@ def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pylist(records, _DECODED)
 
 
-def _workbook_records(content: bytes) -> Iterator[dict]:
+def _workbook_records(content: bytes, missing_texts: Collection[str]) -> Iterator[dict]:
     """The verdict on a workbook and then, if it is accepted, each row that has a required cell."""
     try:
         rows = read_first_sheet(content).rows
@@ -87,7 +87,7 @@ def _workbook_records(content: bytes) -> Iterator[dict]:
         return
 
     for number, texts in rows.items():
-        cells = {place: text for place, text in texts.items() if text not in MISSING_TEXTS}
+        cells = {place: text for place, text in texts.items() if text not in missing_texts}
         if any(known[name] in cells for name in REQUIRED_COLUMNS):
             yield {
                 "sheet_row": number,

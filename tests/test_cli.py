@@ -55,6 +55,8 @@ def test_from_the_inventory_through_csv_files_to_scores(spark, small_dir, out):
         ("filter-snapshot {data}/server_inventory.parquet {out}", "filtered_snapshot"),
         ("refresh-families {data}/server_inventory.parquet {out} --families power_state", "power_state"),
         ("merge-inventory {data}/server_inventory.parquet {out}", "current_servers"),
+        ("publish-on-time {data}/server_inventory.parquet {out}", "published_features"),
+        ("merge-late-rows {data}/server_inventory.parquet {out} --late-after-hours 72", "published_features"),
         ("merge-labels {data}/compliance_labels.parquet {out}", "labels"),
         ("query fleet_churn {data} --output-dir {out}", "fleet_churn"),
     ],

@@ -1,9 +1,10 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from patchgauge.operators.features import FeatureRules, account_features, assemble_families, family_table
-from patchgauge.operators.inventory import stringify
+from patchgauge.operators.inventory import stringify, with_parsed_lists
 from patchgauge.plans import inventory_jobs
 from patchgauge.schema import FEATURES
 from patchgauge.sources.tables import read_inventory
@@ -77,6 +78,13 @@ def test_percentages_round_half_to_even_and_need_a_server(spark):
     ]
 
 
+def test_lists_may_be_parsed_and_counts_numeric(spark):
+    cells = {"installed_pending_reboot": states(PENDING), "missing_patch": states("Missing", "Missing")}
+    inventory = table(spark, "server_inventory", [server(total_noncompliant_count="3", **cells), server()])
+    typed = with_parsed_lists(inventory).withColumn("total_noncompliant_count", F.expr("int(total_noncompliant_count)"))
+    assert_same_rows(account_features(typed), account_features(inventory))
+
+
 def test_rules_are_parameters(hand_worked):
     features = account_features(hand_worked, FeatureRules(patch_groups=["SAT_22:00"], old_after_days=9))
     assert rows(features, "account_id", "old_instance_count") == [("D", 1)]

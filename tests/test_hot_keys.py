@@ -4,14 +4,15 @@ import random
 
 import pytest
 
+from patchgauge.functions.text import sql_string
 from patchgauge.operators import joins
+from patchgauge.operators.cofailure import failing_together
 from patchgauge.operators.linkage import linked_accounts
-from patchgauge.operators.patches import failing_together
 from patchgauge.queries import streams, upkeep
 from patchgauge.session import small_frame
 from patchgauge.sources.folders import read_folder_tree
 from patchgauge.sources.tables import read_inventory
-from tests.support import assert_same_rows, plan_of, rows, server, sql_table, table, write_tree
+from tests.support import assert_same_rows, patch_list, plan_of, rows, server, sql_table, table, write_tree
 
 
 def test_a_long_shuffled_chain_and_a_hub_each_form_one_group(spark):
@@ -33,6 +34,17 @@ def test_tiles_do_not_change_the_pair_counts(spark, messy_dir):
     assert_same_rows(in_tiles, sql_table(messy_dir, "patches_failing_together"))
 
 
+def test_giant_scans_count_in_full_without_being_expanded(spark):
+    """Two scans fail all 40,000 patches, 800 million pairs each; every other scan fails two of them."""
+    inventory = spark.range(20_000).selectExpr(
+        "date'2025-02-02' AS snapshot_date",
+        "'sat_22:00' AS patch_group",
+        "explode(array('unknown', '', string(id))) AS resource_id",
+        f"replace({sql_string(patch_list(('a#', 'Failed'), ('b#', 'Failed')))}, '#', string(id)) AS failed_patch",
+    )
+    assert rows(failing_together(inventory), "scans_both", "jaccard") == [(3, 1.0)] * 20_000
+
+
 @pytest.mark.parametrize(
     "query, statement",
     [

@@ -4,6 +4,8 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
 
 from patchgauge.ml import model as model_module
 from patchgauge.ml.forest import fit_forest, tree_report
@@ -78,6 +80,17 @@ def test_a_forest_split_by_aggregation_predicts_unseen_rows_as_well(spark, examp
     assert measure_rmse(spread_out, unseen) < 1.4
 
 
+def test_one_tree_equals_that_of_mllib(examples):
+    vectors = VectorAssembler(inputCols=NAMES, outputCol="features").transform(examples)
+    theirs = DecisionTreeRegressor(maxDepth=4).fit(vectors)
+    ours = fit_forest(examples, TreeSettings(1, 4, bootstrap=False), features=NAMES)
+    expected = [
+        prediction for _, prediction in rows(theirs.transform(vectors).drop("features"), "example_id", "prediction")
+    ]
+    assert predictions(ours, examples) == pytest.approx(expected)
+    assert list(ours.importances().values()) == pytest.approx(theirs.featureImportances.toArray().tolist())
+
+
 def test_fitting_depends_on_the_seed_but_not_on_partitioning(examples, forest):
     assert_same_rows(fit_forest(examples.repartition(3, "b"), SMALL, features=NAMES).nodes, forest.nodes)
     reseeded = fit_forest(examples, replace(SMALL, seed=1), features=NAMES)

@@ -3,11 +3,9 @@
 import io
 from contextlib import suppress
 from itertools import product
-from pathlib import Path
 
 import pytest
 
-from patchgauge.operators.drops import DropOptions
 from patchgauge.plans import exports
 from patchgauge.plans.feature_job import ingest_workbooks
 from patchgauge.queries import drops, streams
@@ -124,14 +122,15 @@ def test_exported_workbooks_describe_the_features(spark, request, tables):
     assert_same_rows(drops.export_feature_workbooks(spark, data_dir), expected)
 
 
-def test_exporting_again_replaces_the_workbook(spark, tmp_path):
-    output_dir = tmp_path / "with space"
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_exporting_again_replaces_the_workbook(spark, tmp_path, scheme):
+    output_dir = tmp_path / "100% odd"
     for accounts in (["X"], ["9", "007"]):
         book = workbook([server(account_id=account) for account in accounts])
         files = table(spark, "drop_files", [upload("s3://b/raw/a.xlsx", book)])
-        (delivery,) = rows(exports.export_feature_workbooks(files, str(output_dir), DropOptions()))
+        (delivery,) = rows(exports.export_feature_workbooks(files, f"{scheme}{output_dir}"))
     (path,) = (path for path in (output_dir / "feature_workbooks").rglob("*") if path.is_file())
-    assert path == Path(delivery["workbook_uri"]) and path.name == "features_data.xlsx"
+    assert f"{scheme}{path}" == delivery["workbook_uri"] and path.name == "features_data.xlsx"
     header, *lines = read_first_sheet(path.read_bytes()).rows.values()
     assert list(header.values()) == ["AccountId", *FEATURE_HEADERS]
     assert [line[1] for line in lines] == ["007", "9"]
