@@ -5,12 +5,23 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patchgauge.functions.uris import processed_folder
+from patchgauge.operators.drops import choose_workbooks
+
 BURST_GAP = timedelta(minutes=15)
 BURSTS_SCHEMA = (
     "input_path string, first_sent_at timestamp, last_sent_at timestamp, record_count bigint, file_count bigint"
 )
 
 
+def announced_drops(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Each announced folder with its chosen workbook, and ``skipped_as`` if the feature job must not run on it."""
+    folders = records.select(F.col("input_path").alias("folder")).distinct()
+    has_no_output = processed_folder(F.col("folder")).isNull()
+    reason = F.when(has_no_output, "no_processed_path").when(F.col("file_count").isNull(), "not_stored")
+    return folders.join(choose_workbooks(files), "folder", "left").withColumn("skipped_as", reason)
+
+
 def reconcile(records: DataFrame, files: DataFrame) -> DataFrame:
     """Per file, whether it is stored and ``announced``, stored but ``unannounced``, or announced but ``gone``."""
     notices = records.groupBy("file_uri").agg(

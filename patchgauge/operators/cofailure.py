@@ -39,7 +39,7 @@ def failing_together(
     # Looking a scan up costs more than expanding it, unless it is longer than a tile.
     in_long_scans = members.where(F.col("patches") > tile_size)
     set_aside = first_places(in_long_scans, ["kb_id"], [F.desc("patches"), *map(F.col, SCAN)], min_scans - 1)
-    candidates = _candidates(members.join(set_aside, [*SCAN, "kb_id"], "left_anti"), tile_size)
+    candidates = checkpointed(_candidates(members.join(set_aside, [*SCAN, "kb_id"], "left_anti"), tile_size))
     return (
         candidates.unionByName(_shared_among(set_aside, candidates, members))
         .groupBy("kb_a", "kb_b")

@@ -19,7 +19,7 @@ from patchgauge.operators.drops import (
 )
 from patchgauge.operators.joins import prune_scan
 from patchgauge.schema import FEATURE_FIELDS
-from patchgauge.session import run_together
+from patchgauge.session import run_together, task_count
 from patchgauge.sources.folders import read_folder_tree
 from patchgauge.sources.workbooks import SHEET_ROWS_SCHEMA, decode_workbooks, sheet_rows, verdicts
 from patchgauge.storage.batches import AccountsByDrop
@@ -65,7 +65,7 @@ class DropOutputs:
 
     def replace_all(self, result: ProcessedDrops) -> None:
         writes = [
-            lambda: self.features.replace_all(self.all_features.replace_all(result.features)),
+            lambda: self.features.replace_all(self._by_drop(self.all_features.replace_all(result.features))),
             lambda: self.servers.replace_all(result.servers),
         ]
         run_together(self.spark, writes)
@@ -76,12 +76,16 @@ class DropOutputs:
             report = checkpointed(result.report)
             features = self.all_features.replace_drops(result.features, report, self.all_features.next_batch())
             writes = [
-                lambda: self.features.replace_drops(features, report.where("account_rows = 0")),
+                lambda: self.features.replace_drops(self._by_drop(features), report.where("account_rows = 0")),
                 lambda: self.servers.replace_drops(result.servers, report.where("coalesce(kept_rows, 0) = 0")),
             ]
             run_together(self.spark, writes)
         return report
 
+    def _by_drop(self, features: DataFrame) -> DataFrame:
+        """Only the small features need this shuffle. A drop's servers are still where its workbook was decoded."""
+        return features.repartition(task_count(self.spark), "folder")
+
 
 class FeatureRun(NamedTuple):
     features: DataFrame

@@ -18,7 +18,9 @@ _HEADERS = (*(SHEET_HEADERS[name] for name in _TEXT_COLUMNS), *FEATURE_HEADERS,
 # A quote is special only at the start of a field; it then protects commas, line breaks and doubled quotes.
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?:\A\uFEFF)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)"
+_FIRST_RECORD = rf"\A﻿?+(?:\r?\n)*+{_RECORD}"
+_EACH_RECORD = rf"(?:\A﻿)?+{_RECORD}(?:\r?\n|\z)"
 
 
 def scan_records(files: DataFrame) -> DataFrame:
@@ -27,10 +29,8 @@ def scan_records(files: DataFrame) -> DataFrame:
     The status is the first that applies of ``no_label_column``, ``field_count``, ``bad_number``, ``no_label``
     and ``ok``. Only the last two have cells. ``columns`` is the width of the file's header.
     """
-    cells = _records(files).select(
-        "file_id", "record_no", "columns", "places", _fields(F.col("record")).alias("fields")
-    )
-    cells = cells.selectExpr(
+    records = _records(files).withColumn("fields", _fields(F.col("record")))
+    cells = records.selectExpr(
         "file_id",
         "record_no",
         "columns",
@@ -58,14 +58,12 @@ def scan_records(files: DataFrame) -> DataFrame:
 
 def require_label_column(files: DataFrame) -> None:
     """Raise ``ValueError`` unless the header of some file has the label. Reading stops at the first that does."""
-    if _split_files(files).where(F.array_contains("header", LABEL_HEADER)).isEmpty():
+    if files.where(F.array_contains(_header(), LABEL_HEADER)).isEmpty():
         raise ValueError(f"no training file has a {LABEL_HEADER} column")
 
 
-def _split_files(files: DataFrame) -> DataFrame:
-    """Each file's non-empty records as ``lines``, and the fields of the first as ``header``."""
-    lines = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD)), "")
-    return files.select("file_id", lines.alias("lines")).withColumn("header", _fields(F.get("lines", 0)))
+def _header() -> Column:
+    return _fields(F.regexp_extract("csv_text", _FIRST_RECORD, 1))
 
 
 def _records(files: DataFrame) -> DataFrame:
@@ -73,7 +71,8 @@ def _records(files: DataFrame) -> DataFrame:
 
     Only finding the record ends is sequential within a file. The records are then spread over all tasks.
     """
-    headed = _split_files(files).selectExpr(
+    lines = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_EACH_RECORD)), "")
+    headed = files.withColumns({"header": _header(), "lines": lines}).selectExpr(
         "file_id",
         "size(header) AS columns",
         f"transform(array{_HEADERS}, name -> int(array_position(header, name))) AS places",

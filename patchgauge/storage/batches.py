@@ -107,12 +107,12 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Replace the stored rows of every key in ``rows``, and return a stored copy of ``rows``."""
-        if batch % self.FULL_COPY_EVERY or not self._changes.batches(before=batch):
+        carries_others_over = batch % self.FULL_COPY_EVERY == 0 and self._changes.batches(before=batch)
+        if not carries_others_over:
             return self._changes.append(rows, batch)
         rows = checkpointed(rows)
-        write_batch(
-            self.read(before=batch).join(rows, self._key, "left_anti").unionByName(rows), self._changes.path, batch
-        )
+        others = self.read(before=batch).join(rows, self._key, "left_anti")
+        write_batch(others.unionByName(rows), self._changes.path, batch)
         return rows
 
     def replace_all(self, rows: DataFrame) -> DataFrame:

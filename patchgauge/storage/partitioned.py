@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from patchgauge.functions.uris import output_name
-from patchgauge.session import task_count
 
 
 def publish(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
@@ -35,7 +34,8 @@ def publish_by_snapshot(rows: DataFrame, output_dir: str, name: str) -> DataFram
 class DropTable:
     """A table with a ``folder`` column in which each drop has its own output folder.
 
-    A drop comes from one sheet and so has at most 1,048,575 rows, which one task can write.
+    Rows are written from where they are, so a drop becomes one file if they lie in one partition. It comes from
+    one sheet and so has at most 1,048,575 rows.
 
     Spark replaces a partition only when it has a row to write there. A drop that is to be left without rows
     therefore gets one placeholder, in which ``filled_column`` is null, and ``read`` hides it.
@@ -59,6 +59,6 @@ class DropTable:
         self._write(rows.unionByName(emptied.select("folder"), allowMissingColumns=True), "dynamic")
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        placed = rows.repartition(task_count(self.spark), "folder").withColumn("drop", output_name(F.col("folder")))
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy("drop").parquet(self.path)
+        placed = rows.withColumn("drop", output_name(F.col("folder")))
+        writer = placed.sortWithinPartitions("drop", self.filled_column).write.partitionBy("drop")
+        writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.path)

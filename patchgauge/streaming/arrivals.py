@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from patchgauge.functions.uris import processed_folder
 from patchgauge.ml.forest import FULL_FOREST, HOLD_OUT_FIELDS
 from patchgauge.ml.tree_growth import TreeSettings
-from patchgauge.operators.arrivals import BURST_GAP, BURSTS_SCHEMA, upload_bursts
-from patchgauge.operators.drops import DEFAULT_OPTIONS, DropOptions, choose_workbooks
+from patchgauge.operators.arrivals import BURST_GAP, BURSTS_SCHEMA, announced_drops, upload_bursts
+from patchgauge.operators.drops import DEFAULT_OPTIONS, DropOptions
 from patchgauge.operators.joins import prefilter
 from patchgauge.plans.feature_job import REPORT_SCHEMA, DropOutputs
 from patchgauge.plans.training import drop_examples, evaluate, train_forest
@@ -39,31 +39,26 @@ class FeaturesOnArrival:
         self, events: DataFrame, list_store: Callable[[], DataFrame], interval: str | None = None
     ) -> StreamingQuery:
         """``list_store`` is called for every batch and returns the files that are in the store by then."""
-        folders = valid_records(events).select(F.col("input_path").alias("folder"))
-        return start_batches(
-            folders, self.output_dir, lambda named, batch: self._process(named, list_store(), batch), interval
-        )
+
+        def process(records: DataFrame, batch: int) -> None:
+            self._process(records, list_store(), batch)
+
+        return start_batches(valid_records(events).select("input_path"), self.output_dir, process, interval)
 
     def read(self) -> DataFrame:
         processed_path = processed_folder(F.col("folder")).alias("processed_path")
         return self.outputs.all_features.read().select("folder", "account_id", processed_path, *FEATURES)
 
-    def _process(self, named: DataFrame, files: DataFrame, batch: int) -> None:
-        skipped_as = F.when(processed_folder(F.col("folder")).isNull(), "no_processed_path").when(
-            F.col("file_count").isNull(), "not_stored"
-        )
-        drops = checkpointed(
-            named.distinct().join(choose_workbooks(files), "folder", "left").withColumn("skipped_as", skipped_as)
-        )
-        skipped = drops.where("skipped_as IS NOT NULL")
+    def _process(self, records: DataFrame, files: DataFrame, batch: int) -> None:
+        drops = checkpointed(announced_drops(records, files))
+        due, skipped = drops.where("skipped_as IS NULL"), drops.where("skipped_as IS NOT NULL")
         # A folder that has left the store must also lose the rows that it once gave.
         vanished = skipped.join(self.report.read(before=batch).where("kept_rows > 0"), "folder", "left_semi")
-        processed = self.outputs.update(files, drops.where("skipped_as IS NULL").unionByName(vanished), self.options)
+        processed = self.outputs.update(files, due.unionByName(vanished), self.options)
 
+        outcomes = processed.join(due, "folder", "left_semi")
         reasons = skipped.selectExpr("folder", "skipped_as AS status", "0L AS account_rows")
-        self.report.upsert(
-            processed.join(skipped, "folder", "left_anti").unionByName(reasons, allowMissingColumns=True), batch
-        )
+        self.report.upsert(outcomes.unionByName(reasons, allowMissingColumns=True), batch)
 
 
 class WorkflowOnArrival(FeaturesOnArrival):
@@ -86,13 +81,12 @@ class WorkflowOnArrival(FeaturesOnArrival):
         self.model_dir, self.read_reports, self.settings = model_dir, read_reports, settings
         self.metrics = AppendTable(spark, f"{output_dir}/model_metrics", HOLD_OUT_FIELDS)
 
-    def _process(self, named: DataFrame, files: DataFrame, batch: int) -> None:
-        super()._process(named, files, batch)
+    def _process(self, records: DataFrame, files: DataFrame, batch: int) -> None:
+        super()._process(records, files, batch)
         examples = drop_examples(self.outputs.all_features.read(), self.report.read(), self.read_reports())
         if examples.count() >= 2:
-            self.metrics.append(
-                evaluate(train_forest(examples, self.model_dir, self.settings), self.model_dir).metrics, batch
-            )
+            trained = train_forest(examples, self.model_dir, self.settings)
+            self.metrics.append(evaluate(trained, self.model_dir).metrics, batch)
 
 
 class RunRequests:
