@@ -41,6 +41,8 @@ class ModelInfo:
 
 
 class TreeModel:
+    """A forest or boosted trees. ``nodes`` has the columns of ``tree_arrays.NODES``."""
+
     def __init__(self, nodes: DataFrame, info: ModelInfo):
         self.nodes, self.info = nodes, info
 
@@ -76,6 +78,8 @@ class TreeModel:
         A tree depends only on the seed and its number, and a level not on those below it, so this is the forest
         that fitting with the smaller settings would give.
         """
+        if trees > self.info.trees or max_depth > self.info.max_depth:
+            raise ValueError(f"the forest has only {self.info.trees} trees of depth {self.info.max_depth}")
         is_cut = F.col("node") >= 2**max_depth
         as_leaf = {"feature": F.lit(LEAF).cast("smallint"), "threshold": F.lit(0.0), "gain": F.lit(0.0)}
         kept = self.nodes.where((F.col("tree") < trees) & (F.col("node") < 2 ** (max_depth + 1)))

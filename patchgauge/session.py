@@ -27,7 +27,9 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the call site of every Column operation triples the time it takes to build a plan.
+    # One job has more generated classes than the default 100, so streams and loops would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the call site of every Column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

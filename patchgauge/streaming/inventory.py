@@ -103,9 +103,8 @@ class LiveTrainingTable:
         with cached(arrived) as rows:
             new_totals = self.totals.append(server_totals(rows.where("label_id IS NULL")), batch)
             new_labels = self.labels.append(winning_labels(rows.where("label_id IS NOT NULL")), batch)
-        totals, reports = _histories_of(
-            new_totals.select(*KEY).union(new_labels.select(*KEY)), self.totals, self.labels
-        )
+        changed = new_totals.select(*KEY).union(new_labels.select(*KEY))
+        totals, reports = _histories_of(changed, self.totals, self.labels)
         labelled = roll_up(server_totals(totals)).join(winning_labels(reports), KEY, "left")
         self.training.upsert(labelled.drop("reported_at"), batch)
 
@@ -130,10 +129,11 @@ class SnapshotRetraining:
         self, inventory: DataFrame, read_reports: Callable[[], DataFrame], interval: str | None = None
     ) -> StreamingQuery:
         """``read_reports`` is called for every batch and returns the auditors' reports that are in by then."""
-        measures = _measured(inventory, self.rules)
-        return start_batches(
-            measures, self.output_dir, lambda rows, batch: self._process(rows, read_reports(), batch), interval
-        )
+
+        def process(measures: DataFrame, batch: int) -> None:
+            self._process(measures, read_reports(), batch)
+
+        return start_batches(_measured(inventory, self.rules), self.output_dir, process, interval)
 
     def read(self) -> DataFrame:
         return self.metrics.read()
@@ -142,9 +142,9 @@ class SnapshotRetraining:
         return f"{self.output_dir}/models/{snapshot_date}"
 
     def _process(self, measures: DataFrame, reports: DataFrame, batch: int) -> None:
-        arrived = self.totals.append(server_totals(measures), batch)
-        features = self.features.upsert(roll_up(server_totals(self.totals.read().where(_snapshots_of(arrived)))), batch)
-        examples = checkpointed(as_examples(with_labels(features, winning_labels(reports)), KEY))
+        touched = _snapshots_of(self.totals.append(server_totals(measures), batch))
+        features = self.features.upsert(roll_up(server_totals(self.totals.read().where(touched))), batch)
+        examples = checkpointed(as_examples(with_labels(features, winning_labels(reports.where(touched))), KEY))
         trainable = examples.groupBy("snapshot_date").count().where("count >= 2").collect()
         metrics = run_together(self.spark, (partial(self._retrain, examples, row.snapshot_date) for row in trainable))
         self.metrics.upsert(small_frame(self.spark, metrics, self.metrics_schema), batch)

@@ -1,6 +1,9 @@
+import re
+from pathlib import Path
+
 import pytest
 
-from patchgauge.cli import STREAMS, main
+from patchgauge.cli import STREAMS, main, named_queries
 from patchgauge.storage.batches import finished_batches
 from tests.support import add_to_table, report, rows, server, workbook, write_tree
 
@@ -66,6 +69,11 @@ def test_jobs_on_tables(spark, small_dir, out, command, written):
     assert not spark.read.parquet(f"{out}/{written}").isEmpty()
 
 
+def test_the_catalogue_lists_every_query():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(named_queries())
+
+
 def test_every_stream_starts_and_stores_a_batch(spark, small_dir, tmp_path):
     for stream in STREAMS:
         main(["watch", stream, small_dir, f"{tmp_path}/{stream}", "--model-dir", f"{tmp_path}/model", *TINY_FOREST])
