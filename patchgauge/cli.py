@@ -21,6 +21,7 @@ from patchgauge.queries import drops, features, models, reports, steps, streams,
 from patchgauge.schema import OLD_AFTER_DAYS, SATURDAY_GROUPS, TABLE_SCHEMAS
 from patchgauge.session import build_session
 from patchgauge.sources.folders import read_folder_tree, stream_folder_tree
+from patchgauge.sources.stores import bucket_store, table_store
 from patchgauge.sources.tables import read_table, stream_table
 from patchgauge.storage.partitioned import publish
 from patchgauge.streaming.arrivals import FeaturesOnArrival, RunRequests, UploadBursts, WorkflowOnArrival
@@ -74,13 +75,14 @@ ARGUMENTS = {
     "--seed": {"type": int, "default": FULL_FOREST.seed},
     "--output-dir": {"help": "store the result as a table in this folder instead of showing its first rows"},
     "--model-dir": {"help": "folder of the model, for scores and workflow (default: model in the output folder)"},
+    "--store": {"help": "URI under which announced buckets lie, such as s3a://, in place of the drop_files table"},
     "--uploads": {"help": "folder tree that ingest and scores watch in place of the drop_files table"},
     "--interval": {"help": "keep running with this pause between batches, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "most input files in one batch"},
 }
 RULES = ("--patch-groups", "--old-after-days")
 OPTIONS = (*RULES, "--stringify")
-WATCHING = ("--interval", "--files-per-batch", "--uploads", "--model-dir")
+WATCHING = ("--interval", "--files-per-batch", "--store", "--uploads", "--model-dir")
 FOREST = ("--trees", "--max-depth", "--seed")
 
 parser = argparse.ArgumentParser(prog="patchgauge", description="Patch-compliance analytics for a server fleet.")
@@ -255,7 +257,8 @@ def watch(spark: SparkSession, args: Args) -> None:
 def _start_stream(spark: SparkSession, args: Args) -> StreamingQuery:
     output, model = args.output_dir, args.model_dir or f"{args.output_dir}/model"
     stream = partial(stream_table, spark, args.data_dir, files_per_batch=args.files_per_batch)
-    store, labels = (partial(read_table, spark, args.data_dir, name) for name in ("drop_files", "compliance_labels"))
+    store = bucket_store(spark, args.store) if args.store else table_store(spark, args.data_dir)
+    labels = partial(read_table, spark, args.data_dir, "compliance_labels")
 
     def uploads() -> DataFrame:
         if not args.uploads:

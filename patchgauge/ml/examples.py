@@ -18,7 +18,7 @@ SEED = 42
 TEST_SHARE = 0.2
 
 # The most tickets that are ever put in order in one place.
-MAX_SORTED_TICKETS = 100_000
+MAX_SORTED_TICKETS = 20_000
 
 
 def as_examples(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -47,25 +47,30 @@ def upload_bursts(records: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
     order, and a folder with a flood of records is no larger in that window than any other.
     """
     gap_micros = gap // timedelta(microseconds=1)
-    slotted = records.select("input_path", "message_id", "record_no", "file_uri", "sent_at").distinct()
-    slotted = slotted.withColumn("slot", F.expr(f"unix_micros(sent_at) - pmod(unix_micros(sent_at), {gap_micros})"))
+    moment = F.unix_micros("sent_at")
+    span = (F.min("first_sent_at").alias("first_sent_at"), F.max("last_sent_at").alias("last_sent_at"))
+    files = (
+        records.select("input_path", "message_id", "record_no", "file_uri", "sent_at")
+        .distinct()
+        .groupBy("input_path", (moment - F.pmod(moment, gap_micros)).alias("slot"), "file_uri")
+        .agg(
+            F.min("sent_at").alias("first_sent_at"),
+            F.max("sent_at").alias("last_sent_at"),
+            F.count("*").alias("records"),
+        )
+    )
 
     in_order = Window.partitionBy("input_path").orderBy("slot")
-    moment = F.unix_micros("sent_at")
+    pause = F.unix_micros("first_sent_at") - F.unix_micros(F.lag("last_sent_at").over(in_order))
     slots = (
-        slotted.groupBy("input_path", "slot")
-        .agg(F.min(moment).alias("first"), F.max(moment).alias("last"))
-        .withColumn("follows_gap", F.col("first") - F.lag("last").over(in_order) > gap_micros)
+        files.groupBy("input_path", "slot")
+        .agg(*span)
+        .withColumn("follows_gap", pause > gap_micros)
         .select("input_path", "slot", F.count_if("follows_gap").over(in_order).alias("burst"))
     )
     return (
-        slotted.join(slots, ["input_path", "slot"])
+        files.join(slots, ["input_path", "slot"])
         .groupBy("input_path", "burst")
-        .agg(
-            F.min("sent_at").alias("first_sent_at"),
-            F.max("sent_at").alias("last_sent_at"),
-            F.count("*").alias("record_count"),
-            F.count_distinct("file_uri").alias("file_count"),
-        )
+        .agg(*span, F.sum("records").alias("record_count"), F.count_distinct("file_uri").alias("file_count"))
         .drop("burst")
     )

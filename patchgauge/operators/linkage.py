@@ -22,7 +22,7 @@ def linked_accounts(inventory: DataFrame) -> DataFrame:
     # Linking a server's accounts to the smallest of them connects them all, without forming their pairs.
     shared = listings.groupBy("resource_id").agg(F.min("account_id").alias("low"), F.count("*").alias("accounts"))
     links = join_lookup(listings, shared.where("accounts > 1"), "resource_id").where("account_id > low")
-    stars = _contract_to_stars(links.selectExpr("account_id AS high", "low").distinct())
+    stars = _reduce_to_stars(links.selectExpr("account_id AS high", "low").distinct())
 
     sizes = stars.groupBy(F.col("low").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
     members = (
@@ -35,7 +35,7 @@ def linked_accounts(inventory: DataFrame) -> DataFrame:
     return sized.selectExpr("account_id", "group_id", "coalesce(group_size, 1) AS group_size")
 
 
-def _contract_to_stars(links: DataFrame) -> DataFrame:
+def _reduce_to_stars(links: DataFrame) -> DataFrame:
     """Rewire links (high > low) until each account links only to the smallest account of its group."""
     links = checkpointed(links)
     while not _are_stars(links):

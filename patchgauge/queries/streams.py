@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patchgauge.operators.drops import file_summaries
 from patchgauge.queries.models import trained_model_dir
+from patchgauge.sources.stores import table_store
 from patchgauge.sources.tables import read_table, replay_table, stream_table
 from patchgauge.storage.scratch import new_folder
 from patchgauge.streaming.arrivals import FeaturesOnArrival, RunRequests, UploadBursts, WorkflowOnArrival
@@ -17,7 +18,7 @@ def features_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of every drop that a notification announced, with its processed path."""
     job = FeaturesOnArrival(spark, new_folder(spark, "on-arrival"))
     events = stream_table(spark, data_dir, "arrival_events")
-    job.start(events, partial(read_table, spark, data_dir, "drop_files")).awaitTermination()
+    job.start(events, table_store(spark, data_dir)).awaitTermination()
     return job.read()
 
 
@@ -26,7 +27,7 @@ def workflow_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     read_reports = partial(read_table, spark, data_dir, "compliance_labels")
     job = WorkflowOnArrival(spark, new_folder(spark, "on-arrival"), new_folder(spark, "model"), read_reports)
     events = stream_table(spark, data_dir, "arrival_events")
-    job.start(events, partial(read_table, spark, data_dir, "drop_files")).awaitTermination()
+    job.start(events, table_store(spark, data_dir)).awaitTermination()
     return job.metrics.read()
 
 

@@ -9,7 +9,7 @@ from patchgauge.sources.tables import file_stream
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_folder_tree(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
+def read_folder_tree(spark: SparkSession, root: str | list[str], recursive: bool = True) -> DataFrame:
     """One row per file under ``root``: file_uri, modified_at, size_bytes and file_bytes.
 
     A file is opened only by steps that use ``file_bytes``. As everywhere in Spark, names that start with a

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from patchgauge.functions.uris import folder_of, form_decoded, processed_folder
 
+ANNOUNCED_SCHEME = "s3://"
+
 # Records are read as variants so that an element of the wrong shape does not spoil its neighbours.
 PAYLOAD_SCHEMA = "struct<Records: array<variant>>"
 _RECORD_FIELDS = {"bucket": "$.s3.bucket.name", "key": "$.s3.object.key", "sequencer": "$.s3.object.sequencer"}
@@ -50,7 +52,7 @@ def _judged_records(events: DataFrame) -> DataFrame:
         "message_id",
         "sent_at",
         "place + 1 AS record_no",
-        "concat('s3://', bucket, '/', decoded_key) AS file_uri",
+        f"concat('{ANNOUNCED_SCHEME}', bucket, '/', decoded_key) AS file_uri",
         "sequencer",
         """CASE WHEN NOT is_json THEN 'broken_payload'
                 WHEN place IS NULL THEN 'no_records'

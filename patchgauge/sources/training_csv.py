@@ -19,8 +19,9 @@ _HEADERS = (*(SHEET_HEADERS[name] for name in _TEXT_COLUMNS), *FEATURE_HEADERS,
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)"
-_FIRST_RECORD = rf"\A﻿?+(?:\r?\n)*+{_RECORD}"
-_EACH_RECORD = rf"(?:\A﻿)?+{_RECORD}(?:\r?\n|\z)"
+_BYTE_ORDER_MARK = r"\x{FEFF}"
+_FIRST_RECORD = rf"\A{_BYTE_ORDER_MARK}?+(?:\r?\n)*+{_RECORD}"
+_EACH_RECORD = rf"(?:\A{_BYTE_ORDER_MARK})?+{_RECORD}(?:\r?\n|\z)"
 
 
 def scan_records(files: DataFrame) -> DataFrame:

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patchgauge.session import small_frame
+from patchgauge.storage.paths import matching_paths
 from patchgauge.storage.scratch import checkpointed
 
 
 def finished_batches(spark: SparkSession, path: str) -> list[int]:
     """The numbers of the completely written batches under ``path``, in order."""
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*/_SUCCESS")
-    found = marks.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(marks) or []
-    return sorted(int(mark.getPath().getParent().getName().removeprefix("batch=")) for mark in found)
+    marks = matching_paths(spark, f"{path}/batch=*/_SUCCESS")
+    return sorted(int(mark.split("/")[-2].removeprefix("batch=")) for mark in marks)
 
 
 def next_batch(spark: SparkSession, path: str) -> int:

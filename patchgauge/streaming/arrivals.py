@@ -17,8 +17,9 @@ from patchgauge.plans.feature_job import REPORT_SCHEMA, DropOutputs
 from patchgauge.plans.training import drop_examples, evaluate, train_forest
 from patchgauge.schema import FEATURES
 from patchgauge.sources.notifications import valid_records
+from patchgauge.sources.stores import Store
 from patchgauge.storage.batches import AppendTable, UpsertTable
-from patchgauge.storage.scratch import checkpointed
+from patchgauge.storage.scratch import cached, checkpointed
 from patchgauge.streaming.runner import start_batches
 
 
@@ -35,13 +36,10 @@ class FeaturesOnArrival:
         self.outputs = DropOutputs(spark, output_dir)
         self.report = UpsertTable(spark, f"{output_dir}/arrival_report", REPORT_SCHEMA, ["folder"])
 
-    def start(
-        self, events: DataFrame, list_store: Callable[[], DataFrame], interval: str | None = None
-    ) -> StreamingQuery:
-        """``list_store`` is called for every batch and returns the files that are in the store by then."""
-
+    def start(self, events: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
         def process(records: DataFrame, batch: int) -> None:
-            self._process(records, list_store(), batch)
+            with cached(records.distinct()) as announced:
+                self._process(announced, store(announced), batch)
 
         return start_batches(valid_records(events).select("input_path"), self.output_dir, process, interval)
 
@@ -49,8 +47,8 @@ class FeaturesOnArrival:
         processed_path = processed_folder(F.col("folder")).alias("processed_path")
         return self.outputs.all_features.read().select("folder", "account_id", processed_path, *FEATURES)
 
-    def _process(self, records: DataFrame, files: DataFrame, batch: int) -> None:
-        drops = checkpointed(announced_drops(records, files))
+    def _process(self, announced: DataFrame, files: DataFrame, batch: int) -> None:
+        drops = checkpointed(announced_drops(announced, files))
         due, skipped = drops.where("skipped_as IS NULL"), drops.where("skipped_as IS NOT NULL")
         # A folder that has left the store must also lose the rows that it once gave.
         vanished = skipped.join(self.report.read(before=batch).where("kept_rows > 0"), "folder", "left_semi")
@@ -81,8 +79,8 @@ class WorkflowOnArrival(FeaturesOnArrival):
         self.model_dir, self.read_reports, self.settings = model_dir, read_reports, settings
         self.metrics = AppendTable(spark, f"{output_dir}/model_metrics", HOLD_OUT_FIELDS)
 
-    def _process(self, records: DataFrame, files: DataFrame, batch: int) -> None:
-        super()._process(records, files, batch)
+    def _process(self, announced: DataFrame, files: DataFrame, batch: int) -> None:
+        super()._process(announced, files, batch)
         examples = drop_examples(self.outputs.all_features.read(), self.report.read(), self.read_reports())
         if examples.count() >= 2:
             trained = train_forest(examples, self.model_dir, self.settings)

@@ -3,6 +3,7 @@
 import os
 import random
 from functools import partial
+from urllib.parse import quote_plus
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from patchgauge.ml.model import TreeModel
 from patchgauge.ml.tree_growth import TreeSettings
 from patchgauge.plans.training import train_from_files
 from patchgauge.queries import drops, streams
+from patchgauge.sources import stores
 from patchgauge.sources.folders import stream_folder_tree
 from patchgauge.sources.tables import read_table, replay_table, stream_table
 from patchgauge.storage.batches import finished_batches
@@ -123,11 +125,7 @@ def test_real_files_are_ingested_once_however_old_they_look(spark, tmp_path, out
 
 def test_announced_drops_get_their_features(spark, feed, messy_dir, out):
     job = arrivals.FeaturesOnArrival(spark, out)
-    feed.deliver(
-        messy_dir,
-        ["arrival_events"],
-        lambda events: job.start(events, partial(read_table, spark, messy_dir, "drop_files")),
-    )
+    feed.deliver(messy_dir, ["arrival_events"], lambda events: job.start(events, stores.table_store(spark, messy_dir)))
     routes = dict(rows(sql_table(messy_dir, "route_arrivals"), "input_path", "processed_path"))
     features = rows(drops.feature_job(spark, messy_dir))
     expected = [row | {"processed_path": routes[row["folder"]]} for row in features if routes.get(row["folder"])]
@@ -140,13 +138,26 @@ def test_announced_drops_get_their_features(spark, feed, messy_dir, out):
     ]
 
 
-def test_workflow_follows_what_the_store_holds(spark, feed, out):
+@pytest.mark.parametrize("max_listed_folders", [100, 1])
+def test_announced_folders_of_real_files(spark, feed, tmp_path, out, monkeypatch, max_listed_folders):
+    monkeypatch.setattr(stores, "MAX_LISTED_FOLDERS", max_listed_folders)
+    keys = ["raw/a.xlsx", "raw/day=1/a.xlsx", "raw/22:00/a.xlsx", "raw/[x] {y}*+%/a.xlsx", "raw/quiet/a.xlsx"]
+    root = write_tree(tmp_path / "buckets", {f"b/{key}": workbook([server(account_id=key)]) for key in keys})
+    job = arrivals.FeaturesOnArrival(spark, out)
+    for announced in (["raw/gone/a.xlsx"], [*keys[:-1], "raw/quiet/../a.xlsx", "raw//a.xlsx"]):
+        feed.add("arrival_events", [message(*(record(quote_plus(key)) for key in announced))])
+        job.start(feed.stream("arrival_events"), stores.bucket_store(spark, f"file://{root}/")).awaitTermination()
+    assert rows(job.read(), "account_id", "running_instances") == sorted((key, 1) for key in keys[:-1])
+
+
+def test_workflow_follows_what_the_store_holds(spark, feed, tmp_path, out):
     reports = table(spark, "compliance_labels", [report(account, 50.0) for account in "ABC"])
     job = arrivals.WorkflowOnArrival(spark, out, f"{out}/model", lambda: reports, settings=SMALL_FOREST)
     for accounts, models_so_far in (("A", 0), ("BC", 1), ("", 1)):
         stored = [upload("s3://b/raw/a.xlsx", workbook([server(account_id=a) for a in accounts]))] if accounts else []
         feed.add("arrival_events", [message(record("raw/a.xlsx"))])
-        job.start(feed.stream("arrival_events"), partial(table, spark, "drop_files", stored)).awaitTermination()
+        add_to_table(store_dir := tmp_path / f"store of {accounts}", "drop_files", stored)
+        job.start(feed.stream("arrival_events"), stores.table_store(spark, str(store_dir))).awaitTermination()
         assert rows(job.read(), "account_id") == rows(job.outputs.servers.read(), "account_id") == list(zip(accounts))
         assert job.metrics.read().count() == len(finished_batches(spark, f"{out}/model")) == models_so_far
 
