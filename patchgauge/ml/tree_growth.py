@@ -2,7 +2,7 @@
 
 A node with more rows than one task may hold is split by aggregation: histograms of its rows, a window over
 the bins, and a join that sends each row to a child. Once a node is small enough, its rows are shuffled to one
-task, which finishes the subtree. The result is a table of nodes that is never gathered in one place.
+task, which finishes the subtree. The result is a table of nodes, which the tasks can write themselves.
 
 MLlib's forest splits every node by aggregation and keeps all nodes in one process. For 300 trees of depth 20
 nearly all nodes are tiny and there can be hundreds of millions, which suits neither of the two.
@@ -26,6 +26,8 @@ from patchgauge.storage.scratch import checkpointed
 
 NODES_SCHEMA = from_arrow_schema(NODES)
 HISTOGRAM_BINS = 128
+# A level of this many nodes is a broadcast of about 100 MB.
+MAX_BROADCAST_SPLITS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -87,8 +89,9 @@ def _finish_small_nodes(samples: DataFrame, settings: TreeSettings) -> DataFrame
 def _split_large_nodes(rows: DataFrame, row_count: int, settings: TreeSettings) -> tuple[list[DataFrame], DataFrame]:
     """Split all trees level by level. Returns the large nodes, and each tree's rows with the small node they reach.
 
-    The rows are stored once, not per tree. Each level derives the samples again and joins them to the stored
-    splits above it, so only histograms are shuffled.
+    The rows are stored once, not per tree. Each level derives the samples again and joins them to the broadcast
+    splits above it, so only histograms are shuffled. Once a level has too many nodes to broadcast, the samples
+    are shuffled to it instead and stored, so that no later level repeats that join.
     """
     cuts = _quantile_cuts(rows)
     bins = F.zip_with("features", cuts, lambda value, edges: F.size(F.filter(edges, lambda edge: edge < value)))
@@ -102,8 +105,13 @@ def _split_large_nodes(rows: DataFrame, row_count: int, settings: TreeSettings)
     while True:
         level = checkpointed(_best_splits(samples.where(is_large), cuts, settings.max_depth))
         levels.append(level.select(*NODES.names))
-        samples = _send_to_children(samples, level)
-        if level.where(f"feature != {LEAF} AND greatest(left_rows, right_rows) > {settings.max_task_rows}").isEmpty():
+        largest_child = F.expr(f"max(if(feature = {LEAF}, 0, greatest(left_rows, right_rows)))")
+        node_count, child_rows = level.agg(F.count("*"), largest_child).first()
+        if node_count <= MAX_BROADCAST_SPLITS:
+            samples = _send_to_children(samples, F.broadcast(level))
+        else:
+            samples = checkpointed(_send_to_children(samples, level))
+        if child_rows <= settings.max_task_rows:
             return levels, samples
 
 

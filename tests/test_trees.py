@@ -8,6 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from patchgauge.ml import model as model_module
+from patchgauge.ml import tree_growth
 from patchgauge.ml.forest import fit_forest, tree_report
 from patchgauge.ml.model import TreeModel
 from patchgauge.ml.tree_growth import TreeSettings
@@ -72,6 +73,13 @@ def test_one_tree_equals_brute_force_wherever_its_nodes_are_split(spark, max_tas
     )
 
 
+def test_levels_too_large_to_broadcast_give_the_same_forest(examples, monkeypatch):
+    settings = TreeSettings(trees=2, max_depth=4, max_task_rows=70)
+    broadcast = fit_forest(examples, settings, features=NAMES)
+    monkeypatch.setattr(tree_growth, "MAX_BROADCAST_SPLITS", 2)
+    assert_same_rows(fit_forest(examples, settings, features=NAMES).nodes, broadcast.nodes)
+
+
 def test_a_forest_split_by_aggregation_predicts_unseen_rows_as_well(spark, examples, forest):
     unseen = frame(spark, *random_rows(300, seed=4))
     spread_out = fit_forest(examples, replace(SMALL, max_task_rows=60), features=NAMES)
