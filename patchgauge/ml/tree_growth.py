@@ -9,6 +9,7 @@ nearly all nodes are tiny and there can be hundreds of millions, which suits nei
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
@@ -34,7 +35,7 @@ MAX_BROADCAST_SPLITS = 1_000_000
 class TreeSettings:
     """How trees are grown. Splits minimise the squared error and always try every feature.
 
-    ``max_task_rows`` is the most rows that one task holds; at the default it needs about 300 MB.
+    ``max_task_rows`` is the most rows that one task holds; at the default that takes a few hundred MB.
     """
 
     trees: int = 300
@@ -60,14 +61,14 @@ def _grow_from_small_roots(rows: DataFrame, settings: TreeSettings) -> DataFrame
     """The roots are already small, so the trees are dealt out to tasks and those of a task share its rows."""
     tasks = min(settings.trees, task_count(rows.sparkSession))
 
-    def grow(key: tuple, table: pa.Table) -> pa.Table:
-        root, count, grown = NodeRows(table.sort_by("example_id")), len(table), []
+    def grow(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        root = NodeRows(pa.Table.from_batches(batches).sort_by("example_id"))
+        count = len(root.label)
         for tree in range(key[0].as_py(), settings.trees, tasks):
             random = np.random.default_rng([settings.seed, tree])
             drawn = random.integers(count, size=count) if settings.bootstrap else np.arange(count)
             weight = np.bincount(drawn, minlength=count).astype(float)
-            grown.append(root.grow(tree, 1, weight, settings.max_depth, random))
-        return pa.concat_tables(grown)
+            yield from root.grow(tree, 1, weight, settings.max_depth, random).to_batches()
 
     copies = rows.withColumn("task", F.expr(f"explode(sequence(0, {tasks - 1}))"))
     return copies.repartitionById(tasks, "task").groupBy("task").applyInArrow(grow, NODES_SCHEMA)

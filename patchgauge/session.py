@@ -27,7 +27,7 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # One job has more generated classes than the default 100, so streams and loops would compile them again.
+    # Streams and training loops run the same plans again and again; keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every Column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
