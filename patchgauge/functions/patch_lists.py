@@ -116,12 +116,15 @@ def _in_state(patches: str, state: str) -> str:
 
 def _usual_patches(cell: str) -> str:
     """SQL for the patches of a cell in the usual layout, where every patch has every key once."""
-    literals = ", ".join(_find_all(cell, f"'{key}': ({_STRING}|None)") for key in PATCH_KEYS.values())
-    fields = ", ".join(
-        f"'{field}', if(found.`{place}` = 'None', NULL, {_string_value(f'found.`{place}`')})"
-        for place, field in enumerate(PATCH_KEYS)
-    )
-    return f"transform(arrays_zip({literals}), (found, i) -> named_struct('element_no', i + 1, {fields}))"
+    titles = _find_all(cell, f"'Title': ({_STRING})")
+    kb_ids, states = (_find_all(cell, f"'{key}': '([^']*+)'") for key in ("KBId", "State"))
+    severities = _find_all(cell, "'Severity': ('[^']*+'|None)")
+    return f"""transform(arrays_zip({kb_ids}, {titles}, {severities}, {states}), (found, i) -> named_struct(
+        'element_no', i + 1,
+        'kb_id', found.`0`,
+        'title', {_string_value("found.`1`")},
+        'severity', if(found.`2` = 'None', NULL, replace(found.`2`, '\\'', '')),
+        'patch_state', found.`3`))"""
 
 
 def _any_patches(cell: str, fields: Collection[str]) -> str:
