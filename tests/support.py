@@ -148,10 +148,11 @@ def table(spark, name, records):
 
 
 def add_to_table(data_dir, name, records):
-    """Add one file with the given rows to a stored table."""
+    """Add one file with the given rows to a stored table. A running stream sees it only once it is whole."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, records), folder / f"{next(_ids)}.parquet")
+    pq.write_table(arrow_table(name, records), folder / ".draft")
+    (folder / ".draft").rename(folder / f"{next(_ids)}.parquet")
 
 
 def stored_rows(data_dir, name):

@@ -5,7 +5,7 @@ import pytest
 
 from patchgauge.cli import STREAMS, main, named_queries
 from patchgauge.storage.batches import finished_batches
-from tests.support import add_to_table, report, rows, server, workbook, write_tree
+from tests.support import add_to_table, message, record, report, rows, server, workbook, write_tree
 
 TINY_FOREST = ["--trees", "2", "--max-depth", "3"]
 
@@ -69,6 +69,15 @@ def test_jobs_on_tables(spark, small_dir, out, command, written):
     assert not spark.read.parquet(f"{out}/{written}").isEmpty()
 
 
+def test_streams_on_real_files(spark, tmp_path, out):
+    buckets = write_tree(tmp_path / "buckets", {"b/raw/a.xlsx": workbook([server()])})
+    add_to_table(tmp_path, "arrival_events", [message(record("raw/a.xlsx"))])
+    main(["watch", "drop-features", str(tmp_path), f"{out}/drops", "--store", f"file://{buckets}/"])
+    main(["watch", "ingest", str(tmp_path), f"{out}/ingest", "--uploads", buckets])
+    for written in ("drops/features", "ingest/sheet_rows"):
+        assert rows(spark.read.parquet(f"{out}/{written}"), "account_id") == [("A",)]
+
+
 def test_the_catalogue_lists_every_query():
     catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
     assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(named_queries())

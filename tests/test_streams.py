@@ -15,7 +15,7 @@ from patchgauge.queries import drops, streams
 from patchgauge.sources import stores
 from patchgauge.sources.folders import stream_folder_tree
 from patchgauge.sources.tables import read_table, replay_table, stream_table
-from patchgauge.storage.batches import finished_batches
+from patchgauge.storage.batches import UpsertTable, finished_batches
 from patchgauge.streaming import arrivals, inventory, runner, workbooks
 from tests.support import (
     add_to_table,
@@ -98,6 +98,21 @@ def test_a_single_file_is_replayed_in_several_batches(spark, messy_dir, out):
     assert job.totals.batches() == [0, 1]
 
 
+def test_with_an_interval_a_stream_keeps_running_past_a_full_copy(spark, feed, out, monkeypatch):
+    monkeypatch.setattr(UpsertTable, "FULL_COPY_EVERY", 2)
+    job = inventory.LiveFeatures(spark, out)
+    feed.add("server_inventory", [server(patch_group="manual")])
+    running = job.start(feed.stream("server_inventory"), interval="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        for account in "ABA":
+            feed.add("server_inventory", [server(account_id=account)])
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows(job.read(), "account_id", "patch_group_instances", "running_instances") == [("A", 1, 2), ("B", 1, 1)]
+
+
 def test_a_label_may_come_first_and_be_corrected_alone(spark, feed, out):
     job = inventory.LiveTrainingTable(spark, out)
     for servers, reports, expected in (([], [10.0], []), ([server()], [], [(10.0,)]), ([], [20.0, -1.0], [(20.0,)])):

@@ -10,7 +10,7 @@ from patchgauge.plans import exports
 from patchgauge.plans.feature_job import ingest_workbooks
 from patchgauge.queries import drops, streams
 from patchgauge.schema import FEATURE_HEADERS, FEATURES, REQUIRED_COLUMNS, SATURDAY_GROUPS, SHEET_COLUMNS
-from patchgauge.sources.workbooks import MISSING_TEXTS
+from patchgauge.sources.workbooks import MISSING_TEXTS, decode_workbooks, sheet_rows
 from patchgauge.sources.xlsx import UnreadableWorkbook, read_first_sheet, write_sheet
 from tests.support import assert_same_rows, rows, server, stored_rows, table, upload, workbook, zipped_workbook
 
@@ -69,6 +69,11 @@ def test_ingest_returns_the_cells_that_were_written(spark, messy_dir, out):
     assert_same_rows(ingest_workbooks(files, out).drop("file_uri", "other_cells"), expected)
 
 
+def test_the_texts_that_mean_missing_are_a_parameter(spark):
+    files = table(spark, "drop_files", [upload("s3://b/a.xlsx", workbook([server(cloud_region="NA", uptime="-")]))])
+    assert rows(sheet_rows(decode_workbooks(files, missing_texts={"-"})), "cloud_region", "uptime") == [("NA", None)]
+
+
 def test_headers_rows_and_rejections(spark, out):
     cells = [server(Owner="ops", AccountId="second"), {"Owner": "only", "uptime": "N/A"}, server(account_id="B")]
     files = [
