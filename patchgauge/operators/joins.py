@@ -21,20 +21,25 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str | list[str], how: s
     return rows.join(lookup.hint("rebalance"), key, how)
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop the rows whose key is not in ``wanted``, if that is possible without a shuffle.
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``wanted``, which is read twice and should be stored."""
+    return rows.join(_key_list(wanted, key), list(key), "left_semi")
 
-    With too many keys to broadcast, all rows stay: shuffling them by key would cost as much as processing them
-    and would bring a hot key into one task. Callers must be correct either way, and should store ``wanted``.
-    """
-    keys = wanted.select(*key).distinct()
-    if wanted.count() > MAX_BROADCAST_KEYS and keys.count() > MAX_BROADCAST_KEYS:
-        return rows
-    return rows.join(F.broadcast(keys), list(key), "left_semi")
+
+def rows_without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in ``unwanted``, which is read twice and should be stored."""
+    return rows.join(_key_list(unwanted, key), list(key), "left_anti").to(rows.schema)
+
+
+def _key_list(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Distinct keys: broadcast if they are few, and otherwise shuffled so that a hot key can be split."""
+    keys = rows.select(*key).distinct()
+    is_short = rows.count() <= MAX_BROADCAST_KEYS or keys.count() <= MAX_BROADCAST_KEYS
+    return F.broadcast(keys) if is_short else keys.hint("rebalance")
 
 
 def prune_scan(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """Like ``prefilter``, for a few texts: as literals they reach the scan, which then opens no other files."""
+    """Like ``rows_with_keys``, for a few texts: as literals they reach the scan, which then opens no other files."""
     values = [value for (value,) in wanted.dropna().take(MAX_LITERAL_KEYS + 1)]
     if len(values) > MAX_LITERAL_KEYS:
         return rows

@@ -1,15 +1,10 @@
-"""Groups of accounts that ever listed the same server, directly or through other accounts.
-
-These are connected components, found with the alternating large-star and small-star steps of Kiveris et al.,
-"Connected Components in MapReduce and Beyond" (2014). The number of links never grows, and even one long
-chain needs only a logarithmic number of steps.
-"""
+"""Groups of accounts that ever listed the same server, directly or through other accounts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patchgauge.operators.components import reduce_to_stars
 from patchgauge.operators.joins import join_lookup
-from patchgauge.storage.scratch import checkpointed
 
 # Placeholders such as "unknown" or the empty id would link unrelated accounts.
 REAL_ID_START = "i-"
@@ -22,7 +17,7 @@ def linked_accounts(inventory: DataFrame) -> DataFrame:
     # Linking a server's accounts to the smallest of them connects them all, without forming their pairs.
     shared = listings.groupBy("resource_id").agg(F.min("account_id").alias("low"), F.count("*").alias("accounts"))
     links = join_lookup(listings, shared.where("accounts > 1"), "resource_id").where("account_id > low")
-    stars = _reduce_to_stars(links.selectExpr("account_id AS high", "low").distinct())
+    stars = reduce_to_stars(links.selectExpr("account_id AS high", "low").distinct())
 
     sizes = stars.groupBy(F.col("low").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
     members = (
@@ -33,34 +28,3 @@ def linked_accounts(inventory: DataFrame) -> DataFrame:
     )
     sized = join_lookup(members, sizes, "group_id", "left")
     return sized.selectExpr("account_id", "group_id", "coalesce(group_size, 1) AS group_size")
-
-
-def _reduce_to_stars(links: DataFrame) -> DataFrame:
-    """Rewire links (high > low) until each account links only to the smallest account of its group."""
-    links = checkpointed(links)
-    while not _are_stars(links):
-        links = checkpointed(_small_star(_large_star(links)))
-    return links
-
-
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("lowest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the low end of each link on to that account's own lowest neighbour."""
-    onward = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return join_lookup(links, onward, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each account and its lower neighbours to the lowest of them."""
-    rewired = join_lookup(links, _lowest_neighbours(links), "high")
-    return rewired.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every account that has a lower neighbour has no other link."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (account_id, is_high)")
-    tangled = ends.groupBy("account_id").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS is_tangled"))
-    return tangled.where("is_tangled").isEmpty()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from patchgauge.functions.time import seconds_since_utc_midnight
 from patchgauge.operators.features import DEFAULT_RULES, FeatureRules, account_features, counted_rows, features_by
-from patchgauge.operators.joins import prefilter
+from patchgauge.operators.joins import rows_with_keys
 from patchgauge.operators.labels import LABELS_SCHEMA, invalid_reports, winning_labels
 from patchgauge.operators.ordering import LOAD_ORDER, newest
 from patchgauge.schema import ACCOUNT_FEATURES_SCHEMA, ACCOUNT_KEY, FEATURE_FIELDS, FEATURES, TABLE_SCHEMAS
@@ -100,7 +100,7 @@ def merge_late_rows(
     affected = checkpointed(rows.where(_is_late(late_after)).groupBy(*key).agg(F.count("*").alias("late_rows")))
     known = table.read().select(*key, F.lit("update").alias("action"))
 
-    refreshed = features_by(prefilter(rows, affected, key), key, rules).join(affected.select(*key), key)
+    refreshed = features_by(rows_with_keys(rows, affected, key), key, rules).join(affected.select(*key), key)
     stored = table.upsert(refreshed, table.next_batch())
     changes = stored.join(affected, key).join(known, key, "left").fillna({"action": "insert"})
     return changes.select(*key, "action", "late_rows", *FEATURES)

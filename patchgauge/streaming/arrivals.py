@@ -12,7 +12,7 @@ from patchgauge.ml.forest import FULL_FOREST, HOLD_OUT_FIELDS
 from patchgauge.ml.tree_growth import TreeSettings
 from patchgauge.operators.arrivals import BURST_GAP, BURSTS_SCHEMA, announced_drops, upload_bursts
 from patchgauge.operators.drops import DEFAULT_OPTIONS, DropOptions
-from patchgauge.operators.joins import prefilter
+from patchgauge.operators.joins import rows_with_keys
 from patchgauge.plans.feature_job import REPORT_SCHEMA, DropOutputs
 from patchgauge.plans.training import drop_examples, evaluate, train_forest
 from patchgauge.schema import FEATURES
@@ -136,4 +136,4 @@ class UploadBursts:
 
     def _process(self, records: DataFrame, batch: int) -> None:
         arrived = self.records.append(records, batch)
-        self.bursts.upsert(upload_bursts(prefilter(self.records.read(), arrived, ["input_path"]), self.gap), batch)
+        self.bursts.upsert(upload_bursts(rows_with_keys(self.records.read(), arrived, ["input_path"]), self.gap), batch)

@@ -22,7 +22,7 @@ from patchgauge.operators.features import (
     server_totals,
 )
 from patchgauge.operators.inventory import identified_servers
-from patchgauge.operators.joins import prefilter
+from patchgauge.operators.joins import rows_with_keys
 from patchgauge.operators.labels import LABELS_SCHEMA, winning_labels, with_labels
 from patchgauge.plans.training import train_forest
 from patchgauge.schema import ACCOUNT_FEATURES_SCHEMA, ACCOUNT_KEY, ACCOUNT_KEY_FIELDS, LABEL, SATURDAY_GROUPS
@@ -56,7 +56,7 @@ def _snapshots_of(changes: DataFrame) -> Column:
 def _histories_of(changes: DataFrame, *tables: AppendTable) -> list[DataFrame]:
     """What each table holds on the changed accounts; on their whole snapshots if very many have changed."""
     in_snapshots = _snapshots_of(changes)
-    return [prefilter(table.read().where(in_snapshots), changes, KEY) for table in tables]
+    return [rows_with_keys(table.read().where(in_snapshots), changes, KEY) for table in tables]
 
 
 class LiveFeatures:
