@@ -1,0 +1,180 @@
+"""Batches of texts as flat NumPy arrays, for the work that tasks do between shuffles."""
+
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# The increment and the two multipliers of the SplitMix64 generator.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+
+# Text that is handled at once. The arrays made from this much stay in the processor's cache.
+SLICE_BYTES = 1 << 18
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit values, one to one."""
+    values = values ^ (values >> 30)
+    values *= MIXERS[0]
+    values ^= values >> 27
+    values *= MIXERS[1]
+    values ^= values >> 31
+    return values
+
+
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where each of several consecutive runs starts, followed by where the last one ends."""
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, out=offsets[1:])
+    return offsets
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to start + length, one range after another."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
+def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of rows that are equal in all ``columns``."""
+    opens = np.zeros(len(columns[0]), bool)
+    opens[:1] = True
+    for column in columns:
+        opens[1:] |= column[1:] != column[:-1]
+    starts = np.flatnonzero(opens)
+    return starts, np.diff(starts, append=len(opens))
+
+
+def merge_spans(starts: np.ndarray, ends: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unite spans that overlap or touch, except where they touch at one of the ``borders``."""
+    order = np.argsort(starts, kind="stable")
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] + np.isin(starts[1:], borders) > reach[:-1]
+    return starts[opens], reach[np.roll(opens, -1)]
+
+
+def outside_spans(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """A mask of the positions that none of the ordered, disjoint spans covers."""
+    edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [size]])
+    return np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
+
+
+def span_lists(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """Ordered spans over consecutive texts as one list per text, counted from that text's beginning."""
+    first_span = np.searchsorted(starts, offsets)
+    origin = np.repeat(offsets[:-1], np.diff(first_span))
+    spans = pa.StructArray.from_arrays([starts - origin, ends - origin], ["start", "end"])
+    return pa.ListArray.from_arrays(first_span.astype(np.int32), spans)
+
+
+def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts and the offsets between them. Null is empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The reverse of ``flat_bytes``."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def framed(texts: pa.Array, before: str = "", after: str = "") -> pa.Array:
+    """Each text, null taken as empty, between two fixed strings."""
+    before, after, nothing = (pa.scalar(text, texts.type) for text in (before, after, ""))
+    return pc.binary_join_element_wise(before, texts.fill_null(nothing), after, nothing)
+
+
+def eight_bytes(data: np.ndarray, byte_order: str) -> np.ndarray:
+    """For each position, the eight bytes from there as one number. Bytes beyond the end are zero."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data), f"{byte_order}u8", padded, strides=(1,))
+
+
+def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut consecutive items into slices whose sizes add up to at most ``limit`` plus their last item."""
+    starts, _ = runs(offsets_of(sizes)[:-1] // limit)
+    return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(sizes)]))
+
+
+def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    return slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes of ``text``. No text is cut."""
+    return (batch[part] for batch in batches for part in text_slices(batch["text"], limit))
+
+
+def in_range(data: np.ndarray, first: str, last: str) -> np.ndarray:
+    """Which bytes are ASCII characters from ``first`` through ``last``."""
+    return data - np.uint8(ord(first)) <= ord(last) - ord(first)
+
+
+def is_alphanumeric(data: np.ndarray) -> np.ndarray:
+    return in_range(data | np.uint8(0x20), "a", "z") | in_range(data, "0", "9")
+
+
+def is_not_space(data: np.ndarray) -> np.ndarray:
+    return (data != ord(" ")) & ~in_range(data, "\t", "\r")
+
+
+@dataclass(frozen=True)
+class Words:
+    """The words of a batch of texts: byte spans in ``data``, of which text i has offsets[i] to offsets[i + 1]."""
+
+    data: np.ndarray
+    byte_offsets: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def split(cls, texts: pa.Array, is_word_byte: Callable[[np.ndarray], np.ndarray] = is_not_space) -> "Words":
+        """Words are the longest runs of word bytes. In ``data``, each text is followed by a space."""
+        data, byte_offsets = flat_bytes(framed(texts, after=" "))
+        edges = np.flatnonzero(np.diff(is_word_byte(data), prepend=False))
+        starts, ends = edges[::2].copy(), edges[1::2].copy()
+        return cls(data, byte_offsets, starts, ends, np.searchsorted(starts, byte_offsets))
+
+    @property
+    def counts(self) -> np.ndarray:
+        return np.diff(self.offsets)
+
+    def hashes(self, seed: int = 0) -> np.ndarray:
+        """A 64-bit hash of all the bytes of each word. Different seeds give unrelated hashes."""
+        chunks, lengths = eight_bytes(self.data, "<"), self.ends - self.starts
+
+        def chunk_hashes(starts: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+            beyond_the_word = (8 * np.maximum(8 - bytes_left, 0)).view(np.uint64)
+            salt = (bytes_left + (seed << 40)).view(np.uint64) * GOLDEN
+            return mix(mix(chunks[starts] << beyond_the_word) + salt)
+
+        hashes = chunk_hashes(self.starts, lengths)
+        long = np.flatnonzero(lengths > 8)
+        if len(long):
+            further = (lengths[long] - 1) >> 3
+            word, skipped = np.repeat(long, further), 8 * ranges(1, further)
+            rest = chunk_hashes(self.starts[word] + skipped, lengths[word] - skipped)
+            hashes[long] += np.add.reduceat(rest, offsets_of(further)[:-1])
+        return hashes
+
+
+def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """For each position, a hash of the few ``hashes`` from there on. Those beyond the end count as zero."""
+    folded = hashes.copy()
+    for step in range(1, length):
+        folded *= GOLDEN
+        folded[:-step] += hashes[step:]
+    return mix(folded)
