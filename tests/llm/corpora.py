@@ -44,3 +44,12 @@ def repetitive_corpus(seed: int) -> list[tuple[int, str | None]]:
     texts += [prose(rng, rng.randrange(9)) + passage[rng.randrange(9) :] + prose(rng, 5) for _ in range(40)]
     texts = [rng.choice([" ", " ", "\n", " é "]).join(words) for words in texts] + 2 * ODD_TEXTS + ["a" * 77]
     return list(zip(rng.sample(range(-50, 10**12), len(texts)), texts))
+
+
+def smallest_reachable(nodes, links) -> dict:
+    group_of = {node: {node} for node in nodes}
+    for a, b in links:
+        if group_of[a] is not group_of[b]:
+            merged = group_of[a] | group_of[b]
+            group_of.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in group_of.items()}
