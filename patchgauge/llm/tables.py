@@ -1,7 +1,18 @@
-"""The corpus tables of a data folder, each stored as ``<name>.parquet``."""
+"""Where the queries and the pipeline find their inputs."""
+
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+PIECE_MODEL = "piece_bpe_32k.model"
+CHAT_VOCABULARY = "byte_bpe_50k.tiktoken"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder, which is stored as ``<name>.parquet``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
