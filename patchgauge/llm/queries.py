@@ -3,13 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patchgauge.llm.decontamination import find_leaks
+from patchgauge.llm.embedding_dedup import near_duplicate_vectors
 from patchgauge.llm.language import fit_languages, identify_languages
 from patchgauge.llm.licenses import scan_licenses
+from patchgauge.llm.minhash import Similarity
+from patchgauge.llm.near_dedup import near_duplicates
+from patchgauge.llm.piece_sampling import sample_segmentations
+from patchgauge.llm.pieces import PieceModel
 from patchgauge.llm.secret_samples import labelled_samples
 from patchgauge.llm.secret_scan import PATTERNS, fit_secret_model, scan_secrets
 from patchgauge.llm.substring_dedup import remove_repeated_words
 from patchgauge.llm.suffix_dedup import remove_repeated_bytes
-from patchgauge.llm.tables import read_corpus_table
+from patchgauge.llm.tables import PIECE_MODEL, read_corpus_table, tokenizer_file
 
 REMOVED_LENGTH = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start)"
 
@@ -71,3 +77,30 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_join(sort_array(array_distinct(matches.label)), ',') AS labels",
         "coalesce(array_max(matches.coverage), 0D) AS score",
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link if they share 80% of their four-word shingles."""
+    return near_duplicates(read_corpus_table(spark, data_dir, "documents"), Similarity(shingle_words=4, min_percent=80))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links and its group, where vectors link from a cosine of 0.9."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), min_cosine=0.9)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives benchmark items away, which ones, and the greatest overlap with one."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark).selectExpr(
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "bigint(size(array_distinct(leaks.item_id))) AS n_items",
+        "array_join(array_distinct(leaks.item_id), ',') AS items",
+        "coalesce(array_max(leaks.overlap), 0D) AS overlap",
+    )
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three different random segmentations of each document into piece ids, and whether they decode to its text."""
+    return sample_segmentations(read_corpus_table(spark, data_dir, "documents"), PieceModel(tokenizer_file(PIECE_MODEL)))
