@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from patchgauge.llm import arrays
-from patchgauge.llm.latent import SEGMENT_WORDS, LatentSpace, Segments, fit_latent_space, hashed_words, sum_rows
+from patchgauge.llm.latent import SEGMENT_WORDS, Segments, fit_latent_space, hashed_words, sum_rows
 from patchgauge.storage.scratch import checkpointed
 
 # A longer item is looked for in pieces of at most this many words.
@@ -44,6 +44,9 @@ class LeakRules:
     of its IDF weight in the heaviest one if that is less, so common words alone prove nothing. A leak has
     ``min_overlap``, or ``min_overlap_with_answer`` and the answer word for word. It also has ``min_words`` in common:
     a shorter item cannot be told from chance, and is never found.
+
+    The corpus is read three times for every ``shard_words`` words of the benchmark. The more items a shard has for
+    each dimension, the more false candidates there are to be checked.
     """
 
     rank: int = 128
@@ -111,8 +114,9 @@ class _Index:
     """One shard of the benchmark in its latent space."""
 
     def __init__(self, docs: DataFrame, shard: pa.Table, rules: LeakRules):
-        words, answers = ([np.frombuffer(cell, np.uint64) for cell in shard[name].to_pylist()] for name in (1, 2))
-        self._space: LatentSpace = fit_latent_space(docs, words, rules.rank)
+        words = [np.frombuffer(cell, np.uint64) for cell in shard["words"].to_pylist()]
+        answers = [np.frombuffer(cell, np.uint64) for cell in shard["answer"].to_pylist()]
+        self._space = fit_latent_space(docs, words, rules.rank)
         self._rules, self._item_ids = rules, shard["item_id"].to_pylist()
         self._sizes, self._answers = np.array([len(piece) for piece in words]), answers
         self._pieces = Segments.of(np.concatenate(words), self._sizes, self._space.vocabulary)

@@ -84,7 +84,7 @@ class Segments:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """``word_vectors`` has a row per column of A: its ``idf`` times its share in each right singular vector."""
+    """``word_vectors`` has a row per column of A: its weight times its share in each right singular vector."""
 
     vocabulary: pd.Index
     idf: np.ndarray
@@ -96,7 +96,8 @@ def fit_latent_space(docs: DataFrame, queries: Sequence[np.ndarray], rank: int)
     """Decompose the passages of all ``docs`` together with the ``queries``, which are arrays of word hashes.
 
     The queries' rows have equal lengths, and together the weight of the corpus. Otherwise a large corpus would leave
-    them no dimension, and the search would get worse as it grows.
+    them no dimension, and the search would get worse as it grows. A word's IDF is divided by the root of the number
+    of queries that have it, since the words that they all share would otherwise take every dimension.
     """
     if not 1 <= rank <= MAX_RANK:
         raise ValueError(f"rank must be from 1 to {MAX_RANK}")
@@ -108,19 +109,21 @@ def fit_latent_space(docs: DataFrame, queries: Sequence[np.ndarray], rank: int)
     frequencies, squares, *sketch = summed(texts, (2 + width, matrix.columns), matrix.add_statistics)
     # Column 0 counts all passages, so it gets no weight.
     idf = np.log((frequencies[0] + 1) / (frequencies + 1)) + (np.arange(matrix.columns) > 0)
-    rows = _QueryRows(queries, vocabulary, idf, np.sqrt(max(squares @ idf**2 / len(queries), 1)))
+    columns = np.concatenate([vocabulary.get_indexer(np.unique(words)) + 1 for words in queries]) % matrix.columns
+    weights = idf / np.sqrt(np.bincount(columns).clip(1))
+    rows = _QueryRows(queries, vocabulary, weights, np.sqrt(max(squares @ weights**2 / len(queries), 1)))
     noise = np.random.default_rng(0).normal(size=(len(queries), width)) / np.sqrt(width)
-    basis, _ = np.linalg.qr(idf[:, None] * np.transpose(sketch) + rows.transposed_times(noise))
+    basis, _ = np.linalg.qr(weights[:, None] * np.transpose(sketch) + rows.transposed_times(noise))
 
-    weighted = docs.sparkSession.sparkContext.broadcast((idf[:, None] * basis).astype(np.float32, order="C"))
+    weighted = docs.sparkSession.sparkContext.broadcast((weights[:, None] * basis).astype(np.float32, order="C"))
     image = summed(texts, basis.shape, lambda batch, total: matrix.add_image(batch, weighted.value, total))
-    image = idf[:, None] * image + rows.transposed_times(rows.times(basis))
+    image = weights[:, None] * image + rows.transposed_times(rows.times(basis))
 
     # With Y = A'AQ, the approximation of A'A is Y (Q'Y)^-1 Y'. Its eigenvectors are the left ones of Y (Q'Y)^-1/2.
     strengths, directions = np.linalg.eigh(basis.T @ image)
     is_real = strengths > strengths[-1] * 1e-6
     vectors, values, _ = np.linalg.svd(image @ (directions[:, is_real] / np.sqrt(strengths[is_real])), False)
-    word_vectors = (idf[:, None] * vectors[:, :rank]).astype(np.float32, order="C")
+    word_vectors = (weights[:, None] * vectors[:, :rank]).astype(np.float32, order="C")
     return LatentSpace(vocabulary, idf, word_vectors, values[:rank])
 
 
