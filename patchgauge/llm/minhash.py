@@ -71,7 +71,7 @@ class Forest:
 
     Texts of similarity s share no trunk with probability (1 - s ** min_depth) ** trees: 3 in a million at 0.8, and
     7 in a billion at 0.85. A region gets deeper while it has more than ``region_size`` members, and regions are
-    compared in tiles of about ``tile_size``; these two change the work, not the result.
+    compared in tiles of about ``tile_size`` short texts; these two change the work, not the result.
     """
 
     trees: int = 32
@@ -117,8 +117,8 @@ class Forest:
         found = {"node": nodes, "trunk": trunks, "crowd": sizes[0], "neighbour": neighbour, "prefix": prefix}
         return pa.record_batch(found).filter(may_share)
 
-    def plausible_pairs(self, tiles: pa.RecordBatch, min_percent: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each asking member of the tiles, with the members of other groups whose signatures are close to its own.
+    def plausible_pairs(self, tiles: pa.RecordBatch, min_percent: int) -> Iterator[pa.RecordBatch]:
+        """Per tile, the members to compare. Each asking one has as ``partners`` the close members of other groups.
 
         Close is within six standard deviations of ``min_percent``. A pair counts only in the first tree that has it.
         """
@@ -127,15 +127,20 @@ class Forest:
         members = pa.RecordBatch.from_struct_array(tiles["members"].flatten())
         nodes, groups, asks, answers = (np.asarray(members[name]) for name in ("node", "group", "asks", "answers"))
         signatures = arrays.flat_bytes(members["signature"])[0].view(DIGIT).reshape(-1, digits)
-        offsets = arrays.offsets_of(pc.list_value_length(tiles["members"]).to_numpy()).tolist()
-        for tree, (start, end) in zip(tiles["tree"].to_pylist(), pairwise(offsets)):
+        bounds = pairwise(arrays.offsets_of(pc.list_value_length(tiles["members"]).to_numpy()).tolist())
+        for cell, tree, (start, end) in zip(tiles["cell"].to_pylist(), tiles["tree"].to_pylist(), bounds):
+            partners, is_needed = [None] * (end - start), np.zeros(end - start, bool)
             for asker in start + np.flatnonzero(asks[start:end]):
                 others = start + np.flatnonzero(answers[start:end] & (groups[start:end] < groups[asker]))
                 is_equal = signatures[others] == signatures[asker]
                 is_close = is_equal.view(np.uint8).sum(axis=1, dtype=np.uint16) >= min_equal
-                if is_close.any():
-                    earlier = is_equal[is_close].reshape(-1, self.trees, self.max_depth)[:, :tree, : self.min_depth]
-                    yield nodes[asker], nodes[others[is_close][~earlier.all(axis=2).any(axis=1)]]
+                earlier = is_equal[is_close].reshape(-1, self.trees, self.max_depth)[:, :tree, : self.min_depth]
+                if len(close := others[is_close][~earlier.all(axis=2).any(axis=1)]):
+                    partners[asker - start] = nodes[close]
+                    is_needed[asker - start] = is_needed[close - start] = True
+            if is_needed.any():
+                found = {"cell": np.full(end - start, cell), "node": nodes[start:end], "partners": partners}
+                yield pa.record_batch(found).filter(is_needed)
 
 
 def sketch(docs: pa.RecordBatch, similarity: Similarity, forest: Forest) -> pa.RecordBatch:

@@ -13,10 +13,8 @@ Every link is confirmed on the full sets. Only texts that have a candidate are s
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from itertools import batched
+from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +29,8 @@ from patchgauge.storage.scratch import checkpointed
 
 FIRST_NEIGHBOURS = 2
 TRUNK_HASH_BITS = 56
+# In a tile, a longer text takes the room of several.
+SHORT_TEXT_BYTES = 4096
 
 SKETCHES = "key struct<rank: long, text_hash: long, doc_id: long>, n_shingles long, digest binary, signature binary"
 ENTRIES = "node long, trunk long, crowd long, neighbour long, prefix int"
@@ -76,6 +76,9 @@ def _judged(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFram
     def sketch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (sketch(batch, similarity, forest) for batch in arrays.small_batches(batches, BLOCK_BYTES))
 
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (found for batch in batches for found in forest.plausible_pairs(batch, similarity.min_percent))
+
     texts = docs.select(_row_key().alias("key"), F.make_valid_utf8("text").alias("text"))
     sketches = checkpointed(texts.mapInArrow(sketch_all, SKETCHES))
     sets = sketches.where("n_shingles > 0").groupBy("digest")
@@ -84,10 +87,11 @@ def _judged(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFram
 
     entries = checkpointed(_sorted_orders(nodes, forest))
     nearest = checkpointed(_nearest_neighbours(entries))
-    candidates = _Candidates(rows_with_keys(nodes, nearest, ["node"]), texts, similarity)
-    connected = connect(candidates.links_to_partners(_with_centres(nearest, entries, forest)))
-    tiles = _unsettled_tiles(with_roots(entries, connected), candidates.signatures, forest)
-    connected = connect(connected.union(candidates.links_in_tiles(tiles, forest)))
+    candidates = _with_texts(rows_with_keys(nodes, nearest, ["node"]), texts)
+    requests = _requests_by_blocks(_with_centres(nearest, entries, forest), candidates)
+    connected = connect(_confirmed(requests, candidates, similarity))
+    tiles = _unsettled_tiles(entries, with_roots(candidates, connected), forest)
+    connected = connect(connected.union(_confirmed(tiles.mapInArrow(screen, REQUESTS), candidates, similarity)))
 
     groups = with_group_minimum(nodes.select("node", "digest", "key"), connected, "key")
     judged = sketches.join(groups.select("digest", "smallest"), "digest", "left")
@@ -126,15 +130,32 @@ def _with_centres(nearest: DataFrame, entries: DataFrame, forest: Forest) -> Dat
     return join_lookup(nearest, centres, "trunk", "left").selectExpr("node", partners)
 
 
-def _unsettled_tiles(entries: DataFrame, signatures: DataFrame, forest: Forest) -> DataFrame:
+def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The nodes, stored with their ``text`` and the ``room`` that it takes."""
+    nodes = checkpointed(nodes.select("key", "node", "signature"))
+    rows = rows_with_keys(texts, nodes, ["key"]).dropDuplicates(["key"]).join(nodes, "key")
+    return checkpointed(rows.withColumn("room", F.ceil(F.octet_length("text") / SHORT_TEXT_BYTES)))
+
+
+def _requests_by_blocks(nodes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Hash the nodes into blocks of bounded size, and call each node and partner to the cell of their two blocks."""
+    total = SHORT_TEXT_BYTES * (candidates.agg(F.sum("room")).first()[0] or 0)
+    blocks = max(math.ceil(total / BLOCK_BYTES), math.isqrt(2 * task_count(nodes.sparkSession)) + 1)
+    ends = [F.pmod(F.xxhash64(end), F.lit(blocks)) for end in ("node", "partner")]
+    pairs = nodes.select("node", F.explode("partners").alias("partner"))
+    pairs = pairs.withColumn("cell", F.least(*ends) * blocks + F.greatest(*ends))
+    return pairs.selectExpr("cell", "stack(2, node, array(partner), partner, NULL) AS (node, partners)")
+
+
+def _unsettled_tiles(entries: DataFrame, candidates: DataFrame, forest: Forest) -> DataFrame:
     """The trunks that hold several groups, as a grid: rows of those outside the largest group, columns of all."""
-    sizes = entries.groupBy("trunk", "root").count()
+    sizes = entries.join(candidates, "node").groupBy("trunk", "root").agg(F.sum("room").alias("room"))
     grids = sizes.groupBy("trunk").agg(
-        F.expr("max(struct(count, root)).root AS largest"),
-        F.expr(f"ceil((sum(count) - max(count)) / {forest.tile_size}) AS height"),
-        F.expr(f"ceil(sum(count) / {forest.tile_size}) AS width"),
+        F.expr("max(struct(room, root)).root AS largest"),
+        F.expr(f"ceil((sum(room) - max(room)) / {forest.tile_size}) AS height"),
+        F.expr(f"ceil(sum(room) / {forest.tile_size}) AS width"),
     )
-    members = join_lookup(entries, grids.where("height > 0"), "trunk").join(signatures, "node")
+    members = join_lookup(entries, grids.where("height > 0"), "trunk").join(candidates, "node")
     placed = members.selectExpr(
         "*", "IF(root = largest, -1, pmod(xxhash64(node), height)) AS own_y", "pmod(xxhash64(node), width) AS own_x"
     )
@@ -144,64 +165,15 @@ def _unsettled_tiles(entries: DataFrame, signatures: DataFrame, forest: Forest)
     member = "node, IF(own_y < 0, -1, root) AS group, tile.y = own_y AS asks, tile.x = own_x AS answers, signature"
     spread = tiled.repartition(task_count(entries.sparkSession), "trunk", "tile")
     tiles = spread.groupBy("trunk", "tile").agg(F.expr(f"collect_list(struct({member})) AS members"))
-    return tiles.selectExpr(f"trunk >> {TRUNK_HASH_BITS} AS tree", "members")
-
-
-class _Candidates:
-    """The stored texts and signatures of the nodes that share a trunk.
-
-    Nodes are hashed into blocks, and pairs are confirmed in one *cell* per two blocks. A cell is therefore bounded,
-    and a text travels once to each cell that needs it, however many partners it has there.
-    """
-
-    def __init__(self, nodes: DataFrame, texts: DataFrame, similarity: Similarity):
-        nodes = checkpointed(nodes.select("key", "node", "signature"))
-        self._rows = checkpointed(rows_with_keys(texts, nodes, ["key"]).dropDuplicates(["key"]).join(nodes, "key"))
-        self._similarity, self._tasks = similarity, task_count(texts.sparkSession)
-        total = self._rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-        self._blocks = max(math.ceil(total / BLOCK_BYTES), math.isqrt(2 * self._tasks) + 1)
-
-    @property
-    def signatures(self) -> DataFrame:
-        return self._rows.select("node", "signature")
-
-    def links_to_partners(self, nodes: DataFrame) -> DataFrame:
-        blocks = self._blocks
-
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _requests((pair for batch in batches for pair in zip(*batch.to_pydict().values())), blocks)
-
-        return self._confirmed(nodes.mapInArrow(ask, REQUESTS))
-
-    def links_in_tiles(self, tiles: DataFrame, forest: Forest) -> DataFrame:
-        blocks, min_percent = self._blocks, self._similarity.min_percent
-
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _requests((pair for batch in batches for pair in forest.plausible_pairs(batch, min_percent)), blocks)
-
-        return self._confirmed(tiles.mapInArrow(ask, REQUESTS))
-
-    def _confirmed(self, requests: DataFrame) -> DataFrame:
-        similarity = self._similarity
+    return tiles.selectExpr("xxhash64(trunk, tile) AS cell", f"trunk >> {TRUNK_HASH_BITS} AS tree", "members")
 
-        def confirm(cell: pa.Table) -> pa.Table:
-            return similarity.confirm(cell)
 
-        wanted = requests.groupBy("cell", "node").agg(F.flatten(F.collect_list("partners")).alias("partners"))
-        cells = wanted.join(self._rows.select("node", "text"), "node").repartition(self._tasks, "cell")
-        return cells.groupBy("cell").applyInArrow(confirm, LINKS)
+def _confirmed(requests: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links among ``REQUESTS``. A text travels once to each cell that needs it, however many partners it has."""
 
+    def confirm(cell: pa.Table) -> pa.Table:
+        return similarity.confirm(cell)
 
-def _requests(pairs: Iterable[tuple[int, np.ndarray]], blocks: int) -> Iterator[pa.RecordBatch]:
-    """Call each node to the cells of its partners, with a list of them, and the partners too."""
-    for some in batched((pair for pair in pairs if len(pair[1])), 1024):
-        nodes, partners = zip(*some)
-        left, right = np.repeat(nodes, list(map(len, partners))), np.concatenate(partners)
-        ends = (arrays.mix(np.stack([left, right]).view(np.uint64)) % np.uint64(blocks)).astype(np.int64)
-        cells = ends.min(axis=0) * blocks + ends.max(axis=0)
-        table = pa.table({"cell": cells, "node": left, "partner": right})
-        askers = table.group_by(["cell", "node"], use_threads=False).aggregate([("partner", "list")])
-        asked = table.group_by(["cell", "partner"], use_threads=False).aggregate([])
-        asked = asked.append_column("partners", pa.nulls(len(asked), askers["partner_list"].type))
-        for rows in (askers, asked):
-            yield from rows.rename_columns(["cell", "node", "partners"]).to_batches()
+    wanted = requests.groupBy("cell", "node").agg(F.flatten(F.collect_list("partners")).alias("partners"))
+    cells = wanted.join(candidates.select("node", "text"), "node").repartition(task_count(wanted.sparkSession), "cell")
+    return cells.groupBy("cell").applyInArrow(confirm, LINKS)
