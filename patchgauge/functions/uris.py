@@ -33,6 +33,11 @@ def processed_folder(folder: Column) -> Column:
     return F.when(path.rlike(_RAW_FOLDER), renamed)
 
 
+def model_folder(folder: Column) -> Column:
+    """Where a drop's own model belongs."""
+    return F.concat(folder, F.lit("model/"))
+
+
 def output_name(folder: Column) -> Column:
     """The name of a drop's own output folder, which stands in for its processed path.
 

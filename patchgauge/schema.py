@@ -59,6 +59,8 @@ FEATURE_HEADERS = (
 FEATURES = tuple(header.lower() for header in FEATURE_HEADERS)
 FEATURE_TYPES = {name: "double" if name.endswith(("_percentage", "_score")) else "bigint" for name in FEATURES}
 FEATURE_FIELDS = ", ".join(f"{name} {kind}" for name, kind in FEATURE_TYPES.items())
+# The column of features by name, in tables whose features are the user's own.
+FEATURE_MAP = "feature_values"
 
 LABEL = "compliance_percentage"
 LABEL_HEADER = "CompliancePercentage"

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -57,7 +58,7 @@ def task_count(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]], width: int = 8) -> list[Result]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(width) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]
 
 

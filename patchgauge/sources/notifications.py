@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchgauge.functions.uris import folder_of, form_decoded, processed_folder
+from patchgauge.functions.uris import folder_of, form_decoded, model_folder, processed_folder
 
 ANNOUNCED_SCHEME = "s3://"
 
@@ -29,7 +29,7 @@ def route(events: DataFrame) -> DataFrame:
     return requests.withColumns(
         {
             "processed_path": processed_folder(F.col("input_path")),
-            "model_path": F.concat("input_path", F.lit("model/")),
+            "model_path": model_folder(F.col("input_path")),
         }
     )
 

@@ -1,20 +1,51 @@
-"""Looking at paths through the file systems that Spark itself is configured with."""
+"""Paths and small files, through the file systems that Spark itself is configured with."""
+
+import re
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _located(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+def located(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The URI that Spark takes a path to mean, which is the same on every machine."""
+    file_system, hadoop_path = located(spark, path)
+    return re.sub(r"\Afile:/+", "file:///", file_system.makeQualified(hadoop_path).toString())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    file_system, hadoop_path = _located(spark, path)
+    file_system, hadoop_path = located(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a glob matches; none is not an error."""
-    file_system, glob = _located(spark, pattern)
+    file_system, glob = located(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, hadoop_path = located(spark, path)
+    stream = file_system.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file that appears whole or not at all."""
+    file_system, hadoop_path = located(spark, path)
+    draft = hadoop_path.suffix(".draft")
+    stream = file_system.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, hadoop_path):
+        raise OSError(f"could not create {path}")

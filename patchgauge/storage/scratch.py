@@ -4,10 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patchgauge.session import is_single_machine
+from patchgauge.storage.paths import located
+
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,9 +44,23 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = new_folder(spark, "step")
     frame.write.parquet(path)
+    _made_in_scope.get([]).append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that ``checkpointed`` made within it, and nothing else."""
+    token = _made_in_scope.set(made := [])
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            file_system, folder = located(spark, path)
+            file_system.delete(folder, True)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors while several actions read it. Lost blocks are computed again."""
