@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchgauge.ml.examples import feature_array, hold_out, with_random_place
-from patchgauge.ml.forest import fit_forest
+from patchgauge.ml.mllib import STUDY_FOREST, StudyForest
 from patchgauge.ml.model import TreeModel
 from patchgauge.ml.tree_growth import TreeSettings
-from patchgauge.ml.validation import STUDY_FOREST, measure_rmse
+from patchgauge.ml.validation import measure_rmse
 from patchgauge.schema import FEATURES
 from patchgauge.session import run_together, small_frame
 from patchgauge.storage.scratch import checkpointed
@@ -23,7 +23,7 @@ def permutation_importance(examples: DataFrame, settings: TreeSettings = STUDY_F
     equal numbers meet. All features are then scored in one pass.
     """
     split = hold_out(examples, seed=settings.seed)
-    model = fit_forest(split.where("NOT is_test"), settings)
+    model = StudyForest(split.where("NOT is_test"), settings)
     squared_error = F.expr("(prediction - label) * (prediction - label)")
     scored = model.predict(split.where("is_test"))
     test = checkpointed(scored.select("example_id", "label", *FEATURES, squared_error.alias("base_error")))
@@ -59,14 +59,12 @@ def eliminate_features(examples: DataFrame, settings: TreeSettings = STUDY_FORES
 
     remaining, models, dropped = list(FEATURES), [], []
     while remaining:
-        models.append(fit_forest(train, settings, features=remaining))
+        models.append(StudyForest(train, settings, features=remaining))
         dropped.append(min(remaining, key=models[-1].importances().get))
         remaining.remove(dropped[-1])
 
     test_rows, *errors = run_together(spark, [test.count, *(partial(measure_rmse, model, test) for model in models)])
-    rows = [
-        (len(m.info.features), test_rows, name, error) for m, name, error in zip(models, dropped, errors, strict=True)
-    ]
+    rows = [(len(m.features), test_rows, name, error) for m, name, error in zip(models, dropped, errors, strict=True)]
     return small_frame(spark, rows, "feature_count int, test_rows bigint, dropped_feature string, test_rmse double")
 
 

@@ -1,22 +1,22 @@
 """Models that the forest has to beat: a linear one that people can read, and boosted trees."""
 
-from dataclasses import replace
-
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchgauge.ml.examples import feature_array, hold_out
+from patchgauge.ml.examples import SEED, feature_array, hold_out
+from patchgauge.ml.forest import TOO_FEW_EXAMPLES
 from patchgauge.ml.metrics import rmse
+from patchgauge.ml.mllib import evenly, feature_vector, tree_row
 from patchgauge.ml.model import ModelInfo, TreeModel
-from patchgauge.ml.tree_arrays import NODES
-from patchgauge.ml.tree_growth import NODES_SCHEMA, TreeSettings, grow_trees
+from patchgauge.ml.trees import TREES, TREES_SCHEMA
 from patchgauge.schema import FEATURES
-from patchgauge.session import run_together, small_frame
+from patchgauge.session import small_frame
 from patchgauge.storage.scratch import checkpointed
 
+TREES_PER_CHECKPOINT = 8
 BOOSTING_SCHEMA = "round_no int, validation_rows bigint, train_rmse double, validation_rmse double, is_best boolean"
 
 
@@ -58,43 +58,34 @@ def boost_trees(
 ) -> DataFrame:
     """Boost from the mean label, save the model with the least validation error, and return each step's errors.
 
-    Boosting stops once ``patience`` further trees have brought no new least validation error. The trees are
-    gathered as they come; ``max_rounds`` and ``max_depth`` bound their size, whatever the number of examples.
+    Boosting stops once ``patience`` further trees have brought no new least validation error. Each example carries a
+    running prediction, and MLlib fits the next tree to what that leaves unexplained.
     """
     spark = examples.sparkSession
-    settings = TreeSettings(trees=1, max_depth=max_depth, bootstrap=False)
-    needed = examples.select("example_id", "label", *FEATURES)
-    split = checkpointed(hold_out(needed, flag="is_validation").hint("rebalance"))
     is_validation = F.col("is_validation")
+    split = hold_out(examples, flag="is_validation")
     train_rows, validation_rows, mean = split.agg(
         F.count_if(~is_validation), F.count_if(is_validation), F.avg(F.when(~is_validation, F.col("label")))
     ).first()
     if train_rows == 0:
-        raise ValueError("no examples are left to train on: at least two are needed, as one is held out")
-    info = ModelInfo(list(FEATURES), 0, max_depth, settings.seed, train_rows, mean, mean, learning_rate, None)
+        raise ValueError(TOO_FEW_EXAMPLES)
     both_errors = [rmse(F.when(side, F.col("prediction"))) for side in (~is_validation, is_validation)]
-    residual_columns = ["example_id", feature_array().alias("features"), F.expr("label - prediction AS label")]
-
-    def model_of(trees: list[pa.Table]) -> TreeModel:
-        nodes = spark.createDataFrame(pa.concat_tables([NODES.empty_table(), *trees]).combine_chunks(), NODES_SCHEMA)
-        return TreeModel(nodes, replace(info, trees=len(trees)))
-
-    def measure_and_extend(model: TreeModel) -> list:
-        """The model's errors and its next tree. Neither needs the other, so they are computed side by side."""
-        scored = model.predict(split)
-        residuals = scored.where(~is_validation).select(residual_columns)
-        tree = grow_trees(residuals, train_rows, settings).withColumn("tree", F.col("tree") + model.info.trees)
-        return run_together(spark, [scored.agg(*both_errors).first, tree.toArrow])
+    learner = DecisionTreeRegressor(labelCol="residual", predictionCol="step", maxDepth=max_depth, seed=SEED)
+    start = F.lit(mean).alias("prediction")
+    scored = checkpointed(evenly(split, train_rows).select(feature_vector(), "label", is_validation, start))
 
-    trees, errors = [], []
-    for round_no in range(max_rounds + 1):
-        measured, tree = measure_and_extend(model_of(trees))
-        errors.append(measured)
-        trees.append(tree)
+    trees, errors, best = [], [scored.agg(*both_errors).first()], 0
+    while len(trees) < min(max_rounds, best + patience):
+        trees.append(learner.fit(scored.where(~is_validation).withColumn("residual", F.expr("label - prediction"))))
+        improved = F.col("prediction") + learning_rate * F.col("step")
+        scored = trees[-1].transform(scored).withColumn("prediction", improved).drop("step")
+        if len(trees) % TREES_PER_CHECKPOINT == 0:
+            scored = checkpointed(scored)
+        errors.append(scored.agg(*both_errors).first())
         best = min(range(len(errors)), key=lambda step: errors[step][1])
-        if round_no - best >= patience:
-            break
 
-    model_of(trees[:best]).save(model_dir)
+    kept = pa.Table.from_pylist([tree_row(*numbered) for numbered in enumerate(trees[:best])], TREES)
+    info = ModelInfo(list(FEATURES), best, max_depth, SEED, train_rows, mean, mean, learning_rate, None)
+    TreeModel.assemble(spark.createDataFrame(kept, TREES_SCHEMA), info, model_dir)
     steps = [(step, validation_rows, *pair, step == best) for step, pair in enumerate(errors)]
     return small_frame(spark, steps, BOOSTING_SCHEMA)

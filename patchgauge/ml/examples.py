@@ -8,11 +8,11 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchgauge.operators.ordering import with_running_total
-from patchgauge.schema import FEATURES, LABEL, require_columns
+from patchgauge.schema import FEATURE_MAP, FEATURES, LABEL, require_columns
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -23,13 +23,32 @@ MAX_SORTED_TICKETS = 20_000
 
 def as_examples(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Make examples of rows that have a compliance percentage and are unique in ``key``."""
-    require_columns(rows, (*key, *FEATURES, LABEL), "the training table")
+    require_columns(rows, (*key, LABEL), "the training table")
     return rows.withColumnRenamed(LABEL, "label").withColumn("example_id", F.md5(F.to_json(F.struct(*key))))
 
 
 def feature_array(features: Sequence[str] = FEATURES) -> Column:
     """The named features as one array of doubles, with 0 for null."""
-    return F.expr(f"array({', '.join(f'coalesce(double({name}), 0D)' for name in features)})")
+    values = (f"coalesce(double(`{name.replace('`', '``')}`), 0D)" for name in features)
+    return F.expr(f"array({', '.join(values)})")
+
+
+def model_inputs(rows: DataFrame, features: Sequence[str]) -> Column:
+    """``feature_array`` for ``rows``, in which an absent feature is an error.
+
+    Features whose names are free, and so could clash with other columns, may instead be in a map ``FEATURE_MAP``.
+    """
+    if FEATURE_MAP in rows.columns:
+        return F.transform(F.lit(list(features)), lambda name: F.coalesce(F.col(FEATURE_MAP)[name], F.lit(0.0)))
+    require_columns(rows, features, "the table of features")
+    return feature_array(features)
+
+
+def feature_means(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each ``feature`` with the ``mean_value`` of what a model is given for it."""
+    by_name = F.map_from_arrays(F.lit(list(features)), model_inputs(rows, features))
+    values = rows.select(F.explode(by_name).alias("feature", "value"))
+    return values.groupBy("feature").agg(F.avg("value").alias("mean_value"))
 
 
 def _ticket(seed: int, *identity: str) -> Column:
@@ -44,7 +63,7 @@ def hold_out(examples: DataFrame, share: float = TEST_SHARE, seed: int = SEED, f
     """
     if not 0 < share < 1:
         raise ValueError(f"the held-out share must lie between 0 and 1, not {share}")
-    ticket = F.md5(F.concat(F.lit(f"{seed}:{flag}:"), "example_id"))
+    ticket = _hold_out_ticket(seed, flag)
     total = examples.count()
     if total == 0:
         return examples.withColumn(flag, F.lit(False))
@@ -52,6 +71,17 @@ def hold_out(examples: DataFrame, share: float = TEST_SHARE, seed: int = SEED, f
     return examples.withColumn(flag, ticket <= _nth_smallest(examples.select(ticket.alias("ticket")), winners, total))
 
 
+def hold_out_within(examples: DataFrame, key: str, share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """``hold_out`` for each value of ``key`` by itself. The examples of one value must be few enough to sort."""
+    group, exact = Window.partitionBy(key), Fraction(str(share))
+    earlier = F.row_number().over(group.orderBy(_hold_out_ticket(seed, "is_test"))).cast("long") - 1
+    return examples.withColumn("is_test", earlier * exact.denominator < F.count("*").over(group) * exact.numerator)
+
+
+def _hold_out_ticket(seed: int, flag: str) -> Column:
+    return F.md5(F.concat(F.lit(f"{seed}:{flag}:"), "example_id"))
+
+
 def _nth_smallest(tickets: DataFrame, rank: int, count: int) -> str:
     """Narrow the hexadecimal tickets down by counting them three digits at a time, until few enough are left."""
     digits = 0

@@ -1,22 +1,39 @@
 """The random forest that predicts compliance."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from patchgauge.ml.examples import feature_array
+from patchgauge import arrays
+from patchgauge.ml.binning import Summary
+from patchgauge.ml.examples import model_inputs
 from patchgauge.ml.metrics import regression_metrics, rmse
-from patchgauge.ml.model import ModelInfo, TreeModel
-from patchgauge.ml.tree_arrays import LEAF
-from patchgauge.ml.tree_growth import TreeSettings, grow_trees
+from patchgauge.ml.model import ModelInfo, Predictor, TreeModel
+from patchgauge.ml.splits import LEAF
+from patchgauge.ml.tree_growth import TreeSettings, grow_trees, grow_trees_in_task
+from patchgauge.ml.trees import TREES, read_trees, single_leaf, write_trees
 from patchgauge.schema import FEATURES
-from patchgauge.session import small_frame
+from patchgauge.session import small_frame, task_count
 from patchgauge.storage.scratch import new_folder
 
 FULL_FOREST = TreeSettings(trees=300, max_depth=20)
 
 HOLD_OUT_FIELDS = "train_rows bigint, test_rows bigint, mae double, rmse double, r2 double, baseline_rmse double"
+TOO_FEW_EXAMPLES = "no examples are left to train on: at least two are needed, as one is held out"
+_HELD_OUT = pa.schema(
+    {
+        "model_dir": pa.string(),
+        "label": pa.float64(),
+        "prediction": pa.float64(),
+        "baseline": pa.float64(),
+        "train_rows": pa.int64(),
+    }
+)
 
 
 def fit_forest(
@@ -26,27 +43,73 @@ def fit_forest(
     features: Sequence[str] = FEATURES,
 ) -> TreeModel:
     """Fit a forest on stored or cached examples. Tasks write it straight to ``model_dir``, or to scratch space."""
-    row_count, mean, lowest, highest = train.selectExpr("count(*)", "avg(label)", "min(label)", "max(label)").first()
-    if row_count == 0:
-        raise ValueError("no examples are left to train on: at least two are needed, as one is held out")
-    info = ModelInfo(
+    rows = _for_growth(train, features)
+    summary = Summary.of_frame(rows, len(features))
+    if summary.rows == 0:
+        raise ValueError(TOO_FEW_EXAMPLES)
+    model_dir = model_dir or new_folder(train.sparkSession, "forest")
+    return TreeModel.assemble(grow_trees(rows, summary, settings), _info(features, summary, settings), model_dir)
+
+
+def fit_many_forests(split: DataFrame, version: int, settings: TreeSettings = FULL_FOREST) -> DataFrame:
+    """Save a forest as ``version`` in each ``model_dir`` of the examples, fitted on those there that are not tests.
+
+    This is for very many training sets of bounded size, each of which gets the forest that ``fit_forest`` would give,
+    from a single task. Returns each ``model_dir`` that got a forest, with its ``HOLD_OUT_FIELDS``.
+    """
+
+    def fit(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        train, test = rows.filter(pc.invert(rows["is_test"])), rows.filter(rows["is_test"])
+        if not len(train):
+            return _HELD_OUT.empty_table()
+        summary, folder = Summary.of_table(train), f"{key[0].as_py()}/batch={version}"
+        trees = _without_gaps(grow_trees_in_task(train, summary, settings), settings.trees, summary.mean_label)
+        write_trees(folder, trees, _info(FEATURES, summary, settings).as_json())
+        features, sums = arrays.as_matrix(test["features"]), np.zeros((len(test), 1))
+        for tree in read_trees(folder, settings.trees):
+            tree.add_leaves(features, sums)
+        predictions = (sums[:, 0] / settings.trees).clip(*summary.label_range)
+        constants = (np.full(len(test), value) for value in (summary.mean_label, summary.rows))
+        return pa.table([test["model_dir"], test["label"], predictions, *constants], schema=_HELD_OUT)
+
+    rows = _for_growth(split, FEATURES, "model_dir", "is_test").repartition(task_count(split.sparkSession), "model_dir")
+    scored = rows.groupBy("model_dir").applyInArrow(fit, from_arrow_schema(_HELD_OUT))
+    metrics = regression_metrics(scored, ["model_dir", "train_rows"], [rmse(F.col("baseline")).alias("baseline_rmse")])
+    return metrics.withColumnRenamed("pairs", "test_rows")
+
+
+def _for_growth(examples: DataFrame, features: Sequence[str], *others: str) -> DataFrame:
+    inputs = model_inputs(examples, features).alias("features")
+    return examples.select(F.xxhash64("example_id").alias("id"), inputs, F.col("label").cast("double"), *others)
+
+
+def _info(features: Sequence[str], summary: Summary, settings: TreeSettings) -> ModelInfo:
+    return ModelInfo(
         features=list(features),
         trees=settings.trees,
         max_depth=settings.max_depth,
         seed=settings.seed,
-        train_rows=row_count,
-        mean_label=mean,
+        train_rows=summary.rows,
+        mean_label=summary.mean_label,
         offset=0.0,
         tree_weight=1 / settings.trees,
-        bounds=[lowest, highest],
-    )
-    nodes = grow_trees(
-        train.select("example_id", feature_array(features).alias("features"), "label"), row_count, settings
+        bounds=summary.label_range,
     )
-    return TreeModel(nodes, info).save(model_dir or new_folder(train.sparkSession, "forest"))
 
 
-def predict_held_out(model: TreeModel, split: DataFrame) -> DataFrame:
+def _without_gaps(grown: Iterable[pa.RecordBatch], count: int, mean_label: float) -> Iterator[pa.RecordBatch]:
+    """The trees one by one. One whose sample was empty predicts the mean label."""
+    rows = (batch.slice(row, 1) for batch in grown for row in range(len(batch)))
+    waiting = next(rows, None)
+    for tree in range(count):
+        if waiting is not None and waiting["tree"][0].as_py() == tree:
+            yield waiting
+            waiting = next(rows, None)
+        else:
+            yield pa.RecordBatch.from_pylist([single_leaf(tree, mean_label)], TREES)
+
+
+def predict_held_out(model: Predictor, split: DataFrame) -> DataFrame:
     """All rows of ``split``, with a ``prediction`` where ``is_test`` is true and null elsewhere."""
     return model.predict(split.where("is_test")).unionByName(split.where("NOT is_test"), allowMissingColumns=True)
 
@@ -72,6 +135,4 @@ def tree_report(model: TreeModel) -> DataFrame:
 def importance_report(model: TreeModel) -> DataFrame:
     """One row per feature, with its share of the squared error that the model's splits remove."""
     rows = [(name, share, model.info.trees, model.info.train_rows) for name, share in model.importances().items()]
-    return small_frame(
-        model.nodes.sparkSession, rows, "feature string, importance double, trees int, train_rows bigint"
-    )
+    return small_frame(model.spark, rows, "feature string, importance double, trees int, train_rows bigint")

@@ -1,30 +1,39 @@
-"""A fitted tree model: a table of nodes that can be saved, loaded, queried and applied."""
+"""A fitted tree model: a table of trees that can be saved, loaded, queried and applied."""
 
-from collections.abc import Callable
+import json
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchgauge.ml.examples import feature_array
-from patchgauge.ml.tree_arrays import LEAF, PackedTree, as_matrix, pack_trees
-from patchgauge.schema import require_columns
+from patchgauge import arrays
+from patchgauge.ml.examples import model_inputs
+from patchgauge.ml.splits import LEAF
+from patchgauge.ml.trees import NODE_FIELDS, TREES_SCHEMA, PackedTree, read_trees, single_leaf
 from patchgauge.session import task_count
 from patchgauge.storage.batches import finished_batches, next_batch, write_batch
-from patchgauge.storage.scratch import checkpointed
+from patchgauge.storage.paths import qualified
 
-# The most nodes that are broadcast at a time; at 22 bytes each, under 200 MB.
-MAX_BROADCAST_NODES = 2**23
+NODES_PER_FILE = 1 << 21
+# The rows that a task scores with one reading of the model, and those that go down a tree together.
+ROWS_PER_READING = 1 << 19
+ROWS_AT_ONCE = 1 << 13
 # From this many steps down trees per row, it pays to shuffle the rows evenly over all tasks first.
 MIN_STEPS_TO_SPREAD = 1000
 
 TreeWalk = Callable[[PackedTree, np.ndarray, np.ndarray], None]
 
 
+class Predictor(Protocol):
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``."""
+
+
 @dataclass(frozen=True)
 class ModelInfo:
     """What a model needs besides its nodes. It predicts ``offset + tree_weight * sum of leaves``, within ``bounds``."""
@@ -39,32 +48,63 @@ class ModelInfo:
     tree_weight: float
     bounds: list[float] | None
 
+    def as_json(self) -> str:
+        return json.dumps(asdict(self))
+
 
 class TreeModel:
-    """A forest or boosted trees. ``nodes`` has the columns of ``tree_arrays.NODES``."""
+    """A forest or boosted trees, stored in ``folder`` as one Parquet row per tree, each with a copy of the ``info``."""
 
-    def __init__(self, nodes: DataFrame, info: ModelInfo):
-        self.nodes, self.info = nodes, info
+    def __init__(self, spark: SparkSession, folder: str, info: ModelInfo):
+        self.spark, self.folder, self.info = spark, folder, info
 
-    def save(self, model_dir: str) -> "TreeModel":
-        """Store the model as the newest version in ``model_dir`` and return the stored copy.
+    @classmethod
+    def assemble(cls, pieces: DataFrame, info: ModelInfo, model_dir: str) -> "TreeModel":
+        """Join the pieces of each tree and store the trees, in order, as the newest version in ``model_dir``.
 
-        A version is one Parquet table, with the feature names and settings in its schema, so it is either
-        complete or invisible and a running job never sees its model change.
+        A version is either complete or invisible, so a running job never sees its model change. A tree without
+        pieces, whose sample was empty, predicts the mean label.
         """
-        spark = self.nodes.sparkSession
-        described = self.nodes.withMetadata("tree", asdict(self.info))
-        folder = write_batch(described, model_dir, next_batch(spark, model_dir))
-        return TreeModel(spark.read.schema(self.nodes.schema).parquet(folder), self.info)
+        spark, trees = pieces.sparkSession, max(info.trees, 1)
+        most_nodes = trees * min(2 * info.train_rows, 2 ** (info.max_depth + 1))
+        files = min(trees, max(task_count(spark), math.ceil(most_nodes / NODES_PER_FILE)))
+        numbers = spark.range(trees, numPartitions=1).selectExpr("int(id) AS tree")
+        filed = pieces.unionByName(numbers, allowMissingColumns=True)
+        filed = filed.withColumn("file", F.expr(f"int(tree * {files}L DIV {trees})")).repartitionById(files, "file")
+        joined = filed.groupBy("file", "tree").agg(
+            F.collect_list(F.when(F.col("node").isNotNull(), F.struct(*NODE_FIELDS))).alias("pieces")
+        )
+        leaf, has_pieces = single_leaf(0, info.mean_label), F.size("pieces") > 0
+        defaults = {field.name: F.lit(leaf[field.name]).cast(field.dataType) for field in TREES_SCHEMA}
+        lists = (F.when(has_pieces, F.flatten(f"pieces.{name}")).otherwise(defaults[name]) for name in NODE_FIELDS)
+        rows = joined.sortWithinPartitions("tree").select("tree", *lists, F.lit(info.as_json()))
+        folder = write_batch(rows.toDF(*TREES_SCHEMA.names, "info"), model_dir, next_batch(spark, model_dir))
+        return cls(spark, folder, info)
 
     @classmethod
-    def load(cls, spark: SparkSession, model_dir: str) -> "TreeModel":
-        """The newest complete version in ``model_dir``."""
-        versions = finished_batches(spark, model_dir)
+    def load(cls, spark: SparkSession, model_dir: str, version: int | None = None) -> "TreeModel":
+        """A complete version in ``model_dir``, by default the newest."""
+        versions = [number for number in finished_batches(spark, model_dir) if version in (None, number)]
         if not versions:
-            raise FileNotFoundError(f"no saved model in {model_dir}")
-        nodes = spark.read.parquet(f"{model_dir}/batch={versions[-1]}")
-        return cls(nodes, ModelInfo(**nodes.schema["tree"].metadata))
+            raise FileNotFoundError(f"no such saved model in {model_dir}")
+        folder = f"{model_dir}/batch={versions[-1]}"
+        (info,) = spark.read.schema("info string").parquet(folder).first()
+        return cls(spark, folder, ModelInfo(**json.loads(info)))
+
+    def save(self, model_dir: str) -> "TreeModel":
+        """Store a copy as the newest version in ``model_dir``, and return it."""
+        trees = self.nodes.groupBy("tree").agg(F.collect_list(F.struct(*NODE_FIELDS)).alias("nodes"))
+        return self.assemble(trees.select("tree", *(f"nodes.{name}" for name in NODE_FIELDS)), self.info, model_dir)
+
+    @property
+    def nodes(self) -> DataFrame:
+        """One row per node: ``tree`` and the ``NODE_FIELDS``."""
+        trees = self.spark.read.schema(TREES_SCHEMA).parquet(self.folder).where(F.col("tree") < self.info.trees)
+        nodes = trees.select("tree", F.inline(F.arrays_zip(*NODE_FIELDS)))
+        is_cut = F.col("node") >= 2**self.info.max_depth
+        as_leaf = {"feature": F.lit(LEAF).cast("smallint"), "threshold": F.lit(0.0), "gain": F.lit(0.0)}
+        kept = nodes.where(F.col("node") < 2 ** (self.info.max_depth + 1))
+        return kept.withColumns({name: F.when(is_cut, leaf).otherwise(F.col(name)) for name, leaf in as_leaf.items()})
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that the splits remove; all 0 if no tree splits."""
@@ -80,11 +120,8 @@ class TreeModel:
         """
         if trees > self.info.trees or max_depth > self.info.max_depth:
             raise ValueError(f"the forest has only {self.info.trees} trees of depth {self.info.max_depth}")
-        is_cut = F.col("node") >= 2**max_depth
-        as_leaf = {"feature": F.lit(LEAF).cast("smallint"), "threshold": F.lit(0.0), "gain": F.lit(0.0)}
-        kept = self.nodes.where((F.col("tree") < trees) & (F.col("node") < 2 ** (max_depth + 1)))
-        nodes = kept.withColumns({name: F.when(is_cut, leaf).otherwise(F.col(name)) for name, leaf in as_leaf.items()})
-        return TreeModel(nodes, replace(self.info, trees=trees, max_depth=max_depth, tree_weight=1 / trees))
+        info = replace(self.info, trees=trees, max_depth=max_depth, tree_weight=1 / trees)
+        return TreeModel(self.spark, self.folder, info)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``. Features are matched by name and null counts as 0; an absent one is an error."""
@@ -107,44 +144,21 @@ class TreeModel:
         return self._sum_over_trees(rows, PackedTree.add_contributions, width + 1).withColumns(parts).drop("sums")
 
     def _sum_over_trees(self, rows: DataFrame, walk: TreeWalk, width: int) -> DataFrame:
-        """Add ``sums``. A model too large for one broadcast is applied a few trees at a time."""
-        require_columns(rows, self.info.features, "the table to score")
-        if self.info.trees * self.info.max_depth >= MIN_STEPS_TO_SPREAD:
-            rows = rows.repartition(task_count(rows.sparkSession))
-        rows = rows.withColumn("sums", F.array_repeat(F.lit(0.0), width))
-        trees_at_once = self._trees_per_broadcast()
-        if self.info.trees <= trees_at_once:
-            return rows.withColumn("sums", self._plus_walk(self._all_trees, walk, width))
-        for first in range(0, self.info.trees, trees_at_once):
-            trees = _broadcast(self.nodes.where(F.col("tree").between(first, first + trees_at_once - 1)))
-            rows = checkpointed(rows.withColumn("sums", self._plus_walk(trees, walk, width)))
-            trees.destroy()
-        return rows
-
-    def _trees_per_broadcast(self) -> int:
-        """A tree's rows and depth bound its nodes. They are counted only if that bound is not enough."""
-        largest = min(2 * self.info.train_rows, 2 ** (self.info.max_depth + 1))
-        if largest * self.info.trees > MAX_BROADCAST_NODES:
-            largest = self.nodes.groupBy("tree").count().agg(F.max("count")).first()[0]
-        return max(1, MAX_BROADCAST_NODES // largest)
-
-    @cached_property
-    def _all_trees(self) -> Broadcast:
-        return _broadcast(self.nodes)
-
-    def _plus_walk(self, trees: Broadcast, walk: TreeWalk, width: int) -> Column:
-        feature_count = len(self.info.features)
+        """Add ``sums``, in one pass over the rows. Tasks read the trees from the model's folder, one by one."""
+        inputs, folder, info = model_inputs(rows, self.info.features), qualified(self.spark, self.folder), self.info
 
         @F.arrow_udf("array<double>")
-        def walk_trees(features: pa.Array, sums: pa.Array) -> pa.Array:
-            matrix, total = as_matrix(features, feature_count), as_matrix(sums, width).copy()
-            for arrays in trees.value:
-                walk(PackedTree(*arrays), matrix, total)
-            return pa.ListArray.from_arrays(np.arange(len(total) + 1, dtype=np.int32) * width, total.ravel())
-
-        return walk_trees(feature_array(self.info.features), "sums")
-
-
-def _broadcast(nodes: DataFrame) -> Broadcast:
-    """The trees go as plain tuples of arrays, which executors can unpickle without this package."""
-    return nodes.sparkSession.sparkContext.broadcast([tuple(tree) for tree in pack_trees(nodes.drop("gain").toArrow())])
+        def walk_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for held in arrays.gathered(batches, ROWS_PER_READING):
+                features = arrays.as_matrix(pa.chunked_array(held))
+                sums = np.zeros((len(features), width))
+                parts = [slice(start, start + ROWS_AT_ONCE) for start in range(0, len(sums), ROWS_AT_ONCE)]
+                for whole in read_trees(folder, info.trees):
+                    tree = whole._replace(depth=min(whole.depth, info.max_depth))
+                    for part in parts:
+                        walk(tree, features[part], sums[part])
+                yield from (arrays.as_lists(sums[part]) for part in parts)
+
+        if info.trees * info.max_depth >= MIN_STEPS_TO_SPREAD:
+            rows = rows.repartition(task_count(rows.sparkSession))
+        return rows.withColumn("sums", walk_trees(inputs))

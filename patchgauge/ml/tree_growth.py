@@ -1,182 +1,239 @@
 """Growing regression trees on a cluster, after Panda et al., "PLANET" (2009).
 
-A node with more rows than one task may hold is split by aggregation: histograms of its rows, a window over
-the bins, and a join that sends each row to a child. Once a node is small enough, its rows are shuffled to one
-task, which finishes the subtree. The result is a table of nodes, which the tasks can write themselves.
+Every root, and every other node with more rows than a task may hold, is split by aggregation: each partition sends
+histograms of its own rows, and a shuffle adds them up. Below those levels each node's rows, at a byte per feature,
+are shuffled to one task, which finishes its subtree. Both use the same weights, bins and rule for the best cut, so
+the place where a node is split has no effect on the trees.
 
 MLlib's forest splits every node by aggregation and keeps all nodes in one process. For 300 trees of depth 20
 nearly all nodes are tiny and there can be hundreds of millions, which suits neither of the two.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import accumulate
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import DataFrame
 
+from patchgauge import arrays
+from patchgauge.ml import splits
+from patchgauge.ml.binning import BINS, Binning, Summary, sample_type
 from patchgauge.ml.examples import SEED
-from patchgauge.ml.tree_arrays import LEAF, NODES, NodeRows
+from patchgauge.ml.splits import LEAF, MAX_WEIGHT, SPLIT, Histograms
+from patchgauge.ml.trees import TREES, TREES_SCHEMA
 from patchgauge.session import task_count
-from patchgauge.storage.scratch import checkpointed
 
-NODES_SCHEMA = from_arrow_schema(NODES)
-HISTOGRAM_BINS = 128
-# A level of this many nodes is a broadcast of about 100 MB.
-MAX_BROADCAST_SPLITS = 1_000_000
+PARCELS = "tree int, node int, records binary"
+BIN_TOTAL = np.dtype([("place", "i4"), ("weight", "i4"), ("total", "i8")])
+# The rows whose histograms are added up before the shuffle, and the bytes that a task receives from one.
+BLOCK_ROWS = 1 << 20
+PARTITION_BYTES = 1 << 25
+# The most splits by aggregation that tasks are sent, some 90 MB. Beyond that, fewer trees are grown at a time.
+MAX_BROADCAST_SPLITS = 2_000_000
+# A row is in a tree's sample as often as its 53-bit hash reaches these limits, which makes that a Poisson(1) draw.
+POISSON_LIMITS = np.cumsum([2**53 / math.e / math.factorial(times) for times in range(MAX_WEIGHT)]).astype(np.uint64)
+
+Node = tuple[int, int, np.ndarray]
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How trees are grown. Splits minimise the squared error and always try every feature.
 
-    ``max_task_rows`` is the most rows that one task holds; at the default that takes a few hundred MB.
+    ``max_task_rows`` is the largest node that one task finishes; at the default that takes a few hundred MB. It
+    changes the work, not the trees.
     """
 
     trees: int = 300
     max_depth: int = 20
     seed: int = SEED
     bootstrap: bool = True
-    max_task_rows: int = 250_000
+    max_task_rows: int = 2_000_000
 
     def __post_init__(self) -> None:
         if self.trees < 1 or not 0 <= self.max_depth <= 22:
             raise ValueError("grow at least one tree, to a depth of at most 22")
 
 
-def grow_trees(rows: DataFrame, row_count: int, settings: TreeSettings) -> DataFrame:
-    """The nodes of all trees, from ``row_count`` rows of example_id, features (an array) and label."""
-    if row_count <= settings.max_task_rows:
-        return _grow_from_small_roots(rows, settings)
-    upper_levels, samples = _split_large_nodes(rows, row_count, settings)
-    return reduce(DataFrame.unionByName, upper_levels, _finish_small_nodes(samples, settings))
-
-
-def _grow_from_small_roots(rows: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The roots are already small, so the trees are dealt out to tasks and those of a task share its rows."""
-    tasks = min(settings.trees, task_count(rows.sparkSession))
-
-    def grow(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        root = NodeRows(pa.Table.from_batches(batches).sort_by("example_id"))
-        count = len(root.label)
-        for tree in range(key[0].as_py(), settings.trees, tasks):
-            random = np.random.default_rng([settings.seed, tree])
-            drawn = random.integers(count, size=count) if settings.bootstrap else np.arange(count)
-            weight = np.bincount(drawn, minlength=count).astype(float)
-            yield from root.grow(tree, 1, weight, settings.max_depth, random).to_batches()
-
-    copies = rows.withColumn("task", F.expr(f"explode(sequence(0, {tasks - 1}))"))
-    return copies.repartitionById(tasks, "task").groupBy("task").applyInArrow(grow, NODES_SCHEMA)
+def grow_trees(rows: DataFrame, summary: Summary, settings: TreeSettings) -> DataFrame:
+    """All trees in pieces, as ``TREES``, from stored rows of a hashed ``id``, ``features`` (an array) and ``label``."""
+    binning = Binning.of_frame(rows, summary)
+    blocks = max(task_count(rows.sparkSession), math.ceil(summary.rows / BLOCK_ROWS))
+    large_per_level = min(math.ceil(2 * summary.rows / settings.max_task_rows), 2**settings.max_depth)
+    trees_at_once = max(1, MAX_BROADCAST_SPLITS // (large_per_level * (settings.max_depth + 1)))
+    growths = (_Growth.at_roots(trees, binning, settings) for trees in batched(range(settings.trees), trees_at_once))
+    return reduce(DataFrame.union, (growth.run(rows, summary.rows, blocks) for growth in growths))
 
 
-def _finish_small_nodes(samples: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Grow the subtree of every node in ``samples``, none of which has more than ``max_task_rows`` rows."""
+def grow_trees_in_task(rows: pa.Table, summary: Summary, settings: TreeSettings) -> Iterator[pa.RecordBatch]:
+    """The trees that ``grow_trees`` would give, whole and in order, for one of many training sets of bounded size."""
+    growth = _Growth.at_roots(tuple(range(settings.trees)), Binning.of_cells(summary.cells(rows), summary), settings)
+    ids, samples = rows["id"].to_numpy(), growth.binning.samples(rows)
+    return growth.subtrees((tree, 1, growth.bootstrap(ids, samples, tree)) for tree in growth.trees)
 
-    def grow(key: tuple, table: pa.Table) -> pa.Table:
-        tree, node = (part.as_py() for part in key)
-        table, random = table.sort_by("example_id"), np.random.default_rng([settings.seed, tree, node])
-        return NodeRows(table).grow(tree, node, table["weight"].to_numpy(), settings.max_depth, random)
 
-    rows = samples.selectExpr("tree", "node", "xxhash64(example_id) AS example_id", "features", "label", "weight")
-    spread = rows.repartition(task_count(rows.sparkSession), "tree", "node")
-    return spread.groupBy("tree", "node").applyInArrow(grow, NODES_SCHEMA)
-
-
-def _split_large_nodes(rows: DataFrame, row_count: int, settings: TreeSettings) -> tuple[list[DataFrame], DataFrame]:
-    """Split all trees level by level. Returns the large nodes, and each tree's rows with the small node they reach.
+@dataclass(frozen=True)
+class _Growth:
+    """Some trees, of which the nodes in ``done`` have been split by aggregation and those in ``large`` are next.
 
-    The rows are stored once, not per tree. Each level derives the samples again and joins them to the broadcast
-    splits above it, so only histograms are shuffled. Once a level has too many nodes to broadcast, the samples
-    are shuffled to it instead and stored, so that no later level repeats that join.
+    Both are ordered by tree and node; ``large`` has one number for the two, as ``_addresses`` gives it.
     """
-    cuts = _quantile_cuts(rows)
-    bins = F.zip_with("features", cuts, lambda value, edges: F.size(F.filter(edges, lambda edge: edge < value)))
-    binned = checkpointed(rows.repartition(task_count(rows.sparkSession)).withColumn("bins", bins))
-    samples = (
-        binned.withColumn("tree", F.expr(f"explode(sequence(0, {settings.trees - 1}))"))
-        .withColumns({"weight": _sample_weight(settings), "node": F.lit(1), "node_rows": F.lit(row_count)})
-        .where("weight > 0")
-    )
-    is_large, levels = F.col("node_rows") > settings.max_task_rows, []
-    while True:
-        level = checkpointed(_best_splits(samples.where(is_large), cuts, settings.max_depth))
-        levels.append(level.select(*NODES.names))
-        largest_child = F.expr(f"max(if(feature = {LEAF}, 0, greatest(left_rows, right_rows)))")
-        node_count, child_rows = level.agg(F.count("*"), largest_child).first()
-        if node_count <= MAX_BROADCAST_SPLITS:
-            samples = _send_to_children(samples, F.broadcast(level))
-        else:
-            samples = checkpointed(_send_to_children(samples, level))
-        if child_rows <= settings.max_task_rows:
-            return levels, samples
-
-
-def _quantile_cuts(rows: DataFrame) -> Column:
-    """Per feature, the upper edges of its histogram bins."""
-    width = len(rows.select("features").first()[0])
-    columns = rows.selectExpr(*(f"features[{i}] AS feature_{i}" for i in range(width)))
-    shares = [(i + 1) / HISTOGRAM_BINS for i in range(HISTOGRAM_BINS)]
-    quantiles = columns.approxQuantile(columns.columns, shares, 0.1 / HISTOGRAM_BINS)
-    arrays = (f"array({', '.join(f'{edge!r}D' for edge in sorted(set(edges)))})" for edges in quantiles)
-    return F.expr(f"array({', '.join(arrays)})")
-
-
-def _sample_weight(settings: TreeSettings) -> Column:
-    """How often a row is in a tree's bootstrap sample: a Poisson(1) draw made from a hash."""
-    if not settings.bootstrap:
-        return F.lit(1.0)
-    draw = f"shiftrightunsigned(xxhash64({settings.seed}, tree, example_id), 32)"
-    limits = accumulate(2**32 / math.e / math.factorial(times) for times in range(10))
-    branches = " ".join(f"WHEN {draw} < {int(limit)} THEN {times}D" for times, limit in enumerate(limits))
-    return F.expr(f"CASE {branches} ELSE 10D END")
-
-
-def _best_splits(samples: DataFrame, cuts: Column, max_depth: int) -> DataFrame:
-    """One row per tree and node: the node's own columns, and how many rows go left and right."""
-    histograms = (
-        samples.selectExpr("tree", "node", "weight", "label", "posexplode(bins) AS (feature, bin)")
-        .groupBy("tree", "node", "feature", "bin")
-        .agg(F.expr("count(*) AS rows"), F.expr("sum(weight) AS weight"), F.expr("sum(weight * label) AS total"))
-    )
-    all_bins = Window.partitionBy("tree", "node", "feature")
-    windows = {"node": all_bins, "left": all_bins.orderBy("bin")}
-    sums = {
-        f"{side}_{name}": F.sum(name).over(w) for side, w in windows.items() for name in ("rows", "weight", "total")
-    }
-    gain = """coalesce(try_divide(pow(left_total - left_weight * node_total / node_weight, 2) * node_weight,
-                                  left_weight * (node_weight - left_weight)), 0)"""
-    best = (
-        histograms.withColumns(sums)
-        .withColumn("gain", F.expr(gain))
-        .groupBy("tree", "node")
-        .agg(F.max_by(F.struct("feature", "bin", "gain", *sums), F.expr("(float(gain), -feature, -bin)")).alias("best"))
-        .selectExpr("tree", "node", "best.*", "best.node_total / best.node_weight AS value")
-    )
-    # A gain within rounding error of the node's sum of squares means that its labels are all equal.
-    splits = F.expr(f"node < {2**max_depth} AND gain > 1e-18 * node_weight * value * value")
-    return best.select(
-        "tree",
-        "node",
-        F.when(splits, F.col("feature")).otherwise(LEAF).cast("smallint").alias("feature"),
-        F.when(splits, cuts[F.col("feature")][F.col("bin")]).otherwise(0.0).alias("threshold"),
-        "value",
-        F.when(splits, F.col("gain")).otherwise(0.0).alias("gain"),
-        "left_rows",
-        F.expr("node_rows - left_rows AS right_rows"),
-    )
-
-
-def _send_to_children(samples: DataFrame, level: DataFrame) -> DataFrame:
-    """Move the rows of split nodes down, retire those of leaves, and leave those of small nodes where they are."""
-    joined = samples.join(level, ["tree", "node"], "left").where(f"NOT feature <=> {LEAF}")
-    goes_right = F.get("features", F.col("feature")) > F.col("threshold")
-    moved = {
-        "node": F.coalesce(2 * F.col("node") + goes_right.cast("int"), "node"),
-        "node_rows": F.coalesce(F.when(goes_right, F.col("right_rows")), "left_rows", "node_rows"),
-    }
-    return joined.withColumns(moved).select(*samples.columns)
+
+    trees: tuple[int, ...]
+    binning: Binning
+    settings: TreeSettings
+    done: np.ndarray
+    large: np.ndarray
+
+    @classmethod
+    def at_roots(cls, trees: tuple[int, ...], binning: Binning, settings: TreeSettings) -> "_Growth":
+        return cls(trees, binning, settings, np.zeros(0, SPLIT), _addresses(np.array(trees), 1))
+
+    def run(self, rows: DataFrame, row_count: int, blocks: int) -> DataFrame:
+        growth, rows, feature_count = self, rows.repartition(blocks, "id"), len(self.binning.highs)
+        while len(growth.large):
+            volume = len(growth.large) * blocks * feature_count * BINS * BIN_TOTAL.itemsize
+            totals = _by_node(rows.mapInArrow(growth.send_histograms, PARCELS), volume)
+            level = arrays.flat_bytes(totals.mapInArrow(growth.split, "splits binary").toArrow()["splits"])[0]
+            growth = growth.after(level.view(SPLIT))
+        volume = row_count * len(self.trees) * sample_type(feature_count).itemsize
+        lower = _by_node(rows.mapInArrow(growth.send_samples, PARCELS), volume).mapInArrow(growth.finish, TREES_SCHEMA)
+        return lower.union(rows.sparkSession.createDataFrame(pa.table(growth.pieces(growth.done)), TREES_SCHEMA))
+
+    def after(self, level: np.ndarray) -> "_Growth":
+        trees, nodes, weights = splits.children(level)
+        done = np.concatenate([self.done, level])
+        large = np.sort(_addresses(trees, nodes)[weights > self.settings.max_task_rows])
+        return replace(self, done=done[np.argsort(_addresses(done["tree"], done["node"]))], large=large)
+
+    def send_histograms(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tree, nodes, sizes, samples in self._open_nodes(batches):
+            places, weights, totals = splits.histograms(samples, sizes)
+            features, owners = np.divmod(places // BINS, len(nodes))
+            records = np.empty(len(places), BIN_TOTAL)
+            records["place"], records["weight"], records["total"] = features * BINS + places % BINS, weights, totals
+            yield _parcels(tree, nodes, np.bincount(owners), records.take(np.argsort(owners, kind="stable")))
+
+    def split(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tree, node, parcels in _received(batches, BIN_TOTAL):
+            weights, totals = np.zeros((2, self.binning.highs.size), np.int64)
+            for records in parcels:
+                weights[records["place"]] += records["weight"]
+                totals[records["place"]] += records["total"]
+            places = np.flatnonzero(weights)
+            best = self._best(Histograms(places, weights[places], totals[places]), np.array([tree]), np.array([node]))
+            yield pa.record_batch({"splits": [best.tobytes()]})
+
+    def send_samples(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_parcels(*found) for found in self._open_nodes(batches))
+
+    def finish(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received = _received(batches, sample_type(len(self.binning.highs)))
+        return self.subtrees((tree, node, _joined(parcels)) for tree, node, parcels in received)
+
+    def subtrees(self, roots: Iterable[Node]) -> Iterator[pa.RecordBatch]:
+        """Grow everything below the given nodes, level by level and many small nodes at a time."""
+        rows_at_once = max(1, splits.VALUES_AT_ONCE // len(self.binning.highs))
+        with_rows = ((tree, node, len(samples), samples) for tree, node, samples in roots if len(samples))
+        for some in arrays.gathered(with_rows, 16 * rows_at_once, size=itemgetter(2)):
+            *numbers, parts = zip(*some)
+            (trees, nodes, sizes), samples, levels = np.array(numbers), _joined(parts), []
+            while len(nodes):
+                offsets, found = arrays.offsets_of(sizes), []
+                for part in arrays.slices(sizes, rows_at_once):
+                    totals = splits.histograms(samples[offsets[part.start] : offsets[part.stop]], sizes[part])
+                    found.append(self._best(totals, trees[part], nodes[part]))
+                levels.append(level := _joined(found))
+                owners = np.repeat(np.arange(len(level)), sizes)
+                sides = 2 * owners + splits.goes_right(samples, level, owners)
+                _, sizes, samples = _grouped(samples, sides, level["feature"][owners] != LEAF)
+                trees, nodes, _ = splits.children(level)
+            yield self.pieces(_joined(levels))
+
+    def pieces(self, nodes: np.ndarray) -> pa.RecordBatch:
+        """Splits in the units of the features and the label, as one row of ``TREES`` per tree."""
+        nodes = nodes.take(np.argsort(_addresses(nodes["tree"], nodes["node"])))
+        is_split, thresholds = nodes["feature"] != LEAF, np.zeros(len(nodes))
+        cuts = (nodes[name][is_split] for name in ("feature", "left_bin", "right_bin"))
+        thresholds[is_split] = self.binning.thresholds(*cuts)
+        values = self.binning.origin + self.binning.step * (nodes["total"] / nodes["weight"])
+        columns = (nodes["node"], nodes["feature"], thresholds, values, nodes["gain"] * np.square(self.binning.step))
+        starts, sizes = arrays.runs(nodes["tree"])
+        lists = (pa.ListArray.from_arrays(arrays.offsets_of(sizes), column.copy()) for column in columns)
+        return pa.record_batch([nodes["tree"][starts], *lists], TREES)
+
+    def bootstrap(self, ids: np.ndarray, samples: np.ndarray, tree: int) -> np.ndarray:
+        if not self.settings.bootstrap:
+            return samples
+        draws = arrays.mix(ids.view(np.uint64) ^ splits.node_keys(np.array([tree]), 0, self.settings.seed)) >> 11
+        is_drawn = draws >= POISSON_LIMITS[0]
+        drawn = samples.compress(is_drawn)
+        drawn["weight"] = np.searchsorted(POISSON_LIMITS, draws[is_drawn], "right")
+        return drawn
+
+    def _open_nodes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, ...]]:
+        """Per block and tree: the next nodes that its sample reaches, their sizes and their rows.
+
+        These are the large nodes while there are any, and then all that have not been split.
+        """
+        binned = ((batch["id"].to_numpy(), self.binning.samples(batch)) for batch in batches)
+        for block in arrays.gathered(binned, BLOCK_ROWS, lambda part: len(part[0])):
+            ids, rows = (_joined(parts) for parts in zip(*block))
+            for tree in self.trees:
+                samples = self.bootstrap(ids, rows, tree)
+                nodes = _descend(samples, self.done[slice(*np.searchsorted(self.done["tree"], [tree, tree + 1]))])
+                is_next = np.isin(_addresses(np.array(tree), nodes), self.large) if len(self.large) else nodes > 0
+                if is_next.any():
+                    yield tree, *_grouped(samples, nodes, is_next)
+
+    def _best(self, totals: Histograms, trees: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        return splits.best_splits(totals, trees, nodes, self.settings.max_depth, self.settings.seed)
+
+
+def _addresses(trees: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
+    return trees.astype(np.int64) << 32 | nodes
+
+
+def _descend(samples: np.ndarray, done: np.ndarray) -> np.ndarray:
+    """The first node on each sample's way that is not among one tree's ``done``, or 0 if it ends in a leaf."""
+    nodes = np.ones(len(samples), np.int64)
+    for _ in range(int(done["node"].max(initial=0)).bit_length()):
+        owners = np.searchsorted(done["node"], nodes).clip(max=len(done) - 1)
+        below = (2 * nodes + splits.goes_right(samples, done, owners)) * (done["feature"][owners] != LEAF)
+        nodes = np.where(done["node"][owners] == nodes, below, nodes)
+    return nodes
+
+
+def _grouped(samples: np.ndarray, groups: np.ndarray, is_kept: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The groups of the kept samples in order, their sizes, and the samples group by group."""
+    placed = np.sort(groups[is_kept] << 32 | np.flatnonzero(is_kept))
+    starts, sizes = arrays.runs(placed >> 32)
+    return placed[starts] >> 32, sizes, samples.take(placed & 0xFFFFFFFF)
+
+
+def _joined(parts: Iterable[np.ndarray]) -> np.ndarray:
+    """Records are joined as bytes, which is many times faster than field by field."""
+    parts = list(parts)
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
+
+
+def _parcels(tree: int, nodes: np.ndarray, sizes: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    packed = arrays.binary_array(records.view(np.uint8), arrays.offsets_of(sizes) * records.itemsize)
+    trees = np.full(len(nodes), tree, np.int32)
+    return pa.record_batch({"tree": trees, "node": nodes.astype(np.int32), "records": packed})
+
+
+def _by_node(parcels: DataFrame, volume: int) -> DataFrame:
+    partitions = max(task_count(parcels.sparkSession), math.ceil(volume / PARTITION_BYTES))
+    return parcels.repartition(partitions, "tree", "node").sortWithinPartitions("tree", "node")
+
+
+def _received(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[tuple[int, int, Iterator[np.ndarray]]]:
+    parcels = (parcel for batch in batches for parcel in zip(*batch.to_pydict().values()))
+    for (tree, node), own in groupby(parcels, itemgetter(0, 1)):
+        yield tree, node, (np.frombuffer(records, dtype) for _, _, records in own)

@@ -16,23 +16,21 @@ from pyspark.sql import functions as F
 from patchgauge.ml.examples import hold_out, with_account_folds
 from patchgauge.ml.forest import FULL_FOREST, fit_forest, predict_held_out
 from patchgauge.ml.metrics import regression_metrics, rmse
-from patchgauge.ml.model import TreeModel
+from patchgauge.ml.mllib import STUDY_FOREST, StudyForest
+from patchgauge.ml.model import Predictor
 from patchgauge.ml.tree_growth import TreeSettings
 from patchgauge.session import run_together, small_frame
 from patchgauge.storage.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
-# Studies that do not produce the production model use this smaller forest, which predicts about as well.
-STUDY_FOREST = TreeSettings(trees=32, max_depth=10)
-
 TUNING_SCHEMA = (
     "trees int, max_depth int, train_rows bigint, validation_rows bigint, "
     "validation_rmse double, is_best boolean, test_rmse double"
 )
 
 
-def measure_rmse(model: TreeModel, examples: DataFrame) -> float | None:
+def measure_rmse(model: Predictor, examples: DataFrame) -> float | None:
     return model.predict(examples).agg(rmse(F.col("prediction"))).first()[0]
 
 
@@ -42,7 +40,7 @@ def cross_validate(examples: DataFrame, folds: int = 5, settings: TreeSettings =
 
     def predict_fold(fold: int) -> DataFrame:
         in_fold = F.col("fold") == fold
-        return fit_forest(dealt.where(~in_fold), settings).predict(dealt.where(in_fold))
+        return StudyForest(dealt.where(~in_fold), settings).predict(dealt.where(in_fold))
 
     predicted = run_together(examples.sparkSession, (partial(predict_fold, fold + 1) for fold in range(folds)))
     scored = checkpointed(reduce(DataFrame.unionByName, predicted))
@@ -89,7 +87,7 @@ def prediction_intervals(
     """
     split = hold_out(examples, seed=settings.seed)
     rest = hold_out(split.where("NOT is_test"), 0.25, settings.seed, "is_calibration")
-    model = fit_forest(rest.where("NOT is_calibration"), settings)
+    model = StudyForest(rest.where("NOT is_calibration"), settings)
     calibration = rest.where("is_calibration")
     level = min(1.0, coverage * (1 + 1 / calibration.count()))
     margin = model.predict(calibration).agg(F.percentile_approx(F.expr("abs(prediction - label)"), level)).first()[0]
@@ -103,4 +101,4 @@ def backtest_newest_snapshot(examples: DataFrame, settings: TreeSettings = STUDY
     split = examples.withColumn("is_test", F.col("snapshot_date") == F.lit(newest))
     if oldest == newest:
         return split.withColumn("prediction", F.lit(None).cast("double"))
-    return predict_held_out(fit_forest(split.where("NOT is_test"), settings), split)
+    return predict_held_out(StudyForest(split.where("NOT is_test"), settings), split)

@@ -108,6 +108,24 @@ def test_cross_validation_predicts_unseen_accounts(spark, medium_dir, label_spre
     assert np.sqrt(np.mean(np.diff(matrix(found, "label", "prediction")) ** 2)) < 0.65 * label_spread
 
 
+@pytest.mark.parametrize(
+    "study, held_out",
+    [
+        (validation.cross_validate, "fold = 2"),
+        (validation.prediction_intervals, "is_test"),
+        (validation.backtest_newest_snapshot, "is_test"),
+    ],
+)
+def test_changing_held_out_labels_changes_no_held_out_prediction(spark, small_dir, study, held_out):
+    one_of_three_days = F.date_add(F.lit(week(0)), F.col("record_no") % 3)
+    examples = examples_of(spark, small_dir).withColumn("snapshot_date", one_of_three_days)
+    before = rows(study(examples).where(held_out).drop("label"))
+    is_held_out = F.col("example_id").isin([row["example_id"] for row in before])
+    altered = examples.withColumn("label", F.when(is_held_out, 1000 - F.col("label")).otherwise(F.col("label")))
+    assert len(before) > 10
+    assert_same_rows(study(altered).where(held_out).drop("label"), before)
+
+
 def test_tuning_saves_and_tests_only_the_best_size(spark, medium_dir, label_spread, out):
     found = rows(validation.tune_forest(examples_of(spark, medium_dir), out))
     best = min(found, key=lambda row: (row["validation_rmse"], row["trees"], row["max_depth"]))

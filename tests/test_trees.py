@@ -4,17 +4,21 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import functions as F
 
 from patchgauge.ml import model as model_module
 from patchgauge.ml import tree_growth
-from patchgauge.ml.forest import fit_forest, tree_report
+from patchgauge.ml.examples import hold_out, hold_out_within
+from patchgauge.ml.forest import fit_forest, fit_many_forests, hold_out_metrics, tree_report
 from patchgauge.ml.model import TreeModel
 from patchgauge.ml.tree_growth import TreeSettings
 from patchgauge.ml.validation import measure_rmse
+from patchgauge.schema import FEATURES
 from patchgauge.session import small_frame
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, plan_of, rows
 
 NAMES = ["a", "b", "flat"]
 SMALL = TreeSettings(trees=6, max_depth=6)
@@ -73,11 +77,34 @@ def test_one_tree_equals_brute_force_wherever_its_nodes_are_split(spark, max_tas
     )
 
 
-def test_levels_too_large_to_broadcast_give_the_same_forest(examples, monkeypatch):
+def test_bootstrapped_trees_are_identical_wherever_their_nodes_are_split(spark):
+    features, labels = random_rows(600)
+    features[:, 0] += np.random.default_rng(1).random(600)
+    train, found = frame(spark, features, labels), []
+    for max_task_rows in (1, 200, 600):
+        model = fit_forest(train, TreeSettings(trees=3, max_depth=9, max_task_rows=max_task_rows), features=NAMES)
+        found.append(sorted(model.nodes.collect()))
+    assert len(found[0]) > 900
+    assert found[0] == found[1] == found[2]
+
+
+def test_levels_too_large_to_broadcast_and_small_blocks_give_the_same_forest(examples, monkeypatch):
     settings = TreeSettings(trees=2, max_depth=4, max_task_rows=70)
-    broadcast = fit_forest(examples, settings, features=NAMES)
+    at_once = fit_forest(examples, settings, features=NAMES)
     monkeypatch.setattr(tree_growth, "MAX_BROADCAST_SPLITS", 2)
-    assert_same_rows(fit_forest(examples, settings, features=NAMES).nodes, broadcast.nodes)
+    monkeypatch.setattr(tree_growth, "BLOCK_ROWS", 50)
+    assert sorted(fit_forest(examples, settings, features=NAMES).nodes.collect()) == sorted(at_once.nodes.collect())
+
+
+def test_each_of_many_forests_is_the_one_that_its_examples_give_alone(spark, examples, out):
+    model_dir = F.concat(F.lit(f"file://{out}/"), F.expr("if(example_id < '00003', 'tiny', 'other')"))
+    named = examples.withColumns({name: F.col(NAMES[place % 3]) for place, name in enumerate(FEATURES)})
+    split = hold_out_within(named.withColumn("model_dir", model_dir), "model_dir")
+    for metrics in rows(fit_many_forests(split, 0, settings := TreeSettings(trees=20, max_depth=4))):
+        own = hold_out(split.where(F.col("model_dir") == metrics["model_dir"]))
+        alone = fit_forest(own.where("NOT is_test"), settings)
+        assert_same_rows(TreeModel.load(spark, metrics.pop("model_dir")).nodes, alone.nodes)
+        assert_same_rows([metrics], hold_out_metrics(alone, alone.predict(own.where("is_test"))))
 
 
 def test_a_forest_split_by_aggregation_predicts_unseen_rows_as_well(spark, examples, forest):
@@ -111,10 +138,19 @@ def test_a_smaller_forest_is_the_one_that_smaller_settings_give(examples, forest
     assert_same_rows(cut.nodes, fitted.nodes)
 
 
-def test_a_model_too_large_to_broadcast_is_applied_in_passes(examples, forest, monkeypatch):
-    at_once = predictions(forest, examples)
-    monkeypatch.setattr(model_module, "MAX_BROADCAST_NODES", forest.nodes.count() // 2)
-    assert predictions(forest, examples) == pytest.approx(at_once)
+def test_rows_are_scored_in_one_pass_however_often_a_task_reads_the_model(spark, examples, forest, monkeypatch):
+    at_once, session = predictions(forest, examples), spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    monkeypatch.setattr(model_module, "ROWS_PER_READING", 30)
+    monkeypatch.setattr(model_module, "ROWS_AT_ONCE", 7)
+    assert predictions(forest, frame(session, *random_rows(300))) == at_once
+    plan = plan_of(forest.predict(examples))
+    assert (plan.count("Scan"), plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 1, 0)
+
+
+def test_a_model_that_tasks_cannot_see_is_an_error(spark, examples, forest, out):
+    with pytest.raises(PythonException, match="only 0 of 6 trees"):
+        TreeModel(spark, out, forest.info).predict(examples).collect()
 
 
 def test_the_newest_saved_model_loads_and_predicts_the_same(spark, examples, forest, out):
