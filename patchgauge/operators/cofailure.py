@@ -40,29 +40,34 @@ def failing_together(
     in_long_scans = members.where(F.col("patches") > tile_size)
     set_aside = first_places(in_long_scans, ["kb_id"], [F.desc("patches"), *map(F.col, SCAN)], min_scans - 1)
     candidates = checkpointed(_candidates(members.join(set_aside, [*SCAN, "kb_id"], "left_anti"), tile_size))
-    return (
-        candidates.unionByName(_shared_among(set_aside, candidates, members))
-        .groupBy("kb_a", "kb_b")
-        .agg(F.sum("scans").alias("scans_both"))
-        .where(F.col("scans_both") >= min_scans)
-        .join(frequent.toDF("kb_a", "scans_a"), "kb_a")
-        .join(frequent.toDF("kb_b", "scans_b"), "kb_b")
-        .select("kb_a", "kb_b", "scans_both", "scans_a", "scans_b")
-        .withColumn("jaccard", F.expr("scans_both / (scans_a + scans_b - scans_both)"))
-    )
+    shared = candidates.unionByName(_shared_among(set_aside, candidates, members)).groupBy("kb_a", "kb_b")
+    pairs = shared.agg(F.sum("scans").alias("scans_both")).where(F.col("scans_both") >= min_scans)
+    for side in "ab":
+        pairs = join_lookup(pairs, frequent.toDF(f"kb_{side}", f"scans_{side}"), f"kb_{side}")
+    jaccard = "scans_both / (scans_a + scans_b - scans_both) AS jaccard"
+    return pairs.selectExpr("kb_a", "kb_b", "scans_both", "scans_a", "scans_b", jaccard)
 
 
 def _candidates(members: DataFrame, tile_size: int) -> DataFrame:
-    """The pairs that share a scan in ``members``, with the number of such scans."""
-    tile = F.pmod(F.xxhash64("kb_id"), F.ceil(F.col("patches") / tile_size))
-    tiles = members.groupBy(*SCAN, tile).agg(F.sort_array(F.collect_list("kb_id")).alias("ids")).select(*SCAN, "ids")
-    combinations = tiles.toDF(*SCAN, "ids_a").join(tiles.toDF(*SCAN, "ids_b"), SCAN).groupBy("ids_a", "ids_b").count()
+    """The pairs that share a scan in ``members``, with the number of such scans.
+
+    Each pair of a scan's tiles is a join key of its own, so that no task gets a whole scan, and is formed once.
+    """
+    tasks, key = task_count(members.sparkSession), [*SCAN, "tile_a", "tile_b"]
+    tiled = members.withColumn("tiles", F.ceil(F.col("patches") / tile_size))
+    tiled = tiled.withColumn("tile", F.pmod(F.xxhash64("kb_id"), "tiles")).repartition(tasks, *SCAN, "tile")
+    tiles = tiled.groupBy(*SCAN, "tile", "tiles").agg(F.sort_array(F.collect_list("kb_id")).alias("ids"))
+    first = tiles.selectExpr(*SCAN, "tile AS tile_a", "explode(sequence(tile, tiles - 1)) AS tile_b", "ids AS ids_a")
+    second = tiles.selectExpr(*SCAN, "explode(sequence(0, tile)) AS tile_a", "tile AS tile_b", "ids AS ids_b")
     return (
-        combinations.repartition(task_count(members.sparkSession), "ids_b", "ids_a")
-        .select(F.explode("ids_a").alias("kb_a"), "ids_b", "count")
-        .select("kb_a", F.explode("ids_b").alias("kb_b"), "count")
-        .where("kb_a < kb_b")
-        .groupBy("kb_a", "kb_b")
+        first.join(second, key)
+        .groupBy("ids_a", "ids_b")
+        .count()
+        .repartition(tasks, "ids_b", "ids_a")
+        .selectExpr("explode(ids_a) AS a", "ids_b", "ids_a = ids_b AS is_one_tile", "count")
+        .selectExpr("a", "explode(ids_b) AS b", "is_one_tile", "count")
+        .where("a < b OR NOT is_one_tile")
+        .groupBy(F.least("a", "b").alias("kb_a"), F.greatest("a", "b").alias("kb_b"))
         .agg(F.sum("count").alias("scans"))
     )
 

@@ -22,21 +22,19 @@ def fleet_rollup(inventory: DataFrame, patch_groups: Sequence[str] = SATURDAY_GR
         {
             "cloud_region": F.coalesce("cloud_region", F.lit("")),
             "platform": platform,
-            "is_offline": servers.is_offline(),
+            "offline_rows": servers.is_offline().cast("long"),
         }
     )
     finest = ["snapshot_date", "cloud_region", "platform"]
-    totals = (
-        open_patch_counts(described, *finest, "account_id", "resource_id", "is_offline")
-        .groupingSets([finest[:1], finest[:2], finest], *finest)
-        .agg(
-            F.count_distinct("account_id").alias("accounts"),
-            F.count_distinct("resource_id").alias("servers"),
-            F.count_if("is_offline").alias("offline_rows"),
-            F.sum("failed_patches").alias("failed_patches"),
-            F.sum("missing_patches").alias("missing_patches"),
-        )
-    )
+    amounts = ("offline_rows", "failed_patches", "missing_patches")
+    # Two distinct counts would triple the rows of each grain. As one list of ids, accounts and servers need only one.
+    listed = ", ".join(amounts)
+    both = f"stack(2, true, resource_id, {listed}, false, account_id, 0L, 0L, 0L) AS (is_server, id, {listed})"
+    ids = open_patch_counts(described, *finest, "account_id", "resource_id", "offline_rows").selectExpr(*finest, both)
+    grains = [[*finest[:depth], "is_server", "id"] for depth in (1, 2, 3)]
+    sums = [F.sum(name).alias(name) for name in amounts]
+    counts = ("count_if(id IS NOT NULL AND NOT is_server) accounts", "count_if(id IS NOT NULL AND is_server) servers")
+    totals = ids.groupingSets(grains, *grains[-1]).agg(*sums).groupBy(*finest).agg(*map(F.expr, counts), *sums)
     return totals.selectExpr(
         "snapshot_date",
         "CASE WHEN cloud_region IS NULL THEN 'fleet' WHEN platform IS NULL THEN 'region' ELSE 'platform' END AS grain",

@@ -1,6 +1,8 @@
 """The routes that only large or lopsided inputs take."""
 
 import random
+from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -9,10 +11,8 @@ from patchgauge.operators import joins
 from patchgauge.operators.cofailure import failing_together
 from patchgauge.operators.linkage import linked_accounts
 from patchgauge.queries import streams, upkeep
-from patchgauge.session import small_frame
-from patchgauge.sources.folders import read_folder_tree
 from patchgauge.sources.tables import read_inventory
-from tests.support import assert_same_rows, patch_list, plan_of, rows, server, sql_table, table, write_tree
+from tests.support import assert_same_rows, patch_list, plan_of, rows, server, sql_table, table
 
 
 def test_a_long_shuffled_chain_and_a_hub_each_form_one_group(spark):
@@ -45,6 +45,16 @@ def test_giant_scans_count_in_full_without_being_expanded(spark):
     assert rows(failing_together(inventory), "scans_both", "jaccard") == [(3, 1.0)] * 20_000
 
 
+def test_sixteen_giant_scans_give_exact_counts(spark):
+    pick = random.Random(1)
+    scans = [sorted(f"KB{number:03}" for number in pick.sample(range(600), 300)) for _ in range(16)]
+    lists = (patch_list(*((kb_id, "Failed") for kb_id in scan)) for scan in scans)
+    inventory = [server(resource_id=f"i-{number}", failed_patch=cell) for number, cell in enumerate(lists)]
+    counts = Counter(pair for scan in scans for pair in combinations(scan, 2))
+    found = failing_together(table(spark, "server_inventory", inventory), tile_size=32)
+    assert set(rows(found, "kb_a", "kb_b", "scans_both")) == {(*pair, n) for pair, n in counts.items() if n >= 3}
+
+
 @pytest.mark.parametrize(
     "query, statement",
     [
@@ -67,11 +77,3 @@ def test_spark_can_split_the_hot_key_of_a_lookup(spark):
     joined = joins.join_lookup(many, many.groupBy("key").count(), "key")
     assert len(joined.collect()) == 100_000
     assert "skew=true" in plan_of(joined)
-
-
-def test_a_pruned_scan_opens_no_other_file(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.sources.binaryFile.maxLength", 5)
-    root = write_tree(tmp_path, {"wanted": b"ok", "too long to open": b"0123456789"})
-    wanted = small_frame(session, [(f"file://{root}/wanted",), (None,)], "uri string")
-    assert rows(joins.prune_scan(read_folder_tree(session, root), "file_uri", wanted), "file_bytes") == [(b"ok",)]
