@@ -36,6 +36,12 @@ def with_labels(features: DataFrame, labels: DataFrame, days_ahead: int = 0) ->
     return features.join(shifted, list(ACCOUNT_KEY))
 
 
+def with_previous_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``previous_label``: that of the same account exactly a week before the row's snapshot, or null."""
+    shifted = labels.select(F.date_add("snapshot_date", 7), "account_id", LABEL).toDF(*ACCOUNT_KEY, "previous_label")
+    return rows.join(shifted, list(ACCOUNT_KEY), "left")
+
+
 def with_labels_as_of(rows: DataFrame, labels: DataFrame, day: Column) -> DataFrame:
     """The rows whose account has a label on or before ``day``, with the latest such label.
 

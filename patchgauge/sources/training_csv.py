@@ -4,16 +4,19 @@ Spark's CSV reader applies one column order to all files and neither numbers nor
 every file has its own header, so the text is split with regular expressions, still inside the JVM.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchgauge.functions.text import decimal_number, is_blank
-from patchgauge.schema import FEATURE_HEADERS, FEATURES, LABEL, LABEL_HEADER, SHEET_HEADERS
+from patchgauge.schema import FEATURE_HEADERS, FEATURE_MAP, FEATURES, LABEL, LABEL_HEADER, SHEET_HEADERS
 from patchgauge.session import task_count
 
 _TEXT_COLUMNS = ("account_id", "account_name")
-_NUMBER_COLUMNS = (*FEATURES, LABEL)
-_HEADERS = (*(SHEET_HEADERS[name] for name in _TEXT_COLUMNS), *FEATURE_HEADERS, LABEL_HEADER)
+_TEXT_HEADERS = tuple(SHEET_HEADERS[name] for name in _TEXT_COLUMNS)
+# A model numbers its features in 16 bits.
+MAX_FEATURES = 32_767
 
 # A quote is special only at the start of a field; it then protects commas, line breaks and doubled quotes.
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
@@ -30,7 +33,36 @@ def scan_records(files: DataFrame) -> DataFrame:
     The status is the first that applies of ``no_label_column``, ``field_count``, ``bad_number``, ``no_label``
     and ``ok``. Only the last two have cells. ``columns`` is the width of the file's header.
     """
-    records = _records(files).withColumn("fields", _fields(F.col("record")))
+    values = {name: f"nullif(cells[{i}], '')" for i, name in enumerate(_TEXT_COLUMNS)}
+    values |= {name: f"numbers[{i}]" for i, name in enumerate((*FEATURES, LABEL))}
+    return _typed(_judged(files, FEATURE_HEADERS), values)
+
+
+def scan_named_features(files: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Like ``scan_records``, with the label and a map ``FEATURE_MAP`` of the cells under the given headers."""
+    judged = _judged(files, features).withColumn("names", F.lit(list(features)))
+    by_name = "map_from_arrays(names, slice(numbers, 1, size(names)))"
+    return _typed(judged, {FEATURE_MAP: by_name, LABEL: "element_at(numbers, -1)"})
+
+
+def feature_headers(files: DataFrame) -> list[str]:
+    """Every header of the files that have a label, but for that and the account's id and name; leftmost first."""
+    labelled = files.select(_header().alias("header")).where(F.array_contains("header", LABEL_HEADER))
+    names = labelled.select(F.posexplode("header").alias("place", "name")).groupBy("name").agg(F.min("place"))
+    found = names.where(~F.col("name").isin(*_TEXT_HEADERS, LABEL_HEADER)).take(MAX_FEATURES + 1)
+    if not 0 < len(found) <= MAX_FEATURES:
+        raise ValueError(f"the training files must have from 1 to {MAX_FEATURES} feature columns")
+    return [name for _, name in sorted((place, name) for name, place in found)]
+
+
+def _typed(judged: DataFrame, values: dict[str, str]) -> DataFrame:
+    typed = (f"if(status IN ('ok', 'no_label'), {value}, NULL) AS {name}" for name, value in values.items())
+    return judged.selectExpr("file_id", "record_no", "status", *typed, "columns")
+
+
+def _judged(files: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each record's status, its ``cells`` (id, name, features, label) and the ``numbers`` among those."""
+    records = _records(files, [*_TEXT_HEADERS, *features, LABEL_HEADER]).withColumn("fields", _fields(F.col("record")))
     cells = records.selectExpr(
         "file_id",
         "record_no",
@@ -39,10 +71,10 @@ def scan_records(files: DataFrame) -> DataFrame:
         "size(fields) AS field_count",
         "transform(places, place -> get(fields, place - 1)) AS cells",
     )
-    numbers = F.transform(F.slice("cells", len(_TEXT_COLUMNS) + 1, len(_NUMBER_COLUMNS)), _number_or_nan)
+    numbers = F.transform(F.slice("cells", len(_TEXT_COLUMNS) + 1, len(features) + 1), _number_or_nan)
     # The generator makes one row per record. It stops a filter on the status from being pushed down as a
     # second copy of all the parsing above.
-    judged = cells.withColumn("numbers", numbers).selectExpr(
+    return cells.withColumn("numbers", numbers).selectExpr(
         "*",
         """explode(array(CASE
             WHEN NOT has_label_column THEN 'no_label_column'
@@ -51,10 +83,6 @@ def scan_records(files: DataFrame) -> DataFrame:
             WHEN element_at(numbers, -1) IS NULL THEN 'no_label'
             ELSE 'ok' END)) AS status""",
     )
-    values = {name: f"nullif(cells[{i}], '')" for i, name in enumerate(_TEXT_COLUMNS)}
-    values |= {name: f"numbers[{i}]" for i, name in enumerate(_NUMBER_COLUMNS)}
-    typed = (f"if(status IN ('ok', 'no_label'), {value}, NULL) AS {name}" for name, value in values.items())
-    return judged.selectExpr("file_id", "record_no", "status", *typed, "columns")
 
 
 def require_label_column(files: DataFrame) -> None:
@@ -67,16 +95,16 @@ def _header() -> Column:
     return _fields(F.regexp_extract("csv_text", _FIRST_RECORD, 1))
 
 
-def _records(files: DataFrame) -> DataFrame:
-    """The text of each record, with the places (from 1; 0 if absent) of the known headers in its file.
+def _records(files: DataFrame, headers: list[str]) -> DataFrame:
+    """The text of each record, with the places (from 1; 0 if absent) of the given headers in its file.
 
     Only finding the record ends is sequential within a file. The records are then spread over all tasks.
     """
     lines = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_EACH_RECORD)), "")
-    headed = files.withColumns({"header": _header(), "lines": lines}).selectExpr(
+    headed = files.withColumns({"header": _header(), "lines": lines, "wanted": F.lit(headers)}).selectExpr(
         "file_id",
         "size(header) AS columns",
-        f"transform(array{_HEADERS}, name -> int(array_position(header, name))) AS places",
+        "transform(wanted, name -> int(array_position(header, name))) AS places",
         "lines",
     )
     records = headed.selectExpr("file_id", "columns", "places", "posexplode_outer(lines) AS (record_no, record)")

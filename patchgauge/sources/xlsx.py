@@ -6,7 +6,8 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from contextlib import contextmanager
+from functools import lru_cache, reduce
 from typing import IO, NamedTuple
 from xml.etree.ElementTree import Element, ParseError, iterparse
 from xml.sax.saxutils import escape, quoteattr
@@ -19,6 +20,8 @@ _RELATIONSHIPS = "http://schemas.openxmlformats.org/officeDocument/2006/relation
 _SPREADSHEET = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _CONTENT_TYPE = "application/vnd.openxmlformats"
 
+# Characters that XML cannot hold, and an underscore that would be read as the start of an escape.
+_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ParseError, LookupError, ValueError, EOFError, OSError, RuntimeError)
 
 
@@ -33,20 +36,41 @@ class Sheet(NamedTuple):
     rows: dict[int, dict[int, str]]
 
 
-def read_first_sheet(content: bytes) -> Sheet:
-    """The first sheet in workbook order. Numbers keep their stored digits and booleans read True or False."""
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            book = _linked_parts(archive, "")["officeDocument"]
-            parts = _linked_parts(archive, book)
-            sheets = [{_local(k): v for k, v in sheet.items()} for sheet in _elements(archive, book, "sheet")]
+def stream_first_sheet(content: bytes) -> tuple[str, Iterator[tuple[int, dict[int, str]]]]:
+    """The name of the first sheet in workbook order, and its numbered rows one by one.
+
+    Numbers keep their stored digits and booleans read True or False. Damage may show only as late as the last row.
+    """
+
+    def rows() -> Iterator[tuple[int, dict[int, str]]]:
+        with _damage_reported(), archive:
             strings = _elements(archive, parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
             shared = [_joined_text(item) for item in strings]
-            return Sheet(sheets[0]["name"], dict(_rows(_elements(archive, parts[sheets[0]["id"]], "row"), shared)))
+            yield from _rows(_elements(archive, parts[sheets[0]["id"]], "row"), shared)
+
+    with _damage_reported():
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        book = _linked_parts(archive, "")["officeDocument"]
+        parts = _linked_parts(archive, book)
+        sheets = [{_local(k): v for k, v in sheet.items()} for sheet in _elements(archive, book, "sheet")]
+        return sheets[0]["name"], rows()
+
+
+def read_first_sheet(content: bytes) -> Sheet:
+    """The whole first sheet, for one that is known to be small."""
+    name, rows = stream_first_sheet(content)
+    return Sheet(name, dict(rows))
+
+
+@contextmanager
+def _damage_reported() -> Iterator[None]:
+    try:
+        yield
     except _DAMAGE as error:
         raise UnreadableWorkbook(f"{type(error).__name__}: {error}") from error
 
 
+@lru_cache(256)
 def _local(tag: str) -> str:
     return tag.rpartition("}")[2]
 
@@ -72,10 +96,26 @@ def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 def _joined_text(item: Element) -> str:
     """The text of a plain or rich string, without its phonetic guides."""
-    pieces = ((_local(child.tag), child) for child in item)
-    return "".join(
-        _joined_text(child) if tag == "r" else child.text or "" for tag, child in pieces if tag in ("r", "t")
-    )
+    text = ""
+    for child in item:
+        if (tag := _local(child.tag)) == "r":
+            text += _joined_text(child)
+        elif tag == "t" and child.text:
+            text += _unescaped(child.text)
+    return text
+
+
+def _unescaped(text: str) -> str:
+    """Resolve ``_xHHHH_``, which stands for a UTF-16 unit that XML cannot hold."""
+    if "_x" not in text:
+        return text
+    units = re.sub(r"_x([0-9A-Fa-f]{4})_", lambda escaped: chr(int(escaped[1], 16)), text)
+    return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
+@lru_cache(1024)
+def _column_number(letters: str) -> int:
+    return reduce(lambda number, letter: number * 26 + ord(letter) - ord("A") + 1, letters, 0)
 
 
 def _rows(elements: Iterable[Element], shared: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
@@ -86,8 +126,7 @@ def _rows(elements: Iterable[Element], shared: list[str]) -> Iterator[tuple[int,
             raise ValueError(f"no sheet has a row {number}")
         cells, column = {}, 0
         for cell in row:
-            letters = cell.get("r", "").rstrip("0123456789")
-            column = reduce(lambda n, letter: n * 26 + ord(letter) - ord("A") + 1, letters, 0) or column + 1
+            column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
             if text := _cell_text(cell, shared):
                 cells[column] = text
         yield number, cells
@@ -102,7 +141,7 @@ def _cell_text(cell: Element, shared: list[str]) -> str | None:
         if tag == "v" and child.text and kind != "e":
             if kind == "s":
                 return shared[int(child.text)]
-            return str(child.text in ("1", "true")) if kind == "b" else child.text
+            return str(child.text in ("1", "true")) if kind == "b" else _unescaped(child.text)
     return None
 
 
@@ -129,7 +168,7 @@ def _letters(column: int) -> str:
 def _cell_xml(address: str, value: str | float) -> str:
     if not isinstance(value, str):
         return f'<c r="{address}"><v>{value!r}</v></c>'
-    text = re.sub(r"[\x00-\x08\x0b\x0c\x0e-\x1f]", lambda c: f"_x{ord(c[0]):04X}_", escape(value, {"\r": "&#13;"}))
+    text = _NEEDS_ESCAPE.sub(lambda character: f"_x{ord(character[0]):04X}_", escape(value, {"\r": "&#13;"}))
     return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
