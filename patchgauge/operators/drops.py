@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from patchgauge.functions.uris import folder_of, is_workbook
 from patchgauge.operators.features import DEFAULT_RULES, FeatureRules, features_by
 from patchgauge.operators.inventory import in_patch_groups, stringify
+from patchgauge.operators.joins import rows_with_keys
 from patchgauge.sources.workbooks import decode_workbooks, sheet_rows
 
 DROP_KEY = ("folder", "account_id")
@@ -40,7 +41,7 @@ def choose_workbooks(files: DataFrame) -> DataFrame:
 
 def decode_chosen(files: DataFrame, drops: DataFrame) -> DataFrame:
     """Decode the chosen workbook of each of ``drops``, and no other file."""
-    return decode_workbooks(files.join(drops.select(F.col("chosen_uri").alias("file_uri")), "file_uri", "left_semi"))
+    return decode_workbooks(rows_with_keys(files, drops.selectExpr("chosen_uri AS file_uri"), ["file_uri"]))
 
 
 def kept_servers(decoded: DataFrame, options: DropOptions = DEFAULT_OPTIONS) -> DataFrame:

@@ -5,11 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchgauge.functions.text import sql_string
-
-# Keys of a few dozen bytes each: some 50 MB as a broadcast, and under 1 MB as literals in a plan.
+# Keys of a few dozen bytes each: some 50 MB as a broadcast.
 MAX_BROADCAST_KEYS = 500_000
-MAX_LITERAL_KEYS = 5_000
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
@@ -36,11 +33,3 @@ def _key_list(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     keys = rows.select(*key).distinct()
     is_short = rows.count() <= MAX_BROADCAST_KEYS or keys.count() <= MAX_BROADCAST_KEYS
     return F.broadcast(keys) if is_short else keys.hint("rebalance")
-
-
-def prune_scan(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """Like ``rows_with_keys``, for a few texts: as literals they reach the scan, which then opens no other files."""
-    values = [value for (value,) in wanted.dropna().take(MAX_LITERAL_KEYS + 1)]
-    if len(values) > MAX_LITERAL_KEYS:
-        return rows
-    return rows.where(f"{column} IN ({', '.join(map(sql_string, values))})" if values else "false")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patchgauge.operators.drops import DEFAULT_OPTIONS, DropOptions, choose_workbooks
 from patchgauge.plans.feature_job import REPORT_SCHEMA, DropOutputs
-from patchgauge.storage.batches import UpsertTable
+from patchgauge.storage.keyed import UpsertTable
 from patchgauge.storage.scratch import checkpointed
 
 
@@ -22,6 +22,6 @@ def run_backfill(files: DataFrame, output_dir: str, options: DropOptions = DEFAU
     is_done = F.expr("folder = done_folder AND chosen_uri <=> done_uri")
     due = checkpointed(choose_workbooks(files).join(done, is_done, "left_anti"))
     if runs_so_far == 0 or not due.isEmpty():
-        report = DropOutputs(spark, output_dir).update(files, due, options)
+        report = DropOutputs(spark, output_dir).update(files, due, options).report
         ledger.upsert(report.withColumn("last_run", F.lit(runs_so_far + 1)), runs_so_far)
     return ledger.read()

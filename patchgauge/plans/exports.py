@@ -1,15 +1,10 @@
 """Features in the formats that leave the platform: CSV files for training and a workbook for each team."""
 
-import os
-import posixpath
-import re
-import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import chain
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -19,11 +14,16 @@ from patchgauge.operators.labels import winning_labels, with_labels
 from patchgauge.plans.feature_job import process_drops
 from patchgauge.schema import ACCOUNT_KEY, FEATURE_HEADERS, FEATURE_TYPES, FEATURES, LABEL, LABEL_HEADER, SHEET_HEADERS
 from patchgauge.session import task_count
-from patchgauge.sources.xlsx import Sheet, read_first_sheet, write_sheet
+from patchgauge.sources.xlsx import stream_first_sheet, write_sheet
+from patchgauge.storage.files import read_file, written_file
 from patchgauge.storage.partitioned import publish
+from patchgauge.storage.paths import path_exists, qualified
+from patchgauge.storage.scratch import scratch_scope
 
 WORKBOOK_NAME = "features_data.xlsx"
 SHEET_NAME = "Feature_Data"
+WITHDRAWN_SHEET_NAME = "Withdrawn"
+WITHDRAWN_NOTICE = "This drop no longer has a usable inventory, so its features have been withdrawn."
 
 _HEADERS = {"account_id": SHEET_HEADERS["account_id"], **dict(zip(FEATURES, FEATURE_HEADERS, strict=True))}
 _CSV_HEADERS = {**_HEADERS, LABEL: LABEL_HEADER}
@@ -51,13 +51,19 @@ _DELIVERY = pa.schema(
 
 def export_training_csv(features: DataFrame, reports: DataFrame, output_dir: str) -> DataFrame:
     """Write the labelled account features to ``training_csv``, one folder per snapshot, and read them back."""
-    labelled = with_labels(features, winning_labels(reports))
-    headed = labelled.selectExpr("snapshot_date", *(f"{name} AS {header}" for name, header in _CSV_HEADERS.items()))
-    writer = headed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("snapshot_date")
-    writer.options(**_CSV_OPTIONS).csv(f"{output_dir}/training_csv")
+    write_training_csv(with_labels(features, winning_labels(reports)), output_dir)
     return read_training_csv(features.sparkSession, output_dir)
 
 
+def write_training_csv(labelled: DataFrame, output_dir: str, further_headers: Mapping[str, str] | None = None) -> str:
+    """Write labelled features, and further columns under the given headers, to ``training_csv``; return that folder."""
+    headers, folder = {**_CSV_HEADERS, **(further_headers or {})}, f"{output_dir}/training_csv"
+    headed = labelled.select("snapshot_date", *(F.col(name).alias(header) for name, header in headers.items()))
+    writer = headed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("snapshot_date")
+    writer.options(**_CSV_OPTIONS).csv(folder)
+    return folder
+
+
 def read_training_csv(spark: SparkSession, output_dir: str) -> DataFrame:
     """The rows that ``export_training_csv`` wrote. Other headers or a damaged record are an error."""
     fields = ", ".join(f"{_CSV_HEADERS[name]} {kind}" for name, kind in _CSV_TYPES.items())
@@ -71,54 +77,55 @@ def export_feature_workbooks(files: DataFrame, output_dir: str, options: DropOpt
     """Write each usable drop's features as a workbook in its own folder under ``feature_workbooks``.
 
     Tasks write the workbooks and read them back; ``workbook_deliveries`` lists what they found. A drop has no
-    more accounts than its one input sheet had rows, which bounds what a task holds.
+    more accounts than its one input sheet had rows, which bounds what a task holds. If an earlier run delivered to a
+    drop that is no longer usable, a notice takes the place of those features.
     """
-    root = f"{output_dir if re.match(r'[a-z0-9]+:/', output_dir) else os.path.abspath(output_dir)}/feature_workbooks/"
-    with process_drops(files, choose_workbooks(files), options) as result:
-        # A row without an account makes sure that a drop without accounts gets its workbook too.
+    spark, earlier = files.sparkSession, f"{output_dir}/workbook_deliveries"
+    root = qualified(spark, f"{output_dir}/feature_workbooks")
+    workbook_uri = F.concat_ws("/", F.lit(root), output_name(F.col("folder")), F.lit(WORKBOOK_NAME))
+    with scratch_scope(spark):
+        result = process_drops(files, choose_workbooks(files), options)
         usable = result.report.where("status = 'ok'").select("folder")
+        if path_exists(spark, earlier):
+            outdated = spark.read.schema("folder string").parquet(earlier).join(usable, "folder", "left_anti")
+            outdated.select(workbook_uri).foreach(_withdraw)
+        # A row without an account makes sure that a drop without accounts gets its workbook too.
         deliveries = (
             result.features.unionByName(usable, allowMissingColumns=True)
-            .repartition(task_count(files.sparkSession), "folder")
-            .withColumn("workbook_uri", F.concat(F.lit(root), output_name(F.col("folder")), F.lit(f"/{WORKBOOK_NAME}")))
+            .repartition(task_count(spark), "folder")
+            .withColumn("workbook_uri", workbook_uri)
             .groupBy("folder", "workbook_uri")
             .applyInArrow(_deliver, from_arrow_schema(_DELIVERY))
         )
         return publish(deliveries, output_dir, "workbook_deliveries")
 
 
+def _write_workbook(location: str, sheet_name: str, rows: Iterable[Sequence]) -> None:
+    with written_file(location) as target:
+        write_sheet(target, sheet_name, rows)
+
+
+def _withdraw(workbook: Row) -> None:
+    _write_workbook(workbook[0], WITHDRAWN_SHEET_NAME, [[WITHDRAWN_NOTICE]])
+
+
 def _deliver(key: tuple, table: pa.Table) -> pa.Table:
     folder, workbook_uri = (part.as_py() for part in key)
     accounts = table.filter(table["account_id"].is_valid()).sort_by("account_id").select(list(_HEADERS))
     rows = (list(row.values()) for batch in accounts.to_batches(10_000) for row in batch.to_pylist())
-
-    files, path = _open_location(workbook_uri)
-    files.create_dir(posixpath.dirname(path))
-    # Moved into place when complete, so neither a lost nor a repeated task leaves half a workbook.
-    draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
-    with files.open_output_stream(draft) as target:
-        write_sheet(target, SHEET_NAME, chain([list(_HEADERS.values())], rows))
-    files.move(draft, path)
-
-    with files.open_input_stream(path) as source:
-        found = _describe(read_first_sheet(source.readall()))
+    _write_workbook(workbook_uri, SHEET_NAME, chain([list(_HEADERS.values())], rows))
+    found = _describe(read_file(workbook_uri))
     return pa.Table.from_pylist([{"folder": folder, "workbook_uri": workbook_uri, **found}], _DELIVERY)
 
 
-def _open_location(location: str) -> tuple[FileSystem, str]:
-    """Spark spells URIs without percent-encoding and calls S3 ``s3a``; PyArrow does neither."""
-    return FileSystem.from_uri(location if os.path.isabs(location) else quote(re.sub("^s3a:", "s3:", location), ":/@"))
-
-
-def _describe(sheet: Sheet) -> dict:
-    header, *accounts = sheet.rows.values()
-    place = {name.lower(): column for column, name in header.items()}
-    ids = [account.get(1, "") for account in accounts] or [None]
-    return {
-        "sheet_name": sheet.name,
-        "account_rows": len(accounts),
-        "first_account_id": ids[0],
-        "last_account_id": ids[-1],
-        "empty_cells": sum(place[name] not in account for account in accounts for name in FEATURES),
-        "instances": sum(int(account[place["patch_group_instances"]]) for account in accounts),
-    }
+def _describe(content: bytes) -> dict:
+    sheet_name, rows = stream_first_sheet(content)
+    place = {name.lower(): column for column, name in next(rows)[1].items()}
+    found = {"sheet_name": sheet_name, "account_rows": 0, "empty_cells": 0, "instances": 0}
+    for _, account in rows:
+        found["last_account_id"] = account.get(1, "")
+        found.setdefault("first_account_id", found["last_account_id"])
+        found["account_rows"] += 1
+        found["empty_cells"] += sum(place[name] not in account for name in FEATURES)
+        found["instances"] += int(account[place["patch_group_instances"]])
+    return found

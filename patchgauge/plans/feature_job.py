@@ -1,8 +1,7 @@
 """The feature job: from drop folders of inventory workbooks to each drop's filtered servers and account features."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,14 +16,13 @@ from patchgauge.operators.drops import (
     drop_report,
     kept_servers,
 )
-from patchgauge.operators.joins import prune_scan
 from patchgauge.schema import FEATURE_FIELDS
 from patchgauge.session import run_together, task_count
 from patchgauge.sources.folders import read_folder_tree
 from patchgauge.sources.workbooks import SHEET_ROWS_SCHEMA, decode_workbooks, sheet_rows, verdicts
-from patchgauge.storage.batches import AccountsByDrop
+from patchgauge.storage.keyed import AccountsByDrop
 from patchgauge.storage.partitioned import DropTable, publish
-from patchgauge.storage.scratch import cached, checkpointed
+from patchgauge.storage.scratch import checkpointed, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -40,14 +38,16 @@ class ProcessedDrops(NamedTuple):
     report: DataFrame
 
 
-@contextmanager
-def process_drops(
-    files: DataFrame, drops: DataFrame, options: DropOptions = DEFAULT_OPTIONS
-) -> Iterator[ProcessedDrops]:
-    """The three results for ``drops``. Within the block they share one decoding of the chosen workbooks."""
-    with cached(decode_chosen(files, drops)) as decoded:
-        servers = kept_servers(decoded, options)
-        yield ProcessedDrops(servers, drop_features(servers, options), drop_report(drops, decoded, options))
+class FeatureRun(NamedTuple):
+    features: DataFrame
+    report: DataFrame
+
+
+def process_drops(files: DataFrame, drops: DataFrame, options: DropOptions = DEFAULT_OPTIONS) -> ProcessedDrops:
+    """The three results for ``drops``. Their workbooks are decoded once, into a table from which all three derive."""
+    decoded = checkpointed(decode_chosen(files, drops))
+    servers = kept_servers(decoded, options)
+    return ProcessedDrops(servers, drop_features(servers, options), drop_report(drops, decoded, options))
 
 
 class DropOutputs:
@@ -65,31 +65,27 @@ class DropOutputs:
 
     def replace_all(self, result: ProcessedDrops) -> None:
         writes = [
-            lambda: self.features.replace_all(self._by_drop(self.all_features.replace_all(result.features))),
+            lambda: self.features.replace_all(self._by_drop(self.all_features.replace(result.features))),
             lambda: self.servers.replace_all(result.servers),
         ]
         run_together(self.spark, writes)
 
-    def update(self, files: DataFrame, drops: DataFrame, options: DropOptions = DEFAULT_OPTIONS) -> DataFrame:
-        """Process ``drops``, replace all that is stored for them, leave other drops alone, and return their report."""
-        with process_drops(prune_scan(files, "file_uri", drops.select("chosen_uri")), drops, options) as result:
-            report = checkpointed(result.report)
-            features = self.all_features.replace_drops(result.features, report, self.all_features.next_batch())
-            writes = [
-                lambda: self.features.replace_drops(self._by_drop(features), report.where("account_rows = 0")),
-                lambda: self.servers.replace_drops(result.servers, report.where("coalesce(kept_rows, 0) = 0")),
-            ]
-            run_together(self.spark, writes)
-        return report
+    def update(self, files: DataFrame, drops: DataFrame, options: DropOptions = DEFAULT_OPTIONS) -> FeatureRun:
+        """Process ``drops``, replace all that is stored for them, leave other drops alone, and return their results."""
+        result = process_drops(files, drops, options)
+        report = checkpointed(result.report)
 
-    def _by_drop(self, features: DataFrame) -> DataFrame:
-        """Only the small features need this shuffle. A drop's servers are still where its workbook was decoded."""
-        return features.repartition(task_count(self.spark), "folder")
+        def write_features() -> DataFrame:
+            stored = self.all_features.replace_drops(result.features, report, self.all_features.next_batch())
+            self.features.replace_drops(self._by_drop(stored), report.where("account_rows = 0"))
+            return stored
 
+        write_servers = partial(self.servers.replace_drops, result.servers, report.where("coalesce(kept_rows, 0) = 0"))
+        return FeatureRun(run_together(self.spark, [write_features, write_servers])[0], report)
 
-class FeatureRun(NamedTuple):
-    features: DataFrame
-    report: DataFrame
+    def _by_drop(self, features: DataFrame) -> DataFrame:
+        """Only the small features need this shuffle. A drop's servers still lie together, as they were decoded."""
+        return features.repartition(task_count(self.spark), "folder")
 
 
 def run_feature_job(files: DataFrame, output_dir: str, options: DropOptions = DEFAULT_OPTIONS) -> FeatureRun:
@@ -97,10 +93,12 @@ def run_feature_job(files: DataFrame, output_dir: str, options: DropOptions = DE
 
     A drop that cannot be processed stops no other; ``drop_report`` says what is wrong with it.
     """
-    outputs = DropOutputs(files.sparkSession, output_dir)
-    with process_drops(files, choose_workbooks(files), options) as result:
-        report = _publish_report(result.report, output_dir)
-        outputs.replace_all(result)
+    spark = files.sparkSession
+    outputs = DropOutputs(spark, output_dir)
+    with scratch_scope(spark):
+        result = process_drops(files, choose_workbooks(files), options)
+        writes = [partial(publish_report, result.report, output_dir), partial(outputs.replace_all, result)]
+        report, _ = run_together(spark, writes)
     return FeatureRun(outputs.all_features.read(), report)
 
 
@@ -119,7 +117,7 @@ def run_single_drop(
     drop = choose_workbooks(files).where("chosen_uri IS NOT NULL")
     if drop.isEmpty():
         raise FileNotFoundError(f"no .xlsx workbook in {drop_dir}")
-    report = DropOutputs(spark, output_dir).update(files, drop, options)
+    report = DropOutputs(spark, output_dir).update(files, drop, options).report
     verdict = report.first()
     if verdict.status != "ok":
         raise ValueError(
@@ -131,17 +129,19 @@ def run_single_drop(
 def validate_drops(files: DataFrame, output_dir: str, options: DropOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Write only the ``drop_report``, to tell each team whether its drop can be processed."""
     drops = choose_workbooks(files)
-    return _publish_report(drop_report(drops, decode_chosen(files, drops), options), output_dir)
+    return publish_report(drop_report(drops, decode_chosen(files, drops), options), output_dir)
 
 
 def ingest_workbooks(files: DataFrame, output_dir: str) -> DataFrame:
     """Load all workbooks, chosen or not, into ``sheet_rows``; those that cannot be go to ``rejected_workbooks``."""
-    with cached(decode_workbooks(files)) as decoded:
+    with scratch_scope(files.sparkSession):
+        decoded = checkpointed(decode_workbooks(files))
         publish(verdicts(decoded).where("status != 'ok'"), output_dir, "rejected_workbooks")
         return publish(sheet_rows(decoded), output_dir, "sheet_rows")
 
 
-def _publish_report(report: DataFrame, output_dir: str) -> DataFrame:
+def publish_report(report: DataFrame, output_dir: str) -> DataFrame:
+    """Store a ``drop_report`` and log how many drops failed."""
     tally = Observation()
     counted = report.observe(tally, F.expr("count(*) AS drops"), F.expr("count_if(status != 'ok') AS failed"))
     stored = publish(counted, output_dir, "drop_report")

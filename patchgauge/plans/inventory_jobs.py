@@ -24,12 +24,12 @@ def write_filtered_snapshot(
     inventory: DataFrame, output_dir: str, patch_groups: Sequence[str] = SATURDAY_GROUPS
 ) -> DataFrame:
     """Store the rows of the given patch groups, unchanged, in place of their snapshots in ``filtered_snapshot``."""
-    return publish_by_snapshot(in_patch_groups(inventory, patch_groups), output_dir, "filtered_snapshot")
+    return publish_by_snapshot(in_patch_groups(inventory, patch_groups), output_dir, "filtered_snapshot", inventory)
 
 
 def write_account_features(inventory: DataFrame, output_dir: str, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
     """Store the features of the snapshots in ``inventory`` in place of those snapshots in ``account_features``."""
-    return publish_by_snapshot(account_features(inventory, rules), output_dir, "account_features")
+    return publish_by_snapshot(account_features(inventory, rules), output_dir, "account_features", inventory)
 
 
 def refresh_families(

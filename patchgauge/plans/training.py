@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,12 +14,13 @@ from patchgauge.ml.forest import FULL_FOREST, fit_forest, hold_out_metrics, pred
 from patchgauge.ml.model import TreeModel
 from patchgauge.ml.tree_growth import TreeSettings
 from patchgauge.operators.drops import DEFAULT_OPTIONS, DROP_KEY, DropOptions
+from patchgauge.operators.features import DEFAULT_RULES, FeatureRules, account_features
 from patchgauge.operators.labels import winning_labels, with_labels_as_of
 from patchgauge.plans.feature_job import run_feature_job
-from patchgauge.schema import ACCOUNT_KEY
+from patchgauge.schema import ACCOUNT_KEY, FEATURES
 from patchgauge.session import run_together
 from patchgauge.sources.folders import read_csv_folder
-from patchgauge.sources.training_csv import require_label_column, scan_records
+from patchgauge.sources.training_csv import feature_headers, require_label_column, scan_named_features, scan_records
 from patchgauge.storage.partitioned import publish, publish_by_snapshot
 from patchgauge.storage.scratch import checkpointed
 
@@ -39,11 +41,12 @@ class Evaluation(NamedTuple):
     metrics: DataFrame
 
 
-def load_records(files: DataFrame) -> DataFrame:
+def load_records(files: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
     """Parse the training files once, into scratch space, and log the numbers of records and columns."""
     shape = Observation()
     measures = ("count(*) AS records", "count_if(status = 'ok') AS usable", "coalesce(max(columns), 0) AS columns")
-    records = checkpointed(scan_records(files).observe(shape, *map(F.expr, measures)).drop("columns"))
+    scanned = scan_named_features(files, features) if features else scan_records(files)
+    records = checkpointed(scanned.observe(shape, *map(F.expr, measures)).drop("columns"))
     log.info("training files: %(records)d records of up to %(columns)d columns, %(usable)d usable", shape.get)
     return records
 
@@ -65,22 +68,31 @@ def drop_examples(features: DataFrame, drop_report: DataFrame, reports: DataFram
     return checkpointed(as_examples(labelled, DROP_KEY))
 
 
-def train_forest(examples: DataFrame, model_dir: str, settings: TreeSettings = FULL_FOREST) -> TrainedForest:
+def train_forest(
+    examples: DataFrame, model_dir: str, settings: TreeSettings = FULL_FOREST, features: Sequence[str] = FEATURES
+) -> TrainedForest:
     """Hold out a fifth of the stored examples, fit the forest on the rest and save it."""
     split = hold_out(examples, seed=settings.seed)
-    return TrainedForest(fit_forest(split.where("NOT is_test"), settings, model_dir), split)
+    return TrainedForest(fit_forest(split.where("NOT is_test"), settings, model_dir, features), split)
 
 
-def train_from_files(files: DataFrame, model_dir: str, settings: TreeSettings = FULL_FOREST) -> TrainedForest:
-    """``train_forest`` on training files. Records that cannot be used go to ``rejected_records`` with their status."""
+def train_from_files(
+    files: DataFrame, model_dir: str, settings: TreeSettings = FULL_FOREST, all_columns: bool = False
+) -> TrainedForest:
+    """``train_forest`` on training files. Records that cannot be used go to ``rejected_records`` with their status.
+
+    The inputs are the 19 features or, with ``all_columns``, every column but the label and the account's id and name.
+    Those keep the spelling of their headers, and count as 0 in a file that lacks them.
+    """
     require_label_column(files)
-    records = load_records(files)
+    features = feature_headers(files) if all_columns else None
+    records = load_records(files, features)
     named = records.join(files.select("file_id", "file_uri"), "file_id")
     rejected = named.where("status != 'ok'").select(*RECORD_KEY, "file_uri", "status")
     trained, _ = run_together(
         files.sparkSession,
         [
-            lambda: train_forest(usable_examples(records), model_dir, settings),
+            lambda: train_forest(usable_examples(records), model_dir, settings, features or FEATURES),
             lambda: publish(rejected, model_dir, "rejected_records"),
         ],
     )
@@ -95,16 +107,22 @@ def evaluate(trained: TrainedForest, model_dir: str) -> Evaluation:
     return Evaluation(predictions, metrics)
 
 
-def run_training_job(files: DataFrame, model_dir: str, settings: TreeSettings = FULL_FOREST) -> Evaluation:
+def run_training_job(
+    files: DataFrame, model_dir: str, settings: TreeSettings = FULL_FOREST, all_columns: bool = False
+) -> Evaluation:
     """The training job: from feature CSV files to a saved forest and its hold-out metrics."""
-    return evaluate(train_from_files(files, model_dir, settings), model_dir)
+    return evaluate(train_from_files(files, model_dir, settings, all_columns), model_dir)
 
 
 def run_training_job_on_folder(
-    spark: SparkSession, training_dir: str, model_dir: str, settings: TreeSettings = FULL_FOREST
+    spark: SparkSession,
+    training_dir: str,
+    model_dir: str,
+    settings: TreeSettings = FULL_FOREST,
+    all_columns: bool = False,
 ) -> Evaluation:
     """``run_training_job`` for a folder of real CSV files."""
-    return run_training_job(read_csv_folder(spark, training_dir), model_dir, settings)
+    return run_training_job(read_csv_folder(spark, training_dir), model_dir, settings, all_columns)
 
 
 def run_workflow(
@@ -121,9 +139,10 @@ def run_workflow(
     return evaluate(train_forest(examples, model_dir, settings), model_dir)
 
 
-def score_accounts(features: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
-    """Apply the saved model to account features, in place of their snapshots in ``account_predictions``."""
-    scored = TreeModel.load(features.sparkSession, model_dir).predict(features)
-    return publish_by_snapshot(
-        scored.select(*ACCOUNT_KEY, "patch_group_instances", "prediction"), output_dir, "account_predictions"
-    )
+def score_accounts(
+    inventory: DataFrame, model_dir: str, output_dir: str, rules: FeatureRules = DEFAULT_RULES
+) -> DataFrame:
+    """Apply the saved model to the inventory's accounts, in place of its snapshots in ``account_predictions``."""
+    scored = TreeModel.load(inventory.sparkSession, model_dir).predict(account_features(inventory, rules))
+    predictions = scored.select(*ACCOUNT_KEY, "patch_group_instances", "prediction")
+    return publish_by_snapshot(predictions, output_dir, "account_predictions", inventory)

@@ -17,7 +17,8 @@ from patchgauge.operators.labels import LABELS_SCHEMA, invalid_reports, winning_
 from patchgauge.operators.ordering import LOAD_ORDER, newest
 from patchgauge.schema import ACCOUNT_FEATURES_SCHEMA, ACCOUNT_KEY, FEATURE_FIELDS, FEATURES, TABLE_SCHEMAS
 from patchgauge.session import run_together
-from patchgauge.storage.batches import UpsertTable, VersionedTable
+from patchgauge.storage.batches import VersionedTable
+from patchgauge.storage.keyed import UpsertTable
 from patchgauge.storage.scratch import checkpointed
 
 LATE_AFTER = timedelta(hours=48)
@@ -100,7 +101,7 @@ def merge_late_rows(
     affected = checkpointed(rows.where(_is_late(late_after)).groupBy(*key).agg(F.count("*").alias("late_rows")))
     known = table.read().select(*key, F.lit("update").alias("action"))
 
-    refreshed = features_by(rows_with_keys(rows, affected, key), key, rules).join(affected.select(*key), key)
+    refreshed = features_by(rows_with_keys(rows, affected, key), key, rules)
     stored = table.upsert(refreshed, table.next_batch())
     changes = stored.join(affected, key).join(known, key, "left").fillna({"action": "insert"})
     return changes.select(*key, "action", "late_rows", *FEATURES)

@@ -92,8 +92,9 @@ def approx_instance_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_servers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's distinct and failing servers over four weeks, estimated from stored weekly sketches."""
-    summaries = sketches.region_summaries(read_inventory(spark, data_dir))
-    return sketches.rolling_servers(publish_by_snapshot(summaries, new_folder(spark, "sketches"), "region_summaries"))
+    inventory, folder = read_inventory(spark, data_dir), new_folder(spark, "sketches")
+    summaries = publish_by_snapshot(sketches.region_summaries(inventory), folder, "region_summaries", inventory)
+    return sketches.rolling_servers(summaries)
 
 
 def approx_uptime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,13 @@ from patchgauge.queries.models import trained_model_dir
 from patchgauge.sources.stores import table_store
 from patchgauge.sources.tables import read_table, replay_table, stream_table
 from patchgauge.storage.scratch import new_folder
-from patchgauge.streaming.arrivals import FeaturesOnArrival, RunRequests, UploadBursts, WorkflowOnArrival
+from patchgauge.streaming.arrivals import (
+    FeaturesOnArrival,
+    FleetModelOnArrival,
+    RunRequests,
+    UploadBursts,
+    WorkflowOnArrival,
+)
 from patchgauge.streaming.inventory import LiveFeatures, LiveTrainingTable, OfflineAlerts, SnapshotRetraining
 from patchgauge.streaming.workbooks import DropScoring, WorkbookIngest
 
@@ -23,9 +29,17 @@ def features_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workflow_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From notifications through features to a saved forest for each announced drop: its hold-out metrics."""
+    read_reports = partial(read_table, spark, data_dir, "compliance_labels")
+    job = WorkflowOnArrival(spark, new_folder(spark, "on-arrival"), new_folder(spark, "models"), read_reports)
+    job.start(stream_table(spark, data_dir, "arrival_events"), table_store(spark, data_dir)).awaitTermination()
+    return job.read_models().drop("model_dir")
+
+
+def fleet_model_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """From notifications through the announced drops' features to a saved forest: each batch's hold-out metrics."""
     read_reports = partial(read_table, spark, data_dir, "compliance_labels")
-    job = WorkflowOnArrival(spark, new_folder(spark, "on-arrival"), new_folder(spark, "model"), read_reports)
+    job = FleetModelOnArrival(spark, new_folder(spark, "on-arrival"), new_folder(spark, "model"), read_reports)
     events = stream_table(spark, data_dir, "arrival_events")
     job.start(events, table_store(spark, data_dir)).awaitTermination()
     return job.metrics.read()

@@ -1,53 +1,84 @@
-"""Folder trees of real files, in the shape of the ``drop_files`` and ``training_files`` tables."""
+"""Folder trees of real files, in the shape of the ``drop_files`` and ``training_files`` tables.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Tasks list the folders. Spark's own file index would hide names that start with a dot or an underscore, skip empty
+files and hold every path in one process. In place of its bytes, a listed file has the ``location`` at which a task
+can open it, so that content is read only where it is used and never crosses a shuffle.
+"""
+
+from collections.abc import Iterator
+from functools import reduce
+from itertools import batched
+
+import pyarrow as pa
+from pyarrow.fs import FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from patchgauge.session import small_frame
-from patchgauge.sources.tables import file_stream
+from patchgauge.session import small_frame, task_count
+from patchgauge.storage.files import list_folder, read_file
+from patchgauge.storage.paths import path_exists, qualified
+from patchgauge.storage.scratch import checkpointed
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LISTED_FILES_SCHEMA = "file_uri string, modified_at timestamp, size_bytes bigint, location string"
 
+_ENTRIES = pa.schema(
+    {
+        "location": pa.string(),
+        "is_folder": pa.bool_(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "size_bytes": pa.int64(),
+    }
+)
+_ENTRIES_AT_ONCE = 10_000
 
-def read_folder_tree(spark: SparkSession, root: str | list[str], recursive: bool = True) -> DataFrame:
-    """One row per file under ``root``: file_uri, modified_at, size_bytes and file_bytes.
 
-    A file is opened only by steps that use ``file_bytes``. As everywhere in Spark, names that start with a
-    dot or an underscore are hidden.
-    """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(root)
-    files = _as_files(scan)
-    # Spark lists empty files but does not scan them, and an empty upload must be reported, not overlooked.
-    listed = small_frame(spark, [(uri,) for uri in scan.inputFiles()], "uri string")
-    empty = listed.select(_plain_uri(F.col("uri")).alias("file_uri")).join(files, "file_uri", "left_anti")
-    empty = empty.withColumns({"size_bytes": F.lit(0), "file_bytes": F.lit(b"")})
-    return files.unionByName(empty, allowMissingColumns=True)
+def read_folder_tree(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
+    """One row per file under ``root``, whatever its name or size. Each level of the tree is listed by one job."""
+    if not path_exists(spark, root):
+        raise FileNotFoundError(f"there is no folder {root}")
+    levels = [_entries(small_frame(spark, [(qualified(spark, root).removesuffix("/") + "/",)], "location string"))]
+    while recursive and not (folders := levels[-1].where("is_folder")).isEmpty():
+        levels.append(_entries(folders.repartition(task_count(spark))))
+    return _files(reduce(DataFrame.union, levels))
 
 
-def stream_folder_tree(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Each non-empty file under ``root`` once, as it appears. A corrected upload therefore needs a new name."""
-    reader = file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile")
-    return _as_files(reader.option("recursiveFileLookup", True).load(root))
+def read_folders(folders: DataFrame) -> DataFrame:
+    """The files directly in each ``location``, a URI that ends in a slash. A folder that is not there has none."""
+    return _files(_entries(folders.repartition(task_count(folders.sparkSession), "location")))
 
 
 def read_csv_folder(spark: SparkSession, root: str) -> DataFrame:
     """One row per ``.csv`` file under ``root``: file_id (a hash of its URI), file_uri, modified_at and csv_text."""
-    scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(root)
-    return _as_files(scan).selectExpr(
-        "xxhash64(file_uri) AS file_id", "file_uri", "modified_at", "string(file_bytes) AS csv_text"
+
+    @F.arrow_udf("binary")
+    def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array([read_file(location)]) for batch in batches for location in batch.to_pylist())
+
+    files = read_folder_tree(spark, root).where(F.col("file_uri").endswith(".csv"))
+    return files.repartition(task_count(spark), "file_uri").select(
+        F.xxhash64("file_uri").alias("file_id"),
+        "file_uri",
+        "modified_at",
+        content("location").cast("string").alias("csv_text"),
     )
 
 
-def _as_files(scan: DataFrame) -> DataFrame:
-    return scan.select(
-        _plain_uri(F.col("_metadata.file_path")).alias("file_uri"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        F.col("content").alias("file_bytes"),
+def _entries(folders: DataFrame) -> DataFrame:
+    """The listing is stored, so that all later steps see the same files while uploads go on."""
+    return checkpointed(folders.select("location").mapInArrow(_list, from_arrow_schema(_ENTRIES)))
+
+
+def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries = (
+        (folder + entry.base_name + ("" if entry.is_file else "/"), not entry.is_file, entry.mtime, entry.size)
+        for batch in batches
+        for folder in batch["location"].to_pylist()
+        for entry in list_folder(folder)
+        if entry.type in (FileType.File, FileType.Directory)
     )
+    return (pa.record_batch(list(zip(*some)), _ENTRIES) for some in batched(entries, _ENTRIES_AT_ONCE))
 
 
-def _plain_uri(encoded: Column) -> Column:
-    """Undo the percent-encoding of a listed path, in which a plus sign stands for itself."""
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, r"\Afile:/+", "file:///")
+def _files(entries: DataFrame) -> DataFrame:
+    return entries.where("NOT is_folder").selectExpr("location AS file_uri", "modified_at", "size_bytes", "location")

@@ -1,7 +1,7 @@
 """Where the files that notifications announce are looked up.
 
 A store is a function. Given a DataFrame of announced ``input_path`` values, it returns the files that are stored at
-that moment, at least those of these folders, in the shape of the ``drop_files`` table.
+that moment, at least those of these folders, as rows of the ``drop_files`` table or of a folder listing.
 """
 
 import re
@@ -10,21 +10,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchgauge.schema import TABLE_SCHEMAS
-from patchgauge.session import small_frame
-from patchgauge.sources.folders import read_folder_tree
+from patchgauge.sources.folders import read_folders
 from patchgauge.sources.notifications import ANNOUNCED_SCHEME
 from patchgauge.sources.tables import read_table
-from patchgauge.storage.paths import path_exists
 
 Store = Callable[[DataFrame], DataFrame]
 
-# Beyond this many folders in a batch, one parallel listing of their buckets is cheaper than asking for each.
-MAX_LISTED_FOLDERS = 2_000
-
 # File systems read an empty, "." or ".." level as another folder, whose files would then be listed twice.
-_ALIAS = re.compile(r"(^|/)\.{0,2}/")
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_ALIAS = r"(^|/)\.{0,2}/"
 
 
 def table_store(spark: SparkSession, data_dir: str) -> Store:
@@ -41,16 +34,9 @@ def bucket_store(spark: SparkSession, root: str) -> Store:
         raise ValueError(f"the store's root must be a URI that ends in a slash, not {root}")
 
     def list_files(announced: DataFrame) -> DataFrame:
-        folders = announced.select("input_path").distinct().take(MAX_LISTED_FOLDERS + 1)
-        whole_buckets = len(folders) > MAX_LISTED_FOLDERS
-        if whole_buckets:
-            folders = announced.select(F.regexp_extract("input_path", r"\A\w+://[^/]*/", 0)).distinct().collect()
-        relative = (folder.removeprefix(ANNOUNCED_SCHEME) for (folder,) in folders)
-        located = (root + folder for folder in relative if not _ALIAS.search(folder))
-        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in located if path_exists(spark, path)]
-        if not paths:
-            return small_frame(spark, [], TABLE_SCHEMAS["drop_files"])
-        as_announced = F.concat(F.lit(ANNOUNCED_SCHEME), F.substr("file_uri", F.lit(len(root) + 1)))
-        return read_folder_tree(spark, paths, recursive=whole_buckets).withColumn("file_uri", as_announced)
+        relative = F.substr("input_path", F.lit(len(ANNOUNCED_SCHEME) + 1))
+        folders = announced.where(~relative.rlike(_ALIAS)).select(F.concat(F.lit(root), relative).alias("location"))
+        as_announced = F.concat(F.lit(ANNOUNCED_SCHEME), F.substr("location", F.lit(len(root) + 1)))
+        return read_folders(folders.distinct()).withColumn("file_uri", as_announced)
 
     return list_files

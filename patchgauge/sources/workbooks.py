@@ -1,6 +1,7 @@
 """Inventory workbooks, decoded in parallel into rows of text."""
 
-from collections.abc import Collection, Iterator
+import math
+from collections.abc import Collection, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,7 +11,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from patchgauge.functions.uris import is_workbook
 from patchgauge.schema import REQUIRED_COLUMNS, SHEET_COLUMNS, SHEET_FIELDS, SHEET_HEADERS
 from patchgauge.session import task_count
-from patchgauge.sources.xlsx import UnreadableWorkbook, read_first_sheet
+from patchgauge.sources.xlsx import UnreadableWorkbook, stream_first_sheet
+from patchgauge.storage.files import read_file
 
 # Texts that spreadsheets and data tools write for a missing value.
 MISSING_TEXTS = frozenset(
@@ -33,16 +35,22 @@ _DECODED = pa.schema(
     }
 )
 _BATCH_ROWS = 2048
+_HELD_ROWS = 20_000
+# Zipped, so that this much takes about a minute to decode.
+_BYTES_PER_TASK = 1 << 25
 
 
 def decode_workbooks(files: DataFrame, missing_texts: Collection[str] = MISSING_TEXTS) -> DataFrame:
     """Decode every ``.xlsx`` file once. Split the result with ``sheet_rows`` and ``verdicts``.
 
-    A zipped sheet cannot be split, but its format bounds it, so the unit of work is one file. Decoding costs
-    far more than moving the compressed bytes, which is why the files are spread over all tasks first.
+    A zipped sheet cannot be split, but its format bounds it, so the unit of work is one file. The files are spread
+    over tasks by their size. Those of a listing are opened only there; those of a table bring their bytes along.
     """
-    workbooks = files.where(is_workbook(F.col("file_uri"))).select("file_uri", "file_bytes")
-    spread = workbooks.repartition(task_count(files.sparkSession), "file_uri")
+    workbooks = files.where(is_workbook(F.col("file_uri")))
+    count, volume = workbooks.agg(F.count("*"), F.sum(F.col("size_bytes").cast("double"))).fillna(0).first()
+    partitions = max(task_count(files.sparkSession), min(count, math.ceil(volume / _BYTES_PER_TASK)))
+    contents = workbooks.select("file_uri", "location" if "location" in files.columns else "file_bytes")
+    spread = contents.repartition(partitions, "file_uri")
     return spread.mapInArrow(lambda batches: _decode_files(batches, missing_texts), from_arrow_schema(_DECODED))
 
 
@@ -59,7 +67,7 @@ def verdicts(decoded: DataFrame) -> DataFrame:
 def _decode_files(batches: Iterator[pa.RecordBatch], missing_texts: Collection[str]) -> Iterator[pa.RecordBatch]:
     records = []
     for batch in batches:
-        for file_uri, content in zip(batch["file_uri"].to_pylist(), batch["file_bytes"], strict=True):
+        for file_uri, content in zip(batch["file_uri"].to_pylist(), batch[1], strict=True):
             for record in _workbook_records(content.as_py(), missing_texts):
                 records.append({"file_uri": file_uri, **record})
                 if len(records) == _BATCH_ROWS:
@@ -69,16 +77,25 @@ def _decode_files(batches: Iterator[pa.RecordBatch], missing_texts: Collection[s
         yield pa.RecordBatch.from_pylist(records, _DECODED)
 
 
-def _workbook_records(content: bytes, missing_texts: Collection[str]) -> Iterator[dict]:
-    """The verdict on a workbook and then, if it is accepted, each row that has a required cell."""
+def _checked_sheet(content: bytes) -> tuple[dict[int, str], Iterable[tuple[int, dict[int, str]]]]:
+    """The header and the rows of a sheet that is sound to its end. A long one is read twice rather than held."""
+    held = {}
+    for number, cells in stream_first_sheet(content)[1]:
+        if len(held) <= _HELD_ROWS or number == 1:
+            held[number] = cells
+    return held.get(1, {}), held.items() if len(held) <= _HELD_ROWS else stream_first_sheet(content)[1]
+
+
+def _workbook_records(source: bytes | str, missing_texts: Collection[str]) -> Iterator[dict]:
+    """The verdict on a workbook's bytes or location and then, if it is accepted, each row that has a required cell."""
     try:
-        rows = read_first_sheet(content).rows
-    except UnreadableWorkbook as error:
+        headers, rows = _checked_sheet(read_file(source) if isinstance(source, str) else source)
+    except (UnreadableWorkbook, FileNotFoundError) as error:
         yield {"status": "unreadable", "error": str(error)}
         return
 
     places = {}
-    for place, header in sorted(rows.pop(1, {}).items()):
+    for place, header in sorted(headers.items()):
         places.setdefault(header, place)
     known = {name: places.pop(header, None) for name, header in SHEET_HEADERS.items()}
     missing = sorted(SHEET_HEADERS[name] for name in REQUIRED_COLUMNS if known[name] is None)
@@ -86,9 +103,9 @@ def _workbook_records(content: bytes, missing_texts: Collection[str]) -> Iterato
     if missing:
         return
 
-    for number, texts in rows.items():
+    for number, texts in rows:
         cells = {place: text for place, text in texts.items() if text not in missing_texts}
-        if any(known[name] in cells for name in REQUIRED_COLUMNS):
+        if number > 1 and any(known[name] in cells for name in REQUIRED_COLUMNS):
             yield {
                 "sheet_row": number,
                 **{name: cells.get(place) for name, place in known.items()},

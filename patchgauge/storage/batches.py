@@ -5,15 +5,13 @@ batches are never touched or removed; expiring the superseded ones is left to th
 A table has one writer at a time.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchgauge.session import small_frame
 from patchgauge.storage.paths import matching_paths
-from patchgauge.storage.scratch import checkpointed
 
 
 def finished_batches(spark: SparkSession, path: str) -> list[int]:
@@ -26,31 +24,30 @@ def next_batch(spark: SparkSession, path: str) -> int:
     return max(finished_batches(spark, path), default=-1) + 1
 
 
-def write_batch(rows: DataFrame, path: str, batch: int, partition_by: Sequence[str] = ()) -> str:
+def write_batch(rows: DataFrame, path: str, batch: int) -> str:
     """Write one batch, in place of an earlier attempt at the same batch, and return its folder."""
     folder = f"{path}/batch={batch}"
     options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    rows.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(folder)
+    rows.write.mode("overwrite").options(**options).parquet(folder)
     return folder
 
 
 class AppendTable:
     """Holds the rows of all its batches."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
-        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
 
-    def batches(self, before: int | None = None) -> list[int]:
-        return [batch for batch in finished_batches(self.spark, self.path) if before is None or batch < before]
+    def batches(self) -> list[int]:
+        return finished_batches(self.spark, self.path)
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows`` as the given batch and return the stored copy."""
-        write_batch(rows, self.path, batch, self.partition_by)
+        write_batch(rows, self.path, batch)
         return self.scan([batch]).drop("batch")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those stored before the given batch."""
-        return self.scan(self.batches(before)).drop("batch")
+    def read(self) -> DataFrame:
+        return self.scan(self.batches()).drop("batch")
 
     def scan(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with a ``batch`` column."""
@@ -76,63 +73,3 @@ class VersionedTable:
         candidates = stored.unionByName(changes.withColumn("is_change", F.lit(True)))
         version = next_batch(self._versions.spark, self._versions.path)
         write_batch(resolve(candidates).drop("is_change"), self._versions.path, version)
-
-
-class UpsertTable:
-    """Each batch holds only the keys that it replaces. For streams, whose batches touch few keys.
-
-    A key may have several rows; those of its newest batch count. Every ``FULL_COPY_EVERY``-th batch holds
-    the whole table, which bounds the number of batches that a reader has to combine.
-    """
-
-    FULL_COPY_EVERY = 16
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        self._changes = AppendTable(spark, path, schema)
-        self._key = list(key)
-
-    def next_batch(self) -> int:
-        return next_batch(self._changes.spark, self._changes.path)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before the given batch."""
-        batches = self._changes.batches(before)
-        full_copy = max((batch for batch in batches if batch % self.FULL_COPY_EVERY == 0), default=0)
-        needed = [batch for batch in batches if batch >= full_copy]
-        rows = self._changes.scan(needed)
-        if len(needed) > 1:
-            age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("batch")))
-            rows = rows.withColumn("age", age).where("age = 1").drop("age")
-        return rows.drop("batch")
-
-    def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Replace the stored rows of every key in ``rows``, and return a stored copy of ``rows``."""
-        carries_others_over = batch % self.FULL_COPY_EVERY == 0 and self._changes.batches(before=batch)
-        if not carries_others_over:
-            return self._changes.append(rows, batch)
-        rows = checkpointed(rows)
-        others = self.read(before=batch).join(rows, self._key, "left_anti")
-        write_batch(others.unionByName(rows), self._changes.path, batch)
-        return rows
-
-    def replace_all(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, as the next batch that counts as a full copy, and return them as stored."""
-        return self._changes.append(rows, math.ceil(self.next_batch() / self.FULL_COPY_EVERY) * self.FULL_COPY_EVERY)
-
-
-class AccountsByDrop(UpsertTable):
-    """Rows per folder and account, of which a batch replaces whole folders, also by nothing.
-
-    A replaced folder always gets one row without an account. It supersedes the earlier rows and is never shown.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, fields: str):
-        super().__init__(spark, path, f"folder string, account_id string, {fields}", ["folder"])
-
-    def read(self, before: int | None = None) -> DataFrame:
-        return super().read(before).where("account_id IS NOT NULL")
-
-    def replace_drops(self, rows: DataFrame, drops: DataFrame, batch: int) -> DataFrame:
-        """Replace all that is stored for the folders of ``drops`` by ``rows``, and return those as stored."""
-        marked = rows.unionByName(drops.select("folder"), allowMissingColumns=True)
-        return self.upsert(marked, batch).where("account_id IS NOT NULL")

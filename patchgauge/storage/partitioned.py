@@ -2,10 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from patchgauge.functions.uris import output_name
+from patchgauge.storage.paths import matching_paths
+
+# How Spark names the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def publish(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
@@ -15,19 +19,22 @@ def publish(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def snapshot_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer with one folder per snapshot that replaces only the snapshots present in ``rows``.
+def publish_by_snapshot(rows: DataFrame, output_dir: str, name: str, source: DataFrame) -> DataFrame:
+    """Like ``publish``, but only the snapshots of ``source`` are replaced. Returns all stored snapshots.
 
-    Rows are not shuffled by date first: that would send a whole snapshot through one task.
+    ``rows`` derive from ``source``, and a snapshot of which none is left becomes empty. They are not shuffled by
+    date first: that would send a whole snapshot through one task.
     """
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date")
-
-
-def publish_by_snapshot(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Like ``publish``, but other snapshots stay as they are. Returns all stored snapshots."""
-    path = f"{output_dir}/{name}"
-    snapshot_writer(rows).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*(f"`{c}`" for c in rows.columns))
+    spark, path, written = rows.sparkSession, f"{output_dir}/{name}", Observation()
+    stored = {folder.rpartition("=")[2] for folder in matching_paths(spark, f"{path}/snapshot_date=*")}
+    dates = F.collect_set(F.coalesce(F.col("snapshot_date").cast("string"), F.lit(NULL_PARTITION))).alias("dates")
+    writer = rows.observe(written, dates).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("snapshot_date").parquet(path)
+    if untouched := stored and stored - set(written.get["dates"]):
+        nothing = spark.createDataFrame([], rows.drop("snapshot_date").schema).limit(0)
+        for day in untouched & set(source.agg(dates).first()[0]):
+            nothing.write.mode("overwrite").parquet(f"{path}/snapshot_date={day}")
+    return spark.read.schema(rows.schema).parquet(path).selectExpr(*(f"`{c}`" for c in rows.columns))
 
 
 @dataclass(frozen=True)

@@ -2,23 +2,27 @@
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from patchgauge.functions.uris import processed_folder
-from patchgauge.ml.forest import FULL_FOREST, HOLD_OUT_FIELDS
+from patchgauge.functions.uris import model_folder, output_name, processed_folder
+from patchgauge.ml.examples import hold_out_within
+from patchgauge.ml.forest import FULL_FOREST, HOLD_OUT_FIELDS, fit_many_forests
 from patchgauge.ml.tree_growth import TreeSettings
 from patchgauge.operators.arrivals import BURST_GAP, BURSTS_SCHEMA, announced_drops, upload_bursts
 from patchgauge.operators.drops import DEFAULT_OPTIONS, DropOptions
 from patchgauge.operators.joins import rows_with_keys
-from patchgauge.plans.feature_job import REPORT_SCHEMA, DropOutputs
+from patchgauge.plans.feature_job import REPORT_SCHEMA, DropOutputs, FeatureRun
 from patchgauge.plans.training import drop_examples, evaluate, train_forest
 from patchgauge.schema import FEATURES
 from patchgauge.sources.notifications import valid_records
 from patchgauge.sources.stores import Store
-from patchgauge.storage.batches import AppendTable, UpsertTable
+from patchgauge.storage.batches import AppendTable
+from patchgauge.storage.keyed import KeyedTable, UpsertTable
+from patchgauge.storage.paths import qualified
 from patchgauge.storage.scratch import cached, checkpointed
 from patchgauge.streaming.runner import start_batches
 
@@ -51,20 +55,20 @@ class FeaturesOnArrival:
         drops = checkpointed(announced_drops(announced, files))
         due, skipped = drops.where("skipped_as IS NULL"), drops.where("skipped_as IS NOT NULL")
         # A folder that has left the store must also lose the rows that it once gave.
-        vanished = skipped.join(self.report.read(before=batch).where("kept_rows > 0"), "folder", "left_semi")
-        processed = self.outputs.update(files, due.unionByName(vanished), self.options)
+        vanished = skipped.join(self.report.read(batch, near=skipped).where("kept_rows > 0"), "folder", "left_semi")
+        run = self.outputs.update(files, due.unionByName(vanished), self.options)
 
-        outcomes = processed.join(due, "folder", "left_semi")
+        outcomes = run.report.join(due, "folder", "left_semi")
         reasons = skipped.selectExpr("folder", "skipped_as AS status", "0L AS account_rows")
         self.report.upsert(outcomes.unionByName(reasons, allowMissingColumns=True), batch)
+        self._follow_up(run, batch)
 
+    def _follow_up(self, run: FeatureRun, batch: int) -> None:
+        """The next step for the drops that a batch has processed; here there is none."""
 
-class WorkflowOnArrival(FeaturesOnArrival):
-    """``FeaturesOnArrival``, followed in every batch by training on the features of all drops so far.
 
-    Each batch saves a new version of the forest in ``model_dir`` and appends its hold-out ``metrics``. Training
-    waits until at least two accounts have a label. ``read_reports`` returns the reports that are in by then.
-    """
+class _TrainingOnArrival(FeaturesOnArrival):
+    """``read_reports`` is called for every batch, and returns the auditors' reports that are in by then."""
 
     def __init__(
         self,
@@ -76,11 +80,47 @@ class WorkflowOnArrival(FeaturesOnArrival):
         settings: TreeSettings = FULL_FOREST,
     ):
         super().__init__(spark, output_dir, options)
-        self.model_dir, self.read_reports, self.settings = model_dir, read_reports, settings
-        self.metrics = AppendTable(spark, f"{output_dir}/model_metrics", HOLD_OUT_FIELDS)
+        self.spark, self.model_dir, self.read_reports, self.settings = spark, model_dir, read_reports, settings
 
-    def _process(self, announced: DataFrame, files: DataFrame, batch: int) -> None:
-        super()._process(announced, files, batch)
+
+class WorkflowOnArrival(_TrainingOnArrival):
+    """``FeaturesOnArrival``, after which each of those drops with at least two labelled accounts gets its own forest.
+
+    The forest is saved in a folder under ``model_dir`` that stands in for the drop's model path, with the number of
+    the batch as its version. Drops that a batch does not name are not fitted again.
+    """
+
+    @cached_property
+    def _models(self) -> UpsertTable:
+        schema = f"folder string, model_path string, model_dir string, {HOLD_OUT_FIELDS}"
+        return UpsertTable(self.spark, f"{self.output_dir}/drop_models", schema, ["folder"])
+
+    def read_models(self) -> DataFrame:
+        """Each drop that has a current model: where that is, and its hold-out metrics."""
+        return self._models.read().where("train_rows IS NOT NULL")
+
+    def _follow_up(self, run: FeatureRun, batch: int) -> None:
+        folder = F.col("folder")
+        model_dir = F.concat_ws("/", F.lit(qualified(self.spark, self.model_dir)), output_name(model_folder(folder)))
+        examples = drop_examples(run.features, run.report, self.read_reports())
+        split = hold_out_within(examples.withColumn("model_dir", model_dir), "model_dir", seed=self.settings.seed)
+        metrics = checkpointed(fit_many_forests(split, batch, self.settings))
+        drops = run.report.select("folder", model_folder(folder).alias("model_path"), model_dir.alias("model_dir"))
+        self._models.upsert(drops.join(metrics, "model_dir", "left"), batch)
+
+
+class FleetModelOnArrival(_TrainingOnArrival):
+    """``FeaturesOnArrival``, followed in every batch by training on the features of all drops so far.
+
+    Each batch saves a new version of the forest in ``model_dir`` and appends its hold-out ``metrics``. Training
+    waits until at least two accounts have a label.
+    """
+
+    @property
+    def metrics(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.output_dir}/model_metrics", HOLD_OUT_FIELDS)
+
+    def _follow_up(self, run: FeatureRun, batch: int) -> None:
         examples = drop_examples(self.outputs.all_features.read(), self.report.read(), self.read_reports())
         if examples.count() >= 2:
             trained = train_forest(examples, self.model_dir, self.settings)
@@ -125,7 +165,7 @@ class UploadBursts:
 
     def __init__(self, spark: SparkSession, output_dir: str, gap: timedelta = BURST_GAP):
         self.output_dir, self.gap = output_dir, gap
-        self.records = AppendTable(spark, f"{output_dir}/records", self.RECORDS_SCHEMA)
+        self.records = KeyedTable(spark, f"{output_dir}/records", self.RECORDS_SCHEMA, ["input_path"])
         self.bursts = UpsertTable(spark, f"{output_dir}/bursts", BURSTS_SCHEMA, ["input_path"])
 
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -135,5 +175,6 @@ class UploadBursts:
         return self.bursts.read()
 
     def _process(self, records: DataFrame, batch: int) -> None:
-        arrived = self.records.append(records, batch)
-        self.bursts.upsert(upload_bursts(rows_with_keys(self.records.read(), arrived, ["input_path"]), self.gap), batch)
+        arrived = self.records.add(records, batch)
+        histories = rows_with_keys(self.records.read(near=arrived), arrived, ["input_path"])
+        self.bursts.upsert(upload_bursts(histories, self.gap), batch)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,7 +27,7 @@ from patchgauge.operators.labels import LABELS_SCHEMA, winning_labels, with_labe
 from patchgauge.plans.training import train_forest
 from patchgauge.schema import ACCOUNT_FEATURES_SCHEMA, ACCOUNT_KEY, ACCOUNT_KEY_FIELDS, LABEL, SATURDAY_GROUPS
 from patchgauge.session import run_together, small_frame
-from patchgauge.storage.batches import AppendTable, UpsertTable
+from patchgauge.storage.keyed import KeyedTable, UpsertTable
 from patchgauge.storage.scratch import cached, checkpointed
 from patchgauge.streaming.runner import start_batches
 
@@ -38,25 +38,19 @@ def _measured(inventory: DataFrame, rules: FeatureRules) -> DataFrame:
     return measure_rows(counted_rows(inventory, rules), KEY, rules)
 
 
-def _totals_table(spark: SparkSession, output_dir: str) -> AppendTable:
+def _totals_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """Each batch's totals per server.
 
     A streaming aggregate cannot count distinct servers exactly. From these few numbers per server any account
     can be rolled up again, without reading or parsing its earlier rows a second time.
     """
     schema = f"{ACCOUNT_KEY_FIELDS}, resource_id string, {SUMMED_FIELDS}"
-    return AppendTable(spark, f"{output_dir}/server_totals", schema, partition_by=["snapshot_date"])
+    return KeyedTable(spark, f"{output_dir}/server_totals", schema, KEY, combine=server_totals)
 
 
-def _snapshots_of(changes: DataFrame) -> Column:
-    """The dates are few, at most one a day. As a literal filter they spare Spark the other snapshots' folders."""
-    return F.col("snapshot_date").isin([day for (day,) in changes.select("snapshot_date").distinct().collect()])
-
-
-def _histories_of(changes: DataFrame, *tables: AppendTable) -> list[DataFrame]:
-    """What each table holds on the changed accounts; on their whole snapshots if very many have changed."""
-    in_snapshots = _snapshots_of(changes)
-    return [rows_with_keys(table.read().where(in_snapshots), changes, KEY) for table in tables]
+def _histories_of(changes: DataFrame, *tables: KeyedTable) -> list[DataFrame]:
+    """What each table holds on the changed accounts. No other snapshot is opened."""
+    return [rows_with_keys(table.read(near=changes), changes, KEY) for table in tables]
 
 
 class LiveFeatures:
@@ -74,7 +68,7 @@ class LiveFeatures:
         return self.features.read()
 
     def _process(self, measures: DataFrame, batch: int) -> None:
-        arrived = self.totals.append(server_totals(measures), batch)
+        arrived = self.totals.add(server_totals(measures), batch)
         (totals,) = _histories_of(arrived, self.totals)
         self.features.upsert(roll_up(server_totals(totals)), batch)
 
@@ -88,7 +82,7 @@ class LiveTrainingTable:
     def __init__(self, spark: SparkSession, output_dir: str, rules: FeatureRules = DEFAULT_RULES):
         self.output_dir, self.rules = output_dir, rules
         self.totals = _totals_table(spark, output_dir)
-        self.labels = AppendTable(spark, f"{output_dir}/labels", LABELS_SCHEMA, partition_by=["snapshot_date"])
+        self.labels = KeyedTable(spark, f"{output_dir}/labels", LABELS_SCHEMA, KEY, combine=winning_labels)
         schema = f"{ACCOUNT_FEATURES_SCHEMA}, label_id bigint, {LABEL} double"
         self.training = UpsertTable(spark, f"{output_dir}/training_table", schema, KEY)
 
@@ -101,8 +95,8 @@ class LiveTrainingTable:
 
     def _process(self, arrived: DataFrame, batch: int) -> None:
         with cached(arrived) as rows:
-            new_totals = self.totals.append(server_totals(rows.where("label_id IS NULL")), batch)
-            new_labels = self.labels.append(winning_labels(rows.where("label_id IS NOT NULL")), batch)
+            new_totals = self.totals.add(server_totals(rows.where("label_id IS NULL")), batch)
+            new_labels = self.labels.add(winning_labels(rows.where("label_id IS NOT NULL")), batch)
         changed = new_totals.select(*KEY).union(new_labels.select(*KEY))
         totals, reports = _histories_of(changed, self.totals, self.labels)
         labelled = roll_up(server_totals(totals)).join(winning_labels(reports), KEY, "left")
@@ -142,9 +136,10 @@ class SnapshotRetraining:
         return f"{self.output_dir}/models/{snapshot_date}"
 
     def _process(self, measures: DataFrame, reports: DataFrame, batch: int) -> None:
-        touched = _snapshots_of(self.totals.append(server_totals(measures), batch))
-        features = self.features.upsert(roll_up(server_totals(self.totals.read().where(touched))), batch)
-        examples = checkpointed(as_examples(with_labels(features, winning_labels(reports.where(touched))), KEY))
+        arrived = self.totals.add(server_totals(measures), batch)
+        features = self.features.upsert(roll_up(server_totals(self.totals.read(near=arrived))), batch)
+        labels = winning_labels(rows_with_keys(reports, arrived, ["snapshot_date"]))
+        examples = checkpointed(as_examples(with_labels(features, labels), KEY))
         trainable = examples.groupBy("snapshot_date").count().where("count >= 2").collect()
         metrics = run_together(self.spark, (partial(self._retrain, examples, row.snapshot_date) for row in trainable))
         self.metrics.upsert(small_frame(self.spark, metrics, self.metrics_schema), batch)
@@ -158,11 +153,13 @@ class SnapshotRetraining:
 class OfflineAlerts:
     """Appends one alert for each snapshot in which a running server has been unreachable for ``weeks`` in a row."""
 
+    SCHEMA = "resource_id string, snapshot_date date"
+
     def __init__(
         self, spark: SparkSession, output_dir: str, weeks: int = 3, patch_groups: Sequence[str] = SATURDAY_GROUPS
     ):
         self.output_dir, self.weeks, self.patch_groups = output_dir, weeks, patch_groups
-        self.alerts = AppendTable(spark, f"{output_dir}/offline_alerts", "resource_id string, snapshot_date date")
+        self.alerts = KeyedTable(spark, f"{output_dir}/offline_alerts", self.SCHEMA, ["resource_id", "snapshot_date"])
 
     def start(self, inventory: DataFrame, interval: str | None = None) -> StreamingQuery:
         """A silent week is evidence for an alert on its own date and in the weeks that follow.
@@ -185,6 +182,5 @@ class OfflineAlerts:
 
     def _append_new(self, complete: DataFrame, batch: int) -> None:
         """A repeated row makes Spark emit an alert again that is complete already."""
-        self.alerts.append(
-            complete.join(self.alerts.read(before=batch), ["resource_id", "snapshot_date"], "left_anti"), batch
-        )
+        complete = checkpointed(complete)
+        self.alerts.add(complete.join(self.alerts.read(batch, near=complete), self.alerts.key, "left_anti"), batch)

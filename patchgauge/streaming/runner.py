@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from patchgauge.storage.scratch import scratch_scope
+
 
 def start_batches(
     stream: DataFrame,
@@ -15,8 +17,14 @@ def start_batches(
 ) -> StreamingQuery:
     """Pass every batch and its number to ``handle``, resuming from the checkpoint in ``output_dir``.
 
-    With an ``interval`` such as ``"1 minute"`` the stream keeps running. Without one it catches up and stops.
+    With an ``interval`` such as ``"1 minute"`` the stream keeps running. Without one it catches up and stops. A batch
+    leaves no scratch tables behind.
     """
+
+    def handle_and_tidy(rows: DataFrame, batch: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            handle(rows, batch)
+
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{output_dir}/checkpoint")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.trigger(**trigger).foreachBatch(handle).start()
+    return writer.trigger(**trigger).foreachBatch(handle_and_tidy).start()

@@ -1,5 +1,8 @@
 """Jobs that follow the stream of uploaded files."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,12 +17,45 @@ from patchgauge.operators.drops import (
     drop_features,
     kept_servers,
 )
+from patchgauge.sources.folders import LISTED_FILES_SCHEMA, read_folder_tree
 from patchgauge.sources.workbooks import SHEET_ROWS_SCHEMA, VERDICTS_SCHEMA, decode_workbooks, sheet_rows, verdicts
-from patchgauge.storage.batches import AccountsByDrop, AppendTable, UpsertTable
+from patchgauge.storage.batches import AppendTable
+from patchgauge.storage.keyed import AccountsByDrop, KeyedTable, UpsertTable
 from patchgauge.storage.scratch import cached, checkpointed
 from patchgauge.streaming.runner import start_batches
 
 
+class UploadFolder(NamedTuple):
+    """A folder tree of real files, to be followed in place of a stream of ``drop_files`` rows.
+
+    Each file arrives once, whatever its name, size or date. A corrected upload therefore needs a new name.
+    """
+
+    spark: SparkSession
+    root: str
+
+
+def _start(
+    files: DataFrame | UploadFolder, output_dir: str, handle: Callable[[DataFrame, int], None], interval: str | None
+) -> StreamingQuery:
+    if isinstance(files, DataFrame):
+        return start_batches(files, output_dir, handle, interval)
+    seen = KeyedTable(files.spark, f"{output_dir}/seen_files", f"{LISTED_FILES_SCHEMA}, seen_in bigint", ["file_uri"])
+
+    def handle_new_files(tick: DataFrame, batch: int) -> None:
+        """A batch's files are recorded before they are handled, so that a replay gets the same ones."""
+        if seen.next_batch() <= batch:
+            new = read_folder_tree(*files).join(seen.read(), "file_uri", "left_anti")
+            arrived = seen.add(new.withColumn("seen_in", F.lit(batch).cast("bigint")), batch)
+        else:
+            arrived = seen.read().where(F.col("seen_in") == batch)
+        handle(arrived.drop("seen_in"), batch)
+
+    # Spark's file source would skip empty files and hidden names, so this source only sets the pace.
+    ticks = files.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_batches(ticks, output_dir, handle_new_files, interval)
+
+
 class WorkbookIngest:
     """Appends the rows of each workbook to one inventory table as it lands, and sets rejected workbooks aside."""
 
@@ -28,16 +64,16 @@ class WorkbookIngest:
         self.rows = AppendTable(spark, f"{output_dir}/sheet_rows", SHEET_ROWS_SCHEMA)
         self.rejected = AppendTable(spark, f"{output_dir}/rejected_workbooks", VERDICTS_SCHEMA)
 
-    def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(files, self.output_dir, self._process, interval)
+    def start(self, files: DataFrame | UploadFolder, interval: str | None = None) -> StreamingQuery:
+        return _start(files, self.output_dir, self._process, interval)
 
     def read(self) -> DataFrame:
         return self.rows.read()
 
     def _process(self, files: DataFrame, batch: int) -> None:
-        with cached(decode_workbooks(files)) as decoded:
-            self.rows.append(sheet_rows(decoded), batch)
-            self.rejected.append(verdicts(decoded).where("status != 'ok'"), batch)
+        decoded = checkpointed(decode_workbooks(files))
+        self.rows.append(sheet_rows(decoded), batch)
+        self.rejected.append(verdicts(decoded).where("status != 'ok'"), batch)
 
 
 class DropScoring:
@@ -56,15 +92,16 @@ class DropScoring:
         )
         self.predictions = AccountsByDrop(spark, f"{output_dir}/drop_predictions", self.PREDICTION_FIELDS)
 
-    def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(files, self.output_dir, self._process, interval)
+    def start(self, files: DataFrame | UploadFolder, interval: str | None = None) -> StreamingQuery:
+        return _start(files, self.output_dir, self._process, interval)
 
     def read(self) -> DataFrame:
         return self.predictions.read()
 
     def _process(self, arrived: DataFrame, batch: int) -> None:
         with cached(arrived) as files:
-            candidates = choose_workbooks(files).join(self.scored.read(before=batch), "folder", "left")
+            drops = choose_workbooks(files)
+            candidates = drops.join(self.scored.read(batch, near=drops), "folder", "left")
             changed = checkpointed(
                 candidates.where("chosen_uri IS NOT NULL AND coalesce(chosen_uri < scored_uri, true)")
             )

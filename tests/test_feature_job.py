@@ -11,7 +11,7 @@ from patchgauge.plans.backfill import run_backfill
 from patchgauge.queries import drops
 from patchgauge.schema import SHEET_COLUMNS
 from patchgauge.sources.folders import read_folder_tree
-from patchgauge.storage.batches import UpsertTable
+from patchgauge.storage.keyed import UpsertTable
 from tests.support import (
     NOON,
     add_to_table,
@@ -93,6 +93,27 @@ def test_a_tree_of_real_files(spark, tmp_path, out):
     assert rows(outputs.servers.read(), "account_id", "other_cells")[1] == ("nan", [("Owner", "nan")])
 
 
+def test_hidden_names_and_empty_files_count_as_they_do_in_a_table(spark, tmp_path, out):
+    tree = {"a/_inv.xlsx": book("A"), "a/b.xlsx": book("B"), "c/.only.xlsx": book("C"), "_team/raw/x.xlsx": book("D")}
+    tree |= {"e/a.xlsx": b"", "e/b.xlsx": book("E"), ".f/_SUCCESS": b""}
+    root = write_tree(tmp_path / "in", tree)
+    listed = read_folder_tree(spark, root)
+    stored = table(spark, "drop_files", [upload(f"file://{root}/{name}", content) for name, content in tree.items()])
+    assert_same_rows(*(choose_workbooks(files).drop("modified_at") for files in (listed, stored)))
+    real, expected = feature_job.run_feature_job(listed, out), feature_job.run_feature_job(stored, f"{out}2")
+    assert_same_rows(real.features, expected.features)
+    assert_same_rows(real.report.drop("modified_at"), expected.report.drop("modified_at"))
+    assert rows(real.features, "account_id") == list(zip("ACD"))
+    assert "binary" not in listed.schema.simpleString()
+
+
+def test_only_chosen_workbooks_are_opened(spark, tmp_path):
+    files = read_folder_tree(spark, write_tree(tmp_path, {"a.xlsx": book("A"), "b.xlsx": book("B")}))
+    (tmp_path / "b.xlsx").unlink()
+    (tmp_path / "b.xlsx").mkdir()
+    assert rows(feature_job.process_drops(files, choose_workbooks(files)).servers, "account_id") == [("A",)]
+
+
 def test_a_rerun_replaces_the_earlier_output(spark, out):
     first = [upload("s3://b/raw/1/a.xlsx", book("A")), upload("s3://b/raw/2/a.xlsx", book("B"))]
     feature_job.run_feature_job(table(spark, "drop_files", first), out)

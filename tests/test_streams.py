@@ -13,9 +13,9 @@ from patchgauge.ml.tree_growth import TreeSettings
 from patchgauge.plans.training import train_from_files
 from patchgauge.queries import drops, streams
 from patchgauge.sources import stores
-from patchgauge.sources.folders import stream_folder_tree
 from patchgauge.sources.tables import read_table, replay_table, stream_table
-from patchgauge.storage.batches import UpsertTable, finished_batches
+from patchgauge.storage.batches import finished_batches
+from patchgauge.storage.keyed import KeyedTable
 from patchgauge.streaming import arrivals, inventory, runner, workbooks
 from tests.support import (
     add_to_table,
@@ -95,11 +95,11 @@ def test_stream_ends_at_the_batch_result(spark, feed, messy_dir, out, job, names
 def test_a_single_file_is_replayed_in_several_batches(spark, messy_dir, out):
     job = inventory.LiveFeatures(spark, out)
     job.start(replay_table(spark, messy_dir, "server_inventory", 2)).awaitTermination()
-    assert job.totals.batches() == [0, 1]
+    assert finished_batches(spark, job.totals.path) == [0, 1]
 
 
-def test_with_an_interval_a_stream_keeps_running_past_a_full_copy(spark, feed, out, monkeypatch):
-    monkeypatch.setattr(UpsertTable, "FULL_COPY_EVERY", 2)
+def test_with_an_interval_a_stream_keeps_running_while_its_tables_are_merged(spark, feed, out, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MAX_LAYERS", 1)
     job = inventory.LiveFeatures(spark, out)
     feed.add("server_inventory", [server(patch_group="manual")])
     running = job.start(feed.stream("server_inventory"), interval="100 milliseconds")
@@ -134,10 +134,23 @@ def test_real_files_are_ingested_once_however_old_they_look(spark, tmp_path, out
     for account, modified in (("A", 2e9), ("B", 1e9)):
         root = write_tree(tmp_path / "in", {f"{account}/a.xlsx": workbook([server(account_id=account)])})
         os.utime(f"{root}/{account}/a.xlsx", (modified, modified))
-        job.start(stream_folder_tree(spark, root)).awaitTermination()
+        job.start(workbooks.UploadFolder(spark, root)).awaitTermination()
     assert rows(job.read(), "file_uri", "account_id") == [(f"file://{root}/{a}/a.xlsx", a) for a in "AB"]
 
 
+def test_hidden_and_empty_uploads_arrive_once_despite_a_crash(spark, feed, tmp_path, out):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    spark.conf.set("spark.checkpoint.dir", str(tmp_path / "shared"))
+    job, book = workbooks.WorkbookIngest(spark, out), workbook([server()])
+    for names in ({"_a.xlsx": book, "empty.xlsx": b""}, {".b.xlsx": book, "_team/c.xlsx": book}):
+        root = write_tree(tmp_path / "in", names)
+        feed.crash_then_resume(partial(job.start, workbooks.UploadFolder(spark, root)))
+    assert rows(job.read(), "file_uri") == [(f"file://{root}/{n}",) for n in (".b.xlsx", "_a.xlsx", "_team/c.xlsx")]
+    assert rows(job.rejected.read(), "file_uri", "status") == [(f"file://{root}/empty.xlsx", "unreadable")]
+    assert list((tmp_path / "shared" / "patchgauge").iterdir()) == []
+
+
 def test_announced_drops_get_their_features(spark, feed, messy_dir, out):
     job = arrivals.FeaturesOnArrival(spark, out)
     feed.deliver(messy_dir, ["arrival_events"], lambda events: job.start(events, stores.table_store(spark, messy_dir)))
@@ -153,21 +166,22 @@ def test_announced_drops_get_their_features(spark, feed, messy_dir, out):
     ]
 
 
-@pytest.mark.parametrize("max_listed_folders", [100, 1])
-def test_announced_folders_of_real_files(spark, feed, tmp_path, out, monkeypatch, max_listed_folders):
-    monkeypatch.setattr(stores, "MAX_LISTED_FOLDERS", max_listed_folders)
-    keys = ["raw/a.xlsx", "raw/day=1/a.xlsx", "raw/22:00/a.xlsx", "raw/[x] {y}*+%/a.xlsx", "raw/quiet/a.xlsx"]
+@pytest.mark.parametrize("absent_folders", [0, 2500])
+def test_announced_folders_of_real_files_in_small_and_large_batches(spark, feed, tmp_path, out, absent_folders):
+    keys = ["_team/raw/.a.xlsx", "raw/a.xlsx", "raw/day=1/a.xlsx", "raw/22:00/a.xlsx", "raw/[x] {y}*+%/a.xlsx"]
+    keys += ["raw/quiet/a.xlsx"]
+    absent = [f"raw/{number}/a.xlsx" for number in range(absent_folders)] + ["raw/a.xlsx/b.xlsx"]
     root = write_tree(tmp_path / "buckets", {f"b/{key}": workbook([server(account_id=key)]) for key in keys})
     job = arrivals.FeaturesOnArrival(spark, out)
-    for announced in (["raw/gone/a.xlsx"], [*keys[:-1], "raw/quiet/../a.xlsx", "raw//a.xlsx"]):
+    for announced in (["raw/gone/a.xlsx"], [*keys[:-1], "raw/quiet/../a.xlsx", "raw//a.xlsx", *absent]):
         feed.add("arrival_events", [message(*(record(quote_plus(key)) for key in announced))])
         job.start(feed.stream("arrival_events"), stores.bucket_store(spark, f"file://{root}/")).awaitTermination()
     assert rows(job.read(), "account_id", "running_instances") == sorted((key, 1) for key in keys[:-1])
 
 
-def test_workflow_follows_what_the_store_holds(spark, feed, tmp_path, out):
+def test_the_fleet_model_follows_what_the_store_holds(spark, feed, tmp_path, out):
     reports = table(spark, "compliance_labels", [report(account, 50.0) for account in "ABC"])
-    job = arrivals.WorkflowOnArrival(spark, out, f"{out}/model", lambda: reports, settings=SMALL_FOREST)
+    job = arrivals.FleetModelOnArrival(spark, out, f"{out}/model", lambda: reports, settings=SMALL_FOREST)
     for accounts, models_so_far in (("A", 0), ("BC", 1), ("", 1)):
         stored = [upload("s3://b/raw/a.xlsx", workbook([server(account_id=a) for a in accounts]))] if accounts else []
         feed.add("arrival_events", [message(record("raw/a.xlsx"))])
@@ -177,6 +191,25 @@ def test_workflow_follows_what_the_store_holds(spark, feed, tmp_path, out):
         assert job.metrics.read().count() == len(finished_batches(spark, f"{out}/model")) == models_so_far
 
 
+def test_each_announced_drop_gets_its_own_model_and_no_other_is_fitted_again(spark, feed, tmp_path, out):
+    reports = table(spark, "compliance_labels", [report(account, 10.0 * n) for n, account in enumerate("ABCDEF")])
+    job = arrivals.WorkflowOnArrival(spark, out, f"{out}/models", lambda: reports, settings=SMALL_FOREST)
+    at_first = {"same": "AB", "grows": "ABC", "shrinks": "DEF", "single": "AX"}
+    for uploads in (at_first, {"grows": "ABCDEF", "shrinks": "D"}):
+        books = {f"raw/{name}/a.xlsx": workbook([server(account_id=a) for a in own]) for name, own in uploads.items()}
+        write_tree(tmp_path / "buckets" / "b", books)
+        feed.add("arrival_events", [message(*map(record, books))])
+        store = stores.bucket_store(spark, f"file://{tmp_path}/buckets/")
+        feed.crash_then_resume(partial(job.start, feed.stream("arrival_events"), store))
+    assert rows(job.read_models(), "model_path", "train_rows", "test_rows") == [
+        ("s3://b/raw/grows/model/", 4, 2),
+        ("s3://b/raw/same/model/", 1, 1),
+    ]
+    (_, grown), (_, same) = rows(job.read_models(), "folder", "model_dir")
+    assert (finished_batches(spark, grown), finished_batches(spark, same)) == ([0, 1], [0])
+    assert TreeModel.load(spark, grown).info.train_rows == 4
+
+
 @pytest.fixture(scope="module")
 def model_dir(spark, small_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("model"))
@@ -204,6 +237,13 @@ def test_a_new_chosen_workbook_replaces_the_scores_even_with_none(spark, feed, m
         assert rows(job.read(), "account_id") == list(zip(expected))
 
 
+def test_an_empty_real_upload_that_is_chosen_takes_the_scores_away(spark, tmp_path, model_dir, out):
+    job = workbooks.DropScoring(spark, model_dir, out)
+    for uploaded, expected in (({"m.xlsx": workbook([server()])}, [("A",)]), ({"_a.xlsx": b""}, [])):
+        job.start(workbooks.UploadFolder(spark, write_tree(tmp_path / "in", uploaded))).awaitTermination()
+        assert rows(job.read(), "account_id") == expected
+
+
 def test_only_snapshots_with_new_rows_are_retrained(spark, feed, out):
     job = inventory.SnapshotRetraining(spark, out, settings=SMALL_FOREST)
     reports = table(

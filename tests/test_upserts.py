@@ -6,12 +6,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from patchgauge.operators.features import account_features
-from patchgauge.plans import upserts
+from patchgauge.plans import inventory_jobs, upserts
 from patchgauge.session import small_frame
 from patchgauge.sources.tables import read_inventory, read_table, split_by_time
-from patchgauge.storage.batches import UpsertTable
+from patchgauge.storage import keyed
 from patchgauge.storage.scratch import shared_folder
-from tests.support import assert_same_rows, report, rows, server, sql_table, table
+from tests.support import assert_same_rows, report, rows, server, sql_table, table, week
 
 
 def merged_backwards_with_a_replay(merge, batches, output_dir):
@@ -79,16 +79,41 @@ def test_late_rows_complete_the_published_features_however_often_they_are_merged
     assert spark.read.parquet(f"{out}/published_features/batch=2").count() == changes.count()
 
 
-def test_upserts_behave_like_a_dict_across_full_copies(spark, out, monkeypatch):
-    monkeypatch.setattr(UpsertTable, "FULL_COPY_EVERY", 3)
-    pick, expected, stored = random.Random(1), {}, UpsertTable(spark, out, "key int, value int", ["key"])
-    for batch in range(8):
-        changes = {key: batch for key in pick.sample(range(9), batch % 4)}
-        assert dict(rows(stored.read(before=batch), "key", "value")) == expected
+def test_upserts_behave_like_a_dict_and_batch_40_reads_no_more_files_than_batch_5(spark, out, monkeypatch):
+    pick, expected, stored = random.Random(1), {}, keyed.UpsertTable(spark, out, "key int, value int", ["key"])
+    every_time, files_read = small_frame(spark, [(0,)], "key int"), []
+    for batch in range(41):
+        changes = dict.fromkeys([0, *pick.sample(range(30), batch % 4)], batch)
+        files_read.append(len(stored.read(before=batch, near=every_time).inputFiles()))
+        if batch % 7 == 0:
+            assert rows(stored.read(before=batch), "key", "value") == sorted(expected.items(), key=repr)
         stored.upsert(small_frame(spark, changes.items(), "key int, value int"), batch)
         expected |= changes
-    assert rows(stored.read(), "key", "value") == sorted(expected.items())
-    assert {path.split("batch=")[1][0] for path in stored.read().inputFiles()} == {"6", "7"}
+        monkeypatch.setattr(keyed, "finished_batches", lambda *_: pytest.fail("all batches were listed"))
+    assert rows(stored.read(), "key", "value") == sorted(expected.items(), key=repr)
+    assert max(files_read) == max(files_read[:6]) == stored.MAX_LAYERS
+
+
+def test_a_batch_leaves_other_snapshots_unread_and_unwritten(spark, out, monkeypatch):
+    monkeypatch.setattr(keyed.KeyedTable, "MAX_LAYERS", 1)
+    stored = keyed.KeyedTable(spark, out, "snapshot_date date", ["snapshot_date"])
+    old, new = (small_frame(spark, [(day,)], "snapshot_date date") for day in (None, week(1)))
+    first = stored.add(old, 0).inputFiles()
+    for batch in (1, 2, 2, 3):
+        stored.add(new, batch)
+    stored.add(new.limit(0), 4)
+    assert stored.read(near=old).inputFiles() == first
+    assert len(stored.read(near=new).inputFiles()) == 1
+    assert rows(stored.read(), "snapshot_date") == [(None,), *3 * [(week(1),)]]
+
+
+@pytest.mark.parametrize("write", [inventory_jobs.write_filtered_snapshot, inventory_jobs.write_account_features])
+def test_a_snapshot_of_which_no_row_is_left_becomes_empty(spark, out, write):
+    write(table(spark, "server_inventory", [server(snapshot_date=week(number)) for number in range(3)]), out)
+    emptied = write(table(spark, "server_inventory", [server(patch_group="manual")]), out)
+    assert set(rows(emptied, "snapshot_date")) == {(week(1),), (week(2),)}
+    again = write(table(spark, "server_inventory", [server(), server(snapshot_date=week(1), patch_group=None)]), out)
+    assert sorted(rows(again, "snapshot_date")) == [(week(0),), (week(2),)]
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -5,11 +5,14 @@ from contextlib import suppress
 from itertools import product
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from patchgauge.plans import exports
 from patchgauge.plans.feature_job import ingest_workbooks
 from patchgauge.queries import drops, streams
-from patchgauge.schema import FEATURE_HEADERS, FEATURES, REQUIRED_COLUMNS, SATURDAY_GROUPS, SHEET_COLUMNS
+from patchgauge.schema import FEATURE_HEADERS, FEATURES, REQUIRED_COLUMNS, SATURDAY_GROUPS, SHEET_COLUMNS, SHEET_HEADERS
+from patchgauge.sources import workbooks
 from patchgauge.sources.workbooks import MISSING_TEXTS, decode_workbooks, sheet_rows
 from patchgauge.sources.xlsx import UnreadableWorkbook, read_first_sheet, write_sheet
 from tests.support import assert_same_rows, rows, server, stored_rows, table, upload, workbook, zipped_workbook
@@ -56,6 +59,20 @@ def test_written_sheet_reads_back():
     assert read_first_sheet(target.getvalue()) == ("A & B", {1: first, 2: {31: "far"}})
 
 
+@given(st.lists(st.sampled_from(["_", "x", "_x0041", "_x005F_", "\x0b", "\x00", "\uffff", "🙂", "12"]), min_size=1))
+def test_control_characters_and_escape_lookalikes_read_back(pieces):
+    write_sheet(target := io.BytesIO(), "Sheet", [["".join(pieces)]])
+    assert read_first_sheet(target.getvalue()).rows == {1: {1: "".join(pieces)}}
+
+
+def test_a_long_sheet_is_streamed_and_gives_no_rows_if_its_end_is_damaged(spark, monkeypatch):
+    monkeypatch.setattr(workbooks, "_HELD_ROWS", 3)
+    line = "<row>" + "".join(f'<c t="str"><v>{header}</v></c>' for header in SHEET_HEADERS.values()) + "</row>"
+    books = {"sound": zipped_workbook(9 * line), "damaged": zipped_workbook(9 * line + "<row>")}
+    decoded = decode_workbooks(table(spark, "drop_files", [upload(f"s3://b/{n}.xlsx", b) for n, b in books.items()]))
+    assert rows(sheet_rows(decoded), "file_uri", "sheet_row") == [("s3://b/sound.xlsx", n) for n in range(2, 10)]
+
+
 def test_ingest_returns_the_cells_that_were_written(spark, messy_dir, out):
     servers = stored_rows(messy_dir, "server_inventory")
     files = table(spark, "drop_files", [upload("s3://b/a.xlsx", workbook(servers, SHEET_COLUMNS[::-1]))])
@@ -135,7 +152,17 @@ def test_exporting_again_replaces_the_workbook(spark, tmp_path, scheme):
         files = table(spark, "drop_files", [upload("s3://b/raw/a.xlsx", book)])
         (delivery,) = rows(exports.export_feature_workbooks(files, f"{scheme}{output_dir}"))
     (path,) = (path for path in (output_dir / "feature_workbooks").rglob("*") if path.is_file())
-    assert f"{scheme}{path}" == delivery["workbook_uri"] and path.name == "features_data.xlsx"
+    assert f"file://{path}" == delivery["workbook_uri"] and path.name == "features_data.xlsx"
     header, *lines = read_first_sheet(path.read_bytes()).rows.values()
     assert list(header.values()) == ["AccountId", *FEATURE_HEADERS]
     assert [line[1] for line in lines] == ["007", "9"]
+
+
+def test_the_workbook_of_a_drop_that_has_become_unusable_is_withdrawn(spark, tmp_path):
+    book = workbook([server(account_id="12_x000B_")])
+    for contents in ({"stays": book, "breaks": book, "goes": book}, {"stays": book, "breaks": b""}):
+        files = table(spark, "drop_files", [upload(f"s3://b/{name}/a.xlsx", own) for name, own in contents.items()])
+        deliveries = exports.export_feature_workbooks(files, str(tmp_path))
+    assert rows(deliveries, "folder", "first_account_id") == [("s3://b/stays/", "12\x0b")]
+    sheets = [read_first_sheet(path.read_bytes()) for path in sorted(tmp_path.rglob("*.xlsx"))]
+    assert [(sheet.name, len(sheet.rows)) for sheet in sheets] == [*2 * [("Withdrawn", 1)], ("Feature_Data", 2)]
