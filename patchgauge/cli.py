@@ -16,23 +16,33 @@ from patchgauge.ml.forest import FULL_FOREST
 from patchgauge.ml.tree_growth import TreeSettings
 from patchgauge.operators.drops import DropOptions, choose_workbooks
 from patchgauge.operators.features import FAMILIES, FeatureRules, account_features
+from patchgauge.operators.labels import winning_labels, with_labels
 from patchgauge.plans import backfill, exports, feature_job, inventory_jobs, training, upserts
+from patchgauge.plans.history import InventoryHistory
+from patchgauge.plans.promotion import promote_if_better
 from patchgauge.queries import drops, features, models, reports, steps, streams, upkeep
 from patchgauge.schema import OLD_AFTER_DAYS, SATURDAY_GROUPS, TABLE_SCHEMAS
 from patchgauge.session import build_session
-from patchgauge.sources.folders import read_folder_tree, stream_folder_tree
+from patchgauge.sources.folders import read_folder_tree
 from patchgauge.sources.stores import bucket_store, table_store
 from patchgauge.sources.tables import read_table, stream_table
 from patchgauge.storage.partitioned import publish
-from patchgauge.streaming.arrivals import FeaturesOnArrival, RunRequests, UploadBursts, WorkflowOnArrival
+from patchgauge.streaming.arrivals import (
+    FeaturesOnArrival,
+    FleetModelOnArrival,
+    RunRequests,
+    UploadBursts,
+    WorkflowOnArrival,
+)
 from patchgauge.streaming.inventory import LiveFeatures, LiveTrainingTable, OfflineAlerts, SnapshotRetraining
-from patchgauge.streaming.workbooks import DropScoring, WorkbookIngest
+from patchgauge.streaming.workbooks import DropScoring, UploadFolder, WorkbookIngest
 
 Args = argparse.Namespace
 
 STREAMS = (
     "drop-features",
     "workflow",
+    "fleet-model",
     "requests",
     "bursts",
     "ingest",
@@ -59,7 +69,8 @@ ARGUMENTS = {
     "drop_dir": {"help": "the folder of one drop"},
     "training_dir": {"help": "folder of feature CSV files"},
     "data_dir": {"help": "folder of the input tables, each as <name>.parquet"},
-    "inventory": {"help": "Parquet table of inventory rows"},
+    "inventory": {"help": "Parquet table of inventory rows, or the folder of a history"},
+    "history_dir": {"help": "folder of the inventory history"},
     "reports": {"help": "Parquet table of auditors' reports"},
     "output_dir": {"help": "folder for the job's tables"},
     "model_dir": {"help": "folder of the saved model"},
@@ -70,15 +81,17 @@ ARGUMENTS = {
     "--stringify": {"action": "store_true", "help": "legacy mode: read missing cells as the text nan"},
     "--late-after-hours": {"type": float, "default": upserts.LATE_AFTER / timedelta(hours=1)},
     "--families": {"nargs": "+", "choices": FAMILIES, "default": tuple(FAMILIES)},
+    "--start-from": {"help": "Parquet table of inventory rows with which a new history begins"},
+    "--all-columns": {"action": "store_true", "help": "take every column but the label, id and name as a feature"},
     "--trees": {"type": int, "default": FULL_FOREST.trees},
     "--max-depth": {"type": int, "default": FULL_FOREST.max_depth},
     "--seed": {"type": int, "default": FULL_FOREST.seed},
     "--output-dir": {"help": "store the result as a table in this folder instead of showing its first rows"},
-    "--model-dir": {"help": "folder of the model, for scores and workflow (default: model in the output folder)"},
+    "--model-dir": {"help": "folder of the model or models (default: model in the output folder)"},
     "--store": {"help": "URI under which announced buckets lie, such as s3a://, in place of the drop_files table"},
     "--uploads": {"help": "folder tree that ingest and scores watch in place of the drop_files table"},
     "--interval": {"help": "keep running with this pause between batches, such as '1 minute'"},
-    "--files-per-batch": {"type": int, "help": "most input files in one batch"},
+    "--files-per-batch": {"type": int, "help": "most files of an input table in one batch"},
 }
 RULES = ("--patch-groups", "--old-after-days")
 OPTIONS = (*RULES, "--stringify")
@@ -130,6 +143,11 @@ def _uploads(spark: SparkSession, args: Args) -> DataFrame:
     return read_folder_tree(spark, args.input_dir)
 
 
+def _inventory(spark: SparkSession, args: Args) -> DataFrame:
+    history = InventoryHistory(spark, args.inventory)
+    return history.read() if history.exists() else spark.read.parquet(args.inventory)
+
+
 @job("list-drops", "input_dir", "output_dir")
 def list_drops(spark: SparkSession, args: Args) -> None:
     """List the drop folders and the workbook that each would be read from."""
@@ -172,28 +190,38 @@ def export_workbooks(spark: SparkSession, args: Args) -> None:
     exports.export_feature_workbooks(_uploads(spark, args), args.output_dir, _options(args))
 
 
+@job("load-history", "input_dir", "history_dir", "--start-from")
+def load_history(spark: SparkSession, args: Args) -> None:
+    """Add the drops to the inventory history, in place of what their folders gave before."""
+    _require_outside(args.history_dir, args.input_dir)
+    history = InventoryHistory(spark, args.history_dir)
+    if args.start_from:
+        history.start_from(spark.read.parquet(args.start_from))
+    history.load(read_folder_tree(spark, args.input_dir))
+
+
 @job("filter-snapshot", "inventory", "output_dir", "--patch-groups")
 def filter_snapshot(spark: SparkSession, args: Args) -> None:
     """Store the inventory rows of the chosen patch groups, by snapshot."""
-    inventory_jobs.write_filtered_snapshot(spark.read.parquet(args.inventory), args.output_dir, args.patch_groups)
+    inventory_jobs.write_filtered_snapshot(_inventory(spark, args), args.output_dir, args.patch_groups)
 
 
 @job("account-features", "inventory", "output_dir", *RULES)
 def write_account_features(spark: SparkSession, args: Args) -> None:
     """Store the features of every snapshot and account of an inventory table."""
-    inventory_jobs.write_account_features(spark.read.parquet(args.inventory), args.output_dir, _rules(args))
+    inventory_jobs.write_account_features(_inventory(spark, args), args.output_dir, _rules(args))
 
 
 @job("refresh-families", "inventory", "output_dir", "--families", *RULES)
 def refresh_families(spark: SparkSession, args: Args) -> None:
     """Rewrite the tables of some or all feature families."""
-    inventory_jobs.refresh_families(spark.read.parquet(args.inventory), args.output_dir, args.families, _rules(args))
+    inventory_jobs.refresh_families(_inventory(spark, args), args.output_dir, args.families, _rules(args))
 
 
 @job("merge-inventory", "inventory", "output_dir", *RULES)
 def merge_inventory(spark: SparkSession, args: Args) -> None:
     """Merge whole snapshots into the tables of current servers and current account features."""
-    inventory = spark.read.parquet(args.inventory)
+    inventory = _inventory(spark, args)
     upserts.merge_current_features(account_features(inventory, _rules(args)), args.output_dir)
     upserts.merge_current_servers(inventory, args.output_dir)
 
@@ -202,14 +230,14 @@ def merge_inventory(spark: SparkSession, args: Args) -> None:
 def publish_on_time(spark: SparkSession, args: Args) -> None:
     """Publish the features of the inventory rows that came on time."""
     late_after = timedelta(hours=args.late_after_hours)
-    upserts.publish_on_time_features(spark.read.parquet(args.inventory), args.output_dir, late_after, _rules(args))
+    upserts.publish_on_time_features(_inventory(spark, args), args.output_dir, late_after, _rules(args))
 
 
 @job("merge-late-rows", "inventory", "output_dir", "--late-after-hours", *RULES)
 def merge_late_rows(spark: SparkSession, args: Args) -> None:
     """Bring the published features of accounts with late rows up to date."""
     late_after = timedelta(hours=args.late_after_hours)
-    upserts.merge_late_rows(spark.read.parquet(args.inventory), args.output_dir, late_after, _rules(args))
+    upserts.merge_late_rows(_inventory(spark, args), args.output_dir, late_after, _rules(args))
 
 
 @job("merge-labels", "reports", "output_dir")
@@ -221,14 +249,14 @@ def merge_labels(spark: SparkSession, args: Args) -> None:
 @job("export-csv", "inventory", "reports", "output_dir", *RULES)
 def export_csv(spark: SparkSession, args: Args) -> None:
     """Write labelled account features as the CSV files that training reads."""
-    accounts = account_features(spark.read.parquet(args.inventory), _rules(args))
+    accounts = account_features(_inventory(spark, args), _rules(args))
     exports.export_training_csv(accounts, spark.read.parquet(args.reports), args.output_dir)
 
 
-@job("train", "training_dir", "model_dir", *FOREST)
+@job("train", "training_dir", "model_dir", "--all-columns", *FOREST)
 def train(spark: SparkSession, args: Args) -> None:
     """Train, evaluate and save the forest on a folder of CSV files."""
-    training.run_training_job_on_folder(spark, args.training_dir, args.model_dir, _forest(args))
+    training.run_training_job_on_folder(spark, args.training_dir, args.model_dir, _forest(args), args.all_columns)
 
 
 @job("workflow", "input_dir", "reports", "output_dir", "model_dir", *OPTIONS, *FOREST)
@@ -241,9 +269,15 @@ def workflow(spark: SparkSession, args: Args) -> None:
 @job("score", "inventory", "model_dir", "output_dir", *RULES)
 def score(spark: SparkSession, args: Args) -> None:
     """Predict the compliance of every account with the saved model."""
-    training.score_accounts(
-        account_features(spark.read.parquet(args.inventory), _rules(args)), args.model_dir, args.output_dir
-    )
+    training.score_accounts(_inventory(spark, args), args.model_dir, args.output_dir, _rules(args))
+
+
+@job("promote", "inventory", "reports", "model_dir", *RULES, *FOREST)
+def promote(spark: SparkSession, args: Args) -> None:
+    """Retrain, and put the new forest into service if it predicts the newest audited week better."""
+    labels = winning_labels(spark.read.parquet(args.reports))
+    labelled = with_labels(account_features(_inventory(spark, args), _rules(args)), labels)
+    promote_if_better(labelled, args.model_dir, _forest(args))
 
 
 @job("watch", "stream", "data_dir", "output_dir", *WATCHING, *OPTIONS, *FOREST)
@@ -260,19 +294,20 @@ def _start_stream(spark: SparkSession, args: Args) -> StreamingQuery:
     store = bucket_store(spark, args.store) if args.store else table_store(spark, args.data_dir)
     labels = partial(read_table, spark, args.data_dir, "compliance_labels")
 
-    def uploads() -> DataFrame:
+    def uploads() -> DataFrame | UploadFolder:
         if not args.uploads:
             return stream("drop_files")
         _require_outside(output, args.uploads)
-        return stream_folder_tree(spark, args.uploads, args.files_per_batch)
+        return UploadFolder(spark, args.uploads)
 
     match args.stream:
         case "drop-features":
             return FeaturesOnArrival(spark, output, _options(args)).start(
                 stream("arrival_events"), store, args.interval
             )
-        case "workflow":
-            both_steps = WorkflowOnArrival(spark, output, model, labels, _options(args), _forest(args))
+        case "workflow" | "fleet-model":
+            training_job = WorkflowOnArrival if args.stream == "workflow" else FleetModelOnArrival
+            both_steps = training_job(spark, output, model, labels, _options(args), _forest(args))
             return both_steps.start(stream("arrival_events"), store, args.interval)
         case "requests":
             return RunRequests(spark, output).start(stream("arrival_events"), args.interval)

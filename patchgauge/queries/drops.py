@@ -10,6 +10,7 @@ from patchgauge.operators.drops import DropOptions, choose_workbooks
 from patchgauge.plans import exports
 from patchgauge.plans import feature_job as jobs
 from patchgauge.plans.backfill import run_backfill
+from patchgauge.plans.history import InventoryHistory
 from patchgauge.plans.routing import route_notifications
 from patchgauge.sources.notifications import valid_records
 from patchgauge.sources.tables import read_table
@@ -62,6 +63,14 @@ def export_feature_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.drop("workbook_uri")
 
 
+def load_drops_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history after the drops have been added to the inventory, with the origin of each row."""
+    history = InventoryHistory(spark, new_folder(spark, "history"))
+    history.start_from(read_table(spark, data_dir, "server_inventory"))
+    history.load(_files(spark, data_dir))
+    return history.read()
+
+
 def route_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input, processed and model folder of every valid record of the notifications."""
     return route_notifications(read_table(spark, data_dir, "arrival_events"), new_folder(spark, "routing"))

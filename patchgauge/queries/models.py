@@ -1,16 +1,20 @@
 """Queries that train, judge and apply models of compliance."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patchgauge.ml import attribution, challengers, metrics, profiling, segments, validation
-from patchgauge.ml.examples import SEED, TEST_SHARE, as_examples, feature_array, hold_out
+from patchgauge.ml.examples import SEED, TEST_SHARE, as_examples, feature_array, feature_means, hold_out
 from patchgauge.ml.forest import importance_report, predict_held_out, tree_report
 from patchgauge.ml.model import TreeModel
 from patchgauge.operators.features import account_features
-from patchgauge.operators.labels import last_week_as_prediction, winning_labels, with_labels
+from patchgauge.operators.labels import last_week_as_prediction, winning_labels, with_labels, with_previous_label
 from patchgauge.plans import training
+from patchgauge.plans.exports import write_training_csv
+from patchgauge.plans.promotion import promote_if_better
 from patchgauge.plans.training import RECORD_KEY
 from patchgauge.schema import ACCOUNT_KEY, LABEL
+from patchgauge.sources.folders import read_csv_folder
 from patchgauge.sources.tables import read_inventory, read_table
 from patchgauge.sources.training_csv import require_label_column, scan_records
 from patchgauge.storage.scratch import checkpointed, new_folder
@@ -87,10 +91,30 @@ def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted compliance of every account in every snapshot, by the model as loaded from storage."""
     return training.score_accounts(
-        _features(spark, data_dir), trained_model_dir(spark, data_dir), new_folder(spark, "scores")
+        read_inventory(spark, data_dir), trained_model_dir(spark, data_dir), new_folder(spark, "scores")
     )
 
 
+def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on the audited weeks, and serve the new forest if it predicts the newest week better than the old."""
+    model_dir = trained_model_dir(spark, data_dir)
+    compared = promote_if_better(with_labels(_features(spark, data_dir), _labels(spark, data_dir)), model_dir)
+    outcome = ("incumbent_prediction", "candidate_prediction", "promoted", "prediction AS served_prediction")
+    return TreeModel.load(spark, model_dir).predict(compared).selectExpr(*ACCOUNT_KEY, "label", *outcome)
+
+
+def train_on_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the features with last week's label as a further column, and train on whatever those files hold."""
+    labels, model_dir = checkpointed(_labels(spark, data_dir)), new_folder(spark, "model")
+    labelled = with_previous_label(with_labels(_features(spark, data_dir), labels), labels)
+    folder = write_training_csv(labelled, new_folder(spark, "export"), {"previous_label": "Previous_Compliance"})
+    trained = training.train_from_files(read_csv_folder(spark, folder), model_dir, all_columns=True)
+    errors = training.evaluate(trained, model_dir).metrics.first()
+    report = importance_report(trained.model).join(feature_means(trained.split, trained.model.info.features), "feature")
+    both_errors = (F.lit(errors[name]).alias(name) for name in ("rmse", "baseline_rmse"))
+    return report.select("feature", "mean_value", "importance", "train_rows", *both_errors)
+
+
 def monitor_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's error and bias against the audit labels, by snapshot and account size."""
     return metrics.error_by_account_size(with_labels(score_accounts(spark, data_dir), _labels(spark, data_dir)), LABEL)

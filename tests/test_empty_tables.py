@@ -12,6 +12,7 @@ NEED_EXAMPLES = {
     *("predict_compliance", "persist_model", "score_accounts", "monitor_model_error", "explain_predictions"),
     *("cross_validate_forest", "tune_forest", "prediction_intervals", "permutation_importance"),
     *("eliminate_features", "linear_baseline", "boosted_challenger", "stream_scoring"),
+    *("promote_model", "train_on_all_columns"),
 }
 QUERIES = {name: query for name, query in named_queries().items() if query.__module__ != steps.__name__}
 

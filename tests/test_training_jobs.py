@@ -10,10 +10,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from patchgauge.ml.examples import as_examples
+from patchgauge.ml.forest import fit_forest
 from patchgauge.ml.model import TreeModel
+from patchgauge.ml.tree_growth import TreeSettings
 from patchgauge.plans import training
+from patchgauge.plans.promotion import promote_if_better
 from patchgauge.queries import models, streams
-from patchgauge.schema import ACCOUNT_KEY, FEATURES, LABEL, LABEL_HEADER
+from patchgauge.schema import ACCOUNT_KEY, FEATURE_HEADERS, FEATURES, LABEL, LABEL_HEADER
 from patchgauge.sources.tables import read_table
 from tests.support import (
     NOON,
@@ -181,5 +185,53 @@ def test_forests_trained_on_arrival_beat_the_mean(spark, medium_dir):
         (*day, labelled.count(day)) for day in labelled
     }
     assert sum(m["rmse"] for m in metrics) < sum(m["baseline_rmse"] for m in metrics)
-    (whole_fleet,) = rows(streams.workflow_on_arrival(spark, medium_dir))
+    (whole_fleet,) = rows(streams.fleet_model_on_arrival(spark, medium_dir))
     assert whole_fleet["rmse"] < whole_fleet["baseline_rmse"]
+    by_drop = [row for row in rows(streams.workflow_on_arrival(spark, medium_dir)) if row["train_rows"] > 1]
+    assert sum(row["rmse"] for row in by_drop) < sum(row["baseline_rmse"] for row in by_drop)
+
+
+def test_last_weeks_label_is_learned_from_a_further_column(spark, medium_dir, labels):
+    found = {row["feature"]: row for row in rows(models.train_on_all_columns(spark, medium_dir))}
+    keys = rows(sql_table(medium_dir, "labelled_features"), *ACCOUNT_KEY)
+    previous = found.pop("Previous_Compliance")
+    assert set(found) == set(FEATURE_HEADERS)
+    assert previous["mean_value"] == pytest.approx(np.mean([labels.get((d - timedelta(7), a), 0) for d, a in keys]))
+    assert previous["importance"] > 0.1 and previous["rmse"] < 0.6 * previous["baseline_rmse"]
+
+
+def test_columns_of_any_name_and_place_become_features(spark, out):
+    first = f"label,AccountId,a.`b`,{LABEL_HEADER}\n" + "1,A,,10\n2,B,,90\n" * 20 + "x,C,1,50\n1,D,1,\n"
+    texts = [first, f"{LABEL_HEADER},AccountName,it's\n10,n,\n", "unlabelled\n1\n"]
+    training.run_training_job(table(spark, "training_files", map(csv_file, texts)), out, all_columns=True)
+    model = TreeModel.load(spark, out)
+    assert model.info.features == ["label", "a.`b`", "it's"]
+    later = spark.createDataFrame([(5, 5, 1), (5, 5, 2)], ["it's", "a.`b`", "label"])
+    assert rows(model.predict(later), "label", "prediction") == [(1, pytest.approx(10)), (2, pytest.approx(90))]
+    reasons = rows(spark.read.parquet(f"{out}/rejected_records"), "status")
+    assert reasons == [("bad_number",), ("no_label",), ("no_label_column",)]
+
+
+def test_the_model_with_the_lower_error_on_the_newest_week_is_served(spark, medium_dir, scores):
+    found = rows(models.promote_model(spark, medium_dir))
+    columns = ("label", "incumbent_prediction", "candidate_prediction", "served_prediction")
+    label, incumbent, candidate, served = np.array([[row[name] for name in columns] for row in found]).T
+    old_error, new_error = (np.sqrt(np.mean((guess - label) ** 2)) for guess in (incumbent, candidate))
+    assert incumbent.tolist() == [scores[row["snapshot_date"], row["account_id"]]["prediction"] for row in found]
+    assert {row["promoted"] for row in found} == {new_error < old_error}
+    assert (served == (candidate if new_error < old_error else incumbent)).all()
+    assert max(old_error, new_error) < 0.7 * label.std()
+
+
+def test_a_tie_or_no_earlier_week_keeps_the_incumbent(spark, out):
+    def labelled(*values):
+        weeks = table(spark, "compliance_labels", [report("A", value, week(n)) for n, value in enumerate(values)])
+        return weeks.withColumns(dict.fromkeys(FEATURES, F.lit(0)))
+
+    tiny = TreeSettings(trees=2, max_depth=1)
+    fit_forest(as_examples(labelled(10.0), ACCOUNT_KEY), tiny, out)
+    for weekly, expected in (([20.0], (None, False)), ([30.0, 20.0], (30.0, False)), ([25.0, 20.0], (25.0, True))):
+        assert rows(promote_if_better(labelled(*weekly), out, tiny), "candidate_prediction", "promoted") == [expected]
+    assert [TreeModel.load(spark, out, version).info.mean_label for version in (0, None)] == [10, 25]
+    decision = rows(spark.read.parquet(f"{out}/decisions/batch=2"), "model", "rmse", "promoted")
+    assert decision == [("candidate", 5.0, True), ("incumbent", 10.0, True)]
