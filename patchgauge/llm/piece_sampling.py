@@ -92,15 +92,21 @@ class _Path:
     log_rest: np.ndarray
 
 
-class _Subset(NamedTuple):
-    """The paths that follow ``path`` up to ``step`` and then leave it.
+class _Branch(NamedTuple):
+    """The paths that follow ``path`` up to ``step``, which leads to a node in ``word``, and take one of ``edges``."""
 
-    With ``barred`` edges, they leave at once, by none of those. Without, they leave there or at any later step.
-    """
+    path: _Path
+    step: int
+    word: int
+    edges: list[int]
+
+
+class _Stretch(NamedTuple):
+    """The paths that leave ``path`` at one of the steps from ``step`` up to ``end``."""
 
     path: _Path
     step: int
-    barred: tuple[int, ...] | None = None
+    end: int
 
 
 class _Search:
@@ -109,7 +115,7 @@ class _Search:
     def __init__(self, lattice: Lattice, row: int, key: int):
         self._lattice, self._random = lattice, random.Random(key)
         self._first_word, self._end_word = lattice.word_offsets[row : row + 2].tolist()
-        self._queue: list[tuple[float, float, _Subset]] = []
+        self._queue: list[tuple[float, float, _Branch | _Stretch]] = []
 
     def run(self, descents: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[int, np.ndarray, float, float]]:
         """Each sample's number, edges, log-probability and log-inclusion.
@@ -121,71 +127,59 @@ class _Search:
         if self._first_word == self._end_word:
             found.append(nowhere)
         else:
-            self._push(_Subset(nowhere, 0, ()), self._gumbel(0.0, math.inf))
+            first_edges = self._edges_of(self._lattice.word_nodes[self._first_word])
+            self._push(_Branch(nowhere, 0, self._first_word, first_edges), math.inf)
         while self._queue and len(found) < len(descents):
-            cost, _, subset = heapq.heappop(self._queue)
-            if subset.barred is None:
-                self._split(subset, -cost)
-                continue
-            found.append(path := self._descend(subset, *descents[len(found)]))
-            others = (*subset.barred, path.edges[subset.step])
-            for rest in (_Subset(path, subset.step, others), _Subset(path, subset.step + 1)):
-                self._push(rest, self._gumbel(self._log_mass(rest), -cost))
+            cost, _, best = heapq.heappop(self._queue)
+            branch = best if isinstance(best, _Branch) else self._narrow(best, -cost)
+            found.append(path := self._descend(branch, *descents[len(found)]))
+            self._push(branch._replace(edges=[edge for edge in branch.edges if edge != path.edges[branch.step]]), -cost)
+            self._push(_Stretch(path, branch.step + 1, len(path.edges)), -cost)
 
         threshold = -self._queue[0][0] if self._queue else -math.inf
         for number, path in enumerate(found):
             # The chance is 1 - exp(-exp(lead)), which for long texts is too small to be formed.
             lead = min(path.log_rest[0] - threshold, 40)
-            yield number, path.edges, path.log_rest[0], lead if lead < -40 else _log(-math.expm1(-math.exp(lead)))
-
-    def _split(self, subset: _Subset, score: float) -> None:
-        """Part those that leave at this step from those that leave later. One of the two has the best path."""
-        path, step, _ = subset
-        parts = (_Subset(path, step, (path.edges[step],)), _Subset(path, step + 1))
-        log_masses = [self._log_mass(part) for part in parts]
-        draws = [self._gumbel(log_mass, math.inf) for log_mass in log_masses]
-        for part, log_mass, draw in zip(parts, log_masses, draws):
-            self._push(part, score if draw == max(draws) > -math.inf else self._gumbel(log_mass, score))
-
-    def _descend(self, subset: _Subset, descent: np.ndarray, word_starts: np.ndarray) -> _Path:
-        lattice, (path, step, barred) = self._lattice, subset
-        node, word = self._position(subset)
-        branch = []
-        while node != lattice.END_OF_WORD:
-            edges = self._open_edges(node, () if branch else barred)
-            branch += self._random.choices(edges, [lattice.chance[edge] for edge in edges])
-            node = lattice.target[branch[-1]]
-        edges = np.concatenate([path.edges[:step], branch, descent[word_starts[word + 1] : word_starts[self._end_word]]])
+            yield number, path.edges, path.log_rest[0], lead if lead < -40 else math.log(-math.expm1(-math.exp(lead)))
+
+    def _narrow(self, stretch: _Stretch, score: float) -> _Branch:
+        """Draw the step at which the stretch's best path leaves, and queue the steps before and after it."""
+        lattice, (path, first, end) = self._lattice, stretch
+        share = -math.expm1(path.log_rest[first] - path.log_rest[end])
+        drawn = path.log_rest[first] - math.log1p(-share * self._random.random())
+        step = int(path.log_rest.searchsorted(min(drawn, math.nextafter(path.log_rest[end], -math.inf)), "right")) - 1
+        self._push(_Stretch(path, first, step), score)
+        self._push(_Stretch(path, step + 1, end), score)
+
+        targets = [lattice.END_OF_WORD, *lattice.target[path.edges[:step]].tolist()]
+        word = self._first_word + targets.count(lattice.END_OF_WORD) - 1
+        node = lattice.word_nodes[word] if targets[-1] == lattice.END_OF_WORD else targets[-1]
+        return _Branch(path, step, word, [edge for edge in self._edges_of(node) if edge != path.edges[step]])
+
+    def _descend(self, branch: _Branch, descent: np.ndarray, word_starts: np.ndarray) -> _Path:
+        lattice, (path, step, word, choices) = self._lattice, branch
+        rest_of_word = []
+        while choices:
+            rest_of_word += self._random.choices(choices, [lattice.chance[edge] for edge in choices])
+            choices = self._edges_of(lattice.target[rest_of_word[-1]])
+        further_words = descent[word_starts[word + 1] : word_starts[self._end_word]]
+        edges = np.concatenate([path.edges[:step], rest_of_word, further_words])
         log_rest = np.zeros(len(edges) + 1)
-        np.cumsum(lattice.log_chance[edges][::-1], out=log_rest[-2::-1])
+        lattice.log_chance[edges][::-1].cumsum(out=log_rest[-2::-1])
         return _Path(edges, log_rest)
 
-    def _position(self, subset: _Subset) -> tuple[int, int]:
-        """The node and the word that the common beginning of the paths leads to."""
-        targets = [self._lattice.END_OF_WORD, *self._lattice.target[subset.path.edges[: subset.step]].tolist()]
-        word = self._first_word + targets.count(self._lattice.END_OF_WORD) - 1
-        return self._lattice.word_nodes[word] if targets[-1] == self._lattice.END_OF_WORD else targets[-1], word
+    def _edges_of(self, node: int) -> list[int]:
+        first_edge = self._lattice.first_edge
+        return [] if node == self._lattice.END_OF_WORD else list(range(first_edge[node], first_edge[node + 1]))
 
-    def _open_edges(self, node: int, barred: tuple[int, ...]) -> list[int]:
-        return [edge for edge in range(*self._lattice.first_edge[node : node + 2].tolist()) if edge not in barred]
-
-    def _log_mass(self, subset: _Subset) -> float:
-        path, step, barred = subset
-        if barred is None:
-            share = -math.expm1(path.log_rest[step])
+    def _push(self, paths: _Branch | _Stretch, bound: float) -> None:
+        """Queue a set of paths, if it has any, with a Gumbel variable that is known to lie below ``bound``."""
+        log_rest = paths.path.log_rest.item
+        if isinstance(paths, _Branch):
+            share = sum(map(self._lattice.chance.item, paths.edges))
         else:
-            share = sum(self._lattice.chance[edge] for edge in self._open_edges(self._position(subset)[0], barred))
-        return path.log_rest[0] - path.log_rest[step] + _log(share)
-
-    def _gumbel(self, location: float, bound: float) -> float:
-        """A Gumbel variable that is known to lie below ``bound``."""
-        free = location - math.log(self._random.expovariate())
-        return min(free, bound) - math.log1p(math.exp(-abs(free - bound)))
-
-    def _push(self, subset: _Subset, score: float) -> None:
-        if score > -math.inf:
-            heapq.heappush(self._queue, (-score, self._random.random(), subset))
-
-
-def _log(value: float) -> float:
-    return math.log(value) if value > 0 else -math.inf
+            share = -math.expm1(log_rest(paths.step) - log_rest(paths.end))
+        if share > 0:
+            free = log_rest(0) - log_rest(paths.step) + math.log(share) - math.log(self._random.expovariate())
+            score = min(free, bound) - math.log1p(math.exp(-abs(free - bound)))
+            heapq.heappush(self._queue, (-score, self._random.random(), paths))

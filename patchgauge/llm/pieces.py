@@ -110,15 +110,17 @@ class Lattice:
         arrival = node_at.copy()
         arrival[offsets] = self.END_OF_WORD
 
-        matches = _matches(model, data, remaining)
-        degrees = np.bincount(np.concatenate([starts for starts, _, _ in matches]), minlength=len(data))[places]
+        levels = remaining[places]
+        matches = _matches(model, data, places, levels)
+        degrees = np.bincount(np.concatenate([nodes for nodes, _, _ in matches]), minlength=len(data))
         self.first_edge = arrays.offsets_of(degrees)
         self.piece, self.target = np.empty(self.first_edge[-1], np.int32), np.empty(self.first_edge[-1], np.intp)
-        free_edge = self.first_edge[node_at[:-1]]
-        for starts, ends, pieces in reversed(matches):
-            edges = free_edge[starts]
-            self.piece[edges], self.target[edges], free_edge[starts] = pieces, arrival[ends], edges + 1
-        self.log_chance = self._normalised(alpha * model.log_probabilities[self.piece], remaining[places], degrees)
+        free_edge = self.first_edge.copy()
+        for nodes, lengths, pieces in reversed(matches):
+            edges = free_edge[nodes]
+            self.piece[edges], self.target[edges] = pieces, arrival[places[nodes] + lengths]
+            free_edge[nodes] = edges + 1
+        self.log_chance = self._normalised((alpha * model.log_probabilities).take(self.piece), levels, degrees)
         self.chance = np.exp(self.log_chance)
 
     def _normalised(self, scores: np.ndarray, levels: np.ndarray, degrees: np.ndarray) -> np.ndarray:
@@ -158,21 +160,21 @@ class Lattice:
         return path, offsets
 
 
-def _matches(model: PieceModel, data: np.ndarray, remaining: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    """The starts, ends and ids of the pieces in some words: first the fallbacks, then by length."""
-    widths = 1 + (data >= 0xC0) + (data >= 0xE0) + (data >= 0xF0)
-    starts, states = np.arange(len(data)), np.zeros(len(data), np.int64)
+def _matches(model: PieceModel, data: np.ndarray, places: np.ndarray, remaining: np.ndarray) -> list[tuple]:
+    """The nodes, lengths and ids of the pieces that start at the ``places``: first the fallbacks, then by length."""
+    first_bytes = data[places]
+    widths = np.uint8(1) + (first_bytes >= 0xC0) + (first_bytes >= 0xE0) + (first_bytes >= 0xF0)
+    nodes, states = np.arange(len(data)), np.zeros(len(data), np.int64)
     is_known, found = np.zeros(len(data), bool), []
-    while len(starts):
+    while len(nodes):
         length = len(found) + 1
-        states = model.transitions.get_indexer(states << 8 | data[length - 1 :][starts]) + 1
+        states = model.transitions.get_indexer(states << 8 | data[length - 1 :][places[nodes]]) + 1
         pieces = model.piece_of_state[states]
         hits = np.flatnonzero(pieces != NO_PIECE)
-        matched = starts[hits]
-        found.append((matched, matched + length, pieces[hits]))
+        matched = nodes[hits]
+        found.append((matched, length, pieces[hits]))
         is_known[matched[widths[matched] == length]] = True
-        going_on = np.flatnonzero((states > 0) & (remaining[starts] > length))
-        starts, states = starts[going_on], states[going_on]
+        going_on = np.flatnonzero((states > 0) & (remaining[nodes] > length))
+        nodes, states = nodes[going_on], states[going_on]
     unknown = np.flatnonzero(~is_known)
-    ends = unknown + (1 if model.has_byte_pieces else widths[unknown])
-    return [(unknown, ends, model.fallback_ids[data[unknown]]), *found]
+    return [(unknown, 1 if model.has_byte_pieces else widths[unknown], model.fallback_ids[first_bytes[unknown]]), *found]
