@@ -4,6 +4,8 @@ Each stage takes (spark, docs, sf_dir), where ``docs`` is what the stage before
 All but the last return the columns of their input, whatever those are. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from patchgauge.llm.pieces import PieceModel
 from patchgauge.llm.secret_samples import labelled_samples
 from patchgauge.llm.secret_scan import fit_secret_model, redact_secrets
 from patchgauge.llm.tables import PIECE_MODEL, read_corpus_table, tokenizer_file
+from patchgauge.session import build_session
 from patchgauge.storage.scratch import checkpointed
 
 
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in cleaning:
         docs = checkpointed(stage(spark, docs, sf_dir))
     return last_stage(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet table for the piece ids")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)

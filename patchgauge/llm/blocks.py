@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchgauge.llm.arrays import binary_array, flat_bytes, runs
+from patchgauge.arrays import binary_array, flat_bytes, runs
 from patchgauge.operators.joins import join_lookup
 from patchgauge.session import task_count
 from patchgauge.storage.scratch import checkpointed

@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from patchgauge.llm import arrays
+from patchgauge import arrays
 from patchgauge.llm.latent import SEGMENT_WORDS, Segments, fit_latent_space, hashed_words, sum_rows
+from patchgauge.llm.text_arrays import text_slices
 from patchgauge.storage.scratch import checkpointed
 
 # A longer item is looked for in pieces of at most this many words.
@@ -131,7 +132,7 @@ class _Index:
     def search(self, text: Column) -> Column:
         @F.arrow_udf(from_arrow_type(LEAKS))
         def leaks(texts: pa.Array) -> pa.Array:
-            return pa.array([own for part in arrays.text_slices(texts) for own in self._scan(texts[part])], LEAKS)
+            return pa.array([own for part in text_slices(texts) for own in self._scan(texts[part])], LEAKS)
 
         return leaks(text)
 

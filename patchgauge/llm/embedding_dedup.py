@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patchgauge.llm import arrays
+from patchgauge import arrays
 from patchgauge.llm.groups import connect, unite, with_group_minimum
 from patchgauge.llm.sums import summed
 from patchgauge.session import task_count
@@ -113,8 +113,8 @@ def _principal_point(distinct: DataFrame, dimensions: int) -> Column:
     @F.arrow_udf("array<double>")
     def point(embeddings: pa.Array) -> pa.Array:
         units = _unit_matrix(embeddings, width)
-        points = np.column_stack([units @ axes, np.linalg.norm(units - units @ axes @ axes.T, axis=1)])
-        return pa.ListArray.from_arrays(np.arange(len(points) + 1, dtype=np.int32) * points.shape[1], points.ravel())
+        distances = np.linalg.norm(units - units @ axes @ axes.T, axis=1)
+        return arrays.as_lists(np.column_stack([units @ axes, distances]))
 
     return point("embedding")
 
@@ -147,8 +147,8 @@ def _close_blocks(blocks: DataFrame, dimensions: int, reach: float) -> DataFrame
     while lengths[0] * FAN_OUT < block_count:
         lengths.insert(0, lengths[0] * FAN_OUT)
 
-    gaps = (f"greatest(0, a.low[{axis}] - b.high[{axis}], b.low[{axis}] - a.high[{axis}])" for axis in range(dimensions))
-    are_close = F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps)) <= reach
+    squared_gap = "pow(greatest(0, a.low[{0}] - b.high[{0}], b.low[{0}] - a.high[{0}]), 2)"
+    are_close = F.expr(" + ".join(map(squared_gap.format, range(dimensions)))) <= reach
     pairs = blocks.sparkSession.range(1, numPartitions=1).selectExpr("id AS left", "id AS right")
     for length in lengths:
         intervals = boxes.groupBy(F.expr(f"block DIV {length} AS number")).agg(*bounds("low", "high"))

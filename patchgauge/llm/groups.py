@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patchgauge.arrays import gathered
 from patchgauge.operators.components import reduce_to_stars
 from patchgauge.operators.joins import join_lookup
 from patchgauge.storage.scratch import checkpointed
@@ -58,9 +59,5 @@ def with_group_minimum(items: DataFrame, connected: DataFrame, column: str) -> D
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for first in batches:
-        share, size = [first], len(first)
-        while size < LINKS_AT_ONCE and (batch := next(batches, None)) is not None:
-            share.append(batch)
-            size += len(batch)
+    for share in gathered(batches, LINKS_AT_ONCE):
         yield spanning_links(*(ends.to_numpy() for ends in pa.Table.from_batches(share).columns))

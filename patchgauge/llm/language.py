@@ -9,8 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchgauge.llm import arrays
+from patchgauge import arrays
 from patchgauge.llm.sums import summed
+from patchgauge.llm.text_arrays import framed, text_slices
 
 UNDETERMINED = "und"
 # Bounds the counts that a task keeps (256 MB) and the matrix that is broadcast (128 MB).
@@ -31,9 +32,9 @@ class Ngrams:
         Each piece has its rows, the offsets of their entries, and for each n-gram length the entries' buckets.
         """
         margin = " " * max(1, self.max_length - 1)
-        for part in arrays.text_slices(texts):
+        for part in text_slices(texts):
             # The margin before each text keeps the n-grams of its predecessor out of it.
-            lowered = arrays.framed(pc.utf8_lower(texts[part]), before=margin)
+            lowered = framed(pc.utf8_lower(texts[part]), before=margin)
             offsets = arrays.offsets_of(pc.utf8_length(lowered).to_numpy())
             joined = str(arrays.flat_bytes(lowered)[0], "utf-8") + margin
             characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)

@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchgauge.llm import arrays
+from patchgauge import arrays
 from patchgauge.llm.sums import summed
+from patchgauge.llm.text_arrays import SLICE_BYTES, Words, is_alphanumeric, small_batches
 
 SEGMENT_WORDS = 8
 PASSAGE_SEGMENTS = 8
@@ -30,13 +31,13 @@ ROWS_AT_ONCE = 512
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the texts' lower-cased words, and how many each text has."""
-    words = arrays.Words.split(pc.utf8_lower(texts), _is_word_byte)
+    words = Words.split(pc.utf8_lower(texts), _is_word_byte)
     return words.hashes(), words.counts
 
 
 def _is_word_byte(data: np.ndarray) -> np.ndarray:
     """Letters, digits and all beyond ASCII, except the punctuation at U+0080 to U+00BF and U+2000 to U+2FFF."""
-    is_word = arrays.is_alphanumeric(data) | (data >= 0x80)
+    is_word = is_alphanumeric(data) | (data >= 0x80)
     for first_byte, width in ((0xC2, 2), (0xE2, 3)):
         is_word[np.flatnonzero(data == first_byte)[:, None] + np.arange(width)] = False
     return is_word
@@ -183,7 +184,7 @@ class _PassageMatrix:
 
     def _entries(self, batch: pa.RecordBatch) -> Iterator[tuple]:
         """Per part of the batch: its segments, each passage's text and segments, each word's column and passage."""
-        for part in arrays.small_batches([batch], 4 * arrays.SLICE_BYTES):
+        for part in small_batches([batch], 4 * SLICE_BYTES):
             segments = Segments.of(*hashed_words(part["text"]), self.vocabulary)
             texts, starts = segments.passages(PASSAGE_SEGMENTS)
             rows = segments.rows(texts, starts, PASSAGE_SEGMENTS)

@@ -93,9 +93,8 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], k: int,
         )
         rows.append(f"({number}, {about}, {sql_string(' '.join(words))})")
     table = spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS templates(template, about, text)")
-    places = table.selectExpr(
-        "template", "about", "about.size", "split(text, ' ') words", "explode(sequence(0, about.length - about.size)) place"
-    )
+    each_place = "explode(sequence(0, about.length - about.size)) AS place"
+    places = table.selectExpr("template", "about", "about.size", "split(text, ' ') AS words", each_place)
     gram = F.slice("words", F.col("place") + 1, F.col("size"))
     return places.select("template", "about", "place", _gram_hash("place", sizes).alias("hash"), gram.alias("gram"))
 
@@ -144,6 +143,7 @@ def _words_in_order(hits: str) -> Column:
     def advance(state: Column, hit: Column) -> Column:
         end = hit["place"] + F.col("about.size")
         gained = F.greatest(F.lit(0), F.least(F.col("about.size"), end - state["reached"]))
-        return F.struct((state["covered"] + gained).alias("covered"), F.greatest(state["reached"], end).alias("reached"))
+        covered, reached = state["covered"] + gained, F.greatest(state["reached"], end)
+        return F.struct(covered.alias("covered"), reached.alias("reached"))
 
     return F.aggregate(hits, F.struct(F.lit(0).alias("covered"), F.lit(0).alias("reached")), advance)["covered"]

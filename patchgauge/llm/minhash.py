@@ -11,8 +11,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from patchgauge.llm import arrays
+from patchgauge import arrays
 from patchgauge.llm.groups import spanning_links
+from patchgauge.llm.text_arrays import Words, text_slices, window_hashes
 
 DIGIT = np.dtype(np.uint16)
 SHINGLES_AT_ONCE = 512
@@ -34,13 +35,13 @@ class Similarity:
 
     def sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's distinct shingles, as sorted 64-bit hashes."""
-        for part in arrays.text_slices(texts):
-            words = arrays.Words.split(pc.ascii_lower(texts[part]))
+        for part in text_slices(texts):
+            words = Words.split(pc.ascii_lower(texts[part]))
             # Zeros after each text complete the shingle of a short one.
             origins = words.offsets + self.shingle_words * np.arange(len(words.offsets))
             spaced = np.zeros(origins[-1], np.uint64)
             spaced[arrays.ranges(origins[:-1], words.counts)] = words.hashes()
-            shingles = arrays.window_hashes(spaced, self.shingle_words)
+            shingles = window_hashes(spaced, self.shingle_words)
             counts = np.maximum(words.counts - self.shingle_words + 1, words.counts > 0)
             for origin, count in zip(origins.tolist(), counts.tolist()):
                 own = np.sort(shingles[origin : origin + count])

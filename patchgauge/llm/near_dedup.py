@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patchgauge.llm import arrays
 from patchgauge.llm.blocks import BLOCK_BYTES, LAST_ID
 from patchgauge.llm.groups import LINKS, connect, with_group_minimum, with_roots
 from patchgauge.llm.minhash import DIGIT, Forest, Similarity, sketch
+from patchgauge.llm.text_arrays import small_batches
 from patchgauge.operators.joins import join_lookup, rows_with_keys, rows_without_keys
 from patchgauge.session import task_count
 from patchgauge.storage.scratch import checkpointed
@@ -74,7 +74,7 @@ def _judged(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFram
     """Each row's ``key`` and ``n_shingles``, and the ``smallest`` key of its group."""
 
     def sketch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (sketch(batch, similarity, forest) for batch in arrays.small_batches(batches, BLOCK_BYTES))
+        return (sketch(batch, similarity, forest) for batch in small_batches(batches, BLOCK_BYTES))
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (found for batch in batches for found in forest.plausible_pairs(batch, similarity.min_percent))

@@ -23,8 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patchgauge.llm import arrays
+from patchgauge import arrays
 from patchgauge.llm.pieces import Lattice, PieceModel
+from patchgauge.llm.text_arrays import small_batches
 
 # Texts that share one lattice. The more there are, the more words they have in common.
 LATTICE_BYTES = 1 << 20
@@ -47,7 +48,7 @@ def sample_segmentations(
         raise ValueError("samples must be positive and alpha must not be negative")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_encode(batch, model, samples, alpha) for batch in arrays.small_batches(batches, LATTICE_BYTES))
+        return (_encode(batch, model, samples, alpha) for batch in small_batches(batches, LATTICE_BYTES))
 
     doc_id, text = F.col("doc_id").cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit("")))
     rows = docs.select(doc_id, F.xxhash64(F.lit(seed), doc_id).alias("key"), text.alias("text"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from patchgauge.llm import arrays
+from patchgauge import arrays
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 NO_PIECE = -1
@@ -177,4 +177,5 @@ def _matches(model: PieceModel, data: np.ndarray, places: np.ndarray, remaining:
         going_on = np.flatnonzero((states > 0) & (remaining[nodes] > length))
         nodes, states = nodes[going_on], states[going_on]
     unknown = np.flatnonzero(~is_known)
-    return [(unknown, 1 if model.has_byte_pieces else widths[unknown], model.fallback_ids[first_bytes[unknown]]), *found]
+    lengths = 1 if model.has_byte_pieces else widths[unknown]
+    return [(unknown, lengths, model.fallback_ids[first_bytes[unknown]]), *found]

@@ -103,4 +103,5 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three different random segmentations of each document into piece ids, and whether they decode to its text."""
-    return sample_segmentations(read_corpus_table(spark, data_dir, "documents"), PieceModel(tokenizer_file(PIECE_MODEL)))
+    model = PieceModel(tokenizer_file(PIECE_MODEL))
+    return sample_segmentations(read_corpus_table(spark, data_dir, "documents"), model)

@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchgauge.llm import arrays
+from patchgauge import arrays
 from patchgauge.llm.sums import summed
+from patchgauge.llm.text_arrays import Words, is_alphanumeric, text_slices
 
 # Each kind's pattern, and the length that the pattern's last group must reach.
 KEYWORDS = "password|passwd|secret|token|api_?key"
@@ -66,7 +67,7 @@ class SecretModel:
 
     def _random_tokens(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each text that has random tokens: its row, and their starts and ends in code points."""
-        tokens = arrays.Words.split(texts, _is_token_byte)
+        tokens = Words.split(texts, _is_token_byte)
         long = np.flatnonzero(tokens.ends - tokens.starts >= self.min_length)
         starts, lengths = tokens.starts[long], tokens.ends[long] - tokens.starts[long]
         ratios = self.log_ratios.ravel()[_transitions(tokens.data, starts, lengths)]
@@ -134,7 +135,7 @@ def _scanner(spark: SparkSession, model: SecretModel) -> Callable[[pa.Array], li
 
     def scan(texts: pa.Array) -> list[list[Span]]:
         local = SecretModel(log_ratios.value, min_length, min_ratio)
-        return [spans for part in arrays.text_slices(texts) for spans in local.scan(texts[part])]
+        return [spans for part in text_slices(texts) for spans in local.scan(texts[part])]
 
     return scan
 
@@ -155,7 +156,7 @@ def _pattern_spans(text: str) -> Iterator[Span]:
 
 
 def _is_token_byte(data: np.ndarray) -> np.ndarray:
-    return np.logical_or.reduce([arrays.is_alphanumeric(data), *(data == ord(mark) for mark in PUNCTUATION)])
+    return np.logical_or.reduce([is_alphanumeric(data), *(data == ord(mark) for mark in PUNCTUATION)])
 
 
 def _transitions(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchgauge.llm import arrays
-from patchgauge.llm.arrays import Words
+from patchgauge import arrays
 from patchgauge.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, Census, answer_by_bucket, parcels, unpack
+from patchgauge.llm.text_arrays import Words, merge_spans, outside_spans, span_lists, window_hashes
 from patchgauge.storage.scratch import checkpointed
 
 # A block's claim to have the first occurrence of a window.
@@ -114,13 +114,13 @@ class _Level:
         starts, groups, _ = _group_windows(_noted_starts(block), self._keys(words), self._keys(words, seed=1))
         repeats = np.sort(np.delete(starts, groups[~block.answers(bool)]))
         copies = np.flatnonzero(block.is_copy & (words.counts >= self.length))
-        starts, ends = arrays.merge_spans(
+        starts, ends = merge_spans(
             np.concatenate([repeats, words.offsets[copies]]),
             np.concatenate([repeats + self.length, words.offsets[copies + 1]]),
             words.offsets,
         )
-        removed = arrays.span_lists(starts, ends, words.offsets)
-        kept = _join_words(words, np.flatnonzero(arrays.outside_spans(starts, ends, len(words.starts))))
+        removed = span_lists(starts, ends, words.offsets)
+        kept = _join_words(words, np.flatnonzero(outside_spans(starts, ends, len(words.starts))))
         return pa.table({"doc_id": block.doc_ids, "n_words": words.counts, "removed": removed, "kept": kept})
 
     def report(self, block: Block) -> pa.Table:
@@ -132,7 +132,7 @@ class _Level:
     def _keys(self, words: Words, seed: int = 0) -> np.ndarray:
         """The key of the window at each word. Windows that leave their document get keys that are never used."""
         if len(self.lengths) == 1:
-            return arrays.window_hashes(words.hashes(seed), self.length)
+            return window_hashes(words.hashes(seed), self.length)
         return self._join_halves(_Level(self.lengths[:-1])._keys(words, seed))
 
     def _join_halves(self, half_keys: np.ndarray) -> np.ndarray:
@@ -145,7 +145,7 @@ class _Level:
         """Which windows lie in one document and have two repeated halves, and the keys of all windows."""
         originals = np.flatnonzero(~block.is_copy & (words.counts >= self.length))
         first, beyond = words.offsets[originals], words.offsets[originals + 1] - self.length + 1
-        fits = ~arrays.outside_spans(first, beyond, len(words.starts))
+        fits = ~outside_spans(first, beyond, len(words.starts))
         if len(self.lengths) == 1:
             return fits, self._keys(words)
         half_keys = _Level(self.lengths[:-1])._keys(words)
@@ -177,5 +177,5 @@ def _join_words(words: Words, chosen: np.ndarray) -> pa.Array:
     first_chosen = np.searchsorted(chosen, words.offsets)
     starts, ends = words.starts[chosen], words.ends[chosen] + 1
     ends[first_chosen[1:][np.diff(first_chosen) > 0] - 1] -= 1
-    data = spaced[~arrays.outside_spans(starts, ends, len(spaced))]
+    data = spaced[~outside_spans(starts, ends, len(spaced))]
     return arrays.binary_array(data, arrays.offsets_of(ends - starts)[first_chosen])

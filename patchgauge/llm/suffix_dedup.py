@@ -17,8 +17,9 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from patchgauge.llm import arrays
+from patchgauge import arrays
 from patchgauge.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, Census, answer_by_bucket, parcels, unpack
+from patchgauge.llm.text_arrays import eight_bytes, merge_spans, outside_spans, span_lists
 
 DIGIT_BYTES = 8
 SUFFIXES_AT_ONCE = 1 << 15
@@ -76,7 +77,7 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.
 
 def _digits(data: np.ndarray, depth: int) -> np.ndarray:
     """The digit that starts at each position. Digits compare as their bytes do."""
-    digits = arrays.eight_bytes(data, ">").astype(np.uint64)
+    digits = eight_bytes(data, ">").astype(np.uint64)
     return digits if depth >= DIGIT_BYTES else digits >> 8 * (DIGIT_BYTES - depth)
 
 
@@ -170,14 +171,14 @@ class _Steps:
         spans, followers = block.answers(SPAN), block.note(FOLLOWER)
         followed = followers["start"][np.isin(followers["leader"], np.append(spans["start"], ALREADY_REPEATED))]
         copies = np.flatnonzero(block.is_copy & (np.diff(offsets) >= self.window))
-        starts, ends = arrays.merge_spans(
+        starts, ends = merge_spans(
             np.concatenate([spans["start"], followed, offsets[copies]]),
             np.concatenate([spans["end"], followed + self.window, offsets[copies + 1]]),
             offsets,
         )
         removed_before = arrays.offsets_of(ends - starts)[np.searchsorted(starts, offsets)]
-        kept = arrays.binary_array(data[arrays.outside_spans(starts, ends, len(data))], offsets - removed_before)
-        removed = arrays.span_lists(starts, ends, offsets)
+        kept = arrays.binary_array(data[outside_spans(starts, ends, len(data))], offsets - removed_before)
+        removed = span_lists(starts, ends, offsets)
         return pa.table({"doc_id": block.doc_ids, "n_bytes": np.diff(offsets), "removed": removed, "kept": kept})
 
     def _anchored_runs(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -195,7 +196,7 @@ class _Steps:
         is_edge[1:-1] = anchors[1:] != anchors[:-1]
         is_edge[first] = is_edge[beyond] = True
         edges = np.flatnonzero(is_edge)
-        is_inside = ~arrays.outside_spans(first, beyond, len(anchors))[edges[:-1]]
+        is_inside = ~outside_spans(first, beyond, len(anchors))[edges[:-1]]
         starts, ends = edges[:-1][is_inside], edges[1:][is_inside]
         # In periodic text the same anchor recurs, and its run goes on.
         pieces = -((starts - ends) // self.reach)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from patchgauge.llm.arrays import binary_array, flat_bytes
+from patchgauge.arrays import binary_array, flat_bytes
 
 STRIPE_CELLS = 2048
 STRIPES = "stripe long, cells binary"

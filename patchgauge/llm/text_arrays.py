@@ -2,53 +2,17 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+from patchgauge.arrays import GOLDEN, flat_bytes, mix, offsets_of, ranges, slices
 
 # Text that is handled at once. The arrays made from this much stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit values, one to one."""
-    values = values ^ (values >> 30)
-    values *= MIXERS[0]
-    values ^= values >> 27
-    values *= MIXERS[1]
-    values ^= values >> 31
-    return values
-
-
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where each of several consecutive runs starts, followed by where the last one ends."""
-    offsets = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=offsets[1:])
-    return offsets
-
-
-def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
-    """The numbers from each start up to start + length, one range after another."""
-    offsets = offsets_of(lengths)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
-
-
-def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The start and the length of each run of rows that are equal in all ``columns``."""
-    opens = np.zeros(len(columns[0]), bool)
-    opens[:1] = True
-    for column in columns:
-        opens[1:] |= column[1:] != column[:-1]
-    starts = np.flatnonzero(opens)
-    return starts, np.diff(starts, append=len(opens))
-
-
 def merge_spans(starts: np.ndarray, ends: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unite spans that overlap or touch, except where they touch at one of the ``borders``."""
     order = np.argsort(starts, kind="stable")
@@ -72,24 +36,6 @@ def span_lists(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.
     return pa.ListArray.from_arrays(first_span.astype(np.int32), spans)
 
 
-def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts and the offsets between them. Null is empty."""
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
-    if not len(texts):
-        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
-    """The reverse of ``flat_bytes``."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
 def framed(texts: pa.Array, before: str = "", after: str = "") -> pa.Array:
     """Each text, null taken as empty, between two fixed strings."""
     before, after, nothing = (pa.scalar(text, texts.type) for text in (before, after, ""))
@@ -102,12 +48,6 @@ def eight_bytes(data: np.ndarray, byte_order: str) -> np.ndarray:
     return np.ndarray(len(data), f"{byte_order}u8", padded, strides=(1,))
 
 
-def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut consecutive items into slices whose sizes add up to at most ``limit`` plus their last item."""
-    starts, _ = runs(offsets_of(sizes)[:-1] // limit)
-    return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(sizes)]))
-
-
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 

@@ -66,6 +66,6 @@ def test_query_is_accurate_on_held_out_rows_without_seeing_their_labels(spark, m
     truth = {row["doc_id"]: row["lang"] for row in rows if zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0}
     mislabelled = [row | {"lang": "wrong"} if row["doc_id"] in truth else row for row in rows]
     pq.write_table(pa.Table.from_pylist(mislabelled), tmp_path / "documents.parquet")
-    predicted = {row.doc_id: row.lang_pred for row in document_languages(spark, str(tmp_path)).collect() if row.held_out}
+    predicted = dict(document_languages(spark, str(tmp_path)).where("held_out").select("doc_id", "lang_pred").collect())
     assert predicted.keys() == truth.keys()
     assert np.mean([predicted[doc_id] == lang for doc_id, lang in truth.items()]) > 0.97

@@ -40,7 +40,8 @@ def test_query_equals_brute_force_also_on_odd_rows_and_runs_no_python(spark, sma
 def test_each_template_finds_itself(spark):
     rows = scan_licenses(documents(spark, [f"Two words {template.text} more" for template in TEMPLATES])).collect()
     for row in rows:
-        assert (2, TEMPLATES[row.doc_id].label, 1) in [(match.start, match.label, match.coverage) for match in row.matches]
+        found = [(match.start, match.label, match.coverage) for match in row.matches]
+        assert (2, TEMPLATES[row.doc_id].label, 1) in found
 
 
 def test_edits_move_votes_to_neighbouring_diagonals(spark):

@@ -39,7 +39,8 @@ def texts_by_pair(result):
 
 
 def test_the_prompt_is_rendered_once_and_only_replies_are_learned(spark, template):
-    chosen, rejected = dialogue(1, ["Hi", "Hello", "2+2?", "4", "Sure?", "Yes"]), dialogue(1, ["Hi", "Hello", "2+2?", "5"])
+    chosen = dialogue(1, ["Hi", "Hello", "2+2?", "4", "Sure?", "Yes"])
+    rejected = dialogue(1, ["Hi", "Hello", "2+2?", "5"])
     (row,) = format_preferences(turns(spark, chosen), turns(spark, rejected), template).collect()
     assert (row.n_prompt_turns, row.n_chosen_turns, row.n_rejected_turns) == (3, 3, 1)
     assert row.prompt == (

@@ -33,7 +33,9 @@ def collected(result):
     return sorted(rows, key=repr)
 
 
-@pytest.mark.parametrize("window, first_length, block_bytes", [(20, 5, 1 << 22), (20, 1, 3000), (7, 2, 9000), (1, 5, 9000)])
+@pytest.mark.parametrize(
+    "window, first_length, block_bytes", [(20, 5, 1 << 22), (20, 1, 3000), (7, 2, 9000), (1, 5, 9000)]
+)
 def test_equals_brute_force_however_the_work_is_divided(spark, window, first_length, block_bytes):
     rows = repetitive_corpus(window)
     result = remove_repeated_words(documents(spark, rows), window, first_length, block_bytes)

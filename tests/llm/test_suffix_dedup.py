@@ -41,7 +41,8 @@ def test_suffixes_are_ordered_through_the_depth_and_no_further(data, depth):
 
 
 @pytest.mark.parametrize(
-    "window, crowded_magnitude, block_bytes", [(50, 10, 1 << 22), (50, 3, 3000), (50, 1, 9000), (13, 4, 9000), (1, 9, 9000)]
+    "window, crowded_magnitude, block_bytes",
+    [(50, 10, 1 << 22), (50, 3, 3000), (50, 1, 9000), (13, 4, 9000), (1, 9, 9000)],
 )
 def test_equals_brute_force_however_the_work_is_divided(spark, window, crowded_magnitude, block_bytes):
     rows = repetitive_corpus(window)
