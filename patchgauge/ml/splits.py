@@ -14,6 +14,7 @@ from patchgauge.ml.binning import BINS, LABEL_BITS
 LEAF = -1
 MAX_WEIGHT = 15
 VALUES_AT_ONCE = 1 << 16
+_BIN_BITS = (BINS - 1).bit_length()
 _AMOUNT_BITS = LABEL_BITS + MAX_WEIGHT.bit_length()
 
 # A node with the weight and weighted label total of its rows. Unless ``feature`` is LEAF, the bins up to
@@ -25,11 +26,14 @@ SPLIT = np.dtype(
 
 
 class Histograms(NamedTuple):
-    """The occupied bins of some nodes, in order of their ``place``: (feature * nodes + node) * BINS + bin."""
+    """The occupied bins of some nodes, in order of their ``place``: (feature * nodes + node) * BINS + bin.
+
+    Their weights and label totals are running sums from 0, so bin i has the difference between entries i and i + 1.
+    """
 
     place: np.ndarray
-    weight: np.ndarray
-    total: np.ndarray
+    weights: np.ndarray
+    totals: np.ndarray
 
 
 def histograms(samples: np.ndarray, sizes: np.ndarray) -> Histograms:
@@ -37,32 +41,38 @@ def histograms(samples: np.ndarray, sizes: np.ndarray) -> Histograms:
     # With its place in the upper bits, a row's weight and label are put in order by one plain sort.
     rows = np.repeat(np.arange(len(sizes)) * BINS << _AMOUNT_BITS, sizes)
     rows |= samples["weight"].astype(np.int64) << LABEL_BITS | samples["label"]
-    bins, step, parts = samples["bins"].T, max(1, 2 * VALUES_AT_ONCE // len(rows)), []
+    bins, step = samples["bins"].T, max(1, 2 * VALUES_AT_ONCE // len(rows))
+    places, weights, totals = [], [[0]], [[0]]
     for first in range(0, len(bins), step):
-        keys = bins[first : first + step].astype(np.int64, order="C")
-        keys += np.arange(len(keys))[:, None] * (len(sizes) * BINS)
-        keys <<= _AMOUNT_BITS
+        keys = np.left_shift(bins[first : first + step], _AMOUNT_BITS, dtype=np.int64, order="C")
         keys += rows
         keys.sort()
-        places, weights = keys.ravel() >> _AMOUNT_BITS, keys.ravel() >> LABEL_BITS & MAX_WEIGHT
-        ends = np.flatnonzero(np.append(places[1:] != places[:-1], True))
-        amounts = (weights, weights * (keys.ravel() & (1 << LABEL_BITS) - 1))
-        sums = (np.diff(amount.cumsum()[ends], prepend=0) for amount in amounts)
-        parts.append((places[ends] + first * len(sizes) * BINS, *sums))
-    return Histograms(*map(np.concatenate, zip(*parts)))
+        own_places, weight = keys >> _AMOUNT_BITS, keys >> LABEL_BITS & MAX_WEIGHT
+        own_places += np.arange(first, first + len(keys))[:, None] * (len(sizes) * BINS)
+        ends = np.flatnonzero(np.append(own_places.ravel()[1:] != own_places.ravel()[:-1], True))
+        keys &= (1 << LABEL_BITS) - 1
+        keys *= weight
+        places.append(own_places.take(ends))
+        for sums, amounts in ((weights, weight), (totals, keys)):
+            amounts[0, :1] += sums[-1][-1]
+            sums.append(amounts.cumsum().take(ends))
+    return Histograms(*map(np.concatenate, (places, weights, totals)))
 
 
 def best_splits(bins: Histograms, trees: np.ndarray, nodes: np.ndarray, max_depth: int, seed: int) -> np.ndarray:
     """Each node's cut that removes most squared error. Ties go to a feature drawn by lot, and to its lowest bin."""
-    starts, lengths = arrays.runs(bins.place // BINS)
-    weight_through, total_through = arrays.offsets_of(bins.weight), arrays.offsets_of(bins.total)
-    left_weight = weight_through[1:] - np.repeat(weight_through[starts], lengths)
-    left_total = total_through[1:] - np.repeat(total_through[starts], lengths)
-    weight, total = left_weight[starts + lengths - 1], left_total[starts + lengths - 1]
-
-    left, both = left_weight.astype(float), np.repeat(weight.astype(float), lengths)
-    scores = np.square(left_total * both - np.repeat(total.astype(float), lengths) * left)
-    scores /= np.maximum(left * (both - left), 1)
+    starts, lengths = arrays.runs(bins.place >> _BIN_BITS)
+    weight, total = (sums[starts + lengths] - sums[starts] for sums in (bins.weights, bins.totals))
+    left, scores = ((sums[1:] - np.repeat(sums[starts], lengths)).astype(float) for sums in (bins.weights, bins.totals))
+
+    # A cut's score is the node's weight times the squared error that the cut removes.
+    both = np.repeat(weight.astype(float), lengths)
+    scores *= both
+    scores -= np.repeat(total.astype(float), lengths) * left
+    scores *= scores
+    both -= left
+    both *= left
+    scores /= np.maximum(both, 1, out=both)
     by_feature = np.maximum.reduceat(scores, starts).reshape(-1, len(nodes))
     best = by_feature.max(axis=0)
     lots = arrays.mix(node_keys(trees, nodes, seed) + np.arange(len(by_feature), dtype=np.uint64)[:, None])
@@ -76,10 +86,18 @@ def best_splits(bins: Histograms, trees: np.ndarray, nodes: np.ndarray, max_dept
     splits["tree"], splits["node"], splits["weight"], splits["total"] = trees, nodes, weight[lines], total[lines]
     splits["feature"], splits["gain"] = np.where(is_split, feature, LEAF), best / weight[lines] * is_split
     splits["left_bin"], splits["right_bin"] = bins.place[cuts] % BINS, bins.place[cuts + is_split] % BINS
-    splits["left_weight"] = left_weight[cuts]
+    splits["left_weight"] = left[cuts]
     return splits
 
 
+def leaves(samples: np.ndarray, sizes: np.ndarray, trees: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Nodes that hold consecutive ``sizes`` of the samples, as they are if they are not split."""
+    starts, weights, found = arrays.offsets_of(sizes)[:-1], samples["weight"].astype(int), np.zeros(len(nodes), SPLIT)
+    found["tree"], found["node"], found["feature"] = trees, nodes, LEAF
+    found["weight"], found["total"] = np.add.reduceat([weights, weights * samples["label"]], starts, axis=1)
+    return found
+
+
 def node_keys(trees: np.ndarray, nodes: np.ndarray | int, seed: int) -> np.ndarray:
     """Random bits that depend on nothing but the seed, the tree and the node."""
     origin = arrays.mix(np.array([seed]).view(np.uint64) + arrays.GOLDEN)

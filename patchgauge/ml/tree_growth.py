@@ -94,6 +94,10 @@ class _Growth:
     def at_roots(cls, trees: tuple[int, ...], binning: Binning, settings: TreeSettings) -> "_Growth":
         return cls(trees, binning, settings, np.zeros(0, SPLIT), _addresses(np.array(trees), 1))
 
+    @property
+    def _rows_at_once(self) -> int:
+        return max(1, splits.VALUES_AT_ONCE // len(self.binning.highs))
+
     def run(self, rows: DataFrame, row_count: int, blocks: int) -> DataFrame:
         growth, rows, feature_count = self, rows.repartition(blocks, "id"), len(self.binning.highs)
         while len(growth.large):
@@ -116,7 +120,8 @@ class _Growth:
             places, weights, totals = splits.histograms(samples, sizes)
             features, owners = np.divmod(places // BINS, len(nodes))
             records = np.empty(len(places), BIN_TOTAL)
-            records["place"], records["weight"], records["total"] = features * BINS + places % BINS, weights, totals
+            records["place"] = features * BINS + places % BINS
+            records["weight"], records["total"] = np.diff(weights), np.diff(totals)
             yield _parcels(tree, nodes, np.bincount(owners), records.take(np.argsort(owners, kind="stable")))
 
     def split(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,8 +131,8 @@ class _Growth:
                 weights[records["place"]] += records["weight"]
                 totals[records["place"]] += records["total"]
             places = np.flatnonzero(weights)
-            best = self._best(Histograms(places, weights[places], totals[places]), np.array([tree]), np.array([node]))
-            yield pa.record_batch({"splits": [best.tobytes()]})
+            bins = Histograms(places, arrays.offsets_of(weights[places]), arrays.offsets_of(totals[places]))
+            yield pa.record_batch({"splits": [self._best(bins, np.array([tree]), np.array([node])).tobytes()]})
 
     def send_samples(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_parcels(*found) for found in self._open_nodes(batches))
@@ -138,22 +143,33 @@ class _Growth:
 
     def subtrees(self, roots: Iterable[Node]) -> Iterator[pa.RecordBatch]:
         """Grow everything below the given nodes, level by level and many small nodes at a time."""
-        rows_at_once = max(1, splits.VALUES_AT_ONCE // len(self.binning.highs))
         with_rows = ((tree, node, len(samples), samples) for tree, node, samples in roots if len(samples))
-        for some in arrays.gathered(with_rows, 16 * rows_at_once, size=itemgetter(2)):
+        for some in arrays.gathered(with_rows, 16 * self._rows_at_once, size=itemgetter(2)):
             *numbers, parts = zip(*some)
-            (trees, nodes, sizes), samples, levels = np.array(numbers), _joined(parts), []
-            while len(nodes):
-                offsets, found = arrays.offsets_of(sizes), []
-                for part in arrays.slices(sizes, rows_at_once):
-                    totals = splits.histograms(samples[offsets[part.start] : offsets[part.stop]], sizes[part])
-                    found.append(self._best(totals, trees[part], nodes[part]))
-                levels.append(level := _joined(found))
-                owners = np.repeat(np.arange(len(level)), sizes)
-                sides = 2 * owners + splits.goes_right(samples, level, owners)
-                _, sizes, samples = _grouped(samples, sides, level["feature"][owners] != LEAF)
-                trees, nodes, _ = splits.children(level)
-            yield self.pieces(_joined(levels))
+            yield self.pieces(_joined(self._levels(*np.array(numbers), _joined(parts))))
+
+    def _levels(self, trees: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, samples: np.ndarray) -> Iterator:
+        """The given nodes, which hold consecutive ``sizes`` of the samples, and all below them."""
+        while len(nodes):
+            starts, labels = arrays.offsets_of(sizes)[:-1], samples["label"].copy()
+            is_mixed = np.minimum.reduceat(labels, starts) < np.maximum.reduceat(labels, starts)
+            may_split = is_mixed & (nodes < 2**self.settings.max_depth)
+            yield splits.leaves(samples, sizes, trees, nodes).compress(~may_split)
+            if not may_split.any():
+                return
+
+            samples = samples.compress(np.repeat(may_split, sizes))
+            trees, nodes, sizes = trees[may_split], nodes[may_split], sizes[may_split]
+            offsets, found = arrays.offsets_of(sizes), []
+            for part in arrays.slices(sizes, self._rows_at_once):
+                bins = splits.histograms(samples[offsets[part.start] : offsets[part.stop]], sizes[part])
+                found.append(self._best(bins, trees[part], nodes[part]))
+            yield (level := _joined(found))
+
+            owners = np.repeat(np.arange(len(level)), sizes)
+            sides = 2 * owners + splits.goes_right(samples, level, owners)
+            _, sizes, samples = _grouped(samples, sides, level["feature"][owners] != LEAF)
+            trees, nodes, _ = splits.children(level)
 
     def pieces(self, nodes: np.ndarray) -> pa.RecordBatch:
         """Splits in the units of the features and the label, as one row of ``TREES`` per tree."""
@@ -191,8 +207,8 @@ class _Growth:
                 if is_next.any():
                     yield tree, *_grouped(samples, nodes, is_next)
 
-    def _best(self, totals: Histograms, trees: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return splits.best_splits(totals, trees, nodes, self.settings.max_depth, self.settings.seed)
+    def _best(self, bins: Histograms, trees: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        return splits.best_splits(bins, trees, nodes, self.settings.max_depth, self.settings.seed)
 
 
 def _addresses(trees: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
