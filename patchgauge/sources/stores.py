@@ -17,7 +17,8 @@ from patchgauge.sources.tables import read_table
 Store = Callable[[DataFrame], DataFrame]
 
 # File systems read an empty, "." or ".." level as another folder, whose files would then be listed twice.
-_ALIAS = r"(^|/)\.{0,2}/"
+# None of them takes a NUL character.
+_NO_SUCH_FOLDER = r"(^|/)\.{0,2}/|\x00"
 
 
 def table_store(spark: SparkSession, data_dir: str) -> Store:
@@ -35,8 +36,8 @@ def bucket_store(spark: SparkSession, root: str) -> Store:
 
     def list_files(announced: DataFrame) -> DataFrame:
         relative = F.substr("input_path", F.lit(len(ANNOUNCED_SCHEME) + 1))
-        folders = announced.where(~relative.rlike(_ALIAS)).select(F.concat(F.lit(root), relative).alias("location"))
+        folders = announced.where(~relative.rlike(_NO_SUCH_FOLDER)).select(F.concat(F.lit(root), relative))
         as_announced = F.concat(F.lit(ANNOUNCED_SCHEME), F.substr("location", F.lit(len(root) + 1)))
-        return read_folders(folders.distinct()).withColumn("file_uri", as_announced)
+        return read_folders(folders.toDF("location").distinct()).withColumn("file_uri", as_announced)
 
     return list_files

@@ -1,5 +1,6 @@
 """Files that tasks open themselves, through PyArrow's file systems. Locations are spelled as Spark spells them."""
 
+import errno
 import os
 import posixpath
 import re
@@ -17,8 +18,10 @@ def list_folder(location: str) -> list[FileInfo]:
     files, path = _located(location)
     try:
         return sorted(files.get_file_info(FileSelector(path)), key=lambda entry: entry.base_name)
-    except (FileNotFoundError, NotADirectoryError):
-        return []
+    except OSError as error:
+        if error.errno in (errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG):
+            return []
+        raise
 
 
 def open_file(location: str) -> pa.NativeFile:

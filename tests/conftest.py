@@ -10,7 +10,7 @@ from tests.messy_tables import write_messy_tables
 def spark():
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -Djdk.lang.Process.launchMechanism=VFORK",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.explainMode": "simple",

@@ -170,7 +170,8 @@ def test_announced_drops_get_their_features(spark, feed, messy_dir, out):
 def test_announced_folders_of_real_files_in_small_and_large_batches(spark, feed, tmp_path, out, absent_folders):
     keys = ["_team/raw/.a.xlsx", "raw/a.xlsx", "raw/day=1/a.xlsx", "raw/22:00/a.xlsx", "raw/[x] {y}*+%/a.xlsx"]
     keys += ["raw/quiet/a.xlsx"]
-    absent = [f"raw/{number}/a.xlsx" for number in range(absent_folders)] + ["raw/a.xlsx/b.xlsx"]
+    absent = [f"raw/{number}/a.xlsx" for number in range(absent_folders)]
+    absent += ["raw/a.xlsx/b.xlsx", f"raw/{'long' * 100}/a.xlsx", "raw/\x00/a.xlsx"]
     root = write_tree(tmp_path / "buckets", {f"b/{key}": workbook([server(account_id=key)]) for key in keys})
     job = arrivals.FeaturesOnArrival(spark, out)
     for announced in (["raw/gone/a.xlsx"], [*keys[:-1], "raw/quiet/../a.xlsx", "raw//a.xlsx", *absent]):
