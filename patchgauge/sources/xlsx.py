@@ -7,7 +7,6 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import lru_cache, reduce
 from typing import IO, NamedTuple
 from xml.etree.ElementTree import Element, ParseError, iterparse
 from xml.sax.saxutils import escape, quoteattr
@@ -70,7 +69,6 @@ def _damage_reported() -> Iterator[None]:
         raise UnreadableWorkbook(f"{type(error).__name__}: {error}") from error
 
 
-@lru_cache(256)
 def _local(tag: str) -> str:
     return tag.rpartition("}")[2]
 
@@ -113,9 +111,11 @@ def _unescaped(text: str) -> str:
     return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
-@lru_cache(1024)
 def _column_number(letters: str) -> int:
-    return reduce(lambda number, letter: number * 26 + ord(letter) - ord("A") + 1, letters, 0)
+    number = 0
+    for letter in letters:
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
 
 
 def _rows(elements: Iterable[Element], shared: list[str]) -> Iterator[tuple[int, dict[int, str]]]:

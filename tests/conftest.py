@@ -15,6 +15,8 @@ def spark():
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
+        # As on a cluster, tasks cannot import the package from the working folder.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
