@@ -5,6 +5,8 @@ All but the last return the columns of their input, whatever those are. An empty
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,22 +23,42 @@ from patchgauge.llm.tables import PIECE_MODEL, read_corpus_table, tokenizer_file
 from patchgauge.session import build_session
 from patchgauge.storage.scratch import checkpointed
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _stage(function: Stage) -> Stage:
+    """Have the session hand texts to Python in small batches, since executors keep the room that large ones took."""
+
+    @wraps(function)
+    def with_small_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+            spark.conf.set(ARROW_BATCH_BYTES, "4m")
+        return function(spark, docs, sf_dir)
+
+    return with_small_batches
+
+
+@_stage
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn languages from the labelled rows, and drop texts that are null, have no letter or fit none clearly."""
     return keep_identified(docs, fit_languages(docs))
 
 
+@_stage
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share 80% of their five-word shingles, keep one row, that with the smallest id."""
     return drop_near_duplicates(docs, Similarity(shingle_words=5, min_percent=80))
 
 
+@_stage
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's benchmark, verbatim or reworded."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
+@_stage
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with a placeholder for each secret. ``n_chars``, if there is one, describes the new text."""
     redacted = redact_secrets(docs, fit_secret_model(labelled_samples(docs)))
@@ -45,6 +67,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+@_stage
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Up to three different segmentations of each text, a row for each."""
     return sample_segmentations(docs, PieceModel(tokenizer_file(PIECE_MODEL)))

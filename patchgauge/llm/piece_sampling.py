@@ -27,8 +27,8 @@ from patchgauge import arrays
 from patchgauge.llm.pieces import Lattice, PieceModel
 from patchgauge.llm.text_arrays import small_batches
 
-# Texts that share one lattice. The more there are, the more words they have in common.
-LATTICE_BYTES = 1 << 20
+# Texts that share one lattice. The more there are, the more words they have in common, and the more memory.
+LATTICE_BYTES = 1 << 19
 SAMPLES = "doc_id long, sample int, ids array<int>, log_probability double, log_inclusion double, is_lossless boolean"
 
 
