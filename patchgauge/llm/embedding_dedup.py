@@ -4,6 +4,7 @@ Unit vectors with a cosine of at least c lie within epsilon = sqrt(2 - 2c) of ea
 projections. The vectors are sorted by their cells in a grid of that width over the leading principal axes. Intervals
 of this sequence are joined recursively: two whose bounding boxes are further apart than epsilon are skipped, and the
 others are split. Spark joins do the upper levels, down to pairs of blocks; each such pair is finished in a task.
+Blocks that lie wholly within epsilon of each other, as in a huge group of near copies, are counted without one.
 
 The result is exact. How much is skipped depends on the data: where the leading axes carry little of the variance,
 few blocks are provably distant and the work approaches that of comparing all distinct vectors.
@@ -30,7 +31,7 @@ MAX_AXIS_LENGTH = 1024
 FAN_OUT = 8
 LEAF_SIZE = 256
 # Far more than rounding can add to a cosine or a squared distance.
-SLACK = 1e-9
+SLACK = 1e-6
 
 
 def near_duplicate_vectors(
@@ -60,11 +61,13 @@ def near_duplicate_vectors(
         return _BlockJoin(members.sort_by("node"), min_cosine, reach).run(*(block.as_py() for block in key))
 
     blocks = sequence.withColumn("block", F.expr(f"node DIV {block_size}"))
-    pairs = _close_blocks(blocks, grid_dimensions + 1, reach)
-    members = blocks.join(pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right")))), "block")
+    pairs = checkpointed(_close_blocks(blocks, grid_dimensions, 2 - 2 * min_cosine))
+    doubtful = pairs.where("NOT all_link").withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
+    members = blocks.join(doubtful, "block")
     members = members.select("left", "right", "block", "node", "copies", "point", "embedding")
     tasks = members.repartition(task_count(vectors.sparkSession), "left", "right").groupBy("left", "right")
-    found = checkpointed(tasks.applyInArrow(join_blocks, "node long, root long, n_links long"))
+    compared = tasks.applyInArrow(join_blocks, "node long, root long, n_links long")
+    found = checkpointed(compared.union(_certain_links(blocks, pairs.where("all_link"), block_size)))
 
     connected = connect(found.where("node != root").select("node", "root"))
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -112,9 +115,9 @@ def _principal_point(distinct: DataFrame, dimensions: int) -> Column:
 
     @F.arrow_udf("array<double>")
     def point(embeddings: pa.Array) -> pa.Array:
-        units = _unit_matrix(embeddings, width)
-        distances = np.linalg.norm(units - units @ axes @ axes.T, axis=1)
-        return arrays.as_lists(np.column_stack([units @ axes, distances]))
+        coordinates = _unit_matrix(embeddings, width) @ axes
+        distances = np.sqrt(np.maximum(1 - np.square(coordinates).sum(axis=1), 0))
+        return arrays.as_lists(np.column_stack([coordinates, distances]))
 
     return point("embedding")
 
@@ -135,29 +138,50 @@ def _in_grid_order(distinct: DataFrame, epsilon: float, dimensions: int) -> Data
 
 
 def _close_blocks(blocks: DataFrame, dimensions: int, reach: float) -> DataFrame:
-    """The pairs of blocks, ``left`` <= ``right``, whose boxes have a squared distance of at most ``reach``."""
+    """The pairs of blocks, ``left`` <= ``right``, that may have vectors within a squared distance of ``reach``.
+
+    ``all_link`` is true where all of them provably are. A box spans a block's points and, as one more axis on which
+    a single step is out of reach, the lengths of its vectors.
+    """
+    axes = range(dimensions + 2)
 
     def bounds(low: str, high: str) -> list[Column]:
-        lows = F.array(*(F.min(F.col(low)[axis]) for axis in range(dimensions)))
-        highs = F.array(*(F.max(F.col(high)[axis]) for axis in range(dimensions)))
+        lows = F.array(*(F.min(F.col(low)[axis]) for axis in axes))
+        highs = F.array(*(F.max(F.col(high)[axis]) for axis in axes))
         return [lows.alias("low"), highs.alias("high")]
 
-    boxes = checkpointed(blocks.groupBy("block").agg(*bounds("point", "point")))
+    points = blocks.withColumn("point", F.array_append("point", 3.0 * F.col("length")))
+    boxes = checkpointed(points.groupBy("block").agg(*bounds("point", "point")))
     block_count, lengths = boxes.count(), [1]
     while lengths[0] * FAN_OUT < block_count:
         lengths.insert(0, lengths[0] * FAN_OUT)
 
-    squared_gap = "pow(greatest(0, a.low[{0}] - b.high[{0}], b.low[{0}] - a.high[{0}]), 2)"
-    are_close = F.expr(" + ".join(map(squared_gap.format, range(dimensions)))) <= reach
+    gaps = [f"greatest(0, a.low[{axis}] - b.high[{axis}], b.low[{axis}] - a.high[{axis}])" for axis in axes]
+    spans = [f"greatest(a.high[{axis}] - b.low[{axis}], b.high[{axis}] - a.low[{axis}])" for axis in axes]
+    # Two vectors may leave the span of the principal axes in opposite directions.
+    spans[dimensions] = f"a.high[{dimensions}] + b.high[{dimensions}]"
+    nearest, furthest = (F.expr(" + ".join(f"pow({side}, 2)" for side in sides)) for sides in (gaps, spans))
+    judged = [*map(F.expr, ("a.number AS left", "b.number AS right")), (furthest <= reach - SLACK).alias("all_link")]
     pairs = blocks.sparkSession.range(1, numPartitions=1).selectExpr("id AS left", "id AS right")
     for length in lengths:
         intervals = boxes.groupBy(F.expr(f"block DIV {length} AS number")).agg(*bounds("low", "high"))
         parts = intervals.select(F.expr(f"number DIV {FAN_OUT}"), F.struct("number", "low", "high"))
         split = pairs.join(parts.toDF("left", "a"), "left").join(parts.toDF("right", "b"), "right")
-        pairs = split.where(F.expr("a.number <= b.number") & are_close).selectExpr("a.number left", "b.number right")
+        pairs = split.where(F.expr("a.number <= b.number") & (nearest <= reach + SLACK)).select(judged)
     return pairs
 
 
+def _certain_links(blocks: DataFrame, pairs: DataFrame, block_size: int) -> DataFrame:
+    """What the tasks would find for pairs of blocks in which all vectors link."""
+    both_ways = pairs.selectExpr("stack(2, left, right, right, left) AS (block, other)").distinct()
+    sizes = blocks.groupBy(F.col("block").alias("other")).agg(F.sum("copies").alias("size"))
+    totals = ("sum(size) AS linked", "min(other) AS first_other", "bool_or(block = other) AS links_itself")
+    members = blocks.join(both_ways.join(sizes, "other").groupBy("block").agg(*map(F.expr, totals)), "block")
+    return members.selectExpr("node", f"first_other * {block_size}", "linked - IF(links_itself, copies, 0)").union(
+        pairs.selectExpr(f"right * {block_size}", f"left * {block_size}", "0L")
+    )
+
+
 @dataclass(frozen=True)
 class _Interval:
     """Consecutive vectors of one length, which are the ``rows`` of their task."""

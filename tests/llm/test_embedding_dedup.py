@@ -1,7 +1,6 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from patchgauge.llm import embedding_dedup
 from patchgauge.llm.embedding_dedup import near_duplicate_vectors
@@ -37,11 +36,13 @@ def test_equals_brute_force_with_large_groups_of_copies(spark, min_cosine, grid_
     assert collected(result) == brute_force(ids, vectors, min_cosine)
 
 
-def test_odd_vectors_ids_and_columns(spark):
+@pytest.mark.parametrize("block_size", [1, 8192])
+def test_odd_vectors_ids_and_columns(spark, block_size):
     unusable = [None, [], [0, 0, 0], [3, None, 0], [3, float("nan"), 0], [3, float("inf"), 0]]
     rows = [(1, [3, 1, 0]), (2, [3, 0, 1]), (3, [3, 1]), (3, [3, 1]), (None, [3e300, 1e300]), (None, [-1e-320])]
     rows += [(4, [3, -1e-7, -1]), (5, [1.0] * 3000), (6, [1.0] * 1500 + [-1.0] * 1500), *enumerate(2 * unusable, 10)]
-    result = near_duplicate_vectors(with_clashing_columns(embeddings(spark, rows), "digest", "node", "n_links"))
+    vectors = with_clashing_columns(embeddings(spark, rows), "digest", "node", "n_links")
+    result = near_duplicate_vectors(vectors, block_size=block_size)
     expected = [(1, 1, 1, True), (2, 1, 1, False), (3, 2, 3, True), (3, 2, 3, True), (None, 2, 3, False)]
     expected += [(key, 0, key, True) for key in (None, 4, 5, 6, *range(10, 22))]
     assert sorted(map(tuple, result.collect()), key=repr) == sorted(expected, key=repr)
@@ -51,10 +52,17 @@ def test_empty_table(spark):
     assert near_duplicate_vectors(embeddings(spark, [])).collect() == []
 
 
-def test_distant_blocks_are_skipped(spark):
-    blocks = spark.range(200).select(F.expr("id DIV 2 AS block"), F.array(F.col("id") * 1.0).alias("point"))
-    pairs = embedding_dedup._close_blocks(blocks, dimensions=1, reach=1.0)
-    assert collected(pairs) == [(a, b) for a in range(100) for b in (a, a + 1) if b < 100]
+def test_distant_blocks_are_skipped_and_close_ones_are_not_compared(spark):
+    blocks = spark.range(200).selectExpr("id DIV 2 AS block", "array(double(id), 0D) AS point", "1 AS length")
+    pairs = embedding_dedup._close_blocks(blocks, dimensions=1, reach=1.5)
+    assert collected(pairs) == [(a, b, a == b) for a in range(100) for b in (a, a + 1) if b < 100]
+
+
+def test_a_chain_of_tight_blocks_equals_brute_force(spark):
+    angles = np.random.default_rng(1).choice(np.r_[0:2:300j, 3:3.01:150j], 700)
+    vectors, ids = np.column_stack([np.cos(angles), np.sin(angles)]), list(range(700))
+    result = near_duplicate_vectors(embeddings(spark, zip(ids, vectors.tolist())), block_size=10)
+    assert collected(result) == brute_force(ids, vectors)
 
 
 def test_query_equals_brute_force(spark, small_dir):
