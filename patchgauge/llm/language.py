@@ -1,5 +1,6 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ UNDETERMINED = "und"
 # Bounds the counts that a task keeps (256 MB) and the matrix that is broadcast (128 MB).
 MAX_MODEL_CELLS = 1 << 25
 CHARACTERS_AT_ONCE = 1 << 15
+# The prior odds that a text is in none of the learned languages.
+BACKGROUND_ODDS = 0.01
 
 
 @dataclass(frozen=True)
@@ -63,6 +66,8 @@ class LanguageModel:
     def predict(self, spark: SparkSession, text: Column) -> Column:
         """A struct of ``lang_pred`` and ``score``, the posterior probability of that language.
 
+        The languages also compete with a background in which all n-grams are equally likely. So a text in a script
+        that was never learned, or of random characters, still gets its nearest language, but a score near 0.
         A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned.
         Ties go to the first language.
         """
@@ -70,16 +75,21 @@ class LanguageModel:
             return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
         matrix = spark.sparkContext.broadcast(self.log_probabilities)
         ngrams, names, log_priors = self.ngrams, [*self.languages, UNDETERMINED], self.log_priors
+        log_uniform = -math.log(len(self.log_probabilities))
 
         @F.arrow_udf("lang_pred string, score double")
         def identify(texts: pa.Array) -> pa.Array:
             evidence = np.zeros((len(texts), len(log_priors)))
+            background = np.full(len(texts), math.log(BACKGROUND_ODDS))
             for rows, offsets, buckets in ngrams.sparse_rows(texts):
                 entries = sum(matrix.value.take(columns, axis=0) for columns in buckets)
                 evidence[rows] += np.add.reduceat(entries, offsets[:-1], dtype=np.float64)
+                background[rows] += log_uniform * np.diff(offsets)
             # Each character is seen once per n-gram length, and should count once.
             joint = log_priors + evidence / ngrams.max_length
-            score = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            rivals = np.column_stack([joint, background])
+            weights = np.exp(rivals - rivals.max(axis=1, keepdims=True))
+            score = weights[:, :-1].max(axis=1) / weights.sum(axis=1)
             has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
             language = pa.array(names).take(np.where(has_letter, joint.argmax(axis=1), len(names) - 1))
             return pa.StructArray.from_arrays([language, score * has_letter], ["lang_pred", "score"])

@@ -49,6 +49,17 @@ def test_odd_rows(spark, model):
     assert Counter(row.doc_id for row in kept.collect()) == {1: 2, None: 1, 5: 1}
 
 
+def test_scripts_that_were_never_learned_are_rejected_and_clean_texts_stay(spark, medium_dir):
+    docs, labels = (spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels"))
+    learned, rng = fit_languages(docs.where("doc_id % 2 = 0")), random.Random(1)
+    scripts = [range(0x3B1, 0x3CA), range(0x430, 0x450), range(0x4E00, 0x5000)]
+    foreign = [" ".join("".join(map(chr, rng.choices(script, k=6))) for _ in range(20)) for script in scripts]
+    assert keep_identified(documents(spark, foreign), learned).collect() == []
+    assert all(row.lang_pred != "und" for row in identify_languages(documents(spark, foreign), learned).collect())
+    clean = docs.where("doc_id % 2 = 1").join(labels.where("quality = 1"), "doc_id", "left_semi")
+    assert keep_identified(clean, learned).count() == clean.count() > 0
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = fit_languages(labelled(spark, [("y", "same"), ("x", "same")]))
     assert tuple(identify_languages(documents(spark, ["same"]), twins).first()) == (0, "x", 0.5)
