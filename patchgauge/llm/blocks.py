@@ -1,8 +1,8 @@
 """A corpus in blocks, for operators that have to look up something about every position of every text.
 
 A row per position would be many times the size of the text. Instead, documents are grouped into blocks by a hash of
-their id, and a block sends its records to buckets in *parcels*: one row per block and bucket, with the records packed
-in a binary cell. Answers return in the order of the questions, so neither needs to name a position.
+id and text, and a block sends its records to buckets in *parcels*: one row per block and bucket, with the records
+packed in a binary cell. Answers return in the order of the questions, so neither needs to name a position.
 
 Blocks send each distinct key once, which spreads a hot key as a partial aggregate does. The text is shuffled once,
 and Spark reuses that shuffle for every pass. A block's content depends on the data alone, so a task that is run again
@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchgauge.arrays import binary_array, flat_bytes, runs
-from patchgauge.operators.joins import join_lookup
+from patchgauge.llm.rows import repeat_rows
+from patchgauge.operators.joins import join_lookup, rows_with_keys, rows_without_keys
 from patchgauge.session import task_count
 from patchgauge.storage.scratch import checkpointed
 
@@ -56,12 +57,16 @@ def answer_by_bucket(questions: DataFrame, answer: Callable[[int, pa.Table], pa.
 
 @dataclass(frozen=True)
 class Block:
-    """One block's documents, ordered by id and then text, with the parcels that came back for it."""
+    """One block's documents, ordered by id and then text, with the parcels that came back for it.
+
+    Each document stands for ``times`` equal rows.
+    """
 
     number: int
     bucket_count: int
     doc_ids: pa.Array
     texts: pa.Array
+    times: pa.Array
     is_copy: np.ndarray
     mail: pa.Table | None
 
@@ -89,20 +94,28 @@ class BlockedCorpus:
     """Documents in blocks of about ``block_bytes``, and as many buckets.
 
     A document whose whole text also has a smaller id is marked as a copy. All its windows are known to be repeats,
-    so operators send nothing for it, and a huge group of copies costs no more than one document.
+    so operators send nothing for it, and a huge group of copies costs no more than one document. Rows that share
+    an id, or have none, are spread by their texts, and equal rows travel as one. So no key can fill a block.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
         texts = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "CAST(coalesce(text, '') AS binary) AS text")
-        digests = checkpointed(texts.selectExpr("doc_id", "unhex(sha2(text, 256)) AS digest", "length(text) AS size"))
+        texts = texts.withColumn("ticket", F.xxhash64("doc_id", "text"))
+        digests = texts.selectExpr("doc_id", "ticket", "unhex(sha2(text, 256)) AS digest", "length(text) AS size")
+        digests = checkpointed(_counted(digests))
         # The id and the offsets of a document take room even if its text is empty.
-        total = digests.agg(F.sum(F.col("size") + 64)).first()[0] or 0
+        total, most_times = digests.agg(F.sum(F.col("size") + 64), F.max("times")).fillna(0).first()
         self.block_count = max(math.ceil(total / block_bytes), task_count(docs.sparkSession))
 
         groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("members"))
         copies = join_lookup(digests, groups.where("members > 1"), "digest").where("doc_id > first_id")
-        rows = texts.unionByName(copies.select("doc_id", "digest"), allowMissingColumns=True)
-        self._rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(self.block_count)))
+        rows = texts.withColumn("times", F.lit(1).cast("long"))
+        if most_times > 1:
+            repeated = digests.where("times > 1")
+            merged = _counted(rows_with_keys(texts, repeated, ["ticket"]))
+            rows = rows_without_keys(rows, repeated, ["ticket"]).unionByName(merged)
+        rows = rows.unionByName(copies.select("doc_id", "ticket", "digest"), allowMissingColumns=True)
+        self._rows = rows.withColumn("block", F.pmod("ticket", F.lit(self.block_count))).drop("ticket")
 
     def map(self, work: Callable[[Block], pa.Table], mail: DataFrame | None = None, schema: str = PARCELS) -> DataFrame:
         """One pass: apply ``work`` to every block, together with its parcels in ``mail``."""
@@ -119,6 +132,18 @@ class BlockedCorpus:
             return blocks.applyInArrow(without_mail, schema)
         return blocks.cogroup(mail.groupBy("block")).applyInArrow(with_mail, schema)
 
+    def finish(self, work: Callable[[Block], pa.Table], mail: DataFrame, schema: str) -> DataFrame:
+        """The last pass, in which ``work`` returns a row per document. The result has one per row of the input."""
+
+        def with_times(block: Block) -> pa.Table:
+            return work(block).append_column("times", block.times)
+
+        return repeat_rows(self.map(with_times, mail, f"{schema}, times long"), "times")
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("times"))
+
 
 def _assemble(number: int, bucket_count: int, rows: pa.Table, mail: pa.Table | None) -> Block:
     marks = rows.filter(rows["digest"].is_valid())
@@ -129,7 +154,7 @@ def _assemble(number: int, bucket_count: int, rows: pa.Table, mail: pa.Table | N
     is_copy = np.zeros(len(docs), bool)
     for row in np.flatnonzero(pc.is_in(doc_ids, marks["doc_id"].combine_chunks())):
         is_copy[row] = (doc_ids[row].as_py(), hashlib.sha256(texts[row].as_buffer()).digest()) in marked
-    return Block(number, bucket_count, doc_ids, texts, is_copy, mail)
+    return Block(number, bucket_count, doc_ids, texts, docs["times"].combine_chunks(), is_copy, mail)
 
 
 class Census:

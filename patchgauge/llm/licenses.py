@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from patchgauge.functions.text import sql_string
 from patchgauge.llm.license_templates import TEMPLATES, Template
+from patchgauge.llm.rows import repeat_rows
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -62,7 +63,7 @@ def scan_licenses(
         F.sort_array(F.collect_list(F.when(is_verified, match))).alias("matches"),
         F.sum(F.when(F.col("template").isNull(), F.col("votes"))).alias("equal_rows"),
     )
-    return found.withColumn("row", F.explode(F.sequence(F.lit(1), "equal_rows"))).select("doc_id", "n_words", "matches")
+    return repeat_rows(found, "equal_rows").select("doc_id", "n_words", "matches")
 
 
 def _split(text: str) -> list[str]:

@@ -37,8 +37,8 @@ def remove_repeated_words(
     words and ends at ``window``, as a longer repeat covers no further word.
 
     Returns one row per input row: ``doc_id``, ``n_words``, the maximal ``removed`` word spans (end exclusive) and the
-    ``kept`` words joined by spaces. A null text has no words. Rows with the same id follow each other in the order of
-    their texts, and a null id comes last. Neither ``first_length`` nor ``block_bytes`` changes the result. A task
+    ``kept`` words joined by spaces. A null text has no words. Of rows with the same id, none is earlier than
+    another, and a null id comes last. Neither ``first_length`` nor ``block_bytes`` changes the result. A task
     needs some thirty times the size of a block, or of the longest text.
     """
     if min(window, first_length) < 1:
@@ -52,7 +52,7 @@ def remove_repeated_words(
         counts = Census.count(corpus.map(_Level(lengths[:depth]).ask_for_counts, counts))
     last = _Level(lengths)
     verdicts = answer_by_bucket(corpus.map(last.claim_windows, counts), _judge_claims)
-    return corpus.map(last.cut, verdicts, RESULT).withColumn("kept", F.col("kept").cast("string"))
+    return corpus.finish(last.cut, verdicts, RESULT).withColumn("kept", F.col("kept").cast("string"))
 
 
 def repeat_levels(docs: DataFrame, first_length: int = 5, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -111,8 +111,13 @@ class _Level:
 
     def cut(self, block: Block) -> pa.Table:
         words = Words.split(block.texts)
-        starts, groups, _ = _group_windows(_noted_starts(block), self._keys(words), self._keys(words, seed=1))
-        repeats = np.sort(np.delete(starts, groups[~block.answers(bool)]))
+        starts, groups, sizes = _group_windows(_noted_starts(block), self._keys(words), self._keys(words, seed=1))
+        owners = np.repeat(np.arange(len(words.counts)), words.counts)[starts]
+        ranks = block.ranks[owners]
+        is_further_up = np.diff(owners, prepend=-1) == 0
+        is_further_up[groups] = False
+        has_smaller_id = np.repeat(block.answers(bool), sizes) | (ranks > np.repeat(ranks[groups], sizes))
+        repeats = np.sort(starts[is_further_up | has_smaller_id])
         copies = np.flatnonzero(block.is_copy & (words.counts >= self.length))
         starts, ends = merge_spans(
             np.concatenate([repeats, words.offsets[copies]]),

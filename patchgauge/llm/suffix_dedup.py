@@ -50,7 +50,7 @@ def remove_repeated_bytes(
     corpus, steps = BlockedCorpus(docs, block_bytes), _Steps(window, crowded_magnitude)
     anchor_counts = Census.count(corpus.map(steps.ask_about_anchors))
     repeats = answer_by_bucket(corpus.map(steps.send_fragments, anchor_counts), steps.find_repeats)
-    return corpus.map(steps.cut, repeats, RESULT)
+    return corpus.finish(steps.cut, repeats, RESULT)
 
 
 def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:

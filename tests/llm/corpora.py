@@ -46,6 +46,12 @@ def repetitive_corpus(seed: int) -> list[tuple[int, str | None]]:
     return list(zip(rng.sample(range(-50, 10**12), len(texts)), texts))
 
 
+def under_few_ids(rows):
+    """A third of the rows without an id and a third under the same one, and some of them many times."""
+    renamed = [((None, 7, doc_id)[place % 3], text) for place, (doc_id, text) in enumerate(rows)]
+    return renamed + 20 * renamed[24:36]
+
+
 def smallest_reachable(nodes, links) -> dict:
     group_of = {node: {node} for node in nodes}
     for a, b in links:

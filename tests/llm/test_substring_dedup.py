@@ -9,17 +9,17 @@ import pytest
 
 from patchgauge.llm.queries import repeated_words
 from patchgauge.llm.substring_dedup import remove_repeated_words, repeat_levels
-from tests.llm.corpora import documents, prose, repetitive_corpus, with_clashing_columns
+from tests.llm.corpora import documents, prose, repetitive_corpus, under_few_ids, with_clashing_columns
 
 
 def brute_force(rows, window):
-    seen, results = set(), []
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0], row[1] or "")):
+    first_owner, results = {}, []
+    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0])):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
-        is_removed = [False] * len(words)
+        is_removed, seen = [False] * len(words), set()
         for start in range(len(words) - window + 1):
             sequence = tuple(words[start : start + window])
-            if sequence in seen:
+            if first_owner.setdefault(sequence, doc_id) != doc_id or sequence in seen:
                 is_removed[start : start + window] = [True] * window
             seen.add(sequence)
         runs = [list(run) for removed, run in groupby(range(len(words)), is_removed.__getitem__) if removed]
@@ -56,6 +56,12 @@ def test_null_ids_repeated_rows_long_texts_and_clashing_columns(spark):
     assert collected(remove_repeated_words(docs)) == brute_force(rows, 20)
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 22, 3000])
+def test_most_rows_may_share_an_id(spark, block_bytes):
+    rows = under_few_ids(repetitive_corpus(4))
+    assert collected(remove_repeated_words(documents(spark, rows), block_bytes=block_bytes)) == brute_force(rows, 20)
+
+
 def test_empty_table(spark):
     assert remove_repeated_words(documents(spark, [])).collect() == []
     assert repeat_levels(documents(spark, [])).collect() == []

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from patchgauge.llm.queries import repeated_bytes
 from patchgauge.llm.suffix_dedup import remove_repeated_bytes, sort_suffixes
-from tests.llm.corpora import documents, prose, repetitive_corpus, with_clashing_columns
+from tests.llm.corpora import documents, prose, repetitive_corpus, under_few_ids, with_clashing_columns
 
 
 def brute_force(rows, window):
@@ -64,6 +64,11 @@ def test_null_ids_repeated_rows_long_texts_and_clashing_columns(spark):
     assert collected(remove_repeated_bytes(docs)) == brute_force(rows, 50)
 
 
+def test_most_rows_may_share_an_id(spark):
+    rows = under_few_ids(repetitive_corpus(4))
+    assert collected(remove_repeated_bytes(documents(spark, rows), 50, 3, 3000)) == brute_force(rows, 50)
+
+
 def test_empty_table(spark):
     assert remove_repeated_bytes(documents(spark, [])).collect() == []
 
