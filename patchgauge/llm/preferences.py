@@ -58,13 +58,15 @@ def split_at_fork(chosen: DataFrame, rejected: DataFrame, turns_per_part: int =
     Returns ``conv_id``, ``part`` (the turn number divided by ``turns_per_part``) and the arrays of turns ``prompt``,
     ``chosen`` and ``rejected``; a pair's parts, in order, add up to the whole. Turns are ordered by number, role and
     text, and are the same if role and text are. A null turn number counts as -1, and a null role or text as empty.
-    Repeated rows count once, and the rows without an id form one pair. If a side is missing the prompt is empty, and
-    if both are the same the completions are.
+    Repeated rows count once. If a side is missing the prompt is empty, and if both are the same the completions are.
+    Nothing ties the turns without an id together, so each is a pair of its own, with a hash as its ``part``.
     """
     sides = [rows.select(*_turn_columns(), F.lit(side).alias("side")) for side, rows in zip(SIDES, (chosen, rejected))]
-    turns = sides[0].union(sides[1]).withColumn("part", F.expr(f"turn DIV {turns_per_part}"))
+    part = F.expr(f"IF(conv_id IS NULL, xxhash64(turn, role, text), turn DIV {turns_per_part})")
+    turns = sides[0].union(sides[1]).withColumn("part", part)
 
-    digests = turns.withColumn("text", F.sha2("text", 256)).groupBy("conv_id", "part").agg(*map(_turns_of, SIDES))
+    hashed = turns.where("conv_id IS NOT NULL").withColumn("text", F.sha2("text", 256))
+    digests = hashed.groupBy("conv_id", "part").agg(*map(_turns_of, SIDES))
     earlier_parts = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     differences = digests.selectExpr("conv_id", "part", "chosen != rejected AS differs")
     forked = differences.select("conv_id", "part", F.bool_or("differs").over(earlier_parts).alias("has_forked"))
