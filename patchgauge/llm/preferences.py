@@ -1,9 +1,9 @@
 """Turn pairs of chosen and rejected conversations into a prompt and two masked completions.
 
 The prompt is the longest run of opening turns that both conversations share, rendered once. A pair's turns are
-gathered in *parts* of a bounded range of turn numbers. Ordinary conversations have a single part, and an endless one
-is spread over many rows and tasks. Only digests are shuffled to find where the two sides fork; the text is shuffled
-once.
+gathered in *parts* of bounded size. Ordinary conversations have a single part. An endless one, or a placeholder id
+that many conversations share, is spread over many rows and tasks. Only digests are shuffled to size the parts and to
+find where the two sides fork; the text is shuffled once.
 """
 
 import base64
@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchgauge import arrays
+from patchgauge.operators.joins import join_lookup
+from patchgauge.storage.scratch import checkpointed
 
 SIDES = ("chosen", "rejected")
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -25,9 +27,11 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_VOCABULARY_BYTES = 1 << 25
 ROWS_AT_ONCE = 256
+# A turn number is crowded if a pair has more different turns with it than this.
+MAX_TIES = 16
 
 FORMATTED = (
-    "conv_id long, part long, n_prompt_turns int, n_chosen_turns int, n_rejected_turns int, "
+    "conv_id long, part struct<turn: long, share: long>, n_prompt_turns int, n_chosen_turns int, n_rejected_turns int, "
     "prompt string, prompt_ids array<int>, chosen string, chosen_ids array<int>, chosen_mask array<boolean>, "
     "rejected string, rejected_ids array<int>, rejected_mask array<boolean>"
 )
@@ -55,23 +59,26 @@ class ChatTemplate:
 def split_at_fork(chosen: DataFrame, rejected: DataFrame, turns_per_part: int = 1024) -> DataFrame:
     """Pair two tables of ``conv_id``, ``turn``, ``role`` and ``text``, and split each pair where it forks.
 
-    Returns ``conv_id``, ``part`` (the turn number divided by ``turns_per_part``) and the arrays of turns ``prompt``,
-    ``chosen`` and ``rejected``; a pair's parts, in order, add up to the whole. Turns are ordered by number, role and
-    text, and are the same if role and text are. A null turn number counts as -1, and a null role or text as empty.
-    Repeated rows count once. If a side is missing the prompt is empty, and if both are the same the completions are.
-    Nothing ties the turns without an id together, so each is a pair of its own, with a hash as its ``part``.
+    Returns ``conv_id``, ``part`` and the arrays of turns ``prompt``, ``chosen`` and ``rejected``; a pair's rows,
+    ordered by ``part``, add up to the whole. A part covers a range of ``turns_per_part`` turn numbers. A range with a
+    crowded number is divided by number, and by hash into shares of about ``turns_per_part`` turns at most.
+
+    Turns are ordered by number, share, role and text, and are the same if role and text are. A null turn number counts
+    as -1, and a null role or text as empty. Repeated rows count once. If a side is missing the prompt is empty, and if
+    both are the same the completions are. Nothing ties the turns without an id together, so each is a pair of its own.
     """
     sides = [rows.select(*_turn_columns(), F.lit(side).alias("side")) for side, rows in zip(SIDES, (chosen, rejected))]
-    part = F.expr(f"IF(conv_id IS NULL, xxhash64(turn, role, text), turn DIV {turns_per_part})")
-    turns = sides[0].union(sides[1]).withColumn("part", part)
+    placing = {"range": F.col("turn") - F.col("turn") % turns_per_part, "lot": F.xxhash64("role", "text")}
+    turns = sides[0].union(sides[1]).withColumns(placing)
 
-    hashed = turns.where("conv_id IS NOT NULL").withColumn("text", F.sha2("text", 256))
-    digests = hashed.groupBy("conv_id", "part").agg(*map(_turns_of, SIDES))
+    hashed = checkpointed(turns.where("conv_id IS NOT NULL").withColumn("text", F.sha2("text", 256)))
+    crowded = checkpointed(_crowded_ranges(hashed, turns_per_part))
+    digests = _with_parts(hashed, crowded).groupBy("conv_id", "part").agg(*map(_turns_of, SIDES))
     earlier_parts = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     differences = digests.selectExpr("conv_id", "part", "chosen != rejected AS differs")
     forked = differences.select("conv_id", "part", F.bool_or("differs").over(earlier_parts).alias("has_forked"))
 
-    rows = turns.unionByName(forked.where("has_forked"), allowMissingColumns=True)
+    rows = _with_parts(turns, crowded).unionByName(forked.where("has_forked"), allowMissingColumns=True)
     parts = rows.groupBy("conv_id", "part").agg(*map(_turns_of, SIDES), F.bool_or("has_forked").alias("has_forked"))
     first_difference = "array_position(zip_with(chosen, rejected, (a, b) -> a <=> b) || array(false), false)"
     return parts.withColumn("shared", F.expr(f"IF(has_forked, 0, int({first_difference}) - 1)")).selectExpr(
@@ -104,6 +111,21 @@ def _turn_columns() -> list[Column]:
     return [F.col("conv_id").cast("long"), F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"), *texts]
 
 
+def _crowded_ranges(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each pair's ranges that have a crowded turn number, with the ``shares`` that the most crowded one needs."""
+    ties = turns.groupBy("conv_id", "range", "turn").agg(F.count_distinct("lot").alias("ties"))
+    shares = F.ceil(F.max("ties") / turns_per_part).alias("shares")
+    return ties.where(F.col("ties") > MAX_TIES).groupBy("conv_id", "range").agg(shares)
+
+
+def _with_parts(turns: DataFrame, crowded: DataFrame) -> DataFrame:
+    share = F.when(F.col("conv_id").isNull(), F.col("lot")).otherwise(F.pmod("lot", "shares"))
+    turn = F.when(share.isNull(), F.col("range")).otherwise(F.col("turn"))
+    part = F.struct(turn.alias("turn"), F.coalesce(share, F.lit(0)).alias("share"))
+    placed = join_lookup(turns, crowded, ["conv_id", "range"], "left")
+    return placed.select("conv_id", part.alias("part"), "side", "turn", "role", "text")
+
+
 def _turns_of(side: str) -> Column:
     ordered = f"sort_array(collect_set(IF(side = '{side}', struct(turn, role, text), NULL)))"
     return F.expr(f"transform({ordered}, turn -> named_struct('role', turn.role, 'text', turn.text)) AS {side}")
