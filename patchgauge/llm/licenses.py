@@ -5,7 +5,7 @@ a *diagonal*: its place in the document less its place in the template. A verbat
 diagonal, and each inserted or dropped word moves the rest to a neighbouring one. Neighbouring diagonals are merged
 into a span, which is verified by how much of the template its hits cover in the right order.
 
-Only the hits and one row per document are shuffled.
+Only one row per diagonal and one per document are shuffled.
 """
 
 import re
@@ -114,15 +114,15 @@ def _votes(docs: DataFrame, grams: DataFrame, sizes: Sequence[int]) -> DataFrame
     # Comparing the words of a hit rules out hash collisions. As an equality, it would become part of the join key.
     same_words = F.expr("array_contains(array(gram), slice(words, at + 1, size))")
     hits = rolling.join(F.broadcast(grams), same_hash & same_words, "left").where("template IS NOT NULL OR at < 0")
-    diagonals = hits.select(
-        "doc_id", "text_hash", "template", "about", "at", "place", F.size("words").alias("n_words")
-    ).repartition("doc_id", "text_hash")
-    return diagonals.groupBy("doc_id", "text_hash", "template", (F.col("at") - F.col("place")).alias("diagonal")).agg(
+    diagonals = hits.withColumns({"diagonal": F.col("at") - F.col("place"), "n_words": F.size("words")})
+    votes = diagonals.groupBy("doc_id", "text_hash", "template", "diagonal").agg(
         F.count("*").alias("votes"),
         F.collect_set(F.struct("at", "place")).alias("hits"),
         F.first("about").alias("about"),
         F.first("n_words").alias("n_words"),
     )
+    # Counted first, so that a much repeated row fills no task. All later steps then work within this partitioning.
+    return votes.repartition("doc_id", "text_hash")
 
 
 def _merge_diagonals(votes: DataFrame, max_drift: int) -> DataFrame:
