@@ -4,97 +4,145 @@ Nodes are numbered as in a heap. The root is 1 and the children of n are 2n, for
 and 2n + 1. Pieces of a tree that were grown in different places therefore fit together without renumbering.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from patchgauge import arrays
-from patchgauge.ml.binning import BINS, LABEL_BITS
+from patchgauge.ml.binning import BINS
 
 LEAF = -1
 MAX_WEIGHT = 15
-VALUES_AT_ONCE = 1 << 16
-_BIN_BITS = (BINS - 1).bit_length()
-_AMOUNT_BITS = LABEL_BITS + MAX_WEIGHT.bit_length()
+VALUES_AT_ONCE = 1 << 15
+TABLE_CELLS = 1 << 18
+BIN_BITS = (BINS - 1).bit_length()
 
 # A node with the weight and weighted label total of its rows. Unless ``feature`` is LEAF, the bins up to
 # ``left_bin`` go left and those from ``right_bin`` on go right, which removes ``gain`` of the squared error.
 SPLIT = np.dtype(
     [("tree", "i4"), ("node", "i4"), ("weight", "i8"), ("total", "i8"), ("feature", "i2")]
-    + [("left_bin", "u1"), ("right_bin", "u1"), ("left_weight", "i8"), ("gain", "f8")]
+    + [("left_bin", "u1"), ("right_bin", "u1"), ("left_weight", "i8"), ("left_total", "i8"), ("gain", "f8")]
 )
 
 
 class Histograms(NamedTuple):
-    """The occupied bins of some nodes, in order of their ``place``: (feature * nodes + node) * BINS + bin.
+    """The occupied bins of some nodes, consecutive ``counts`` for each, in order of their cell: feature * BINS + bin.
 
-    Their weights and label totals are running sums from 0, so bin i has the difference between entries i and i + 1.
+    A sum has the weight as its real part and the label total as its imaginary part, so one addition does both.
     """
 
-    place: np.ndarray
-    weights: np.ndarray
-    totals: np.ndarray
-
-
-def histograms(samples: np.ndarray, sizes: np.ndarray) -> Histograms:
-    """The histograms of nodes that hold consecutive ``sizes`` of the samples."""
-    # With its place in the upper bits, a row's weight and label are put in order by one plain sort.
-    rows = np.repeat(np.arange(len(sizes)) * BINS << _AMOUNT_BITS, sizes)
-    rows |= samples["weight"].astype(np.int64) << LABEL_BITS | samples["label"]
-    bins, step = samples["bins"].T, max(1, 2 * VALUES_AT_ONCE // len(rows))
-    places, weights, totals = [], [[0]], [[0]]
-    for first in range(0, len(bins), step):
-        keys = np.left_shift(bins[first : first + step], _AMOUNT_BITS, dtype=np.int64, order="C")
-        keys += rows
-        keys.sort()
-        own_places, weight = keys >> _AMOUNT_BITS, keys >> LABEL_BITS & MAX_WEIGHT
-        own_places += np.arange(first, first + len(keys))[:, None] * (len(sizes) * BINS)
-        ends = np.flatnonzero(np.append(own_places.ravel()[1:] != own_places.ravel()[:-1], True))
-        keys &= (1 << LABEL_BITS) - 1
-        keys *= weight
-        places.append(own_places.take(ends))
-        for sums, amounts in ((weights, weight), (totals, keys)):
-            amounts[0, :1] += sums[-1][-1]
-            sums.append(amounts.cumsum().take(ends))
-    return Histograms(*map(np.concatenate, (places, weights, totals)))
-
-
-def best_splits(bins: Histograms, trees: np.ndarray, nodes: np.ndarray, max_depth: int, seed: int) -> np.ndarray:
-    """Each node's cut that removes most squared error. Ties go to a feature drawn by lot, and to its lowest bin."""
-    starts, lengths = arrays.runs(bins.place >> _BIN_BITS)
-    weight, total = (sums[starts + lengths] - sums[starts] for sums in (bins.weights, bins.totals))
-    left, scores = ((sums[1:] - np.repeat(sums[starts], lengths)).astype(float) for sums in (bins.weights, bins.totals))
+    counts: np.ndarray
+    cells: np.ndarray
+    sums: np.ndarray
+
+
+def amounts(weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """What each row adds to the sums of its bins."""
+    both = weights.astype(complex)
+    np.multiply(both.real, labels, out=both.imag)
+    return both
+
+
+class BinnedRows:
+    """The bins of some rows. In every method, the nodes hold consecutive ``sizes`` of the row numbers in ``rows``."""
+
+    def __init__(self, bins: np.ndarray):
+        self.features, self._bins = bins.shape[1], int(bins.max()) + 1
+        self._width = self.features * self._bins
+        # A node's table goes bin by bin, which keeps the crowded low bins of all features close together.
+        self._slots = bins.astype(np.min_scalar_type(self._width), order="C")
+        self._slots *= self.features
+        self._slots += np.arange(self.features, dtype=self._slots.dtype)
+        self._slot_of_cell = np.add.outer(np.arange(self.features), np.arange(BINS) * self.features).ravel()
+        self._table = np.zeros(max(1, TABLE_CELLS // self._width) * self._width, complex)
+
+    def histograms(self, amounts: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> Histograms:
+        found = []
+        for part, own_rows, bases in self._in_turns(rows, sizes):
+            table = self._table[: len(bases) * self._width].reshape(len(bases), self._bins, self.features)
+            table.fill(0)
+            self._add(amounts, own_rows, bases.repeat(sizes[part]))
+            owners, features, bins = np.nonzero((table.real > 0).transpose(0, 2, 1))
+            found.append((np.bincount(owners), features * BINS + bins, table[owners, bins, features]))
+        return Histograms(*map(np.concatenate, zip(*found)))
+
+    def sums_in(
+        self, amounts: np.ndarray, rows: np.ndarray, sizes: np.ndarray, counts: np.ndarray, cells: np.ndarray
+    ) -> np.ndarray:
+        """The sums in just the given cells, of which each node has consecutive ``counts``."""
+        offsets, found = arrays.offsets_of(counts), []
+        for part, own_rows, bases in self._in_turns(rows, sizes):
+            slots = self._slot_of_cell.take(cells[offsets[part.start] : offsets[part.stop]])
+            slots += bases.repeat(counts[part])
+            self._table[slots] = 0
+            self._add(amounts, own_rows, bases.repeat(sizes[part]))
+            found.append(self._table.take(slots))
+        return np.concatenate(found)
+
+    def goes_right(self, rows: np.ndarray, sizes: np.ndarray, splits: np.ndarray) -> np.ndarray:
+        """The side that each row takes at the split of its node."""
+        features = np.maximum(splits["feature"], 0)
+        places = np.multiply(rows, self.features, dtype=np.intp)
+        places += features.repeat(sizes)
+        limits = splits["left_bin"].astype(int) * self.features + features
+        return self._slots.take(places) > limits.astype(self._slots.dtype).repeat(sizes)
+
+    def _in_turns(self, rows: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """As many nodes at a time as fit in the table, with their rows and their starts in it."""
+        offsets, bases = arrays.offsets_of(sizes), np.arange(0, len(self._table), self._width)
+        for first in range(0, len(sizes), len(bases)):
+            last = min(first + len(bases), len(sizes))
+            yield slice(first, last), rows[offsets[first] : offsets[last]], bases[: last - first]
+
+    def _add(self, amounts: np.ndarray, rows: np.ndarray, bases: np.ndarray) -> None:
+        step = max(1, VALUES_AT_ONCE // self.features)
+        for start in range(0, len(rows), step):
+            some = rows[start : start + step]
+            slots = bases[start : start + step].repeat(self.features)
+            slots += self._slots.take(some, axis=0).ravel()
+            np.add.at(self._table, slots, amounts.take(some).repeat(self.features))
+
+
+def best_splits(running: Histograms, trees: np.ndarray, nodes: np.ndarray, max_depth: int, seed: int) -> np.ndarray:
+    """Each node's cut that removes most squared error, from sums that run over the bins of each feature.
+
+    Ties go to a feature drawn by lot, and to its lowest bin.
+    """
+    counts, cells, sums = running
+    offsets = arrays.offsets_of(counts)
+    whole, left = sums.take(offsets[1:] - 1), sums.real.copy()
 
     # A cut's score is the node's weight times the squared error that the cut removes.
-    both = np.repeat(weight.astype(float), lengths)
-    scores *= both
-    scores -= np.repeat(total.astype(float), lengths) * left
+    both = whole.real.repeat(counts)
+    scores = sums.imag * both
+    scores -= whole.imag.repeat(counts) * left
     scores *= scores
     both -= left
     both *= left
     scores /= np.maximum(both, 1, out=both)
-    by_feature = np.maximum.reduceat(scores, starts).reshape(-1, len(nodes))
-    best = by_feature.max(axis=0)
-    lots = arrays.mix(node_keys(trees, nodes, seed) + np.arange(len(by_feature), dtype=np.uint64)[:, None])
-    feature = np.argmax((lots | 1) * (by_feature == best), axis=0)
-    lines = feature * len(nodes) + np.arange(len(nodes))
-    cuts = arrays.ranges(starts[lines], lengths[lines])
-    cuts = cuts[scores[cuts] == np.repeat(best, lengths[lines])]
-    cuts = cuts[arrays.runs(bins.place[cuts] // BINS)[0]]
+    best = np.maximum.reduceat(scores, offsets[:-1])
+    tied = np.flatnonzero(scores == best.repeat(counts))
+    firsts = tied.searchsorted(offsets)
+    ties = firsts[1:] - firsts[:-1]
+    lots = arrays.mix(node_keys(trees, nodes, seed).repeat(ties) + (cells[tied] >> BIN_BITS).astype(np.uint64)) | 1
+    drawn = tied.compress(lots == np.maximum.reduceat(lots, firsts[:-1]).repeat(ties))
+    cuts = drawn[drawn.searchsorted(offsets[:-1])]
 
     splits, is_split = np.zeros(len(nodes), SPLIT), (best > 0) & (nodes < 2**max_depth)
-    splits["tree"], splits["node"], splits["weight"], splits["total"] = trees, nodes, weight[lines], total[lines]
-    splits["feature"], splits["gain"] = np.where(is_split, feature, LEAF), best / weight[lines] * is_split
-    splits["left_bin"], splits["right_bin"] = bins.place[cuts] % BINS, bins.place[cuts + is_split] % BINS
-    splits["left_weight"] = left[cuts]
+    splits["tree"], splits["node"], splits["weight"], splits["total"] = trees, nodes, whole.real, whole.imag
+    splits["feature"], splits["gain"] = np.where(is_split, cells[cuts] >> BIN_BITS, LEAF), best / whole.real * is_split
+    splits["left_bin"], splits["right_bin"] = cells[cuts] % BINS, cells[cuts + is_split] % BINS
+    splits["left_weight"], splits["left_total"] = left[cuts], sums.imag[cuts]
     return splits
 
 
-def leaves(samples: np.ndarray, sizes: np.ndarray, trees: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """Nodes that hold consecutive ``sizes`` of the samples, as they are if they are not split."""
-    starts, weights, found = arrays.offsets_of(sizes)[:-1], samples["weight"].astype(int), np.zeros(len(nodes), SPLIT)
-    found["tree"], found["node"], found["feature"] = trees, nodes, LEAF
-    found["weight"], found["total"] = np.add.reduceat([weights, weights * samples["label"]], starts, axis=1)
+def child_leaves(parents: np.ndarray, is_right: np.ndarray | bool) -> np.ndarray:
+    """One child of each split, as it is if it is not split itself."""
+    found = np.zeros(len(parents), SPLIT)
+    found["tree"], found["node"], found["feature"] = parents["tree"], 2 * parents["node"] + is_right, LEAF
+    for name in ("weight", "total"):
+        found[name] = np.where(is_right, parents[name] - parents[f"left_{name}"], parents[f"left_{name}"])
     return found
 
 
@@ -104,11 +152,6 @@ def node_keys(trees: np.ndarray, nodes: np.ndarray | int, seed: int) -> np.ndarr
     return arrays.mix(origin + (trees.astype(np.int64) << 32 | nodes).view(np.uint64))
 
 
-def goes_right(samples: np.ndarray, splits: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """The side that each sample takes at the split that owns it."""
-    return samples["bins"][np.arange(len(samples)), splits["feature"][owners]] > splits["left_bin"][owners]
-
-
 def children(splits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The trees, numbers and weights of the children of some nodes, in their order."""
     parents = splits.compress(splits["feature"] != LEAF)

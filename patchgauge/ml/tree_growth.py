@@ -10,10 +10,10 @@ nearly all nodes are tiny and there can be hundreds of millions, which suits nei
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -22,30 +22,37 @@ from pyspark.sql import DataFrame
 
 from patchgauge import arrays
 from patchgauge.ml import splits
-from patchgauge.ml.binning import BINS, Binning, Summary, sample_type
+from patchgauge.ml.binning import BINS, LABEL_BITS, Binning, Summary, sample_type
 from patchgauge.ml.examples import SEED
-from patchgauge.ml.splits import LEAF, MAX_WEIGHT, SPLIT, Histograms
+from patchgauge.ml.splits import LEAF, MAX_WEIGHT, SPLIT, BinnedRows, Histograms
+from patchgauge.ml.subtrees import Subtrees
 from patchgauge.ml.trees import TREES, TREES_SCHEMA
-from patchgauge.session import task_count
+from patchgauge.session import core_count
 
-PARCELS = "tree int, node int, records binary"
+PARCELS = "task int, tree int, node int, records binary"
 BIN_TOTAL = np.dtype([("place", "i4"), ("weight", "i4"), ("total", "i8")])
 # The rows whose histograms are added up before the shuffle, and the bytes that a task receives from one.
-BLOCK_ROWS = 1 << 20
-PARTITION_BYTES = 1 << 25
-# The most splits by aggregation that tasks are sent, some 90 MB. Beyond that, fewer trees are grown at a time.
+BLOCK_ROWS = 1 << 17
+PARTITION_BYTES = 1 << 24
+# The feature values of small nodes that are grown together.
+SUBTREE_VALUES = 1 << 20
+# Tasks add up labels as doubles, which is exact up to this weight.
+MAX_EXACT_WEIGHT = 1 << (53 - LABEL_BITS)
+# The most splits by aggregation that tasks are sent, some 100 MB. Beyond that, fewer trees are grown at a time.
 MAX_BROADCAST_SPLITS = 2_000_000
 # A row is in a tree's sample as often as its 53-bit hash reaches these limits, which makes that a Poisson(1) draw.
 POISSON_LIMITS = np.cumsum([2**53 / math.e / math.factorial(times) for times in range(MAX_WEIGHT)]).astype(np.uint64)
 
-Node = tuple[int, int, np.ndarray]
+# A tree, some of its nodes, and how many of the records that follow are for each.
+Parcels = tuple[int, np.ndarray, np.ndarray, np.ndarray]
+Sender = Callable[[Iterator[pa.RecordBatch]], Iterator[Parcels]]
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How trees are grown. Splits minimise the squared error and always try every feature.
 
-    ``max_task_rows`` is the largest node that one task finishes; at the default that takes a few hundred MB. It
+    ``max_task_rows`` is the largest node that one task finishes; at the default that takes some 200 MB. It
     changes the work, not the trees.
     """
 
@@ -63,18 +70,23 @@ class TreeSettings:
 def grow_trees(rows: DataFrame, summary: Summary, settings: TreeSettings) -> DataFrame:
     """All trees in pieces, as ``TREES``, from stored rows of a hashed ``id``, ``features`` (an array) and ``label``."""
     binning = Binning.of_frame(rows, summary)
-    blocks = max(task_count(rows.sparkSession), math.ceil(summary.rows / BLOCK_ROWS))
+    blocks = max(core_count(rows.sparkSession), math.ceil(summary.rows / BLOCK_ROWS))
     large_per_level = min(math.ceil(2 * summary.rows / settings.max_task_rows), 2**settings.max_depth)
     trees_at_once = max(1, MAX_BROADCAST_SPLITS // (large_per_level * (settings.max_depth + 1)))
     growths = (_Growth.at_roots(trees, binning, settings) for trees in batched(range(settings.trees), trees_at_once))
-    return reduce(DataFrame.union, (growth.run(rows, summary.rows, blocks) for growth in growths))
+    return reduce(DataFrame.union, (growth.run(rows, blocks) for growth in growths))
 
 
 def grow_trees_in_task(rows: pa.Table, summary: Summary, settings: TreeSettings) -> Iterator[pa.RecordBatch]:
     """The trees that ``grow_trees`` would give, whole and in order, for one of many training sets of bounded size."""
     growth = _Growth.at_roots(tuple(range(settings.trees)), Binning.of_cells(summary.cells(rows), summary), settings)
     ids, samples = rows["id"].to_numpy(), growth.binning.samples(rows)
-    return growth.subtrees((tree, 1, growth.bootstrap(ids, samples, tree)) for tree in growth.trees)
+    for trees in map(np.array, batched(growth.trees, max(1, SUBTREE_VALUES // samples["bins"].size))):
+        weights = growth.bootstrap(ids, trees)
+        sizes, drawn = np.count_nonzero(weights, axis=1), samples.take(weights.nonzero()[1])
+        drawn["weight"] = weights[weights > 0]
+        if len(drawn):
+            yield growth.subtrees(trees[sizes > 0], np.ones_like(trees)[sizes > 0], sizes[sizes > 0], [drawn])
 
 
 @dataclass(frozen=True)
@@ -94,82 +106,74 @@ class _Growth:
     def at_roots(cls, trees: tuple[int, ...], binning: Binning, settings: TreeSettings) -> "_Growth":
         return cls(trees, binning, settings, np.zeros(0, SPLIT), _addresses(np.array(trees), 1))
 
-    @property
-    def _rows_at_once(self) -> int:
-        return max(1, splits.VALUES_AT_ONCE // len(self.binning.highs))
-
-    def run(self, rows: DataFrame, row_count: int, blocks: int) -> DataFrame:
+    def run(self, rows: DataFrame, blocks: int) -> DataFrame:
         growth, rows, feature_count = self, rows.repartition(blocks, "id"), len(self.binning.highs)
         while len(growth.large):
-            volume = len(growth.large) * blocks * feature_count * BINS * BIN_TOTAL.itemsize
-            totals = _by_node(rows.mapInArrow(growth.send_histograms, PARCELS), volume)
+            volumes = np.full(len(growth.large), blocks * feature_count * BINS * BIN_TOTAL.itemsize)
+            totals = _by_node(rows, growth.send_histograms, growth.large, volumes)
             level = arrays.flat_bytes(totals.mapInArrow(growth.split, "splits binary").toArrow()["splits"])[0]
             growth = growth.after(level.view(SPLIT))
-        volume = row_count * len(self.trees) * sample_type(feature_count).itemsize
-        lower = _by_node(rows.mapInArrow(growth.send_samples, PARCELS), volume).mapInArrow(growth.finish, TREES_SCHEMA)
-        return lower.union(rows.sparkSession.createDataFrame(pa.table(growth.pieces(growth.done)), TREES_SCHEMA))
+        unsplit, weights = growth.unsplit()
+        samples = _by_node(rows, growth.send_samples, unsplit, weights * sample_type(feature_count).itemsize)
+        upper = rows.sparkSession.createDataFrame(pa.table(growth.pieces(growth.done)), TREES_SCHEMA)
+        return samples.mapInArrow(growth.finish, TREES_SCHEMA).union(upper)
 
     def after(self, level: np.ndarray) -> "_Growth":
         trees, nodes, weights = splits.children(level)
         done = np.concatenate([self.done, level])
-        large = np.sort(_addresses(trees, nodes)[weights > self.settings.max_task_rows])
+        large = np.sort(_addresses(trees, nodes)[weights > min(self.settings.max_task_rows, MAX_EXACT_WEIGHT)])
         return replace(self, done=done[np.argsort(_addresses(done["tree"], done["node"]))], large=large)
 
-    def send_histograms(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tree, nodes, sizes, samples in self._open_nodes(batches):
-            places, weights, totals = splits.histograms(samples, sizes)
-            features, owners = np.divmod(places // BINS, len(nodes))
-            records = np.empty(len(places), BIN_TOTAL)
-            records["place"] = features * BINS + places % BINS
-            records["weight"], records["total"] = np.diff(weights), np.diff(totals)
-            yield _parcels(tree, nodes, np.bincount(owners), records.take(np.argsort(owners, kind="stable")))
+    def unsplit(self) -> tuple[np.ndarray, np.ndarray]:
+        """The addresses, in order, and the weights of the nodes just below those that are done."""
+        trees, nodes, weights = splits.children(self.done)
+        below = _addresses(trees, nodes)
+        is_open = ~np.isin(below, _addresses(self.done["tree"], self.done["node"]))
+        return below[is_open], weights[is_open]
+
+    def send_histograms(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Parcels]:
+        for ids, samples in self._blocks(batches):
+            binned, labels = BinnedRows(samples["bins"]), samples["label"].astype(float)
+            for tree, weights, nodes, sizes, rows in self._open_nodes(ids, samples):
+                counts, cells, sums = binned.histograms(splits.amounts(weights, labels), rows, sizes)
+                records = np.empty(len(cells), BIN_TOTAL)
+                records["place"], records["weight"], records["total"] = cells, sums.real, sums.imag
+                yield tree, nodes, counts, records
 
     def split(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tree, node, parcels in _received(batches, BIN_TOTAL):
-            weights, totals = np.zeros((2, self.binning.highs.size), np.int64)
+            weights, totals = sums = np.zeros((2, self.binning.highs.size), np.int64)
             for records in parcels:
                 weights[records["place"]] += records["weight"]
                 totals[records["place"]] += records["total"]
-            places = np.flatnonzero(weights)
-            bins = Histograms(places, arrays.offsets_of(weights[places]), arrays.offsets_of(totals[places]))
-            yield pa.record_batch({"splits": [self._best(bins, np.array([tree]), np.array([node])).tobytes()]})
-
-    def send_samples(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_parcels(*found) for found in self._open_nodes(batches))
+            cells = np.flatnonzero(weights)
+            weights, totals = sums.reshape(2, -1, BINS).cumsum(axis=2).reshape(2, -1)[:, cells]
+            running = Histograms(np.array([len(cells)]), cells, weights + 1j * totals)
+            best = splits.best_splits(running, *np.array([[tree], [node]]), self.settings.max_depth, self.settings.seed)
+            yield pa.record_batch({"splits": [best.tobytes()]})
+
+    def send_samples(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Parcels]:
+        for ids, samples in self._blocks(batches):
+            for tree, weights, nodes, sizes, rows in self._open_nodes(ids, samples):
+                drawn = samples.take(rows)
+                drawn["weight"] = weights.take(rows)
+                yield tree, nodes, sizes, drawn
 
     def finish(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Grow everything below the received nodes, many small ones at a time."""
         received = _received(batches, sample_type(len(self.binning.highs)))
-        return self.subtrees((tree, node, _joined(parcels)) for tree, node, parcels in received)
-
-    def subtrees(self, roots: Iterable[Node]) -> Iterator[pa.RecordBatch]:
-        """Grow everything below the given nodes, level by level and many small nodes at a time."""
-        with_rows = ((tree, node, len(samples), samples) for tree, node, samples in roots if len(samples))
-        for some in arrays.gathered(with_rows, 16 * self._rows_at_once, size=itemgetter(2)):
+        roots = ((tree, node, list(parcels)) for tree, node, parcels in received)
+        sized = ((tree, node, sum(map(len, parcels)), parcels) for tree, node, parcels in roots)
+        for some in arrays.gathered(sized, SUBTREE_VALUES // len(self.binning.highs), size=itemgetter(2)):
             *numbers, parts = zip(*some)
-            yield self.pieces(_joined(self._levels(*np.array(numbers), _joined(parts))))
-
-    def _levels(self, trees: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, samples: np.ndarray) -> Iterator:
-        """The given nodes, which hold consecutive ``sizes`` of the samples, and all below them."""
-        while len(nodes):
-            starts, labels = arrays.offsets_of(sizes)[:-1], samples["label"].copy()
-            is_mixed = np.minimum.reduceat(labels, starts) < np.maximum.reduceat(labels, starts)
-            may_split = is_mixed & (nodes < 2**self.settings.max_depth)
-            yield splits.leaves(samples, sizes, trees, nodes).compress(~may_split)
-            if not may_split.any():
-                return
-
-            samples = samples.compress(np.repeat(may_split, sizes))
-            trees, nodes, sizes = trees[may_split], nodes[may_split], sizes[may_split]
-            offsets, found = arrays.offsets_of(sizes), []
-            for part in arrays.slices(sizes, self._rows_at_once):
-                bins = splits.histograms(samples[offsets[part.start] : offsets[part.stop]], sizes[part])
-                found.append(self._best(bins, trees[part], nodes[part]))
-            yield (level := _joined(found))
-
-            owners = np.repeat(np.arange(len(level)), sizes)
-            sides = 2 * owners + splits.goes_right(samples, level, owners)
-            _, sizes, samples = _grouped(samples, sides, level["feature"][owners] != LEAF)
-            trees, nodes, _ = splits.children(level)
+            yield self.subtrees(*np.array(numbers), chain.from_iterable(parts))
+
+    def subtrees(
+        self, trees: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, samples: Iterable[np.ndarray]
+    ) -> pa.RecordBatch:
+        """The given nodes, which hold consecutive ``sizes`` of the samples, and all below them, as ``TREES``."""
+        found = Subtrees(_joined(samples), self.settings.max_depth, self.settings.seed).grow(trees, nodes, sizes)
+        return self.pieces(_joined(found))
 
     def pieces(self, nodes: np.ndarray) -> pa.RecordBatch:
         """Splits in the units of the features and the label, as one row of ``TREES`` per tree."""
@@ -183,53 +187,50 @@ class _Growth:
         lists = (pa.ListArray.from_arrays(arrays.offsets_of(sizes), column.copy()) for column in columns)
         return pa.record_batch([nodes["tree"][starts], *lists], TREES)
 
-    def bootstrap(self, ids: np.ndarray, samples: np.ndarray, tree: int) -> np.ndarray:
+    def bootstrap(self, ids: np.ndarray, trees: np.ndarray) -> np.ndarray:
+        """How often each row is in the sample of each tree, as a matrix of trees by rows."""
         if not self.settings.bootstrap:
-            return samples
-        draws = arrays.mix(ids.view(np.uint64) ^ splits.node_keys(np.array([tree]), 0, self.settings.seed)) >> 11
-        is_drawn = draws >= POISSON_LIMITS[0]
-        drawn = samples.compress(is_drawn)
-        drawn["weight"] = np.searchsorted(POISSON_LIMITS, draws[is_drawn], "right")
-        return drawn
+            return np.ones((len(trees), len(ids)), np.uint8)
+        draws = arrays.mix(ids.view(np.uint64) ^ splits.node_keys(trees, 0, self.settings.seed)[:, None]) >> 11
+        weights = sum((draws >= limit).view(np.uint8) for limit in POISSON_LIMITS[:3])
+        rare = np.flatnonzero(draws >= POISSON_LIMITS[3])
+        weights.put(rare, np.searchsorted(POISSON_LIMITS, draws.take(rare), "right"))
+        return weights
+
+    def _blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        binned = ((batch["id"].to_numpy().copy(), self.binning.samples(batch)) for batch in batches)
+        for block in arrays.gathered(binned, BLOCK_ROWS, lambda part: len(part[0])):
+            yield tuple(_joined(parts) for parts in zip(*block))
 
-    def _open_nodes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, ...]]:
-        """Per block and tree: the next nodes that its sample reaches, their sizes and their rows.
+    def _open_nodes(self, ids: np.ndarray, samples: np.ndarray) -> Iterator[tuple]:
+        """Per tree: the weights of a block's rows, the next nodes that they reach, their sizes and their row numbers.
 
         These are the large nodes while there are any, and then all that have not been split.
         """
-        binned = ((batch["id"].to_numpy(), self.binning.samples(batch)) for batch in batches)
-        for block in arrays.gathered(binned, BLOCK_ROWS, lambda part: len(part[0])):
-            ids, rows = (_joined(parts) for parts in zip(*block))
-            for tree in self.trees:
-                samples = self.bootstrap(ids, rows, tree)
-                nodes = _descend(samples, self.done[slice(*np.searchsorted(self.done["tree"], [tree, tree + 1]))])
-                is_next = np.isin(_addresses(np.array(tree), nodes), self.large) if len(self.large) else nodes > 0
-                if is_next.any():
-                    yield tree, *_grouped(samples, nodes, is_next)
-
-    def _best(self, bins: Histograms, trees: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return splits.best_splits(bins, trees, nodes, self.settings.max_depth, self.settings.seed)
+        columns, large = np.ascontiguousarray(samples["bins"].T), set(self.large.tolist())
+        for tree in np.unique(self.large >> 32).tolist() if large else self.trees:
+            (weights,) = self.bootstrap(ids, np.array([tree]))
+            done = self.done[slice(*np.searchsorted(self.done["tree"], [tree, tree + 1]))]
+            reached = _descend(columns, np.flatnonzero(weights > 0), done).items()
+            wanted = [(node, len(own), own) for node, own in reached if not large or tree << 32 | node in large]
+            if filled := list(filter(itemgetter(1), wanted)):
+                *numbers, rows = zip(*filled)
+                yield tree, weights, *np.array(numbers), np.concatenate(rows)
 
 
 def _addresses(trees: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
     return trees.astype(np.int64) << 32 | nodes
 
 
-def _descend(samples: np.ndarray, done: np.ndarray) -> np.ndarray:
-    """The first node on each sample's way that is not among one tree's ``done``, or 0 if it ends in a leaf."""
-    nodes = np.ones(len(samples), np.int64)
-    for _ in range(int(done["node"].max(initial=0)).bit_length()):
-        owners = np.searchsorted(done["node"], nodes).clip(max=len(done) - 1)
-        below = (2 * nodes + splits.goes_right(samples, done, owners)) * (done["feature"][owners] != LEAF)
-        nodes = np.where(done["node"][owners] == nodes, below, nodes)
-    return nodes
-
-
-def _grouped(samples: np.ndarray, groups: np.ndarray, is_kept: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The groups of the kept samples in order, their sizes, and the samples group by group."""
-    placed = np.sort(groups[is_kept] << 32 | np.flatnonzero(is_kept))
-    starts, sizes = arrays.runs(placed >> 32)
-    return placed[starts] >> 32, sizes, samples.take(placed & 0xFFFFFFFF)
+def _descend(columns: np.ndarray, rows: np.ndarray, done: np.ndarray) -> dict[int, np.ndarray]:
+    """The rows of each node just below one tree's ``done``. Those that end in a leaf are left out."""
+    reached = {1: rows}
+    for node, feature, left_bin in done[["node", "feature", "left_bin"]].tolist():
+        own = reached.pop(node)
+        if feature != LEAF:
+            goes_right = columns[feature].take(own) > left_bin
+            reached[2 * node], reached[2 * node + 1] = own.compress(~goes_right), own.compress(goes_right)
+    return reached
 
 
 def _joined(parts: Iterable[np.ndarray]) -> np.ndarray:
@@ -238,18 +239,32 @@ def _joined(parts: Iterable[np.ndarray]) -> np.ndarray:
     return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
 
 
-def _parcels(tree: int, nodes: np.ndarray, sizes: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    packed = arrays.binary_array(records.view(np.uint8), arrays.offsets_of(sizes) * records.itemsize)
-    trees = np.full(len(nodes), tree, np.int32)
-    return pa.record_batch({"tree": trees, "node": nodes.astype(np.int32), "records": packed})
+def tasks_by_volume(volumes: np.ndarray, cores: int) -> np.ndarray:
+    """A task for each node, so that all cores get work and no task more than ``PARTITION_BYTES`` and one node."""
+    share = min(PARTITION_BYTES, int(volumes.sum()) // cores + 1)
+    return np.unique(arrays.offsets_of(volumes)[:-1] // share, return_inverse=True)[1].astype(np.int32)
 
 
-def _by_node(parcels: DataFrame, volume: int) -> DataFrame:
-    partitions = max(task_count(parcels.sparkSession), math.ceil(volume / PARTITION_BYTES))
-    return parcels.repartition(partitions, "tree", "node").sortWithinPartitions("tree", "node")
+def _by_node(rows: DataFrame, send: Sender, addresses: np.ndarray, volumes: np.ndarray) -> DataFrame:
+    """Shuffle what ``send`` makes of the rows to the tasks of the given nodes, which expect so many bytes each."""
+    tasks = tasks_by_volume(volumes, core_count(rows.sparkSession))
+
+    def addressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tree, nodes, sizes, records in send(batches):
+            packed = arrays.binary_array(records.view(np.uint8), arrays.offsets_of(sizes) * records.itemsize)
+            trees = np.full(len(nodes), tree, np.int32)
+            own_tasks = tasks[addresses.searchsorted(_addresses(trees, nodes))]
+            yield pa.record_batch({"task": own_tasks, "tree": trees, "node": nodes.astype(np.int32), "records": packed})
+
+    parcels = rows.mapInArrow(addressed, PARCELS).repartitionById(int(tasks.max(initial=0)) + 1, "task")
+    return parcels.drop("task").sortWithinPartitions("tree", "node")
 
 
 def _received(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[tuple[int, int, Iterator[np.ndarray]]]:
-    parcels = (parcel for batch in batches for parcel in zip(*batch.to_pydict().values()))
-    for (tree, node), own in groupby(parcels, itemgetter(0, 1)):
-        yield tree, node, (np.frombuffer(records, dtype) for _, _, records in own)
+    def parcels() -> Iterator[tuple[int, int, np.ndarray]]:
+        for batch in batches:
+            data, offsets = arrays.flat_bytes(batch["records"])
+            yield from zip(batch["tree"].to_pylist(), batch["node"].to_pylist(), np.split(data, offsets[1:-1]))
+
+    for (tree, node), own in groupby(parcels(), itemgetter(0, 1)):
+        yield tree, node, (records.view(dtype) for _, _, records in own)

@@ -45,13 +45,18 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def core_count(spark: SparkSession) -> int:
+    """The fewest partitions that keep all cores busy, for a step in which every further one has a cost of its own."""
+    return spark.sparkContext.defaultParallelism
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a step whose cost is processor time rather than bytes.
 
     Adaptive execution sizes partitions by their bytes and would fold such a step into too few tasks. A cluster
     may still gain executors, so there the cores that it has now are only the minimum.
     """
-    cores = spark.sparkContext.defaultParallelism
+    cores = core_count(spark)
     return cores if is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 

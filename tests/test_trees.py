@@ -3,14 +3,17 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
+from patchgauge import arrays
 from patchgauge.ml import model as model_module
-from patchgauge.ml import tree_growth
+from patchgauge.ml import splits, tree_growth
+from patchgauge.ml.binning import Summary
 from patchgauge.ml.examples import hold_out, hold_out_within
 from patchgauge.ml.forest import fit_forest, fit_many_forests, hold_out_metrics, tree_report
 from patchgauge.ml.model import TreeModel
@@ -184,3 +187,15 @@ def test_equal_labels_give_no_splits(spark, count, max_task_rows):
     model = fit_forest(train, replace(SMALL, max_task_rows=max_task_rows), features=NAMES)
     assert set(predictions(model, train)) == {0.1}
     assert set(model.importances().values()) == {0}
+
+
+def test_a_deep_tree_counts_only_the_smaller_side_of_its_splits(monkeypatch):
+    (features, labels), counted, add = random_rows(2000), [], splits.BinnedRows._add
+    monkeypatch.setattr(splits.BinnedRows, "_add", lambda *given: (counted.append(len(given[2])), add(*given)))
+    monkeypatch.setattr(splits, "TABLE_CELLS", 300)
+    train = pa.table({"id": np.arange(2000), "features": arrays.as_lists(features), "label": labels})
+    (grown,) = tree_growth.grow_trees_in_task(train, Summary.of_table(train), TreeSettings(1, 7, bootstrap=False))
+    (tree,) = grown.to_pylist()
+    leaves = [value for value, feature in zip(tree["value"], tree["feature"], strict=True) if feature == splits.LEAF]
+    assert sorted(leaves) == pytest.approx(np.unique(brute_force_fit(features, labels, 7)).tolist())
+    assert sum(counted) <= 2000 + 6 * 1000
