@@ -15,7 +15,7 @@ from patchgauge import arrays
 from patchgauge.ml.examples import model_inputs
 from patchgauge.ml.splits import LEAF
 from patchgauge.ml.trees import NODE_FIELDS, TREES_SCHEMA, PackedTree, read_trees, single_leaf
-from patchgauge.session import task_count
+from patchgauge.session import core_count, task_count
 from patchgauge.storage.batches import finished_batches, next_batch, write_batch
 from patchgauge.storage.paths import qualified
 
@@ -23,7 +23,8 @@ NODES_PER_FILE = 1 << 21
 # The rows that a task scores with one reading of the model, and those that go down a tree together.
 ROWS_PER_READING = 1 << 19
 ROWS_AT_ONCE = 1 << 13
-# From this many steps down trees per row, it pays to shuffle the rows evenly over all tasks first.
+# From this many steps down trees per row, it pays to shuffle the rows evenly over all cores first. More tasks than
+# that would only read the model more often.
 MIN_STEPS_TO_SPREAD = 1000
 
 TreeWalk = Callable[[PackedTree, np.ndarray, np.ndarray], None]
@@ -160,5 +161,5 @@ class TreeModel:
                 yield from (arrays.as_lists(sums[part]) for part in parts)
 
         if info.trees * info.max_depth >= MIN_STEPS_TO_SPREAD:
-            rows = rows.repartition(task_count(rows.sparkSession))
+            rows = rows.repartition(core_count(rows.sparkSession))
         return rows.withColumn("sums", walk_trees(inputs))

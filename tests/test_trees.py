@@ -11,6 +11,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from patchgauge import arrays
+from patchgauge import session as session_module
 from patchgauge.ml import model as model_module
 from patchgauge.ml import splits, tree_growth
 from patchgauge.ml.binning import Summary
@@ -199,3 +200,11 @@ def test_a_deep_tree_counts_only_the_smaller_side_of_its_splits(monkeypatch):
     leaves = [value for value, feature in zip(tree["value"], tree["feature"], strict=True) if feature == splits.LEAF]
     assert sorted(leaves) == pytest.approx(np.unique(brute_force_fit(features, labels, 7)).tolist())
     assert sum(counted) <= 2000 + 6 * 1000
+
+
+def test_a_cluster_reads_a_large_model_once_per_core(spark, examples, monkeypatch):
+    large, session = fit_forest(examples, TreeSettings(trees=50), features=NAMES), spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 200)
+    monkeypatch.setattr(session_module, "is_single_machine", lambda _: False)
+    scored = large.predict(frame(session, *random_rows(300)))
+    assert scored.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
