@@ -90,6 +90,17 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return whole.flatten().to_numpy().reshape(len(whole), -1)
 
 
+def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a matrix that differ in some bit, and the place of each original row among them."""
+    bits = matrix.view(f"u{matrix.itemsize}")
+    order, opens = np.lexsort(bits.T), np.arange(len(matrix)) == 0
+    for column in bits.T:
+        opens[1:] |= np.diff(column[order]) != 0
+    origins = np.empty_like(order)
+    origins[order] = np.cumsum(opens) - 1
+    return matrix[order[opens]], origins
+
+
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """The reverse of ``as_matrix``."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())

@@ -145,20 +145,20 @@ class TreeModel:
         return self._sum_over_trees(rows, PackedTree.add_contributions, width + 1).withColumns(parts).drop("sums")
 
     def _sum_over_trees(self, rows: DataFrame, walk: TreeWalk, width: int) -> DataFrame:
-        """Add ``sums``, in one pass over the rows. Tasks read the trees from the model's folder, one by one."""
+        """Add ``sums``, in one pass. Tasks read the stored trees one by one, and walk equal rows down them once."""
         inputs, folder, info = model_inputs(rows, self.info.features), qualified(self.spark, self.folder), self.info
 
         @F.arrow_udf("array<double>")
         def walk_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for held in arrays.gathered(batches, ROWS_PER_READING):
-                features = arrays.as_matrix(pa.chunked_array(held))
+                features, origins = arrays.distinct_rows(arrays.as_matrix(pa.chunked_array(held)))
                 sums = np.zeros((len(features), width))
-                parts = [slice(start, start + ROWS_AT_ONCE) for start in range(0, len(sums), ROWS_AT_ONCE)]
                 for whole in read_trees(folder, info.trees):
                     tree = whole._replace(depth=min(whole.depth, info.max_depth))
-                    for part in parts:
-                        walk(tree, features[part], sums[part])
-                yield from (arrays.as_lists(sums[part]) for part in parts)
+                    for start in range(0, len(features), ROWS_AT_ONCE):
+                        walk(tree, features[start : start + ROWS_AT_ONCE], sums[start : start + ROWS_AT_ONCE])
+                for start in range(0, len(origins), ROWS_AT_ONCE):
+                    yield arrays.as_lists(sums[origins[start : start + ROWS_AT_ONCE]])
 
         if info.trees * info.max_depth >= MIN_STEPS_TO_SPREAD:
             rows = rows.repartition(core_count(rows.sparkSession))

@@ -28,46 +28,50 @@ TREES = pa.schema({"tree": pa.int32(), **{name: pa.list_(kind) for name, kind in
 TREES_SCHEMA = from_arrow_schema(TREES)
 NODES_AT_ONCE = 1 << 18
 _WALKED_FIELDS = ["node", "feature", "threshold", "value"]
+# What a step needs of a node lies side by side, so that it takes one access to memory.
+_STEP = np.dtype([("threshold", "f8"), ("left", "i4"), ("feature", "i4")], align=True)
 
 
 class PackedTree(NamedTuple):
     """A tree as flat arrays. A leaf is its own left child, so all rows can take the same number of steps."""
 
-    left: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
+    steps: np.ndarray
     value: np.ndarray
     depth: int
 
     @classmethod
     def from_nodes(cls, node: np.ndarray, feature: np.ndarray, threshold: np.ndarray, value: np.ndarray) -> Self:
         """In the order of their numbers, the children follow the root in pairs, in the order of their parents."""
-        order = np.argsort(node, kind="stable")
-        splits = feature[order] != LEAF
-        left = np.where(splits, 2 * np.cumsum(splits) - 1, np.arange(len(node)))
-        threshold = np.where(splits, threshold[order], np.inf)
-        return cls(left, feature[order] * splits, threshold, value[order], int(node.max()).bit_length() - 1)
-
-    def path(self, features: np.ndarray) -> list[np.ndarray]:
-        """For each level, the node that every row is at."""
-        row_starts = np.arange(len(features)) * features.shape[1]
-        levels = [np.zeros(len(features), np.intp)]
-        for _ in range(self.depth):
-            at = levels[-1]
-            goes_right = features.take(row_starts + self.feature.take(at)) > self.threshold.take(at)
-            levels.append(self.left.take(at) + goes_right)
-        return levels
+        order, steps = np.argsort(node, kind="stable"), np.empty(len(node), _STEP)
+        feature = feature.take(order)
+        splits = feature != LEAF
+        steps["left"] = np.where(splits, 2 * np.cumsum(splits) - 1, np.arange(len(node)))
+        steps["feature"], steps["threshold"] = feature * splits, np.where(splits, threshold.take(order), np.inf)
+        return cls(steps, value.take(order), int(node.max()).bit_length() - 1)
+
+    def step(self, features: np.ndarray, row_starts: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place in ``features`` of the value that decides at each row's node, and the node that it leads to."""
+        steps = self.steps.take(at)
+        places = row_starts + steps["feature"]
+        return places, steps["left"] + (features.take(places) > steps["threshold"])
 
     def add_leaves(self, features: np.ndarray, sums: np.ndarray) -> None:
         """Add the value of each row's leaf to the one column of ``sums``."""
-        sums[:, 0] += self.value.take(self.path(features)[-1])
+        row_starts, at = np.arange(0, features.size, features.shape[1]), np.zeros(len(features), np.intp)
+        for _ in range(self.depth):
+            _, at = self.step(features, row_starts, at)
+        sums[:, 0] += self.value.take(at)
 
     def add_contributions(self, features: np.ndarray, sums: np.ndarray) -> None:
         """Add how far each split moves a row's value to its feature's column, and the root's value to the last."""
-        rows = np.arange(len(features))
-        sums[:, -1] += self.value[0]
-        for parent, child in pairwise(self.path(features)):
-            sums[rows, self.feature.take(parent)] += self.value.take(child) - self.value.take(parent)
+        rows, at, above = np.arange(len(features)), np.zeros(len(features), np.intp), self.value[0]
+        row_starts = rows * features.shape[1]
+        sums[:, -1] += above
+        for _ in range(self.depth):
+            places, at = self.step(features, row_starts, at)
+            below = self.value.take(at)
+            np.add.at(sums.reshape(-1), places + rows, below - above)
+            above = below
 
 
 def write_trees(folder: str, trees: Iterable[pa.RecordBatch], info: str) -> None:

@@ -208,3 +208,15 @@ def test_a_cluster_reads_a_large_model_once_per_core(spark, examples, monkeypatc
     monkeypatch.setattr(session_module, "is_single_machine", lambda _: False)
     scored = large.predict(frame(session, *random_rows(300)))
     assert scored.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_equal_rows_are_walked_once_and_keep_their_own_contributions(examples, forest):
+    def count_rows(tree, features, sums):
+        sums[:] = len(features)
+
+    together = examples.coalesce(1)
+    walked = forest._sum_over_trees(together, count_rows, 1).selectExpr("sums[0] AS walked")
+    assert rows(walked, "walked") == [(examples.select(NAMES).distinct().count(),)] * 300
+    explained = forest.explain(together).collect()
+    for row in (explained[0], explained[-1]):
+        assert forest.explain(examples.where(F.col("example_id") == row.example_id)).collect() == [row]
