@@ -4,6 +4,7 @@ import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from patchgauge import arrays
 from patchgauge.ml.examples import model_inputs
 from patchgauge.ml.splits import LEAF
-from patchgauge.ml.trees import NODE_FIELDS, TREES_SCHEMA, PackedTree, read_trees, single_leaf
+from patchgauge.ml.trees import NODE_FIELDS, TREES_SCHEMA, PackedTree, cut_trees, read_trees, single_leaf
 from patchgauge.session import core_count, task_count
 from patchgauge.storage.batches import finished_batches, next_batch, write_batch
 from patchgauge.storage.paths import qualified
@@ -94,14 +95,17 @@ class TreeModel:
 
     def save(self, model_dir: str) -> "TreeModel":
         """Store a copy as the newest version in ``model_dir``, and return it."""
-        trees = self.nodes.groupBy("tree").agg(F.collect_list(F.struct(*NODE_FIELDS)).alias("nodes"))
-        return self.assemble(trees.select("tree", *(f"nodes.{name}" for name in NODE_FIELDS)), self.info, model_dir)
+        cut = self._trees.mapInArrow(partial(cut_trees, max_depth=self.info.max_depth), TREES_SCHEMA)
+        return self.assemble(cut, self.info, model_dir)
+
+    @property
+    def _trees(self) -> DataFrame:
+        return self.spark.read.schema(TREES_SCHEMA).parquet(self.folder).where(F.col("tree") < self.info.trees)
 
     @property
     def nodes(self) -> DataFrame:
         """One row per node: ``tree`` and the ``NODE_FIELDS``."""
-        trees = self.spark.read.schema(TREES_SCHEMA).parquet(self.folder).where(F.col("tree") < self.info.trees)
-        nodes = trees.select("tree", F.inline(F.arrays_zip(*NODE_FIELDS)))
+        nodes = self._trees.select("tree", F.inline(F.arrays_zip(*NODE_FIELDS)))
         is_cut = F.col("node") >= 2**self.info.max_depth
         as_leaf = {"feature": F.lit(LEAF).cast("smallint"), "threshold": F.lit(0.0), "gain": F.lit(0.0)}
         kept = nodes.where(F.col("node") < 2 ** (self.info.max_depth + 1))

@@ -74,6 +74,17 @@ class PackedTree(NamedTuple):
             above = below
 
 
+def cut_trees(batches: Iterable[pa.RecordBatch], max_depth: int) -> Iterator[pa.RecordBatch]:
+    """Rows of ``TREES`` in which the nodes at ``max_depth`` have become leaves."""
+    for tree in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        fields = {name: tree[name].flatten().to_numpy() for name in NODE_FIELDS}
+        is_kept = fields["node"] < 2 ** (max_depth + 1)
+        kept = {name: values[is_kept] for name, values in fields.items()}
+        is_cut = kept["node"] >= 2**max_depth
+        kept["feature"][is_cut], kept["threshold"][is_cut], kept["gain"][is_cut] = LEAF, 0, 0
+        yield pa.record_batch([tree["tree"], *(arrays.as_lists(values[None]) for values in kept.values())], TREES)
+
+
 def write_trees(folder: str, trees: Iterable[pa.RecordBatch], info: str) -> None:
     """Store a whole model, given as one row of ``TREES`` at a time, as a finished version."""
     schema = TREES.append(pa.field("info", pa.string()))

@@ -220,3 +220,11 @@ def test_equal_rows_are_walked_once_and_keep_their_own_contributions(examples, f
     explained = forest.explain(together).collect()
     for row in (explained[0], explained[-1]):
         assert forest.explain(examples.where(F.col("example_id") == row.example_id)).collect() == [row]
+
+
+def test_a_cut_forest_is_saved_without_shuffling_single_nodes(forest, out, monkeypatch):
+    cut = forest.smaller_forest(4, 3)
+    saved = cut.save(out)
+    assert_same_rows(TreeModel(saved.spark, saved.folder, forest.info).nodes, cut.nodes)
+    monkeypatch.setattr(TreeModel, "assemble", lambda _, pieces, *rest: plan_of(pieces))
+    assert "Exchange" not in cut.save(out)
