@@ -17,7 +17,7 @@ from patchgauge.operators.drops import (
     kept_servers,
 )
 from patchgauge.schema import FEATURE_FIELDS
-from patchgauge.session import run_together, task_count
+from patchgauge.session import run_together
 from patchgauge.sources.folders import read_folder_tree
 from patchgauge.sources.workbooks import SHEET_ROWS_SCHEMA, decode_workbooks, sheet_rows, verdicts
 from patchgauge.storage.keyed import AccountsByDrop
@@ -65,7 +65,7 @@ class DropOutputs:
 
     def replace_all(self, result: ProcessedDrops) -> None:
         writes = [
-            lambda: self.features.replace_all(self._by_drop(self.all_features.replace(result.features))),
+            lambda: self.features.replace_all(self.all_features.replace(result.features)),
             lambda: self.servers.replace_all(result.servers),
         ]
         run_together(self.spark, writes)
@@ -77,16 +77,12 @@ class DropOutputs:
 
         def write_features() -> DataFrame:
             stored = self.all_features.replace_drops(result.features, report, self.all_features.next_batch())
-            self.features.replace_drops(self._by_drop(stored), report.where("account_rows = 0"))
+            self.features.replace_drops(stored, report.where("account_rows = 0"))
             return stored
 
         write_servers = partial(self.servers.replace_drops, result.servers, report.where("coalesce(kept_rows, 0) = 0"))
         return FeatureRun(run_together(self.spark, [write_features, write_servers])[0], report)
 
-    def _by_drop(self, features: DataFrame) -> DataFrame:
-        """Only the small features need this shuffle. A drop's servers still lie together, as they were decoded."""
-        return features.repartition(task_count(self.spark), "folder")
-
 
 def run_feature_job(files: DataFrame, output_dir: str, options: DropOptions = DEFAULT_OPTIONS) -> FeatureRun:
     """Process every drop among ``files`` in place of any earlier output, and return the stored features and report.

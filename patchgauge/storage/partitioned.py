@@ -1,13 +1,24 @@
 """Plain Parquet tables that a rerun replaces as a whole, by snapshot or by drop."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from patchgauge import arrays
 from patchgauge.functions.uris import output_name
-from patchgauge.storage.paths import matching_paths
+from patchgauge.session import task_count
+from patchgauge.storage.files import list_folder, written_file
+from patchgauge.storage.paths import create_text, matching_paths, path_exists, qualified
+from patchgauge.storage.scratch import checkpointed
 
+DROP_FILE = "part-00000.parquet"
 # How Spark names the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -41,11 +52,11 @@ def publish_by_snapshot(rows: DataFrame, output_dir: str, name: str, source: Dat
 class DropTable:
     """A table with a ``folder`` column in which each drop has its own output folder.
 
-    Rows are written from where they are, so a drop becomes one file if they lie in one partition. It comes from
-    one sheet and so has at most 1,048,575 rows.
+    A drop comes from one sheet, so it has at most 1,048,575 rows, and is one file. Its task puts that file in place
+    itself, whole or not at all; Spark's writer would leave it to one process to move the folders of all drops.
 
-    Spark replaces a partition only when it has a row to write there. A drop that is to be left without rows
-    therefore gets one placeholder, in which ``filled_column`` is null, and ``read`` hides it.
+    A drop that is to be left without rows gets an empty file or a placeholder, in which ``filled_column`` is null and
+    which ``read`` hides.
     """
 
     spark: SparkSession
@@ -59,13 +70,38 @@ class DropTable:
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, "static")
+        stored = self.read() if path_exists(self.spark, self.path) else rows.limit(0)
+        gone = stored.select("folder").distinct().join(rows.select("folder").distinct(), "folder", "left_anti")
+        self.replace_drops(rows, checkpointed(gone))
 
     def replace_drops(self, rows: DataFrame, emptied: DataFrame) -> None:
         """Replace the drops that ``rows`` has, clear the folders of ``emptied``, and leave other drops alone."""
-        self._write(rows.unionByName(emptied.select("folder"), allowMissingColumns=True), "dynamic")
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        placed = rows.withColumn("drop", output_name(F.col("folder")))
-        writer = placed.sortWithinPartitions("drop", self.filled_column).write.partitionBy("drop")
-        writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
+        marked = rows.unionByName(emptied.select("folder"), allowMissingColumns=True)
+        placed = marked.withColumn("drop", F.coalesce(output_name(F.col("folder")), F.lit(NULL_PARTITION)))
+        by_drop = placed.repartition(task_count(self.spark), "drop").sortWithinPartitions("drop", self.filled_column)
+        write = partial(_write_drops, qualified(self.spark, self.path), self.filled_column)
+        passed_over = checkpointed(by_drop.mapInArrow(write, "drop string"))
+        if not passed_over.isEmpty():
+            rest = by_drop.join(passed_over, "drop", "left_semi").sortWithinPartitions("drop", self.filled_column)
+            rest.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", "drop")
+        if not path_exists(self.spark, f"{self.path}/_SUCCESS"):
+            create_text(self.spark, f"{self.path}/_SUCCESS", "")
+
+
+def _write_drops(root: str, filled_column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each drop's file. Passes over, and returns, the drops whose earlier rows are in files of other names."""
+
+    def parts() -> Iterator[tuple[str, pa.RecordBatch]]:
+        for batch in batches:
+            cells = batch.drop_columns("drop")
+            for start, size in zip(*arrays.runs(batch["drop"].dictionary_encode().indices.to_numpy())):
+                yield batch["drop"][start].as_py(), cells.slice(start, size)
+
+    for drop, own in groupby(parts(), itemgetter(0)):
+        folder, (_, first) = f"{root}/drop={drop}", next(own)
+        if any(entry.base_name != DROP_FILE and entry.base_name[0] not in "._" for entry in list_folder(folder)):
+            yield pa.record_batch({"drop": [drop]})
+            continue
+        with written_file(f"{folder}/{DROP_FILE}") as target, pq.ParquetWriter(target, first.schema) as writer:
+            for part in chain([first], map(itemgetter(1), own)):
+                writer.write(part.filter(part[filled_column].is_valid()) if part[filled_column].null_count else part)
