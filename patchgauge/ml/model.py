@@ -24,6 +24,8 @@ NODES_PER_FILE = 1 << 21
 # The rows that a task scores with one reading of the model, and those that go down a tree together.
 ROWS_PER_READING = 1 << 19
 ROWS_AT_ONCE = 1 << 13
+# The inputs and sums that a task holds for one reading, 32 MB, however wide the rows are.
+VALUES_PER_READING = 1 << 22
 # From this many steps down trees per row, it pays to shuffle the rows evenly over all cores first. More tasks than
 # that would only read the model more often.
 MIN_STEPS_TO_SPREAD = 1000
@@ -151,18 +153,23 @@ class TreeModel:
     def _sum_over_trees(self, rows: DataFrame, walk: TreeWalk, width: int) -> DataFrame:
         """Add ``sums``, in one pass. Tasks read the stored trees one by one, and walk equal rows down them once."""
         inputs, folder, info = model_inputs(rows, self.info.features), qualified(self.spark, self.folder), self.info
+        held_rows = min(ROWS_PER_READING, VALUES_PER_READING // (len(info.features) + width))
+
+        def one_reading(held: list[pa.Array]) -> Iterator[pa.Array]:
+            features, origins = arrays.distinct_rows(np.concatenate([arrays.as_matrix(batch) for batch in held]))
+            held.clear()
+            sums = np.zeros((len(features), width))
+            for whole in read_trees(folder, info.trees):
+                tree = whole._replace(depth=min(whole.depth, info.max_depth))
+                for start in range(0, len(features), ROWS_AT_ONCE):
+                    walk(tree, features[start : start + ROWS_AT_ONCE], sums[start : start + ROWS_AT_ONCE])
+            for start in range(0, len(origins), ROWS_AT_ONCE):
+                yield arrays.as_lists(sums[origins[start : start + ROWS_AT_ONCE]])
 
         @F.arrow_udf("array<double>")
         def walk_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for held in arrays.gathered(batches, ROWS_PER_READING):
-                features, origins = arrays.distinct_rows(arrays.as_matrix(pa.chunked_array(held)))
-                sums = np.zeros((len(features), width))
-                for whole in read_trees(folder, info.trees):
-                    tree = whole._replace(depth=min(whole.depth, info.max_depth))
-                    for start in range(0, len(features), ROWS_AT_ONCE):
-                        walk(tree, features[start : start + ROWS_AT_ONCE], sums[start : start + ROWS_AT_ONCE])
-                for start in range(0, len(origins), ROWS_AT_ONCE):
-                    yield arrays.as_lists(sums[origins[start : start + ROWS_AT_ONCE]])
+            for held in arrays.gathered(filter(len, batches), held_rows):
+                yield from one_reading(held)
 
         if info.trees * info.max_depth >= MIN_STEPS_TO_SPREAD:
             rows = rows.repartition(core_count(rows.sparkSession))

@@ -228,3 +228,16 @@ def test_a_cut_forest_is_saved_without_shuffling_single_nodes(forest, out, monke
     assert_same_rows(TreeModel(saved.spark, saved.folder, forest.info).nodes, cut.nodes)
     monkeypatch.setattr(TreeModel, "assemble", lambda _, pieces, *rest: plan_of(pieces))
     assert "Exchange" not in cut.save(out)
+
+
+def test_a_task_holds_a_bounded_number_of_values_while_it_scores(spark, forest, monkeypatch):
+    def count_values(tree, features, sums):
+        sums[:] = features.size + sums.size
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    monkeypatch.setattr(model_module, "VALUES_PER_READING", 80)
+    walked = forest._sum_over_trees(frame(session, *random_rows(300)).coalesce(1), count_values, 1)
+    count, most = walked.selectExpr("count(*)", "max(sums[0])").first()
+    assert count == 300
+    assert most <= 80
