@@ -241,3 +241,10 @@ def test_a_task_holds_a_bounded_number_of_values_while_it_scores(spark, forest,
     count, most = walked.selectExpr("count(*)", "max(sums[0])").first()
     assert count == 300
     assert most <= 80
+
+
+def test_no_task_receives_more_than_its_share_and_one_node():
+    volumes = np.random.default_rng(0).integers(1, tree_growth.PARTITION_BYTES, 600)
+    tasks = tree_growth.tasks_by_volume(volumes, cores=12)
+    assert np.bincount(tasks, volumes).max() < tree_growth.PARTITION_BYTES + volumes.max()
+    assert len(set(tree_growth.tasks_by_volume(np.full(600, 1000), cores=12))) == 12
