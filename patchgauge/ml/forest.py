@@ -16,7 +16,7 @@ from patchgauge.ml.metrics import regression_metrics, rmse
 from patchgauge.ml.model import ModelInfo, Predictor, TreeModel
 from patchgauge.ml.splits import LEAF
 from patchgauge.ml.tree_growth import TreeSettings, grow_trees, grow_trees_in_task
-from patchgauge.ml.trees import TREES, read_trees, single_leaf, write_trees
+from patchgauge.ml.trees import TREES, leaf_sums, single_leaf, write_trees
 from patchgauge.schema import FEATURES
 from patchgauge.session import small_frame, task_count
 from patchgauge.storage.scratch import new_folder
@@ -65,10 +65,8 @@ def fit_many_forests(split: DataFrame, version: int, settings: TreeSettings = FU
         summary, folder = Summary.of_table(train), f"{key[0].as_py()}/batch={version}"
         trees = _without_gaps(grow_trees_in_task(train, summary, settings), settings.trees, summary.mean_label)
         write_trees(folder, trees, _info(FEATURES, summary, settings).as_json())
-        features, sums = arrays.as_matrix(test["features"]), np.zeros((len(test), 1))
-        for tree in read_trees(folder, settings.trees):
-            tree.add_leaves(features, sums)
-        predictions = (sums[:, 0] / settings.trees).clip(*summary.label_range)
+        sums = leaf_sums(folder, arrays.as_matrix(test["features"]))
+        predictions = (sums / settings.trees).clip(*summary.label_range)
         constants = (np.full(len(test), value) for value in (summary.mean_label, summary.rows))
         return pa.table([test["model_dir"], test["label"], predictions, *constants], schema=_HELD_OUT)
 
@@ -98,15 +96,18 @@ def _info(features: Sequence[str], summary: Summary, settings: TreeSettings) ->
 
 
 def _without_gaps(grown: Iterable[pa.RecordBatch], count: int, mean_label: float) -> Iterator[pa.RecordBatch]:
-    """The trees one by one. One whose sample was empty predicts the mean label."""
-    rows = (batch.slice(row, 1) for batch in grown for row in range(len(batch)))
-    waiting = next(rows, None)
-    for tree in range(count):
-        if waiting is not None and waiting["tree"][0].as_py() == tree:
-            yield waiting
-            waiting = next(rows, None)
-        else:
-            yield pa.RecordBatch.from_pylist([single_leaf(tree, mean_label)], TREES)
+    """All trees in order. One whose sample was empty predicts the mean label."""
+
+    def leaves(trees: Iterable[int]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([single_leaf(tree, mean_label) for tree in trees], TREES)
+
+    start = 0
+    for batch in grown:
+        trees = batch["tree"].to_numpy().tolist()
+        absent, start = set(range(start, trees[-1])).difference(trees), trees[-1] + 1
+        yield pa.concat_batches([batch, leaves(absent)]).sort_by("tree") if absent else batch
+    if start < count:
+        yield leaves(range(start, count))
 
 
 def predict_held_out(model: Predictor, split: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ NODE_FIELDS = {
 TREES = pa.schema({"tree": pa.int32(), **{name: pa.list_(kind) for name, kind in NODE_FIELDS.items()}})
 TREES_SCHEMA = from_arrow_schema(TREES)
 NODES_AT_ONCE = 1 << 18
+WALKS_AT_ONCE = 1 << 14
 _WALKED_FIELDS = ["node", "feature", "threshold", "value"]
 # What a step needs of a node lies side by side, so that it takes one access to memory.
 _STEP = np.dtype([("threshold", "f8"), ("left", "i4"), ("feature", "i4")], align=True)
@@ -40,12 +41,17 @@ class PackedTree(NamedTuple):
     depth: int
 
     @classmethod
-    def from_nodes(cls, node: np.ndarray, feature: np.ndarray, threshold: np.ndarray, value: np.ndarray) -> Self:
-        """In the order of their numbers, the children follow the root in pairs, in the order of their parents."""
-        order, steps = np.argsort(node, kind="stable"), np.empty(len(node), _STEP)
+    def from_nodes(
+        cls, node: np.ndarray, feature: np.ndarray, threshold: np.ndarray, value: np.ndarray, tree: np.ndarray | int = 0
+    ) -> Self:
+        """In the order of their numbers, the children follow the root in pairs, in the order of their parents.
+
+        Several trees are packed one after another if ``tree`` numbers their consecutive nodes from 0.
+        """
+        order, steps = np.argsort(np.int64(tree) << 32 | node, kind="stable"), np.empty(len(node), _STEP)
         feature = feature.take(order)
         splits = feature != LEAF
-        steps["left"] = np.where(splits, 2 * np.cumsum(splits) - 1, np.arange(len(node)))
+        steps["left"] = np.where(splits, 2 * np.cumsum(splits) + (tree - 1), np.arange(len(node)))
         steps["feature"], steps["threshold"] = feature * splits, np.where(splits, threshold.take(order), np.inf)
         return cls(steps, value.take(order), int(node.max()).bit_length() - 1)
 
@@ -86,11 +92,11 @@ def cut_trees(batches: Iterable[pa.RecordBatch], max_depth: int) -> Iterator[pa.
 
 
 def write_trees(folder: str, trees: Iterable[pa.RecordBatch], info: str) -> None:
-    """Store a whole model, given as one row of ``TREES`` at a time, as a finished version."""
+    """Store a whole model, given as a few rows of ``TREES`` at a time, as a finished version."""
     schema = TREES.append(pa.field("info", pa.string()))
     with written_file(f"{folder}/part-00000.parquet") as target, pq.ParquetWriter(target, schema) as writer:
-        for some in arrays.gathered(trees, NODES_AT_ONCE, lambda tree: len(tree["node"][0])):
-            writer.write(pa.concat_batches(some).append_column("info", pa.repeat(info, len(some))))
+        for some in arrays.gathered(trees, NODES_AT_ONCE, lambda batch: len(batch["node"].flatten())):
+            writer.write(pa.concat_batches(some).append_column("info", pa.repeat(info, sum(map(len, some)))))
     with written_file(f"{folder}/_SUCCESS") as mark:
         mark.write(b"")
 
@@ -104,16 +110,34 @@ def read_trees(folder: str, count: int) -> Iterator[PackedTree]:
         yield tree
 
 
+def leaf_sums(folder: str, features: np.ndarray) -> np.ndarray:
+    """Each row's total over all stored trees. They are walked many at a time, which suits few rows."""
+    sums = np.zeros(len(features))
+    for sizes, columns in _row_groups(folder):
+        trees = PackedTree.from_nodes(*columns, np.arange(len(sizes)).repeat(sizes))
+        for part in arrays.slices(np.full(len(features), len(sizes)), WALKS_AT_ONCE):
+            row_starts, at = np.arange(part.start, part.stop) * features.shape[1], arrays.offsets_of(sizes)[:-1, None]
+            for _ in range(trees.depth):
+                _, at = trees.step(features, row_starts, at)
+            sums[part] = sum(trees.value.take(at), sums[part])
+    return sums
+
+
 def _stored_trees(folder: str) -> Iterator[PackedTree]:
-    """Writers bound the nodes of a row group, so that is the unit of reading."""
+    for sizes, columns in _row_groups(folder):
+        for start, end in pairwise(arrays.offsets_of(sizes)):
+            yield PackedTree.from_nodes(*(column[start:end] for column in columns))
+
+
+def _row_groups(folder: str) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """The sizes and nodes of some trees. Writers bound the nodes of a row group, so that is the unit of reading."""
     for name in (entry.base_name for entry in list_folder(folder) if entry.base_name.startswith("part-")):
         with open_file(f"{folder}/{name}") as source:
             stored = pq.ParquetFile(source)
             for group in range(stored.num_row_groups):
                 trees = stored.read_row_group(group, _WALKED_FIELDS, use_threads=False)
                 columns = [pc.list_flatten(lists).to_numpy() for lists in trees.columns]
-                for start, end in pairwise(arrays.offsets_of(pc.list_value_length(trees["node"]).to_numpy())):
-                    yield PackedTree.from_nodes(*(column[start:end] for column in columns))
+                yield pc.list_value_length(trees["node"]).to_numpy(), columns
 
 
 def single_leaf(tree: int, value: float) -> dict:

@@ -19,6 +19,7 @@ from patchgauge.ml.examples import hold_out, hold_out_within
 from patchgauge.ml.forest import fit_forest, fit_many_forests, hold_out_metrics, tree_report
 from patchgauge.ml.model import TreeModel
 from patchgauge.ml.tree_growth import TreeSettings
+from patchgauge.ml.trees import PackedTree, leaf_sums, read_trees, write_trees
 from patchgauge.ml.validation import measure_rmse
 from patchgauge.schema import FEATURES
 from patchgauge.session import small_frame
@@ -248,3 +249,14 @@ def test_no_task_receives_more_than_its_share_and_one_node():
     tasks = tree_growth.tasks_by_volume(volumes, cores=12)
     assert np.bincount(tasks, volumes).max() < tree_growth.PARTITION_BYTES + volumes.max()
     assert len(set(tree_growth.tasks_by_volume(np.full(600, 1000), cores=12))) == 12
+
+
+def test_a_small_forest_is_walked_in_one_step_per_level(out, monkeypatch):
+    (features, labels), expected, steps, step = random_rows(30), np.zeros((30, 1)), [], PackedTree.step
+    train = pa.table({"id": np.arange(30), "features": arrays.as_lists(features), "label": labels})
+    write_trees(out, tree_growth.grow_trees_in_task(train, Summary.of_table(train), TreeSettings(300, 4)), "{}")
+    for tree in read_trees(out, 300):
+        tree.add_leaves(features, expected)
+    monkeypatch.setattr(PackedTree, "step", lambda *given: steps.append(1) or step(*given))
+    assert leaf_sums(out, features).tolist() == expected[:, 0].tolist()
+    assert len(steps) == 4
