@@ -1,7 +1,7 @@
 """Finishing the subtrees whose rows a shuffle has brought to one task.
 
 Only the smaller child of a split has its rows counted; the other's histogram is the parent's less that one. A feature
-that has become constant in a node is left out below it.
+that has become constant in a node is left out below it, and rows with the same bins travel as one.
 """
 
 from collections.abc import Iterable, Iterator
@@ -29,15 +29,18 @@ class _Nodes(NamedTuple):
 
 
 class Subtrees:
-    """Splits weighted samples down to their leaves."""
+    """Splits nodes that hold consecutive ``sizes`` of the samples down to their leaves."""
 
-    def __init__(self, samples: np.ndarray, max_depth: int, seed: int):
-        self._binned, self._amounts = BinnedRows(samples["bins"]), splits.amounts(samples["weight"], samples["label"])
+    def __init__(self, samples: np.ndarray, sizes: np.ndarray, max_depth: int, seed: int):
+        order, starts = _equal_rows_together(samples["bins"], sizes)
+        self._amounts = np.add.reduceat(splits.amounts(samples["weight"][order], samples["label"][order]), starts)
+        self._binned = BinnedRows(samples.take(order[starts])["bins"])
+        self._sizes = np.diff(starts.searchsorted(arrays.offsets_of(sizes)))
         self._max_depth, self._seed = max_depth, seed
 
-    def grow(self, trees: np.ndarray, nodes: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-        """The given nodes, which hold consecutive ``sizes`` of the samples, and all below them, as ``SPLIT``."""
-        level, found = self._roots(trees, nodes, sizes), []
+    def grow(self, trees: np.ndarray, nodes: np.ndarray) -> list[np.ndarray]:
+        """The nodes, under the given numbers, and all below them, as ``SPLIT``."""
+        level, found = self._roots(trees, nodes, self._sizes), []
         # Each level draws on the one above as it goes, so no level's histograms are ever held all at once.
         for _ in range(self._max_depth + 1):
             level = self._below(level, found)
@@ -91,6 +94,26 @@ class Subtrees:
         return children
 
 
+def _equal_rows_together(bins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of each node's rows, by a hash of their bins, and where each run of rows with the same bins starts."""
+    columns, keys = np.ascontiguousarray(bins.T), np.zeros(len(bins), np.uint64)
+    for column in columns:
+        keys += column
+        keys *= arrays.GOLDEN
+    node_bits, row_bits = len(sizes).bit_length(), len(bins).bit_length()
+    keys >>= node_bits + row_bits
+    keys <<= row_bits
+    keys |= (np.arange(len(sizes), dtype=np.uint64) << 64 - node_bits).repeat(sizes)
+    keys |= np.arange(len(bins), dtype=np.uint64)
+    keys.sort()
+    keys &= (1 << row_bits) - 1
+    order, opens = keys.view(np.int64), np.zeros(len(bins), bool)
+    opens[arrays.offsets_of(sizes)[:-1]] = True
+    for column in columns:
+        opens[1:] |= np.diff(column.take(order)) != 0
+    return order, np.flatnonzero(opens)
+
+
 def _running(sums: np.ndarray, lines: np.ndarray) -> np.ndarray:
     """Running sums within each line, the bins of one node and feature. Starting anew keeps them small and exact."""
     starts, running = np.append(0, np.flatnonzero(lines[1:] != lines[:-1]) + 1), sums.copy()

@@ -172,7 +172,7 @@ class _Growth:
         self, trees: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, samples: Iterable[np.ndarray]
     ) -> pa.RecordBatch:
         """The given nodes, which hold consecutive ``sizes`` of the samples, and all below them, as ``TREES``."""
-        found = Subtrees(_joined(samples), self.settings.max_depth, self.settings.seed).grow(trees, nodes, sizes)
+        found = Subtrees(_joined(samples), sizes, self.settings.max_depth, self.settings.seed).grow(trees, nodes)
         return self.pieces(_joined(found))
 
     def pieces(self, nodes: np.ndarray) -> pa.RecordBatch:

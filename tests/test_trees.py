@@ -260,3 +260,12 @@ def test_a_small_forest_is_walked_in_one_step_per_level(out, monkeypatch):
     monkeypatch.setattr(PackedTree, "step", lambda *given: steps.append(1) or step(*given))
     assert leaf_sums(out, features).tolist() == expected[:, 0].tolist()
     assert len(steps) == 4
+
+
+def test_rows_with_the_same_bins_are_counted_once(monkeypatch):
+    (features, labels), counted, add = random_rows(2000), [], splits.BinnedRows._add
+    monkeypatch.setattr(splits.BinnedRows, "_add", lambda *given: (counted.append(len(given[2])), add(*given)))
+    train = pa.table({"id": np.arange(2000), "features": arrays.as_lists(features), "label": labels})
+    (grown,) = tree_growth.grow_trees_in_task(train, Summary.of_table(train), TreeSettings(1, 1, bootstrap=False))
+    assert sorted(grown["value"][0].as_py()[1:]) == pytest.approx(np.unique(brute_force_fit(features, labels, 1)))
+    assert counted == [len(np.unique(features, axis=0))]
