@@ -1,5 +1,6 @@
 """Jobs that follow the stream of inventory rows."""
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -26,12 +27,13 @@ from patchgauge.operators.joins import rows_with_keys
 from patchgauge.operators.labels import LABELS_SCHEMA, winning_labels, with_labels
 from patchgauge.plans.training import train_forest
 from patchgauge.schema import ACCOUNT_FEATURES_SCHEMA, ACCOUNT_KEY, ACCOUNT_KEY_FIELDS, LABEL, SATURDAY_GROUPS
-from patchgauge.session import run_together, small_frame
+from patchgauge.session import core_count, run_together, small_frame
 from patchgauge.storage.keyed import KeyedTable, UpsertTable
 from patchgauge.storage.scratch import cached, checkpointed
 from patchgauge.streaming.runner import start_batches
 
 KEY = list(ACCOUNT_KEY)
+TOTALS_PER_TASK = 200_000
 
 
 def _measured(inventory: DataFrame, rules: FeatureRules) -> DataFrame:
@@ -48,9 +50,14 @@ def _totals_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/server_totals", schema, KEY, combine=server_totals)
 
 
-def _histories_of(changes: DataFrame, *tables: KeyedTable) -> list[DataFrame]:
-    """What each table holds on the changed accounts. No other snapshot is opened."""
-    return [rows_with_keys(table.read(near=changes), changes, KEY) for table in tables]
+def _features_of(changes: DataFrame, totals: KeyedTable) -> DataFrame:
+    """The features of the changed accounts, from all their stored totals. No other snapshot is opened.
+
+    Totals compress so well that tasks sized by bytes would hold millions of servers, so they are sized by rows.
+    """
+    stored = totals.read(near=changes)
+    tasks = max(core_count(changes.sparkSession), math.ceil(stored.count() / TOTALS_PER_TASK))
+    return roll_up(server_totals(rows_with_keys(stored, changes, KEY).repartition(tasks, *KEY, "resource_id")))
 
 
 class LiveFeatures:
@@ -69,8 +76,7 @@ class LiveFeatures:
 
     def _process(self, measures: DataFrame, batch: int) -> None:
         arrived = self.totals.add(server_totals(measures), batch)
-        (totals,) = _histories_of(arrived, self.totals)
-        self.features.upsert(roll_up(server_totals(totals)), batch)
+        self.features.upsert(_features_of(arrived, self.totals), batch)
 
 
 class LiveTrainingTable:
@@ -98,8 +104,8 @@ class LiveTrainingTable:
             new_totals = self.totals.add(server_totals(rows.where("label_id IS NULL")), batch)
             new_labels = self.labels.add(winning_labels(rows.where("label_id IS NOT NULL")), batch)
         changed = new_totals.select(*KEY).union(new_labels.select(*KEY))
-        totals, reports = _histories_of(changed, self.totals, self.labels)
-        labelled = roll_up(server_totals(totals)).join(winning_labels(reports), KEY, "left")
+        reports = rows_with_keys(self.labels.read(near=changed), changed, KEY)
+        labelled = _features_of(changed, self.totals).join(winning_labels(reports), KEY, "left")
         self.training.upsert(labelled.drop("reported_at"), batch)
 
 

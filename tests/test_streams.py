@@ -21,6 +21,7 @@ from tests.support import (
     add_to_table,
     assert_same_rows,
     message,
+    plan_of,
     record,
     report,
     rows,
@@ -264,3 +265,13 @@ def test_only_snapshots_with_new_rows_are_retrained(spark, feed, out):
     assert rows(job.read(), "snapshot_date", "train_rows", "test_rows") == [(week(0), 4, 2), (week(1), 1, 1)]
     assert TreeModel.load(spark, job.model_dir(week(0))).info.train_rows == 4
     assert [finished_batches(spark, job.model_dir(week(w))) for w in (1, 2)] == [[0], []]
+
+
+def test_stored_totals_are_rolled_up_in_tasks_of_bounded_rows(spark, feed, out, monkeypatch):
+    monkeypatch.setattr(inventory, "TOTALS_PER_TASK", 3)
+    job = inventory.LiveTrainingTable(spark, out)
+    feed.add("server_inventory", [server(resource_id=f"i-{number}") for number in range(33)])
+    feed.add("compliance_labels", [report("A", 50.0)])
+    job.start(feed.stream("server_inventory"), feed.stream("compliance_labels")).awaitTermination()
+    assert rows(job.read(), "patch_group_instances", "compliance_percentage") == [(33, 50.0)]
+    assert ", 11), REPARTITION_BY_NUM" in plan_of(inventory._features_of(job.read(), job.totals))
