@@ -198,9 +198,12 @@ class _Growth:
         return weights
 
     def _blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Rows with like bins are put side by side, so that the samples drawn from them compress in the shuffle."""
         binned = ((batch["id"].to_numpy().copy(), self.binning.samples(batch)) for batch in batches)
         for block in arrays.gathered(binned, BLOCK_ROWS, lambda part: len(part[0])):
-            yield tuple(_joined(parts) for parts in zip(*block))
+            ids, samples = (_joined(parts) for parts in zip(*block))
+            order = np.lexsort(samples["bins"].T)
+            yield ids.take(order), samples.take(order)
 
     def _open_nodes(self, ids: np.ndarray, samples: np.ndarray) -> Iterator[tuple]:
         """Per tree: the weights of a block's rows, the next nodes that they reach, their sizes and their row numbers.

@@ -14,7 +14,7 @@ from patchgauge import arrays
 from patchgauge import session as session_module
 from patchgauge.ml import model as model_module
 from patchgauge.ml import splits, tree_growth
-from patchgauge.ml.binning import Summary
+from patchgauge.ml.binning import Binning, Summary
 from patchgauge.ml.examples import hold_out, hold_out_within
 from patchgauge.ml.forest import fit_forest, fit_many_forests, hold_out_metrics, tree_report
 from patchgauge.ml.model import TreeModel
@@ -269,3 +269,15 @@ def test_rows_with_the_same_bins_are_counted_once(monkeypatch):
     (grown,) = tree_growth.grow_trees_in_task(train, Summary.of_table(train), TreeSettings(1, 1, bootstrap=False))
     assert sorted(grown["value"][0].as_py()[1:]) == pytest.approx(np.unique(brute_force_fit(features, labels, 1)))
     assert counted == [len(np.unique(features, axis=0))]
+
+
+def test_rows_with_the_same_bins_are_shuffled_side_by_side():
+    features, labels = random_rows(2000)
+    train = pa.table({"id": np.arange(2000), "features": arrays.as_lists(features), "label": labels})
+    binning = Binning.of_cells((summary := Summary.of_table(train)).cells(train), summary)
+    growth = tree_growth._Growth.at_roots((0,), binning, SMALL)
+    ((_, _, _, sent),) = growth.send_samples(train.to_batches(500))
+    drawn = binning.samples(train)
+    (drawn["weight"],) = growth.bootstrap(np.arange(2000), np.array([0]))
+    assert sorted(row.tobytes() for row in sent) == sorted(row.tobytes() for row in drawn[drawn["weight"] > 0])
+    assert len(arrays.runs(*sent["bins"].T)[0]) == len(np.unique(sent["bins"], axis=0))
