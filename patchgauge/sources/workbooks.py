@@ -69,12 +69,20 @@ def _decode_files(batches: Iterator[pa.RecordBatch], missing_texts: Collection[s
     for batch in batches:
         for file_uri, content in zip(batch["file_uri"].to_pylist(), batch[1], strict=True):
             for record in _workbook_records(content.as_py(), missing_texts):
-                records.append({"file_uri": file_uri, **record})
+                records.append((file_uri, *record))
                 if len(records) == _BATCH_ROWS:
-                    yield pa.RecordBatch.from_pylist(records, _DECODED)
+                    yield _as_batch(records)
                     records = []
     if records:
-        yield pa.RecordBatch.from_pylist(records, _DECODED)
+        yield _as_batch(records)
+
+
+def _as_batch(records: list[tuple]) -> pa.RecordBatch:
+    return pa.record_batch(list(zip(*records, strict=True)), schema=_DECODED)
+
+
+def _verdict(status: str, missing_headers: list[str] | None = None, error: str | None = None) -> tuple:
+    return status, missing_headers, error, None, *(None for _ in SHEET_COLUMNS), None
 
 
 def _checked_sheet(content: bytes) -> tuple[dict[int, str], Iterable[tuple[int, dict[int, str]]]]:
@@ -86,12 +94,15 @@ def _checked_sheet(content: bytes) -> tuple[dict[int, str], Iterable[tuple[int,
     return held.get(1, {}), held.items() if len(held) <= _HELD_ROWS else stream_first_sheet(content)[1]
 
 
-def _workbook_records(source: bytes | str, missing_texts: Collection[str]) -> Iterator[dict]:
-    """The verdict on a workbook's bytes or location and then, if it is accepted, each row that has a required cell."""
+def _workbook_records(source: bytes | str, missing_texts: Collection[str]) -> Iterator[tuple]:
+    """The verdict on a workbook's bytes or location and then, if it is accepted, each row that has a required cell.
+
+    Both have the fields of ``_DECODED`` that follow ``file_uri``.
+    """
     try:
         headers, rows = _checked_sheet(read_file(source) if isinstance(source, str) else source)
     except (UnreadableWorkbook, FileNotFoundError) as error:
-        yield {"status": "unreadable", "error": str(error)}
+        yield _verdict("unreadable", error=str(error))
         return
 
     places = {}
@@ -99,15 +110,13 @@ def _workbook_records(source: bytes | str, missing_texts: Collection[str]) -> It
         places.setdefault(header, place)
     known = {name: places.pop(header, None) for name, header in SHEET_HEADERS.items()}
     missing = sorted(SHEET_HEADERS[name] for name in REQUIRED_COLUMNS if known[name] is None)
-    yield {"status": "missing_columns" if missing else "ok", "missing_headers": missing}
+    yield _verdict("missing_columns" if missing else "ok", missing)
     if missing:
         return
 
+    required, in_order = {known[name] for name in REQUIRED_COLUMNS}, [known[name] for name in SHEET_COLUMNS]
     for number, texts in rows:
         cells = {place: text for place, text in texts.items() if text not in missing_texts}
-        if number > 1 and any(known[name] in cells for name in REQUIRED_COLUMNS):
-            yield {
-                "sheet_row": number,
-                **{name: cells.get(place) for name, place in known.items()},
-                "other_cells": [(header, cells.get(place)) for header, place in places.items()],
-            }
+        if number > 1 and not required.isdisjoint(cells):
+            others = [(header, cells.get(place)) for header, place in places.items()]
+            yield None, None, None, number, *map(cells.get, in_order), others

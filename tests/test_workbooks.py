@@ -12,7 +12,7 @@ from patchgauge.plans import exports
 from patchgauge.plans.feature_job import ingest_workbooks
 from patchgauge.queries import drops, streams
 from patchgauge.schema import FEATURE_HEADERS, FEATURES, REQUIRED_COLUMNS, SATURDAY_GROUPS, SHEET_COLUMNS, SHEET_HEADERS
-from patchgauge.sources import workbooks
+from patchgauge.sources import workbooks, xlsx
 from patchgauge.sources.workbooks import MISSING_TEXTS, decode_workbooks, sheet_rows
 from patchgauge.sources.xlsx import UnreadableWorkbook, read_first_sheet, write_sheet
 from tests.support import assert_same_rows, rows, server, stored_rows, table, upload, workbook, zipped_workbook
@@ -166,3 +166,13 @@ def test_the_workbook_of_a_drop_that_has_become_unusable_is_withdrawn(spark, tmp
     assert rows(deliveries, "folder", "first_account_id") == [("s3://b/stays/", "12\x0b")]
     sheets = [read_first_sheet(path.read_bytes()) for path in sorted(tmp_path.rglob("*.xlsx"))]
     assert [(sheet.name, len(sheet.rows)) for sheet in sheets] == [*2 * [("Withdrawn", 1)], ("Feature_Data", 2)]
+
+
+@pytest.mark.parametrize("step", ["_local", "_column_number"])
+def test_tags_and_column_letters_are_not_worked_out_again_for_every_row(monkeypatch, step):
+    work_out, calls = getattr(xlsx, step), []
+    monkeypatch.setattr(xlsx, step, lambda text: calls[-1].append(text) or work_out(text))
+    for count in (1, 300):
+        calls.append([])
+        assert len(read_first_sheet(workbook([server()] * count)).rows) == count + 1
+    assert calls[0] == calls[1]
