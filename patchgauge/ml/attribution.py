@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchgauge.ml.examples import feature_array, hold_out, with_random_place
-from patchgauge.ml.mllib import STUDY_FOREST, StudyForest
+from patchgauge.ml.mllib import STUDY_FOREST, StudyForest, partition_count
 from patchgauge.ml.model import TreeModel
 from patchgauge.ml.tree_growth import TreeSettings
 from patchgauge.ml.validation import measure_rmse
 from patchgauge.schema import FEATURES
-from patchgauge.session import run_together, small_frame
+from patchgauge.session import core_count, run_together, small_frame
 from patchgauge.storage.scratch import checkpointed
 
 
@@ -52,16 +52,26 @@ def permutation_importance(examples: DataFrame, settings: TreeSettings = STUDY_F
 
 
 def eliminate_features(examples: DataFrame, settings: TreeSettings = STUDY_FOREST) -> DataFrame:
-    """Fit a forest, drop its least important feature, and repeat: the test error for every number of features."""
+    """Fit a forest, drop its least important feature, and repeat: the test error for every number of features.
+
+    Cores that one fit leaves idle fit the next forests ahead, for the features that are likely to remain. Such a
+    forest is used only if exactly those do remain, so the result does not depend on the number of cores.
+    """
     spark = examples.sparkSession
     split = hold_out(examples, seed=settings.seed)
     train, test = checkpointed(split.where("NOT is_test")), checkpointed(split.where("is_test"))
 
-    remaining, models, dropped = list(FEATURES), [], []
+    fits_at_once = max(1, core_count(spark) // partition_count(train.count()))
+    remaining, weakest_first, models, dropped = list(FEATURES), [], [], []
     while remaining:
-        models.append(StudyForest(train, settings, features=remaining))
-        dropped.append(min(remaining, key=models[-1].importances().get))
-        remaining.remove(dropped[-1])
+        ahead = range(1, min(fits_at_once, len(weakest_first)))
+        likely = [remaining, *([name for name in remaining if name not in weakest_first[:steps]] for steps in ahead)]
+        for model in run_together(spark, (partial(StudyForest, train, settings, names) for names in likely)):
+            if model.features == remaining:
+                weakest, *weakest_first = sorted(remaining, key=model.importances().get)
+                models.append(model)
+                dropped.append(weakest)
+                remaining = [name for name in remaining if name != weakest]
 
     test_rows, *errors = run_together(spark, [test.count, *(partial(measure_rmse, model, test) for model in models)])
     rows = [(len(m.features), test_rows, name, error) for m, name, error in zip(models, dropped, errors, strict=True)]

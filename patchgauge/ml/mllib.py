@@ -25,10 +25,14 @@ def feature_vector(features: Sequence[str] = FEATURES) -> Column:
     return array_to_vector(feature_array(features)).alias("features")
 
 
-def evenly(examples: DataFrame, count: int) -> DataFrame:
+def partition_count(count: int, rows_each: int = ROWS_PER_PARTITION) -> int:
+    """The tasks, and so the most cores, that one fit on ``count`` examples runs at a time."""
+    return max(MIN_PARTITIONS, math.ceil(count / rows_each))
+
+
+def evenly(examples: DataFrame, count: int, rows_each: int = ROWS_PER_PARTITION) -> DataFrame:
     """MLlib draws its samples by partition and position, so those are made to depend on the examples alone."""
-    partitions = max(MIN_PARTITIONS, math.ceil(count / ROWS_PER_PARTITION))
-    return examples.repartition(partitions, "example_id").sortWithinPartitions("example_id")
+    return examples.repartition(partition_count(count, rows_each), "example_id").sortWithinPartitions("example_id")
 
 
 class StudyForest:
@@ -42,9 +46,8 @@ class StudyForest:
             numTrees=settings.trees, maxDepth=settings.max_depth, seed=settings.seed, featureSubsetStrategy="all"
         )
         self.features = list(features)
-        self._model = forest.setBootstrap(settings.bootstrap).fit(
-            evenly(train, count).select(feature_vector(features), "label")
-        )
+        forest.setBootstrap(settings.bootstrap).setCacheNodeIds(True)
+        self._model = forest.fit(evenly(train, count).select(feature_vector(features), "label"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, which lies within the range of the training labels."""
