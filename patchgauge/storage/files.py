@@ -12,6 +12,9 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem
 
+# Parquet writes every page and header by itself.
+_BUFFER_BYTES = 1 << 16
+
 
 def list_folder(location: str) -> list[FileInfo]:
     """All that lies directly in a folder, whatever its name, in order. Nothing lies in one that does not exist."""
@@ -40,7 +43,7 @@ def written_file(location: str) -> Iterator[pa.NativeFile]:
     files, path = _located(location)
     files.create_dir(posixpath.dirname(path))
     draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
-    with files.open_output_stream(draft) as target:
+    with files.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as target:
         yield target
     files.move(draft, path)
 

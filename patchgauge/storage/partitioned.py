@@ -19,6 +19,9 @@ from patchgauge.storage.paths import create_text, matching_paths, path_exists, q
 from patchgauge.storage.scratch import checkpointed
 
 DROP_FILE = "part-00000.parquet"
+# Below this many rows, dictionaries and statistics for every column cost more time and space than they save.
+SMALL_DROP_ROWS = 128
+_SMALL_FILE = {"use_dictionary": False, "write_statistics": ["folder"]}
 # How Spark names the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -98,10 +101,15 @@ def _write_drops(root: str, filled_column: str, batches: Iterator[pa.RecordBatch
                 yield batch["drop"][start].as_py(), cells.slice(start, size)
 
     for drop, own in groupby(parts(), itemgetter(0)):
-        folder, (_, first) = f"{root}/drop={drop}", next(own)
+        folder = f"{root}/drop={drop}"
         if any(entry.base_name != DROP_FILE and entry.base_name[0] not in "._" for entry in list_folder(folder)):
             yield pa.record_batch({"drop": [drop]})
             continue
-        with written_file(f"{folder}/{DROP_FILE}") as target, pq.ParquetWriter(target, first.schema) as writer:
-            for part in chain([first], map(itemgetter(1), own)):
+        groups = map(pa.Table.from_batches, arrays.gathered(map(itemgetter(1), own), SMALL_DROP_ROWS))
+        first = next(groups)
+        with (
+            written_file(f"{folder}/{DROP_FILE}") as target,
+            pq.ParquetWriter(target, first.schema, **(_SMALL_FILE if len(first) < SMALL_DROP_ROWS else {})) as writer,
+        ):
+            for part in chain([first], groups):
                 writer.write(part.filter(part[filled_column].is_valid()) if part[filled_column].null_count else part)

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,3 +41,14 @@ def test_drops_in_files_of_other_names_are_replaced_too(spark, numbers, out):
     earlier.write.partitionBy("drop").parquet(out)
     numbers.replace_drops(drops(spark, a=[4], d=[5]), drops(spark, b=[None]))
     assert rows(numbers.read(), "folder", "number") == [("a", 4), ("c", 3), ("d", 5)]
+
+
+def test_only_large_drops_get_dictionaries_and_statistics_however_their_rows_are_batched(spark, numbers, out):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    numbers.replace_all(drops(session, few=range(3), many=range(3, 503)))
+    assert sorted(rows(numbers.read(), "number")) == list(zip(range(503)))
+    few, many = (pq.read_metadata(path).row_group(0) for path in sorted(Path(out).glob("drop=*/*")))
+    assert not few.column(1).has_dictionary_page and not few.column(1).is_stats_set
+    assert many.column(1).has_dictionary_page and many.column(1).is_stats_set
+    assert few.column(0).statistics.min == "few"
