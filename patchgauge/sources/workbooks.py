@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from patchgauge.functions.uris import is_workbook
 from patchgauge.schema import REQUIRED_COLUMNS, SHEET_COLUMNS, SHEET_FIELDS, SHEET_HEADERS
-from patchgauge.session import task_count
+from patchgauge.session import core_count, task_count
 from patchgauge.sources.xlsx import UnreadableWorkbook, stream_first_sheet
 from patchgauge.storage.files import read_file
 
@@ -48,7 +48,9 @@ def decode_workbooks(files: DataFrame, missing_texts: Collection[str] = MISSING_
     """
     workbooks = files.where(is_workbook(F.col("file_uri")))
     count, volume = workbooks.agg(F.count("*"), F.sum(F.col("size_bytes").cast("double"))).fillna(0).first()
-    partitions = max(task_count(files.sparkSession), min(count, math.ceil(volume / _BYTES_PER_TASK)))
+    cores = core_count(files.sparkSession)
+    # As many tasks for every core, so that none waits while a few others decode the rest.
+    partitions = max(task_count(files.sparkSession), min(count, cores * math.ceil(volume / _BYTES_PER_TASK / cores)))
     contents = workbooks.select("file_uri", "location" if "location" in files.columns else "file_bytes")
     spread = contents.repartition(partitions, "file_uri")
     return spread.mapInArrow(lambda batches: _decode_files(batches, missing_texts), from_arrow_schema(_DECODED))

@@ -176,3 +176,12 @@ def test_tags_and_column_letters_are_not_worked_out_again_for_every_row(monkeypa
         calls.append([])
         assert len(read_first_sheet(workbook([server()] * count)).rows) == count + 1
     assert calls[0] == calls[1]
+
+
+def test_every_core_gets_as_many_decoding_tasks(spark, monkeypatch):
+    book, cores = workbook([server()]), spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(workbooks, "_BYTES_PER_TASK", 3 * len(book))
+    files = table(spark, "drop_files", [upload(f"s3://b/{n}.xlsx", book) for n in range(3 * (cores + 1))])
+    decoded = decode_workbooks(files)
+    assert decoded.rdd.getNumPartitions() == 2 * cores
+    assert sheet_rows(decoded).count() == 3 * (cores + 1)
