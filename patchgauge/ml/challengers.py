@@ -1,5 +1,7 @@
 """Models that the forest has to beat: a linear one that people can read, and boosted trees."""
 
+from contextlib import ExitStack
+
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
@@ -14,9 +16,11 @@ from patchgauge.ml.model import ModelInfo, TreeModel
 from patchgauge.ml.trees import TREES, TREES_SCHEMA
 from patchgauge.schema import FEATURES
 from patchgauge.session import small_frame
-from patchgauge.storage.scratch import checkpointed
+from patchgauge.storage.scratch import cached, checkpointed
 
 TREES_PER_CHECKPOINT = 8
+# A file is read by one task, and Spark packs small ones together, so small files keep all cores busy.
+ROWS_PER_FILE = 1 << 15
 BOOSTING_SCHEMA = "round_no int, validation_rows bigint, train_rmse double, validation_rmse double, is_best boolean"
 
 
@@ -59,7 +63,8 @@ def boost_trees(
     """Boost from the mean label, save the model with the least validation error, and return each step's errors.
 
     Boosting stops once ``patience`` further trees have brought no new least validation error. Each example carries a
-    running prediction, and MLlib fits the next tree to what that leaves unexplained.
+    running prediction, and MLlib fits the next tree to what that leaves unexplained. It reads the examples several
+    times for that, so they are cached after each tree rather than sent down the earlier trees again.
     """
     spark = examples.sparkSession
     is_validation = F.col("is_validation")
@@ -72,17 +77,20 @@ def boost_trees(
     both_errors = [rmse(F.when(side, F.col("prediction"))) for side in (~is_validation, is_validation)]
     learner = DecisionTreeRegressor(labelCol="residual", predictionCol="step", maxDepth=max_depth, seed=SEED)
     start = F.lit(mean).alias("prediction")
-    scored = checkpointed(evenly(split, train_rows).select(feature_vector(), "label", is_validation, start))
+    dealt = evenly(split, train_rows, ROWS_PER_FILE)
+    scored = checkpointed(dealt.select(feature_vector(), "label", is_validation, start))
 
-    trees, errors, best = [], [scored.agg(*both_errors).first()], 0
-    while len(trees) < min(max_rounds, best + patience):
-        trees.append(learner.fit(scored.where(~is_validation).withColumn("residual", F.expr("label - prediction"))))
-        improved = F.col("prediction") + learning_rate * F.col("step")
-        scored = trees[-1].transform(scored).withColumn("prediction", improved).drop("step")
-        if len(trees) % TREES_PER_CHECKPOINT == 0:
-            scored = checkpointed(scored)
-        errors.append(scored.agg(*both_errors).first())
-        best = min(range(len(errors)), key=lambda step: errors[step][1])
+    with ExitStack() as caches:
+        trees, errors, best = [], [caches.enter_context(cached(scored)).agg(*both_errors).first()], 0
+        while len(trees) < min(max_rounds, best + patience):
+            trees.append(learner.fit(scored.where(~is_validation).withColumn("residual", F.expr("label - prediction"))))
+            earlier, improved = scored, F.col("prediction") + learning_rate * F.col("step")
+            scored = trees[-1].transform(earlier).withColumn("prediction", improved).drop("step")
+            if len(trees) % TREES_PER_CHECKPOINT == 0:
+                scored = checkpointed(scored)
+            errors.append(caches.enter_context(cached(scored)).agg(*both_errors).first())
+            earlier.unpersist()
+            best = min(range(len(errors)), key=lambda step: errors[step][1])
 
     kept = pa.Table.from_pylist([tree_row(*numbered) for numbered in enumerate(trees[:best])], TREES)
     info = ModelInfo(list(FEATURES), best, max_depth, SEED, train_rows, mean, mean, learning_rate, None)

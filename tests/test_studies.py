@@ -188,3 +188,19 @@ def test_no_forecast_without_an_earlier_week(spark, tmp_path):
     add_to_table(tmp_path, "compliance_labels", [report("A", 50.0, week(1))])
     forecast = models.forecast_next_snapshot(spark, str(tmp_path))
     assert rows(forecast, "next_label", "is_test", "prediction") == [(50.0, True, None)]
+
+
+def test_boosting_fits_each_tree_without_walking_the_earlier_ones_again(spark, small_dir, out, monkeypatch):
+    fit, plans, held = challengers.DecisionTreeRegressor.fit, [], []
+
+    def watched(learner, train):
+        plans.append(train._jdf.queryExecution().optimizedPlan().toString().partition("InMemoryRelation")[0])
+        held.append(set(spark.sparkContext._jsc.getPersistentRDDs()) - others)
+        return fit(learner, train)
+
+    others = set(spark.sparkContext._jsc.getPersistentRDDs())
+    monkeypatch.setattr(challengers.DecisionTreeRegressor, "fit", watched)
+    challengers.boost_trees(examples_of(spark, small_dir), out, max_rounds=3)
+    assert [plan.count("UDF") for plan in plans] == [0, 0, 0]
+    assert list(map(len, held)) == [1, 1, 1]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= others
