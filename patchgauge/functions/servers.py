@@ -54,4 +54,5 @@ def uptime_mentions_days() -> Column:
 
 def uptime_days() -> Column:
     """The integer in an uptime of the form ``412 days``; null for every other form."""
-    return F.regexp_extract("uptime", whole_cell("([+-]?[0-9]++) ++days"), 1).try_cast("bigint")
+    in_days = whole_cell("([+-]?[0-9]++) ++days")
+    return F.when(F.col("uptime").rlike(in_days), F.regexp_extract("uptime", in_days, 1)).try_cast("bigint")

@@ -54,6 +54,11 @@ def mentions(text: Column, word: str) -> Column:
 
 
 def decimal_number(text: Column) -> Column:
-    """The finite value of text such as ``3``, ``-2.5`` or ``1e1``; null for ``nan``, ``3d``, ``1,204`` and the like."""
-    value = F.regexp_extract(text, whole_cell(f"({DECIMAL})"), 1).try_cast("double")
+    """The finite value of text such as ``3``, ``-2.5`` or ``1e1``; null for ``nan``, ``3d``, ``1,204`` and the like.
+
+    Only numbers reach the cast, since one that fails costs an exception inside Spark. Most need no trimming.
+    """
+    padded = whole_cell(f"({DECIMAL})")
+    digits = F.when(text.rlike(rf"\A{DECIMAL}\z"), text).when(text.rlike(padded), F.regexp_extract(text, padded, 1))
+    value = digits.try_cast("double")
     return F.when(F.abs(value) < float("inf"), value)
