@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from patchgauge import arrays
 from patchgauge.ml.examples import model_inputs
 from patchgauge.ml.splits import LEAF
-from patchgauge.ml.trees import NODE_FIELDS, TREES_SCHEMA, PackedTree, cut_trees, read_trees, single_leaf
+from patchgauge.ml.trees import NODE_FIELDS, TREES_SCHEMA, PackedTree, cut_trees, read_trees, write_pieces
 from patchgauge.session import core_count, task_count
-from patchgauge.storage.batches import finished_batches, next_batch, write_batch
-from patchgauge.storage.paths import qualified
+from patchgauge.storage.batches import finished_batches, unused_batch_folder
+from patchgauge.storage.paths import create_text, qualified
 
 NODES_PER_FILE = 1 << 21
 # The rows that a task scores with one reading of the model, and those that go down a tree together.
@@ -75,14 +75,10 @@ class TreeModel:
         numbers = spark.range(trees, numPartitions=1).selectExpr("int(id) AS tree")
         filed = pieces.unionByName(numbers, allowMissingColumns=True)
         filed = filed.withColumn("file", F.expr(f"int(tree * {files}L DIV {trees})")).repartitionById(files, "file")
-        joined = filed.groupBy("file", "tree").agg(
-            F.collect_list(F.when(F.col("node").isNotNull(), F.struct(*NODE_FIELDS))).alias("pieces")
-        )
-        leaf, has_pieces = single_leaf(0, info.mean_label), F.size("pieces") > 0
-        defaults = {field.name: F.lit(leaf[field.name]).cast(field.dataType) for field in TREES_SCHEMA}
-        lists = (F.when(has_pieces, F.flatten(f"pieces.{name}")).otherwise(defaults[name]) for name in NODE_FIELDS)
-        rows = joined.sortWithinPartitions("tree").select("tree", *lists, F.lit(info.as_json()))
-        folder = write_batch(rows.toDF(*TREES_SCHEMA.names, "info"), model_dir, next_batch(spark, model_dir))
+        folder = unused_batch_folder(spark, model_dir)
+        write = partial(write_pieces, qualified(spark, folder), info.mean_label, info.as_json())
+        filed.drop("file").sortWithinPartitions("tree").mapInArrow(write, "file string").collect()
+        create_text(spark, f"{folder}/_SUCCESS", "")
         return cls(spark, folder, info)
 
     @classmethod

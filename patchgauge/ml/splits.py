@@ -57,6 +57,10 @@ class BinnedRows:
         self._slot_of_cell = np.add.outer(np.arange(self.features), np.arange(BINS) * self.features).ravel()
         self._table = np.zeros(max(1, TABLE_CELLS // self._width) * self._width, complex)
 
+    def keep(self, rows: np.ndarray) -> None:
+        """Keep only the given rows, which are numbered anew in that order."""
+        self._slots = self._slots.take(rows, axis=0)
+
     def histograms(self, amounts: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> Histograms:
         found = []
         for part, own_rows, bases in self._in_turns(rows, sizes):

@@ -14,6 +14,9 @@ from patchgauge.ml import splits
 from patchgauge.ml.splits import BIN_BITS, LEAF, BinnedRows, Histograms
 
 CELLS_AT_ONCE = 1 << 14
+# Below roots of this many rows, each node's rows are moved side by side at these levels, to fit the processor's cache.
+SCATTERED_ROWS = 1 << 15
+REGROUPED_LEVELS = (4, 9)
 
 
 class _Nodes(NamedTuple):
@@ -33,16 +36,19 @@ class Subtrees:
 
     def __init__(self, samples: np.ndarray, sizes: np.ndarray, max_depth: int, seed: int):
         order, starts = _equal_rows_together(samples["bins"], sizes)
-        self._amounts = np.add.reduceat(splits.amounts(samples["weight"][order], samples["label"][order]), starts)
-        self._binned = BinnedRows(samples.take(order[starts])["bins"])
+        samples = samples.take(order)
+        self._amounts = np.add.reduceat(splits.amounts(samples["weight"], samples["label"]), starts)
+        self._binned = BinnedRows(samples.take(starts)["bins"])
         self._sizes = np.diff(starts.searchsorted(arrays.offsets_of(sizes)))
         self._max_depth, self._seed = max_depth, seed
 
     def grow(self, trees: np.ndarray, nodes: np.ndarray) -> list[np.ndarray]:
         """The nodes, under the given numbers, and all below them, as ``SPLIT``."""
         level, found = self._roots(trees, nodes, self._sizes), []
-        # Each level draws on the one above as it goes, so no level's histograms are ever held all at once.
-        for _ in range(self._max_depth + 1):
+        # Each level draws on the one above as it goes, so no wide level's histograms are held all at once.
+        for depth in range(self._max_depth + 1):
+            if depth in REGROUPED_LEVELS and self._sizes.mean() >= SCATTERED_ROWS:
+                level = self._regrouped(level)
             level = self._below(level, found)
         next(level, None)
         return found
@@ -54,6 +60,14 @@ class Subtrees:
             bins = self._binned.histograms(self._amounts, rows, sizes[part])
             yield _Nodes(trees[part], nodes[part], sizes[part], rows, *bins)
 
+    def _regrouped(self, level: Iterable[_Nodes]) -> Iterator[_Nodes]:
+        if parts := list(level):
+            rows, start = np.concatenate([part.rows for part in parts]), 0
+            self._amounts = self._amounts.take(rows)
+            self._binned.keep(rows)
+            for part in parts:
+                yield part._replace(rows=np.arange(start, start := start + len(part.rows), dtype=np.int32))
+
     def _below(self, level: Iterable[_Nodes], found: list[np.ndarray]) -> Iterator[_Nodes]:
         for parts in arrays.gathered(level, CELLS_AT_ONCE, lambda part: len(part.cells)):
             yield from self._split(parts[0] if len(parts) == 1 else _Nodes(*map(np.concatenate, zip(*parts))), found)
@@ -96,8 +110,10 @@ class Subtrees:
 
 def _equal_rows_together(bins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order of each node's rows, by a hash of their bins, and where each run of rows with the same bins starts."""
-    columns, keys = np.ascontiguousarray(bins.T), np.zeros(len(bins), np.uint64)
-    for column in columns:
+    words, keys = np.zeros((len(bins), (bins.shape[1] + 7) // 8), np.uint64), np.zeros(len(bins), np.uint64)
+    words.view(np.uint8)[:, : bins.shape[1]] = bins
+    for column in words.T:
+        keys ^= keys >> 32
         keys += column
         keys *= arrays.GOLDEN
     node_bits, row_bits = len(sizes).bit_length(), len(bins).bit_length()
@@ -109,8 +125,8 @@ def _equal_rows_together(bins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarra
     keys &= (1 << row_bits) - 1
     order, opens = keys.view(np.int64), np.zeros(len(bins), bool)
     opens[arrays.offsets_of(sizes)[:-1]] = True
-    for column in columns:
-        opens[1:] |= np.diff(column.take(order)) != 0
+    for column in words.take(order, axis=0).T:
+        opens[1:] |= column[1:] != column[:-1]
     return order, np.flatnonzero(opens)
 
 

@@ -1,7 +1,7 @@
 """Stored trees, and walking rows down them inside tasks."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -26,6 +26,13 @@ NODE_FIELDS = {
 # A tree, or a piece of one, is a row with a list of each field.
 TREES = pa.schema({"tree": pa.int32(), **{name: pa.list_(kind) for name, kind in NODE_FIELDS.items()}})
 TREES_SCHEMA = from_arrow_schema(TREES)
+# Lists that cannot hold null are quicker to write and read. Only values that repeat often get a dictionary.
+_STORED = pa.schema(
+    [TREES.field("tree")]
+    + [pa.field(name, pa.list_(pa.field("element", kind, False)), False) for name, kind in NODE_FIELDS.items()]
+    + [pa.field("info", pa.string())]
+)
+_ENCODING = {"use_dictionary": ["feature.list.element", "threshold.list.element", "info"], "write_statistics": ["tree"]}
 NODES_AT_ONCE = 1 << 18
 WALKS_AT_ONCE = 1 << 14
 _WALKED_FIELDS = ["node", "feature", "threshold", "value"]
@@ -48,12 +55,15 @@ class PackedTree(NamedTuple):
 
         Several trees are packed one after another if ``tree`` numbers their consecutive nodes from 0.
         """
-        order, steps = np.argsort(np.int64(tree) << 32 | node, kind="stable"), np.empty(len(node), _STEP)
-        feature = feature.take(order)
-        splits = feature != LEAF
-        steps["left"] = np.where(splits, 2 * np.cumsum(splits) + (tree - 1), np.arange(len(node)))
-        steps["feature"], steps["threshold"] = feature * splits, np.where(splits, threshold.take(order), np.inf)
-        return cls(steps, value.take(order), int(node.max()).bit_length() - 1)
+        addresses, steps = np.int64(tree) << 32 | node, np.empty(len(node), _STEP)
+        if (addresses[1:] < addresses[:-1]).any():
+            order = np.argsort(addresses, kind="stable")
+            feature, threshold, value = feature.take(order), threshold.take(order), value.take(order)
+        splits = np.flatnonzero(feature != LEAF)
+        steps["threshold"], steps["left"], steps["feature"] = np.inf, np.arange(len(node)), np.maximum(feature, 0)
+        steps["threshold"][splits] = threshold.take(splits)
+        steps["left"][splits] = np.arange(1, 2 * len(splits), 2) + (tree.take(splits) if np.ndim(tree) else tree)
+        return cls(steps, value, int(node.max()).bit_length() - 1)
 
     def step(self, features: np.ndarray, row_starts: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place in ``features`` of the value that decides at each row's node, and the node that it leads to."""
@@ -93,14 +103,42 @@ def cut_trees(batches: Iterable[pa.RecordBatch], max_depth: int) -> Iterator[pa.
 
 def write_trees(folder: str, trees: Iterable[pa.RecordBatch], info: str) -> None:
     """Store a whole model, given as a few rows of ``TREES`` at a time, as a finished version."""
-    schema = TREES.append(pa.field("info", pa.string()))
-    with written_file(f"{folder}/part-00000.parquet") as target, pq.ParquetWriter(target, schema) as writer:
-        for some in arrays.gathered(trees, NODES_AT_ONCE, lambda batch: len(batch["node"].flatten())):
-            writer.write(pa.concat_batches(some).append_column("info", pa.repeat(info, sum(map(len, some)))))
+    _write_file(f"{folder}/part-00000.parquet", trees, info)
     with written_file(f"{folder}/_SUCCESS") as mark:
         mark.write(b"")
 
 
+def write_pieces(
+    folder: str, mean_label: float, info: str, pieces: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Store consecutive trees, whose pieces come in the order of the trees, as one file, and return its name."""
+    trees = _whole_trees(pieces, mean_label)
+    if (first := next(trees, None)) is not None:
+        name = f"part-{first['tree'][0].as_py():010}.parquet"
+        _write_file(f"{folder}/{name}", chain([first], trees), info)
+        yield pa.record_batch({"file": [name]})
+
+
+def _whole_trees(pieces: Iterable[pa.RecordBatch], mean_label: float) -> Iterator[pa.RecordBatch]:
+    """One row per tree, with its nodes in order. A tree whose pieces are all null predicts the mean label."""
+    rows = (batch.slice(row, 1) for batch in pieces for row in range(len(batch)))
+    for tree, own in groupby(rows, lambda piece: piece["tree"][0].as_py()):
+        joined = pa.Table.from_batches(own)
+        fields = {name: pc.list_flatten(joined[name]).to_numpy() for name in NODE_FIELDS}
+        if len(order := np.argsort(fields["node"], kind="stable")):
+            lists = (arrays.as_lists(values.take(order)[None]) for values in fields.values())
+            yield pa.record_batch([[tree], *lists], TREES)
+        else:
+            yield pa.RecordBatch.from_pylist([single_leaf(tree, mean_label)], TREES)
+
+
+def _write_file(location: str, trees: Iterable[pa.RecordBatch], info: str) -> None:
+    with written_file(location) as target, pq.ParquetWriter(target, _STORED, **_ENCODING) as writer:
+        for some in arrays.gathered(trees, NODES_AT_ONCE, lambda batch: len(batch["node"].flatten())):
+            rows = pa.concat_batches(some)
+            writer.write(rows.append_column("info", pa.repeat(info, len(rows))).cast(_STORED))
+
+
 def read_trees(folder: str, count: int) -> Iterator[PackedTree]:
     """The first ``count`` trees of a stored model, of which only a few are in memory at a time."""
     stored = _stored_trees(folder)

@@ -25,6 +25,8 @@ _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)"
 _BYTE_ORDER_MARK = r"\x{FEFF}"
 _FIRST_RECORD = rf"\A{_BYTE_ORDER_MARK}?+(?:\r?\n)*+{_RECORD}"
 _EACH_RECORD = rf"(?:\A{_BYTE_ORDER_MARK})?+{_RECORD}(?:\r?\n|\z)"
+# Empty, or short enough to be finite.
+_PLAIN_NUMBER = r"(?:-?[0-9]{1,18}+(?:\.[0-9]*+)?+)?+"
 
 
 def scan_records(files: DataFrame) -> DataFrame:
@@ -71,7 +73,7 @@ def _judged(files: DataFrame, features: Sequence[str]) -> DataFrame:
         "size(fields) AS field_count",
         "transform(places, place -> get(fields, place - 1)) AS cells",
     )
-    numbers = F.transform(F.slice("cells", len(_TEXT_COLUMNS) + 1, len(features) + 1), _number_or_nan)
+    numbers = _numbers(F.slice("cells", len(_TEXT_COLUMNS) + 1, len(features) + 1), len(features) + 1)
     # The generator makes one row per record. It stops a filter on the status from being pushed down as a
     # second copy of all the parsing above.
     return cells.withColumn("numbers", numbers).selectExpr(
@@ -121,6 +123,13 @@ def _fields(record: Column) -> Column:
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
+def _numbers(cells: Column, count: int) -> Column:
+    """``_number_or_nan`` of so many cells. One match settles a record that has only plain numbers and empty cells."""
+    is_plain = F.array_join(cells, ",", "").rlike(rf"\A{_PLAIN_NUMBER}(?:,{_PLAIN_NUMBER}){{{count - 1}}}+\z")
+    plain = F.transform(cells, lambda cell: F.when(cell != "", cell).try_cast("double"))
+    return F.when(is_plain, plain).otherwise(F.transform(cells, _number_or_nan))
+
+
 def _number_or_nan(cell: Column) -> Column:
     """Null for a blank cell, and NaN, which no decimal number gives, for one that is not a number."""
     return F.coalesce(decimal_number(cell), F.when(~is_blank(cell), float("nan")))

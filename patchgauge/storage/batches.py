@@ -6,12 +6,13 @@ A table has one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchgauge.session import small_frame
-from patchgauge.storage.paths import matching_paths
+from patchgauge.storage.paths import matching_paths, path_exists
 
 
 def finished_batches(spark: SparkSession, path: str) -> list[int]:
@@ -24,6 +25,12 @@ def next_batch(spark: SparkSession, path: str) -> int:
     return max(finished_batches(spark, path), default=-1) + 1
 
 
+def unused_batch_folder(spark: SparkSession, path: str) -> str:
+    """The folder for a newest batch whose files tasks write themselves. What a stopped writer left is passed over."""
+    folders = (f"{path}/batch={batch}" for batch in count(next_batch(spark, path)))
+    return next(folder for folder in folders if not path_exists(spark, folder))
+
+
 def write_batch(rows: DataFrame, path: str, batch: int) -> str:
     """Write one batch, in place of an earlier attempt at the same batch, and return its folder."""
     folder = f"{path}/batch={batch}"

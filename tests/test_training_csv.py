@@ -96,3 +96,12 @@ def test_exported_files_keep_odd_ids_and_feed_training(spark, out, caplog):
         records = training.load_records(read_csv_folder(spark, out))
     assert set(rows(records, "account_id", "status")) == {(account or None, "ok") for account in accounts}
     assert "9 records of up to 21 columns" in caplog.text
+
+
+def test_cells_that_only_look_like_plain_numbers(spark):
+    cells = ["7", "-0.5", "7.", ".5", "", "-", ".", "1.2.3", '"1,5"', '","', "9" * 18, "9" * 400, " 7", "7d"]
+    files = [csv_file("\n".join([f"{FEATURE_HEADERS[0]},{LABEL_HEADER}", *(f"{cell},1" for cell in cells)]))]
+    expected = [("ok", value) for value in (7, -0.5, 7, 0.5, None)] + 5 * [("bad_number", None)]
+    expected += [("ok", 1e18), ("bad_number", None), ("ok", 7), ("bad_number", None)]
+    scanned = rows(scan_records(table(spark, "training_files", files)), "record_no", "status", FEATURES[0])
+    assert sorted(scanned) == [(number, *verdict) for number, verdict in enumerate(expected, 1)]

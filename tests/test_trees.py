@@ -1,9 +1,11 @@
 """Tree growth and prediction against brute force, on small random rows."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 from pyspark.ml.feature import VectorAssembler
@@ -13,13 +15,13 @@ from pyspark.sql import functions as F
 from patchgauge import arrays
 from patchgauge import session as session_module
 from patchgauge.ml import model as model_module
-from patchgauge.ml import splits, tree_growth
+from patchgauge.ml import splits, subtrees, tree_growth
 from patchgauge.ml.binning import Binning, Summary
 from patchgauge.ml.examples import hold_out, hold_out_within
 from patchgauge.ml.forest import fit_forest, fit_many_forests, hold_out_metrics, tree_report
 from patchgauge.ml.model import TreeModel
 from patchgauge.ml.tree_growth import TreeSettings
-from patchgauge.ml.trees import PackedTree, leaf_sums, read_trees, write_trees
+from patchgauge.ml.trees import TREES_SCHEMA, PackedTree, leaf_sums, read_trees, write_trees
 from patchgauge.ml.validation import measure_rmse
 from patchgauge.schema import FEATURES
 from patchgauge.session import small_frame
@@ -281,3 +283,35 @@ def test_rows_with_the_same_bins_are_shuffled_side_by_side():
     (drawn["weight"],) = growth.bootstrap(np.arange(2000), np.array([0]))
     assert sorted(row.tobytes() for row in sent) == sorted(row.tobytes() for row in drawn[drawn["weight"] > 0])
     assert len(arrays.runs(*sent["bins"].T)[0]) == len(np.unique(sent["bins"], axis=0))
+
+
+def test_trees_are_stored_in_the_order_in_which_they_are_walked(spark, forest, out):
+    def piece(node, feature):
+        return 0, [node], [feature], [0.5], [float(node)], [0.0]
+
+    pieces = spark.createDataFrame([piece(3, splits.LEAF), piece(2, splits.LEAF), piece(1, 0)], TREES_SCHEMA)
+    model = TreeModel.assemble(pieces, replace(forest.info, trees=2), out)
+    stored = pq.read_table(model.folder)
+    assert stored["node"].to_pylist() == [[1, 2, 3], [1]]
+    assert stored["value"].to_pylist() == [[1.0, 2.0, 3.0], [forest.info.mean_label]]
+
+
+def test_the_files_of_a_stopped_save_get_into_no_version(spark, forest, out):
+    Path(forest.save(out).folder, "_SUCCESS").unlink()
+    with pytest.raises(FileNotFoundError):
+        TreeModel.load(spark, out)
+    cut = forest.smaller_forest(2, 3)
+    assert pq.read_table(cut.save(out).folder)["tree"].to_pylist() == [0, 1]
+    assert_same_rows(TreeModel.load(spark, out).nodes, cut.nodes)
+
+
+def test_the_rows_of_large_nodes_are_moved_side_by_side_without_changing_the_trees(monkeypatch):
+    (features, labels), moved, keep = random_rows(2000), [], splits.BinnedRows.keep
+    monkeypatch.setattr(splits.BinnedRows, "keep", lambda *given: (moved.append(given), keep(*given)))
+    train = pa.table({"id": np.arange(2000), "features": arrays.as_lists(features), "label": labels})
+    given = (train, Summary.of_table(train), TreeSettings(3, 20))
+    in_place = list(tree_growth.grow_trees_in_task(*given))
+    assert not moved
+    monkeypatch.setattr(subtrees, "SCATTERED_ROWS", 1)
+    assert list(tree_growth.grow_trees_in_task(*given)) == in_place
+    assert len(moved) == len(subtrees.REGROUPED_LEVELS)
