@@ -52,8 +52,8 @@ def decode_workbooks(files: DataFrame, missing_texts: Collection[str] = MISSING_
     # As many tasks for every core, so that none waits while a few others decode the rest.
     partitions = max(task_count(files.sparkSession), min(count, cores * math.ceil(volume / _BYTES_PER_TASK / cores)))
     contents = workbooks.select("file_uri", "location" if "location" in files.columns else "file_bytes")
-    spread = contents.repartition(partitions, "file_uri")
-    return spread.mapInArrow(lambda batches: _decode_files(batches, missing_texts), from_arrow_schema(_DECODED))
+    spread, missing = contents.repartition(partitions, "file_uri"), frozenset(missing_texts)
+    return spread.mapInArrow(lambda batches: _decode_files(batches, missing), from_arrow_schema(_DECODED))
 
 
 def sheet_rows(decoded: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def verdicts(decoded: DataFrame) -> DataFrame:
     return decoded.where("status IS NOT NULL").select("file_uri", "status", "missing_headers", "error")
 
 
-def _decode_files(batches: Iterator[pa.RecordBatch], missing_texts: Collection[str]) -> Iterator[pa.RecordBatch]:
+def _decode_files(batches: Iterator[pa.RecordBatch], missing_texts: frozenset[str]) -> Iterator[pa.RecordBatch]:
     records = []
     for batch in batches:
         for file_uri, content in zip(batch["file_uri"].to_pylist(), batch[1], strict=True):
@@ -96,7 +96,7 @@ def _checked_sheet(content: bytes) -> tuple[dict[int, str], Iterable[tuple[int,
     return held.get(1, {}), held.items() if len(held) <= _HELD_ROWS else stream_first_sheet(content)[1]
 
 
-def _workbook_records(source: bytes | str, missing_texts: Collection[str]) -> Iterator[tuple]:
+def _workbook_records(source: bytes | str, missing_texts: frozenset[str]) -> Iterator[tuple]:
     """The verdict on a workbook's bytes or location and then, if it is accepted, each row that has a required cell.
 
     Both have the fields of ``_DECODED`` that follow ``file_uri``.
@@ -117,8 +117,9 @@ def _workbook_records(source: bytes | str, missing_texts: Collection[str]) -> It
         return
 
     required, in_order = {known[name] for name in REQUIRED_COLUMNS}, [known[name] for name in SHEET_COLUMNS]
-    for number, texts in rows:
-        cells = {place: text for place, text in texts.items() if text not in missing_texts}
+    for number, cells in rows:
+        if not missing_texts.isdisjoint(cells.values()):
+            cells = {place: text for place, text in cells.items() if text not in missing_texts}
         if number > 1 and not required.isdisjoint(cells):
             others = [(header, cells.get(place)) for header, place in places.items()]
             yield None, None, None, number, *map(cells.get, in_order), others

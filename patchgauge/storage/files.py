@@ -16,9 +16,9 @@ from pyarrow.fs import FileInfo, FileSelector, FileSystem
 _BUFFER_BYTES = 1 << 16
 
 
-def list_folder(location: str) -> list[FileInfo]:
+def list_folder(location: str, files: FileSystem | None = None) -> list[FileInfo]:
     """All that lies directly in a folder, whatever its name, in order. Nothing lies in one that does not exist."""
-    files, path = _located(location)
+    files, path = resolved(location, files)
     try:
         return sorted(files.get_file_info(FileSelector(path)), key=lambda entry: entry.base_name)
     except OSError as error:
@@ -28,7 +28,7 @@ def list_folder(location: str) -> list[FileInfo]:
 
 
 def open_file(location: str) -> pa.NativeFile:
-    files, path = _located(location)
+    files, path = resolved(location)
     return files.open_input_file(path)
 
 
@@ -38,9 +38,9 @@ def read_file(location: str) -> bytes:
 
 
 @contextmanager
-def written_file(location: str) -> Iterator[pa.NativeFile]:
+def written_file(location: str, files: FileSystem | None = None) -> Iterator[pa.NativeFile]:
     """A stream that becomes the file once it is complete, so neither a lost nor a repeated task leaves half of one."""
-    files, path = _located(location)
+    files, path = resolved(location, files)
     files.create_dir(posixpath.dirname(path))
     draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
     with files.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as target:
@@ -48,6 +48,11 @@ def written_file(location: str) -> Iterator[pa.NativeFile]:
     files.move(draft, path)
 
 
-def _located(location: str) -> tuple[FileSystem, str]:
-    """Spark spells URIs without percent-encoding and calls S3 ``s3a``; PyArrow does neither."""
+def resolved(location: str, files: FileSystem | None = None) -> tuple[FileSystem, str]:
+    """A file system and a path in it. With ``files``, which many calls can share, ``location`` is such a path already.
+
+    Spark spells URIs without percent-encoding and calls S3 ``s3a``; PyArrow does neither.
+    """
+    if files is not None:
+        return files, location
     return FileSystem.from_uri(location if os.path.isabs(location) else quote(re.sub("^s3a:", "s3:", location), ":/@"))

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from patchgauge import arrays
 from patchgauge.functions.uris import output_name
 from patchgauge.session import task_count
-from patchgauge.storage.files import list_folder, written_file
+from patchgauge.storage.files import list_folder, resolved, written_file
 from patchgauge.storage.paths import create_text, matching_paths, path_exists, qualified
 from patchgauge.storage.scratch import checkpointed
 
 DROP_FILE = "part-00000.parquet"
-# Below this many rows, dictionaries and statistics for every column cost more time and space than they save.
+# Below this many rows, dictionaries, statistics for every column and a copy of the schema cost more than they save.
 SMALL_DROP_ROWS = 128
-_SMALL_FILE = {"use_dictionary": False, "write_statistics": ["folder"]}
+_SMALL_FILE = {"use_dictionary": False, "write_statistics": ["folder"], "store_schema": False}
 # How Spark names the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -96,19 +96,21 @@ def _write_drops(root: str, filled_column: str, batches: Iterator[pa.RecordBatch
 
     def parts() -> Iterator[tuple[str, pa.RecordBatch]]:
         for batch in batches:
-            cells = batch.drop_columns("drop")
-            for start, size in zip(*arrays.runs(batch["drop"].dictionary_encode().indices.to_numpy())):
-                yield batch["drop"][start].as_py(), cells.slice(start, size)
+            cells, drops = batch.drop_columns("drop"), batch["drop"]
+            starts, sizes = arrays.runs(drops.dictionary_encode().indices.to_numpy())
+            yield from zip(drops.take(starts).to_pylist(), map(cells.slice, starts.tolist(), sizes.tolist()))
 
+    files, path = resolved(root)
     for drop, own in groupby(parts(), itemgetter(0)):
-        folder = f"{root}/drop={drop}"
-        if any(entry.base_name != DROP_FILE and entry.base_name[0] not in "._" for entry in list_folder(folder)):
+        folder = f"{path}/drop={drop}"
+        names = (entry.base_name for entry in list_folder(folder, files))
+        if any(name != DROP_FILE and name[0] not in "._" for name in names):
             yield pa.record_batch({"drop": [drop]})
             continue
         groups = map(pa.Table.from_batches, arrays.gathered(map(itemgetter(1), own), SMALL_DROP_ROWS))
         first = next(groups)
         with (
-            written_file(f"{folder}/{DROP_FILE}") as target,
+            written_file(f"{folder}/{DROP_FILE}", files) as target,
             pq.ParquetWriter(target, first.schema, **(_SMALL_FILE if len(first) < SMALL_DROP_ROWS else {})) as writer,
         ):
             for part in chain([first], groups):

@@ -185,3 +185,50 @@ def test_every_core_gets_as_many_decoding_tasks(spark, monkeypatch):
     decoded = decode_workbooks(files)
     assert decoded.rdd.getNumPartitions() == 2 * cores
     assert sheet_rows(decoded).count() == 3 * (cores + 1)
+
+
+def test_no_element_is_built_for_the_cells_of_a_usual_sheet(monkeypatch):
+    write_sheet(target := io.BytesIO(), "Sheet", [["a & b", None, 7]] * 30)
+    content, parsed, elements = target.getvalue(), [], xlsx._elements
+    monkeypatch.setattr(xlsx, "_elements", lambda *given: parsed.append(given[2]) or elements(*given))
+    searched = read_first_sheet(content)
+    assert "row" not in parsed
+    monkeypatch.setattr(xlsx, "_WHOLE_PART_BYTES", 100)
+    assert read_first_sheet(content) == searched
+    assert "row" in parsed
+
+
+def spelled(spellings, contents):
+    return st.builds(str.format, st.sampled_from(spellings), contents)
+
+
+def several(parts):
+    return st.lists(parts, max_size=3).map("".join)
+
+
+TEXTS = st.sampled_from(
+    ["0", "1", "", "true", " é\r\n\r", "&amp;lt;&#13;", "&#49;", "_x0041_", "&no;", "\x01", "<![CDATA[</row></si>]]>"]
+)
+STRINGS = spelled(["<t>{}</t>", '<r><rPr><sz val="9"/></rPr><t>{0}</t></r><r><t>{0}</t></r>', "<t>{}</t><rPh/>"], TEXTS)
+CELLS = spelled(
+    ['<c r="A1">{}</c>', '<c r="B1" s="2" t="s">{}</c>', '<c r="AB1" t="b">{}</c>', '<c r="A1" t="e">{}</c>', "<c/>"],
+    spelled(["<v>{}</v>"], TEXTS) | spelled(["<is>{}</is>"], STRINGS),
+)
+ROWS = spelled(
+    ['<row r="1">{}</row>', '<row r="3" s="9">{}</row>', '<row r="2"/>', '<!--<row r="4">{}</row>-->', "<row>{}</row>"],
+    several(CELLS),
+)
+
+
+@given(several(ROWS), several(spelled(["<si>{}</si>"], STRINGS)))
+def test_searched_and_streamed_sheets_have_the_same_cells_and_faults(sheet_data, strings):
+    def outcome():
+        try:
+            return read_first_sheet(zipped_workbook(sheet_data, strings))
+        except UnreadableWorkbook as error:
+            return str(error)
+
+    searched = outcome()
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(xlsx, "_WHOLE_PART_BYTES", 0)
+        assert outcome() == searched
